@@ -1,0 +1,136 @@
+"""Sorting tokens into categories by the first rule whose keyword they contain.
+
+A rule table has the columns ``priority``, ``category`` and ``keyword``. Keywords are literal text,
+compared in lower case, and match anywhere in a token; the lowest priority wins.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from staylake import schemas
+from staylake.operators.lookups import as_lookup
+
+UNCATEGORIZED = "Other"
+MAX_RULES_IN_TASK = 5_000
+_ANCHOR_LENGTH = 3
+
+
+def matching_rules(tokens: DataFrame, rules: DataFrame) -> DataFrame:
+    """Pair each row of ``tokens`` with every rule whose keyword its ``token`` contains.
+
+    A keyword can only occur where its first letters do, so this is an equi-join of those letters
+    with the token's short substrings, followed by a test of the whole keyword.
+    """
+    token, keyword = F.col("token"), F.lower("keyword")
+    substrings = [
+        F.regexp_extract_all(token, F.lit(f"(?s)(?=(.{{{length}}}))"))
+        for length in range(_ANCHOR_LENGTH + 1)
+    ]
+    return (
+        tokens.withColumn("_anchor", F.explode(F.array_distinct(F.concat(*substrings))))
+        .join(rules.withColumn("_anchor", keyword.substr(1, _ANCHOR_LENGTH)), "_anchor")
+        .where(token.contains(keyword))
+        .drop("_anchor")
+    )
+
+
+class Categorizer:
+    """Applies a rule table to tokens.
+
+    Up to ``max_rules_in_task`` rules are sent to the tasks, which need no shuffle and test each
+    distinct token of an Arrow batch once; a column expression would test every occurrence against
+    every rule. A larger rule table is joined to the distinct tokens instead.
+    """
+
+    def __init__(self, rules: DataFrame, max_rules_in_task: int = MAX_RULES_IN_TASK):
+        self._rules = rules
+        first = rules.select("priority", F.lower("keyword"), "category").take(max_rules_in_task + 1)
+        self._in_task = len(first) <= max_rules_in_task
+        self._ordered = [(keyword, category) for _, keyword, category in sorted(first)]
+
+    def with_category(self, tokens: DataFrame) -> DataFrame:
+        """Add the ``category`` of each row's ``token``; ``Other`` if no rule matches."""
+        if self._in_task:
+            rules = self._ordered
+
+            @F.arrow_udf(schemas.TEXT)
+            def category(batch: pa.Array) -> pa.Array:
+                encoded = batch.dictionary_encode()
+                return _first_match(encoded.dictionary, rules).take(encoded.indices)
+
+            return tokens.withColumn("category", category("token"))
+
+        winners = (
+            matching_rules(tokens.select("token").distinct(), self._rules)
+            .groupBy("token")
+            .agg(F.min_by("category", "priority").alias("category"))
+        )
+        return tokens.join(as_lookup(winners), "token", "left").fillna({"category": UNCATEGORIZED})
+
+    def group_by_category(self, rows: DataFrame, tokens: str, key: Sequence[str]) -> DataFrame:
+        """Turn the array column ``tokens`` into a map from category to its tokens, both sorted.
+
+        Repeats are kept. Empty and uncategorized tokens are left out, and a row with no others
+        gets null. ``key`` identifies a row.
+        """
+        if self._in_task:
+            rules = self._ordered
+
+            @F.arrow_udf(schemas.AMENITIES)
+            def by_category(batch: pa.Array) -> pa.Array:
+                return _category_maps(batch, rules)
+
+            return rows.withColumn(tokens, by_category(tokens))
+
+        exploded = rows.select(*key, F.explode(tokens).alias("token")).where("token <> ''")
+        entries = F.sort_array(F.collect_list(F.struct("category", "members")))
+        maps = (
+            self.with_category(exploded)
+            .where(F.col("category") != UNCATEGORIZED)
+            .groupBy(*key, "category")
+            .agg(F.sort_array(F.collect_list("token")).alias("members"))
+            .groupBy(*key)
+            .agg(F.map_from_entries(entries).alias(tokens))
+        )
+        return rows.drop(tokens).join(maps, list(key), "left")
+
+
+def _first_match(distinct: pa.Array, rules: Sequence[tuple[str, str]]) -> pa.Array:
+    """The category of each token."""
+    winner = np.full(len(distinct), len(rules))
+    for index, (keyword, _) in reversed(list(enumerate(rules))):
+        winner[pc.match_substring(distinct, keyword).to_numpy(zero_copy_only=False)] = index
+    return pa.array([category for _, category in rules] + [UNCATEGORIZED]).take(winner)
+
+
+def _category_maps(lists: pa.Array, rules: Sequence[tuple[str, str]]) -> pa.Array:
+    """Each list of tokens as a map from category to tokens."""
+    encoded = lists.flatten().dictionary_encode()
+    distinct = encoded.dictionary
+    categories = _first_match(distinct, rules)
+    wanted = pc.and_(pc.not_equal(categories, UNCATEGORIZED), pc.not_equal(distinct, ""))
+
+    items = pa.table(
+        {
+            "row": pc.list_parent_indices(lists),
+            "category_rank": pc.rank(categories, tiebreaker="dense").take(encoded.indices),
+            "token_rank": pc.rank(distinct).take(encoded.indices),
+            "token": encoded.indices,
+        }
+    ).filter(wanted.take(encoded.indices))
+    items = items.sort_by([(name, "ascending") for name in items.column_names[:3]])
+    row, category, _, token = (column.to_numpy() for column in items.columns)
+
+    opens_entry = np.ones(len(row), dtype=bool)
+    opens_entry[1:] = (row[1:] != row[:-1]) | (category[1:] != category[:-1])
+    starts = np.flatnonzero(opens_entry)
+    members = pa.ListArray.from_arrays(np.append(starts, len(row)), distinct.take(token))
+    offsets = np.searchsorted(row[starts], np.arange(len(lists) + 1))
+    return pa.MapArray.from_arrays(
+        offsets, categories.take(token[starts]), members, mask=pa.array(np.diff(offsets) == 0)
+    )

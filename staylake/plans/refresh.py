@@ -20,10 +20,22 @@ def refresh_map_mart(warehouse: Warehouse) -> DataFrame:
     """
     bronze, stored = warehouse.bronze(), warehouse.stored(MAP_MART)
     merged_up_to = stored.progress()
-    if merged_up_to in (None, bronze.version()):
-        return warehouse.table(MAP_MART)
+    if merged_up_to is None:
+        warehouse.store(MAP_MART, _mart_rows(warehouse, warehouse.snapshots()))
+    elif merged_up_to != bronze.version():
+        warehouse.store(MAP_MART, _merged(warehouse, stored.read(), merged_up_to), "replace")
+    return warehouse.table(MAP_MART)
+
+
+def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The refreshed figures of each listing, whether it ``is_new``, and its ``old_price``."""
+    earlier = before.select("id", F.lit(False).alias("is_new"), F.col("price_float").alias("old_price"))
+    compared = after.join(earlier, "id", "left").fillna({"is_new": True})
+    return compared.select(*earlier.columns, "price_float", "bedrooms", "seasonal_prices")
 
-    snapshots = warehouse.snapshots()
+
+def _merged(warehouse: Warehouse, mart: DataFrame, merged_up_to: int) -> DataFrame:
+    bronze, snapshots = warehouse.bronze(), warehouse.snapshots()
     earlier = parse_snapshots(bronze.read(merged_up_to))
     old_repairs, repairs = run_concurrently(warehouse.spark, Repairs.learn, [earlier, snapshots])
     delivered = bronze.ledger().where(F.col("commit") > merged_up_to).select("id")
@@ -32,9 +44,7 @@ def refresh_map_mart(warehouse: Warehouse) -> DataFrame:
     )
 
     rebuilt = _mart_rows(warehouse, snapshots.join(touched, "id", "left_semi"), repairs)
-    untouched = stored.read().join(touched, "id", "left_anti")
-    warehouse.store(MAP_MART, untouched.unionByName(rebuilt), "replace")
-    return warehouse.table(MAP_MART)
+    return mart.join(touched, "id", "left_anti").unionByName(rebuilt)
 
 
 def _repaired_differently(snapshots: DataFrame, old: Repairs, new: Repairs) -> DataFrame:
@@ -46,7 +56,9 @@ def _repaired_differently(snapshots: DataFrame, old: Repairs, new: Repairs) -> D
     return second.where(~outcome.eqNullSafe(F.col("old_outcome"))).select("id")
 
 
-def _mart_rows(warehouse: Warehouse, snapshots: DataFrame, repairs: Repairs) -> DataFrame:
+def _mart_rows(
+    warehouse: Warehouse, snapshots: DataFrame, repairs: Repairs | None = None
+) -> DataFrame:
     """The mart rows of the listings whose whole history is in ``snapshots``."""
     cleaned = clean_snapshots(snapshots, warehouse.inputs.read("amenity_rules"), repairs)
     periods = as_lookup(silver.period_dimension(warehouse.snapshots()))

@@ -41,7 +41,9 @@ def answer_requests(
     asked = materialize(_distinct_requests(requests))
     is_shallow = F.col("last") <= shallow_depth
     patterns, depth, any_deep = asked.agg(
-        F.collect_set("pattern"), F.max(F.when(is_shallow, F.col("last"))), F.bool_or(~is_shallow)
+        F.collect_set("search.pattern"),
+        F.max(F.when(is_shallow, F.col("last"))),
+        F.bool_or(~is_shallow),
     ).first()
 
     groups = offers.groupBy(_GROUP).agg(F.count("*").alias("offers"))
@@ -85,7 +87,7 @@ def summarize_groups(offers: DataFrame) -> DataFrame:
 def quote_requests(groups: DataFrame, requests: DataFrame) -> DataFrame:
     """Each distinct request's number of matches, and a quote for the first of them."""
     asked = materialize(_distinct_requests(requests))
-    patterns = asked.agg(F.collect_set("pattern")).first()[0]
+    patterns = asked.agg(F.collect_set("search.pattern")).first()[0]
     answers = (
         _matches(groups, asked.select("search").distinct(), patterns)
         .groupBy("search")
@@ -105,11 +107,12 @@ def quote_requests(groups: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def _distinct_requests(requests: DataFrame) -> DataFrame:
-    """Each request once: its ``search``, its ``pattern`` and the positions of its page."""
+    """Each request once: its ``search`` and the first and last position of its page."""
     filters = {name: F.nullif(name, F.lit(ALL)) for name in TEXT_FILTERS}
     filters["accommodates"] = F.col("guests")
     sort_by, offset = F.col("sort_by"), F.col("page_offset").cast("long")
     search = F.struct(
+        F.array(*(filters[name].isNotNull() for name in _FILTERED)).alias("pattern"),
         F.struct(*(filters[name].alias(name) for name in _FILTERED)).alias("filters"),
         "nights",
         F.when(sort_by.isin(*sort_keys()), sort_by).otherwise(_UNSORTED).alias("sort_by"),
@@ -117,7 +120,6 @@ def _distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.select(
         "request_id",
         search.alias("search"),
-        F.array(*(filters[name].isNotNull() for name in _FILTERED)).alias("pattern"),
         F.greatest(offset + 1, F.lit(1)).alias("first"),
         (offset + F.col("page_size")).alias("last"),
     ).distinct()
@@ -129,7 +131,11 @@ def _matches(rows: DataFrame, searches: DataFrame, patterns: Sequence[list[bool]
     blanked = F.struct(
         *(F.when(switched_on[at], F.col(name)).alias(name) for at, name in enumerate(_FILTERED))
     )
-    satisfied = (blanked == F.col("search.filters")) & allows_stay(F.col("search.nights"))
+    satisfied = (
+        (switched_on == F.col("search.pattern"))
+        & (blanked == F.col("search.filters"))
+        & allows_stay(F.col("search.nights"))
+    )
     return (
         rows.withColumn("pattern", F.explode(constant(patterns, "array<array<boolean>>")))
         .join(searches, satisfied)

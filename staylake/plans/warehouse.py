@@ -4,8 +4,10 @@ import logging
 import threading
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staylake import schemas
@@ -64,7 +66,7 @@ class Warehouse:
         self.inputs = Inputs(spark, input_folder)
         self.root = str(root).rstrip("/")
         self.pick = pick
-        self._bronze = BronzeTable(spark, self._path(BRONZE))
+        self._bronze = BronzeTable(spark, self.path(BRONZE))
         self._locks = {name: threading.Lock() for name in [BRONZE, *TABLES]}
         self._plans: dict[tuple[str, int], DataFrame] = {}
 
@@ -72,6 +74,15 @@ class Warehouse:
         """Bring every table up to date; those that do not need each other are built together."""
         self.tables(*TABLES)
 
+    def row_counts(self) -> DataFrame:
+        """The ``layer``, ``table_name`` and ``row_count`` of each bronze, silver and gold table."""
+
+        def counted(name: str) -> DataFrame:
+            return self.table(name).agg(*map(F.lit, name.split(".")), F.count("*"))
+
+        counts = [counted(name) for name in [BRONZE, *TABLES] if name != UNMATCHED]
+        return reduce(DataFrame.union, counts).toDF("layer", "table_name", "row_count")
+
     def append(self, delivery: DataFrame) -> None:
         """Load more listing snapshots into bronze, which puts the tables above it out of date."""
         self._bronze.load(delivery, self.inputs.read("blocked_listings"))
@@ -111,8 +122,11 @@ class Warehouse:
     def tables(self, *names: str) -> list[DataFrame]:
         return run_concurrently(self.spark, self.table, names, at_once=len(names))
 
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name.replace('.', '/')}"
+
     def stored(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, self._path(name), TABLES[name].schema)
+        return StoredTable(self.spark, self.path(name), TABLES[name].schema)
 
     def store(self, name: str, rows: DataFrame, mode: WriteMode = "fail") -> None:
         """Publish ``rows`` as a table, provided that its primary and foreign keys hold."""
@@ -139,9 +153,6 @@ class Warehouse:
             self._plans[name, version] = plan()
         return self._plans[name, version]
 
-    def _path(self, name: str) -> str:
-        return f"{self.root}/{name.replace('.', '/')}"
-
 
 def _listing_facts(warehouse: Warehouse) -> DataFrame:
     cleaned = clean_snapshots(warehouse.snapshots(), warehouse.inputs.read("amenity_rules"))
@@ -181,7 +192,7 @@ TABLES = {
     DATES: Table(schemas.DATES, lambda w: silver.period_dimension(w.snapshots()), ["date_id"]),
     NEIGHBOURHOODS: Table(
         schemas.NEIGHBOURHOODS,
-        lambda w: silver.neighbourhood_dimension(w.inputs.read("boundaries_raw"), w.table(CITIES)),
+        lambda w: silver.neighbourhood_dimension(w.inputs.read_boundary_file(), w.table(CITIES)),
         key=["neighbourhood_id"],
         foreign_keys={"city_id": CITIES},
     ),

@@ -12,6 +12,7 @@ from staylake.functions.json_text import maps_as_json
 URL_SETTING = "spark.staylake.jdbc.url"
 BATCH_ROWS = 20_000
 
+DatabaseMode = Literal["fail", "replace", "append"]
 _SAVE_MODES = {"fail": "errorifexists", "replace": "overwrite", "append": "append"}
 
 
@@ -42,9 +43,7 @@ class Database:
         spark.sparkContext.setSystemProperty("derby.stream.error.file", os.devnull)
         return cls(spark, "jdbc:derby:memory:staylake;create=true")
 
-    def write(
-        self, rows: DataFrame, table: str, mode: Literal["fail", "replace", "append"] = "fail"
-    ) -> None:
+    def write(self, rows: DataFrame, table: str, mode: DatabaseMode = "fail") -> None:
         """Insert ``rows`` in batches. A new table gets their column types, with maps as text."""
         options = {
             "batchsize": str(BATCH_ROWS),

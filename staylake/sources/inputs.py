@@ -5,7 +5,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from staylake import schemas
-from staylake.sources.boundary_csv import read_boundary_csv
+from staylake.scratch import scratch_path
+from staylake.sources.boundary_csv import read_boundary_csv, write_boundary_csv
 from staylake.sources.files import Folder
 
 INPUT_SCHEMAS = {
@@ -34,6 +35,18 @@ class Inputs:
         reader = self.spark.read.schema(INPUT_SCHEMAS[table])
         return reader.parquet(f"{self._folder.path}/{table}.parquet")
 
+    def read_boundary_file(self) -> DataFrame:
+        """The boundaries as read from CSV, the form in which they are published.
+
+        A Parquet copy is staged as CSV first, so that both forms load by the same rules.
+        """
+        boundaries = self.read("boundaries_raw")
+        if _BOUNDARY_CSV in self._folder.names():
+            return boundaries
+        staged = scratch_path(self.spark, "boundaries")
+        write_boundary_csv(boundaries, staged)
+        return read_boundary_csv(self.spark, staged)
+
     def fingerprint(self) -> str:
         """A digest that changes when an input file is added, removed or rewritten."""
         names = [f"{table}.parquet" for table in INPUT_SCHEMAS] + [_BOUNDARY_CSV]

@@ -1,11 +1,13 @@
 """Answering a whole table of searches, without pairing every request with all of its matches.
 
-Three things keep the work near the size of the answer:
+Four things keep the work near the size of the answer:
 
 * Requests that ask the same are one *search*, answered once.
 * Offers that agree in every column that can be filtered are one *group* and match the same
-  searches. A group's size is enough to count matches, and only its best few can reach a page.
-* A group is repeated once for each *pattern* of switched-on filters in use, with the other columns
+  searches. Searches are joined to groups, whose sizes add up to the number of matches.
+* The first k matches of a search lie in the k groups with the best first offers, and the j-th of
+  those groups can supply at most k - j + 1 of them. Only these offers are ranked.
+* A group is repeated for each *pattern* of switched-on filters in use, with the other columns
   blanked, so that optional filters become a plain equi-join.
 """
 
@@ -18,17 +20,14 @@ from staylake.functions.numeric import constant
 from staylake.functions.pricing import stay_quote
 from staylake.operators.lookups import as_lookup
 from staylake.operators.ranking import number_rows_within
-from staylake.plans.search import ALL, TEXT_FILTERS, allows_stay, result_order, sort_keys
-from staylake.scratch import materialize
+from staylake.plans.search import ALL, TEXT_FILTERS, allows_stay, sort_keys
 
 # Up to this rank Spark cuts a window's groups short in each task, before they are shuffled.
 SHALLOW_DEPTH = 1000
 
-_UNSORTED = "id"
 _FILTERED = [*TEXT_FILTERS, "accommodates"]
 _GROUP = [*_FILTERED, "minimum_nights", "maximum_nights"]
-_SHOWN = ["id", "season", "price_float", "review_scores_rating"]
-_POSITIONS_PER_BLOCK = 1000
+_POSITIONS_PER_BLOCK = 100
 
 
 def answer_requests(
@@ -36,87 +35,72 @@ def answer_requests(
 ) -> DataFrame:
     """The requested page of each distinct request, with positions, match count and quotes.
 
-    A page that ends beyond ``shallow_depth`` is cut from a full ranking of its search's matches.
+    A search with a page that ends beyond ``shallow_depth`` has all of its matches ranked.
     """
-    asked = materialize(_distinct_requests(requests))
-    is_shallow = F.col("last") <= shallow_depth
-    patterns, depth, any_deep = asked.agg(
+    asked = _distinct_requests(requests)
+    searches = _searches(asked)
+    is_shallow = F.col("depth") <= shallow_depth
+    patterns, depth, any_deep = searches.agg(
         F.collect_set("search.pattern"),
-        F.max(F.when(is_shallow, F.col("last"))),
+        F.greatest(F.max(F.when(is_shallow, F.col("depth"))), F.lit(1)),
         F.bool_or(~is_shallow),
     ).first()
 
-    groups = offers.groupBy(_GROUP).agg(F.count("*").alias("offers"))
-    searches = as_lookup(asked.select("search").distinct())
-    totals = _matches(groups, searches, patterns).groupBy("search")
-    pages = (
-        asked.join(as_lookup(totals.agg(F.sum("offers").alias("total_matches"))), "search")
-        .withColumn("end", F.least("last", "total_matches"))
-        .where(F.col("first") <= F.col("end"))
-    )
-
-    offers = offers.select(*dict.fromkeys(_GROUP + _SHOWN))
-    best = _best_matches(offers, searches, patterns, max(depth or 0, 1))
-    answers = _cut_pages(pages.where(is_shallow), best)
+    matches = _matches(summarize_groups(offers), searches, patterns)
+    ranked = _first_matches(offers, matches.where(is_shallow), depth)
     if any_deep:
-        deep = pages.where(~is_shallow)
-        matches = _matches(offers, as_lookup(deep.select("search").distinct()), patterns)
-        ranked = number_rows_within(
-            matches.select("search", *_SHOWN), ["search"], _order(F.col("search.sort_by"))
-        )
-        answers = answers.unionByName(_cut_pages(deep, ranked))
-    return answers
+        ranked = ranked.unionByName(_all_matches(offers, searches.where(~is_shallow), patterns))
+
+    totals = matches.groupBy("search_id").agg(F.sum("offers").alias("total_matches"))
+    pages = asked.join(searches, "search").join(as_lookup(totals), "search_id")
+    return _cut_pages(pages, ranked)
 
 
 def summarize_groups(offers: DataFrame) -> DataFrame:
-    """Each group's number of ``offers`` and its ``best`` one under every sort order.
+    """Each group's number of ``offers`` and, in ``heads``, its first one under every sort order.
 
     This is all that ``quote_requests`` needs. Store it once to answer many batches.
     """
-
-    def best(key: Column) -> Column:
-        order = [key.isNull(), key, F.bitwise_not("id")]
-        ranks = (rank.alias(f"rank_{index}") for index, rank in enumerate(order))
-        return F.min(F.struct(*ranks, "season", "id", "price_float"))
-
-    keys = sort_keys() | {_UNSORTED: F.lit(0.0)}
-    by_order = F.map_from_arrays(F.lit(list(keys)), F.array(*map(best, keys.values())))
-    return offers.groupBy(_GROUP).agg(F.count("*").alias("offers"), by_order.alias("best"))
+    heads = F.array(*map(F.min, _entries()))
+    return offers.groupBy(_GROUP).agg(F.count("*").alias("offers"), heads.alias("heads"))
 
 
 def quote_requests(groups: DataFrame, requests: DataFrame) -> DataFrame:
     """Each distinct request's number of matches, and a quote for the first of them."""
-    asked = materialize(_distinct_requests(requests))
-    patterns = asked.agg(F.collect_set("search.pattern")).first()[0]
+    asked = _distinct_requests(requests)
+    searches = _searches(asked)
+    patterns = searches.agg(F.collect_set("search.pattern")).first()[0]
     answers = (
-        _matches(groups, asked.select("search").distinct(), patterns)
+        _matches(groups, searches, patterns)
         .groupBy("search")
         .agg(
             F.sum("offers").alias("total_matches"),
-            F.min(F.try_element_at("best", "search.sort_by")).alias("best"),
+            F.min(F.get("heads", "search.order")).alias("entry"),
         )
     )
     return asked.join(as_lookup(answers), "search", "left").select(
         "request_id",
         F.coalesce("total_matches", F.lit(0)).alias("total_matches"),
-        "best.id",
-        "best.season",
-        "best.price_float",
-        _total_price("best.price_float"),
+        "entry.id",
+        "entry.season",
+        "entry.price_float",
+        _total_price(),
     )
 
 
 def _distinct_requests(requests: DataFrame) -> DataFrame:
-    """Each request once: its ``search`` and the first and last position of its page."""
-    filters = {name: F.nullif(name, F.lit(ALL)) for name in TEXT_FILTERS}
-    filters["accommodates"] = F.col("guests")
-    sort_by, offset = F.col("sort_by"), F.col("page_offset").cast("long")
+    """Each request once: its ``search`` and the ``first`` and ``last`` position of its page.
+
+    A search's ``pattern`` has one bit per filter, and its ``order`` is an index into ``_entries``.
+    """
+    filters = [F.nullif(name, F.lit(ALL)).alias(name) for name in TEXT_FILTERS]
+    filters.append(F.col("guests").alias("accommodates"))
+    pattern = sum(value.isNotNull().cast("int") * (1 << bit) for bit, value in enumerate(filters))
+    order = F.coalesce(F.array_position(F.lit(list(sort_keys())), F.col("sort_by")), F.lit(0))
     search = F.struct(
-        F.array(*(filters[name].isNotNull() for name in _FILTERED)).alias("pattern"),
-        F.struct(*(filters[name].alias(name) for name in _FILTERED)).alias("filters"),
-        "nights",
-        F.when(sort_by.isin(*sort_keys()), sort_by).otherwise(_UNSORTED).alias("sort_by"),
+        pattern.alias("pattern"), *filters, "nights", order.cast("int").alias("order")
     )
+    offset = F.col("page_offset").cast("long")
     return requests.select(
         "request_id",
         search.alias("search"),
@@ -125,43 +109,76 @@ def _distinct_requests(requests: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _matches(rows: DataFrame, searches: DataFrame, patterns: Sequence[list[bool]]) -> DataFrame:
-    """Pair offers, or groups of them, with each ``search`` that they satisfy."""
-    switched_on = F.col("pattern")
-    blanked = F.struct(
-        *(F.when(switched_on[at], F.col(name)).alias(name) for at, name in enumerate(_FILTERED))
-    )
-    satisfied = (
-        (switched_on == F.col("search.pattern"))
-        & (blanked == F.col("search.filters"))
-        & allows_stay(F.col("search.nights"))
-    )
-    return (
-        rows.withColumn("pattern", F.explode(constant(patterns, "array<array<boolean>>")))
-        .join(searches, satisfied)
-        .drop("pattern")
-    )
+def _searches(asked: DataFrame) -> DataFrame:
+    """The distinct searches, stored with a short ``search_id`` and the ``depth`` of their pages."""
+    searches = asked.groupBy("search").agg(F.max("last").alias("depth"))
+    return as_lookup(searches.withColumn("search_id", F.monotonically_increasing_id()))
 
 
-def _order(sort_by: Column) -> list[Column]:
-    keys = (F.when(sort_by == name, key) for name, key in sort_keys().items())
-    return result_order(F.coalesce(*keys))
+def _entries() -> list[Column]:
+    """An offer as a struct that compares in result order: unsorted, then by each sort key."""
+    return [
+        F.struct(
+            key.isNull().alias("last"),
+            key.alias("key"),
+            F.bitwise_not("id").alias("falling_id"),
+            "season",
+            "id",
+            "price_float",
+            "review_scores_rating",
+        )
+        for key in [F.lit(0.0), *sort_keys().values()]
+    ]
+
+
+def _matches(rows: DataFrame, searches: DataFrame, patterns: Sequence[int]) -> DataFrame:
+    """Pair offers, or groups of them, with each search that they satisfy."""
+    pattern = F.col("pattern")
+    satisfied = (pattern == F.col("search.pattern")) & allows_stay(F.col("search.nights"))
+    for bit, name in enumerate(_FILTERED):
+        blanked = F.when(pattern.bitwiseAND(1 << bit) > 0, F.col(name))
+        satisfied &= F.equal_null(blanked, f"search.{name}")
+    repeated = rows.withColumn("pattern", F.explode(constant(patterns, "array<int>")))
+    return repeated.join(searches, satisfied)
+
+
+def _first_matches(offers: DataFrame, matches: DataFrame, depth: int) -> DataFrame:
+    """Each search's matches down to its own depth, which is at most ``depth``."""
+    in_search = Window.partitionBy("search_id").orderBy("entry")
+    best_groups = (
+        matches.select("search_id", "depth", "search.order", "heads")
+        .withColumn("entry", F.get("heads", "order"))
+        .withColumn("group_rank", F.row_number().over(in_search))
+        .where((F.col("group_rank") <= depth) & (F.col("group_rank") <= F.col("depth")))
+        .withColumn("head", F.struct("entry.id", "entry.season"))
+        .drop("entry")
+    )
 
+    in_group = Window.partitionBy(*_GROUP, "order").orderBy("entry")
+    so_far = in_group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    best_offers = (
+        offers.select(*_GROUP, F.posexplode(F.array(*_entries())).alias("order", "entry"))
+        .select(
+            "order",
+            "entry",
+            F.row_number().over(in_group).alias("offer_rank"),
+            F.first(F.struct("entry.id", "entry.season")).over(so_far).alias("head"),
+        )
+        .where(F.col("offer_rank") <= depth)
+    )
 
-def _best_matches(
-    offers: DataFrame, searches: DataFrame, patterns: Sequence[list[bool]], depth: int
-) -> DataFrame:
-    """The first ``depth`` matches of each search, with their ``position``."""
+    return (
+        best_groups.join(best_offers, ["head", "order"])
+        .where(F.col("group_rank") + F.col("offer_rank") - 1 <= F.col("depth"))
+        .select("search_id", "entry", F.row_number().over(in_search).alias("position"))
+        .where(F.col("position") <= depth)
+    )
 
-    def leading(rows: DataFrame, *group: str) -> DataFrame:
-        window = Window.partitionBy(*group).orderBy(*_order(F.col("sort_by")))
-        ranked = rows.withColumn("position", F.row_number().over(window))
-        return ranked.where(F.col("position") <= depth)
 
-    per_order = offers.withColumn("sort_by", F.explode(F.lit([*sort_keys(), _UNSORTED])))
-    matches = _matches(leading(per_order, *_GROUP, "sort_by"), searches, patterns)
-    best = leading(matches.where(F.col("sort_by") == F.col("search.sort_by")), "search")
-    return best.select("search", F.col("position").cast("long"), *_SHOWN)
+def _all_matches(offers: DataFrame, searches: DataFrame, patterns: Sequence[int]) -> DataFrame:
+    entry = F.get(F.array(*_entries()), "search.order")
+    matches = _matches(offers, searches, patterns).select("search_id", entry.alias("entry"))
+    return number_rows_within(matches, ["search_id"], ["entry"])
 
 
 def _cut_pages(pages: DataFrame, ranked: DataFrame) -> DataFrame:
@@ -171,12 +188,24 @@ def _cut_pages(pages: DataFrame, ranked: DataFrame) -> DataFrame:
         return F.expr(f"`{position}` DIV {_POSITIONS_PER_BLOCK}")
 
     return (
-        pages.withColumn("block", F.explode(F.sequence(block("first"), block("end"))))
-        .join(ranked.withColumn("block", block("position")), ["search", "block"])
-        .where(F.col("position").between(F.col("first"), F.col("end")))
-        .select("request_id", "position", "total_matches", *_SHOWN, _total_price("price_float"))
+        pages.withColumn("last", F.least("last", "total_matches"))
+        .where(F.col("first") <= F.col("last"))
+        .withColumn("block", F.explode(F.sequence(block("first"), block("last"))))
+        .join(ranked.withColumn("block", block("position")), ["search_id", "block"])
+        .where(F.col("position").between(F.col("first"), F.col("last")))
+        .select(
+            "request_id",
+            F.col("position").cast("long"),
+            "total_matches",
+            "entry.id",
+            "entry.season",
+            "entry.price_float",
+            "entry.review_scores_rating",
+            _total_price(),
+        )
     )
 
 
-def _total_price(price: str) -> Column:
-    return stay_quote(F.col(price), F.col("search.nights"))["total_price"].alias("total_price")
+def _total_price() -> Column:
+    quote = stay_quote(F.col("entry.price_float"), F.col("search.nights"))
+    return quote["total_price"].alias("total_price")

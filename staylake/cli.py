@@ -29,6 +29,7 @@ from staylake.plans.warehouse import (
     Warehouse,
 )
 from staylake.session import start_session
+from staylake.sources.commits import CommitFolder
 from staylake.sources.database import Database
 from staylake.sources.exports import write_flat_json, write_geojson
 from staylake.streaming import listings, requests
@@ -116,7 +117,7 @@ def export(warehouse: Warehouse, args: Arguments) -> None:
 def publish(warehouse: Warehouse, args: Arguments) -> None:
     """Write a mart to the table of the same name in a relational database."""
     database = Database(warehouse.spark, args.url)
-    database.write(warehouse.table(args.mart), args.mart.split(".")[1], args.mode)
+    database.publish(warehouse.table(args.mart), args.mart.split(".")[1], args.mode)
 
 
 def stream(warehouse: Warehouse, args: Arguments) -> None:
@@ -147,10 +148,18 @@ def stream(warehouse: Warehouse, args: Arguments) -> None:
     query.awaitTermination()
 
 
+def list_unused(warehouse: Warehouse, _: Arguments) -> None:
+    """Print the folders of replaced or abandoned writes, which are safe to remove."""
+    for name in [BRONZE, *TABLES]:
+        for folder in CommitFolder(warehouse.spark, warehouse.path(name)).superseded():
+            print(folder)
+
+
 def _given(defaults: Settings, args: Arguments) -> Settings:
     """A dataclass with those of its fields replaced that were given as options."""
     options = {field.name: getattr(args, field.name, None) for field in fields(defaults)}
-    return replace(defaults, **{name: value for name, value in options.items() if value is not None})
+    given = {name: value for name, value in options.items() if value is not None}
+    return replace(defaults, **given)
 
 
 def _models_folder(warehouse: Warehouse, args: Arguments) -> str:
@@ -187,10 +196,20 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--models", help="folder of the models; default: <warehouse>/models")
         return options
 
+    def with_settings(
+        options: argparse.ArgumentParser, settings: type, values: str | None = None
+    ) -> argparse.ArgumentParser:
+        options.add_argument("model", choices=TARGETS)
+        for name in (field.name for field in fields(settings)):
+            kind = type(getattr(Boosting(), name))
+            options.add_argument(f"--{name.replace('_', '-')}", type=kind, nargs=values)
+        return options
+
     command("build", build)
     command("append", append).add_argument("delivery")
     command("refresh", refresh)
     command("funnel", funnel)
+    command("unused", list_unused)
     command("answer", answer).add_argument("requests")
     with_models(command("estimate", estimate)).add_argument("scenarios")
 
@@ -205,13 +224,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--sample", action="store_true", help="use only the city's sample")
     options.add_argument("--markers", action="store_true", help="list points instead of shapes")
 
-    kinds = {field.name: field.type for field in fields(Boosting)}
-    for name, run, settings, values in [("train", train, Boosting, None), ("tune", tune, Grid, "+")]:
-        options = with_models(command(name, run))
-        options.add_argument("model", choices=TARGETS)
-        for field in fields(settings):
-            flag = f"--{field.name.replace('_', '-')}"
-            options.add_argument(flag, type=kinds[field.name], nargs=values)
+    with_models(with_settings(command("train", train), Boosting))
+    with_settings(command("tune", tune), Grid, values="+")
 
     options = command("export", export)
     options.add_argument("what", choices=["snapshot", "geojson", "json"])

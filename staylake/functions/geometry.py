@@ -105,5 +105,4 @@ def distance_to_center(centers: Centers = CITY_CENTERS) -> Column:
     This is a model feature: a flat distance in degrees, null for a city without a centre.
     """
     center = F.try_element_at(constant(dict(centers), "map<string,array<double>>"), "city_name")
-    north, east = F.col("latitude") - center[0], F.col("longitude") - center[1]
-    return F.sqrt(north * north + east * east)
+    return F.hypot(F.col("latitude") - center[0], F.col("longitude") - center[1])

@@ -1,4 +1,4 @@
-"""Cleaning of free text, place names and amenity lists."""
+"""Cleaning of free text and place names."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,12 +6,6 @@ from pyspark.sql import functions as F
 # Everything but letters, ASCII digits, ASCII white space and the marks _ ' . -
 _SYMBOLS = r"[^\p{L}0-9\s_'.-]+"
 
-_ESCAPES_AND_QUOTES = r"""\\(?:u[0-9a-fA-F]{4}|/)|['"]"""
-_BRACKETS_AND_BACKSLASHES = r"[\[\]\\]"
-_SPACE = r"\p{IsWhite_Space}"
-# The look-behind keeps the search linear in a long run of spaces.
-_COMMA_AND_SPACES = rf"(?:{_SPACE}(?<!{_SPACE}{_SPACE}){_SPACE}*+)?,{_SPACE}*+"
-
 
 def scrub(text: Column | str) -> Column:
     """Delete markup signs, emoji, combining marks and other symbols."""
@@ -26,15 +20,3 @@ def sanitize_text(text: Column | str) -> Column:
 def normalize_place_name(name: Column | str) -> Column:
     """The spelling by which listings meet boundaries: scrubbed and lower-cased, not trimmed."""
     return F.lower(scrub(name))
-
-
-def amenity_tokens(amenities: Column | str) -> Column:
-    """The clean, lower-case pieces of an amenity list; the piece at index ``i`` is the i-th.
-
-    Scraped lists look like JSON but are often cut off, so they are split at every comma and not
-    parsed. Escapes are deleted, not decoded. Empty pieces stay, among them one at each end.
-    """
-    text = F.regexp_replace(amenities, _ESCAPES_AND_QUOTES, "")
-    text = F.replace(text, F.lit("  "), F.lit(" "))
-    text = F.lower(F.regexp_replace(text, _BRACKETS_AND_BACKSLASHES, ""))
-    return F.split(F.concat(F.lit(","), text, F.lit(",")), _COMMA_AND_SPACES)

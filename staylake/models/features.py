@@ -10,6 +10,7 @@ from staylake.functions.numeric import DEFAULT_SEED, uniform_draw
 from staylake.operators.keys import any_null
 from staylake.operators.outliers import mark_outliers
 from staylake.plans.availability import with_occupancy
+from staylake.schemas import LONG, TEXT, declare
 
 ROW_KEY = ("id", "season")
 CATEGORICAL = ("city_name", "room_type", "season")
@@ -25,6 +26,7 @@ NUMERIC = (
     "distance_to_center",
 )
 PRICE_COLUMNS = (*ROW_KEY, "city_name", "room_type", *NUMERIC, "price_float")
+INCOMPLETE_EXAMPLES = declare(id=LONG, season=TEXT, city_name=TEXT, missing=TEXT)
 
 TRAIN, TEST = "train", "test"
 TEST_SHARE = 0.2

@@ -38,7 +38,9 @@ def label_regions(cells: DataFrame, area: str, tile_cells: int = FIRST_TILE_CELL
             .applyInArrow(_merge_links, links.schema)
         )
         labelled = _relabel(labelled, "region", merges, area)
-        crossing = _relabel(_relabel(links.where(~inside_tile), "a", merges, area), "b", merges, area)
+        crossing = links.where(~inside_tile)
+        for end in ("a", "b"):
+            crossing = _relabel(crossing, end, merges, area)
         links = materialize(crossing.select(area, "a", "b").distinct())
         if links.isEmpty():
             return labelled.select(*cells.columns, "region")

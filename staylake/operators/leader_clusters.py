@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions.numeric import constant
-from staylake.operators.lookups import as_lookup
+from staylake.operators.lookups import as_lookup, broadcast_if_small
 from staylake.scratch import materialize
 
 MAX_POINTS_IN_TASK = 100_000
@@ -61,13 +61,13 @@ def _leaders(open_points: DataFrame, region: str, radius: float, max_in_task: in
     found = []
     while True:
         sizes = open_points.groupBy(region).count()
-        crowded = as_lookup(sizes.where(F.col("count") > max_in_task).select(region))
-        few = open_points.join(crowded, region, "left_anti")
+        crowded = materialize(sizes.where(F.col("count") > max_in_task).select(region))
+        few = open_points.join(broadcast_if_small(crowded), region, "left_anti")
         found.append(few.groupBy(region).applyInArrow(visit, few.schema))
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, found)
 
-        many = open_points.join(crowded, region, "left_semi")
+        many = open_points.join(broadcast_if_small(crowded), region, "left_semi")
         leaders = materialize(_highest_in_block(many, region))
         found.append(leaders)
         closed = F.exists(

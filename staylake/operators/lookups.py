@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from staylake.operators.layout import stored_bytes
 from staylake.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.staylake.broadcastLimitBytes"
@@ -10,16 +11,10 @@ DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 MAX_VOCABULARY = 10_000
 
 
-def is_small(stored: DataFrame) -> bool:
-    """Whether the files that ``stored`` reads are small enough to send to every executor."""
-    limit = stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= int(limit)
-
-
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a table that is read from files for broadcast, unless those files are too large."""
-    return F.broadcast(stored) if is_small(stored) else stored
+    limit = stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    return F.broadcast(stored) if stored_bytes(stored) <= int(limit) else stored
 
 
 def as_lookup(computed: DataFrame) -> DataFrame:

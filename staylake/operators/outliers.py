@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ class Fences:
     @classmethod
     def from_quartiles(
         cls, q1: float, median: float, q3: float, width: float = FENCE_WIDTH
-    ) -> "Fences":
+    ) -> Self:
         return cls(q1, median, q3, q1 - width * (q3 - q1), q3 + width * (q3 - q1))
 
     def is_outside(self, value: Column) -> Column:

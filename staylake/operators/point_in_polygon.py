@@ -8,6 +8,7 @@ the edges that a ray to the east passes, so it never meets far polygons or whole
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylake.operators.layout import spread_before_growth
 from staylake.operators.lookups import as_lookup
 from staylake.operators.simplify import explode_rings
 from staylake.scratch import materialize
@@ -105,11 +106,13 @@ def _cell_index(rings: DataFrame, region: str, label: str) -> DataFrame:
 
     polygon = [region, "_row", label, "polygon_no"]
     rows_crossed = F.sequence(_row_of(F.col("edge.y1")), _row_of(F.col("edge.y2")))
-    return (
+    edges = (
         rings.withColumns({side: _column_of(F.col(side)) for side in ("west", "east")})
         .withColumn("edge", F.explode(F.transform("xs", edge)))
         .withColumn("_row", F.explode(rows_crossed))
-        .repartition(region, "_row")
+    )
+    return (
+        spread_before_growth(edges, region, "_row")
         .groupBy(*polygon, "ring_no", "west", "east")
         .agg(F.collect_list("edge").alias("edges"))
         .withColumn("_column", F.explode(F.sequence("west", "east")))

@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.functions.periods import period_label
+from staylake.operators.amenities import UNCATEGORIZED, Categorizer, matching_rules
 from staylake.operators.dimensions import resolve_keys
 from staylake.operators.keys import key_violations, orphans
-from staylake.operators.keywords import UNCATEGORIZED, Categorizer, matching_rules
 from staylake.operators.outliers import approximate_fences
 from staylake.operators.ranking import number_rows
 from staylake.plans import bronze
-from staylake.plans.cleaning import amenity_rows
 from staylake.plans.warehouse import CALENDAR, CITIES, DATES, LISTINGS, UNMATCHED, Warehouse
 
 FUNNEL_STAGES = (
@@ -47,10 +46,11 @@ def funnel(warehouse: Warehouse) -> DataFrame:
     listings, cities, dates, unmatched = warehouse.tables(LISTINGS, CITIES, DATES, UNMATCHED)
     loaded = resolve_keys(listings, city_id=cities, date_id=dates)
     raw = warehouse.inputs.read("listings_raw").withColumn("date", period_label())
+    blocked = bronze.only_blocked(raw, warehouse.inputs.read("blocked_listings"))
     accepted, one = F.col("verdict") == bronze.ACCEPTED, F.lit(1)
     stages = [
         raw.groupBy("city", "date", "year", "quarter").agg(F.count("*").alias("raw_rows")),
-        tally(bronze.only_blocked(raw, warehouse.inputs.read("blocked_listings")), blocked_rows=one),
+        tally(blocked, blocked_rows=one),
         tally(
             warehouse.bronze().ledger().withColumn("date", period_label()),
             repeated_rows=F.col("copies") - 1,
@@ -110,7 +110,7 @@ def uncategorized_tokens(snapshots: DataFrame, amenity_rules: DataFrame) -> Data
     """The amenity tokens that no rule catches, the most widespread first."""
     counts = (
         Categorizer(amenity_rules)
-        .with_category(amenity_rows(snapshots).select("id", "token"))
+        .token_rows(snapshots, keep=["id"])
         .where(F.col("category") == UNCATEGORIZED)
         .groupBy("token")
         .agg(F.count("*").alias("occurrences"), F.count_distinct("id").alias("listings"))
@@ -120,18 +120,20 @@ def uncategorized_tokens(snapshots: DataFrame, amenity_rules: DataFrame) -> Data
 
 def rule_usage(snapshots: DataFrame, amenity_rules: DataFrame) -> DataFrame:
     """For each rule, the tokens that it ``matched``, ``won``, or saw ``diverted`` elsewhere."""
-    vocabulary = amenity_rows(snapshots).groupBy("token").agg(F.count("*").alias("occurrences"))
+    tokens = Categorizer(amenity_rules).token_rows(snapshots, keep=[])
+    vocabulary = tokens.groupBy("token").agg(F.count("*").alias("occurrences"))
     winner = F.min(F.struct("priority", "category")).over(Window.partitionBy("token"))
     outcomes = {
         "matched": F.lit(True),
         "won": F.col("priority") == F.col("winner.priority"),
         "diverted": F.col("category") != F.col("winner.category"),
     }
+    occurrences = F.col("occurrences")
     usage = (
         matching_rules(vocabulary, amenity_rules)
         .withColumn("winner", winner)
         .groupBy("priority")
-        .agg(*(F.sum(F.when(met, F.col("occurrences"))).alias(name) for name, met in outcomes.items()))
+        .agg(*(F.sum(F.when(met, occurrences)).alias(name) for name, met in outcomes.items()))
     )
     status = (
         F.when(F.col("matched") == 0, "unused")

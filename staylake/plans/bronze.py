@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from staylake import schemas
 from staylake.operators.keys import broken_keys, join_matching_nulls
+from staylake.operators.layout import spread_if_small, stored_bytes
 from staylake.operators.lookups import as_lookup, broadcast_if_small
 from staylake.sources.tables import StoredTable
 
@@ -46,8 +47,9 @@ def screen_delivery(delivery: DataFrame, blocked: DataFrame) -> DataFrame:
         .select(*KEY)
         .union(only_blocked(delivery, blocked).select(*KEY).distinct())
     )
-    clear = (
-        join_matching_nulls(delivery, doubtful_keys, KEY, "left_anti")
+    clear = join_matching_nulls(delivery, doubtful_keys, KEY, "left_anti")
+    accepted = (
+        spread_if_small(clear, stored_bytes(delivery), "id")
         .replace(float("nan"), None)
         .withColumns({"copies": F.lit(1).cast("long"), "verdict": F.lit(ACCEPTED)})
     )
@@ -61,7 +63,7 @@ def screen_delivery(delivery: DataFrame, blocked: DataFrame) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     judged = join_matching_nulls(versions, rows_per_key, KEY, "left").withColumn("verdict", verdict)
-    return clear.unionByName(judged.drop("rows_with_key"))
+    return accepted.unionByName(judged.drop("rows_with_key"))
 
 
 def _fingerprint() -> Column:
@@ -147,7 +149,7 @@ class BronzeTable:
 
     @staticmethod
     def _unseen(rows: DataFrame, stored: DataFrame, withdraw: bool) -> DataFrame:
-        """Judge screened rows again in the light of the stored ones, and drop those on record."""
+        """Revise the verdicts in the light of the stored rows, and drop the rows on record."""
         holders = stored if withdraw else stored.where(F.col("verdict") == ACCEPTED)
         clash = F.lit(LATE_CONFLICT if withdraw else KEY_TAKEN).alias("clash")
         judged = join_matching_nulls(

@@ -5,17 +5,22 @@ so the wide rows are never shuffled.
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions.parsing import or_unknown, parse_bathrooms, parse_day, parse_price
 from staylake.functions.periods import period_label, season_of
-from staylake.functions.text import amenity_tokens, normalize_place_name, sanitize_text
-from staylake.operators.imputation import fill_from_medians, group_medians
-from staylake.operators.keywords import Categorizer
+from staylake.functions.text import normalize_place_name, sanitize_text
+from staylake.operators.amenities import Categorizer
+from staylake.operators.imputation import (
+    approximate_group_medians,
+    fill_from_medians,
+    group_medians,
+)
 from staylake.operators.lookups import as_lookup
-from staylake.operators.outliers import Fences, exact_fences
+from staylake.operators.outliers import Fences, approximate_fences, exact_fences
 from staylake.plans.bronze import KEY
 from staylake.session import run_concurrently
 
@@ -77,9 +82,10 @@ def parse_snapshots(bronze: DataFrame) -> DataFrame:
     )
 
 
-def room_medians(snapshots: DataFrame) -> DataFrame:
+def room_medians(snapshots: DataFrame, exact: bool = True) -> DataFrame:
     """Median bedrooms and bathrooms for each guest count, ready to be joined."""
-    return as_lookup(group_medians(snapshots, ROOMS, by="accommodates"))
+    medians = group_medians if exact else approximate_group_medians
+    return as_lookup(medians(snapshots, ROOMS, by="accommodates"))
 
 
 def fill_rooms(snapshots: DataFrame, medians: DataFrame) -> DataFrame:
@@ -88,9 +94,10 @@ def fill_rooms(snapshots: DataFrame, medians: DataFrame) -> DataFrame:
     return filled.withColumns({name: F.col(name).try_cast("int") for name in ROOMS})
 
 
-def price_fences(snapshots: DataFrame) -> Fences:
+def price_fences(snapshots: DataFrame, exact: bool = True) -> Fences:
     """The interquartile fences of all prices, across cities and periods."""
-    return exact_fences(snapshots, "parsed_price")
+    fences = exact_fences if exact else approximate_fences
+    return fences(snapshots, "parsed_price")
 
 
 def repair_prices(snapshots: DataFrame, fences: Fences) -> DataFrame:
@@ -109,31 +116,25 @@ class Repairs:
     fences: Fences
 
     @classmethod
-    def learn(cls, snapshots: DataFrame) -> "Repairs":
-        statistics = [room_medians, price_fences]
-        return cls(*run_concurrently(snapshots.sparkSession, lambda f: f(snapshots), statistics))
+    def learn(cls, snapshots: DataFrame, exact: bool = True) -> Self:
+        """Take the statistics exactly, or from sketches, which need fewer stages."""
+        medians, fences = run_concurrently(
+            snapshots.sparkSession,
+            lambda statistic: statistic(snapshots, exact),
+            [room_medians, price_fences],
+        )
+        return cls(medians, fences)
 
     def apply(self, snapshots: DataFrame) -> DataFrame:
         return repair_prices(fill_rooms(snapshots, self.medians), self.fences)
 
 
-def amenity_rows(snapshots: DataFrame) -> DataFrame:
-    """One row per non-empty ``token`` of each amenity list, with its ``position`` from 1."""
-    pieces = F.posexplode(amenity_tokens("amenities")).alias("position", "token")
-    return snapshots.select(*KEY, pieces).where(F.col("token") != "")
-
-
 def clean_snapshots(
     snapshots: DataFrame, amenity_rules: DataFrame, repairs: Repairs | None = None
 ) -> DataFrame:
     """Parsed snapshots as ``CLEAN_COLUMNS``; pass ``repairs`` to clean only part of a table."""
     repaired = (repairs or Repairs.learn(snapshots)).apply(snapshots)
     counts = ["accommodates", "minimum_nights", "maximum_nights"]
-    typed = repaired.withColumns(
-        {
-            **{name: F.col(name).try_cast("int") for name in counts},
-            "categorized_amenities": amenity_tokens("amenities"),
-        }
-    )
-    categorized = Categorizer(amenity_rules).group_by_category(typed, "categorized_amenities", KEY)
+    typed = repaired.withColumns({name: F.col(name).try_cast("int") for name in counts})
+    categorized = Categorizer(amenity_rules).with_category_map(typed, "categorized_amenities", KEY)
     return categorized.select(CLEAN_COLUMNS)

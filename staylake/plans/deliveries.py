@@ -71,7 +71,10 @@ def snapshot_lag(bronze: DataFrame, snapshot: DataFrame) -> DataFrame:
         bronze.select(*market, F.lit(False).alias("exported"))
         .union(snapshot.select(*market, F.lit(True)))
         .groupBy(market)
-        .agg(F.count_if(~exported).alias("bronze_rows"), F.count_if(exported).alias("snapshot_rows"))
+        .agg(
+            F.count_if(~exported).alias("bronze_rows"),
+            F.count_if(exported).alias("snapshot_rows"),
+        )
     )
 
 

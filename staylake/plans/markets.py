@@ -12,7 +12,7 @@ from staylake.plans.availability import with_occupancy
 def earning_seasons(earnings: DataFrame) -> DataFrame:
     """The mart rows with a price and a calendar, and their ``monthly_earnings``."""
     monthly = monthly_earnings(F.col("price_float"), F.col("occupancy_rate"))
-    known = with_occupancy(earnings).where(F.isnotnull("price_float") & F.isnotnull("occupancy_rate"))
+    known = with_occupancy(earnings).dropna(subset=["price_float", "occupancy_rate"])
     return known.withColumn("monthly_earnings", monthly)
 
 

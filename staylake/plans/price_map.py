@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from staylake.functions.geometry import to_geojson
 from staylake.functions.numeric import DEFAULT_SEED, constant, round_half_even, uniform_draw
 from staylake.functions.pricing import price_band, price_label
+from staylake.operators.layout import spread_before_growth
 from staylake.operators.simplify import simplify_shapes
 from staylake.plans.search import ALL, StayFilter
 
@@ -118,7 +119,7 @@ def prices_for_every_filter(
     """
     totals = [F.sum(name).alias(name) for name in ("listings", "priced", "price_sum")]
     room_types = F.array_distinct(F.array_compact(F.array("room_type", F.lit(ALL))))
-    return (
+    stay_ranges = (
         listings.where(F.col("accommodates").between(1, max_guests))
         .dropna(subset=["minimum_nights", "maximum_nights"])
         .groupBy(
@@ -134,6 +135,9 @@ def prices_for_every_filter(
             F.sum("price_float").alias("price_sum"),
         )
         .where(F.col("shortest") <= F.col("longest"))
+    )
+    return (
+        spread_before_growth(stay_ranges, "neighbourhood_id", "guests")
         .withColumn("nights", F.explode(F.sequence("shortest", "longest")))
         .withColumn("room_type", F.explode(room_types))
         .groupBy("neighbourhood_id", "room_type", "guests", "nights")

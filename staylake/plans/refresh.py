@@ -8,6 +8,7 @@ from staylake.operators.lookups import as_lookup
 from staylake.plans import gold, silver
 from staylake.plans.cleaning import ROOMS, Repairs, clean_snapshots, parse_snapshots
 from staylake.plans.warehouse import MAP_MART, Warehouse
+from staylake.scratch import materialize
 from staylake.session import run_concurrently
 
 
@@ -29,7 +30,7 @@ def refresh_map_mart(warehouse: Warehouse) -> DataFrame:
 
 def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The refreshed figures of each listing, whether it ``is_new``, and its ``old_price``."""
-    earlier = before.select("id", F.lit(False).alias("is_new"), F.col("price_float").alias("old_price"))
+    earlier = before.select("id", F.lit(False), "price_float").toDF("id", "is_new", "old_price")
     compared = after.join(earlier, "id", "left").fillna({"is_new": True})
     return compared.select(*earlier.columns, "price_float", "bedrooms", "seasonal_prices")
 
@@ -37,7 +38,9 @@ def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 def _merged(warehouse: Warehouse, mart: DataFrame, merged_up_to: int) -> DataFrame:
     bronze, snapshots = warehouse.bronze(), warehouse.snapshots()
     earlier = parse_snapshots(bronze.read(merged_up_to))
-    old_repairs, repairs = run_concurrently(warehouse.spark, Repairs.learn, [earlier, snapshots])
+    old_repairs, repairs = run_concurrently(
+        warehouse.spark, warehouse.options.learn_repairs, [earlier, snapshots]
+    )
     delivered = bronze.ledger().where(F.col("commit") > merged_up_to).select("id")
     touched = as_lookup(
         delivered.union(_repaired_differently(earlier, old_repairs, repairs)).distinct()
@@ -60,13 +63,15 @@ def _mart_rows(
     warehouse: Warehouse, snapshots: DataFrame, repairs: Repairs | None = None
 ) -> DataFrame:
     """The mart rows of the listings whose whole history is in ``snapshots``."""
+    repairs = repairs or warehouse.options.learn_repairs(snapshots)
     cleaned = clean_snapshots(snapshots, warehouse.inputs.read("amenity_rules"), repairs)
-    periods = as_lookup(silver.period_dimension(warehouse.snapshots()))
+    periods = materialize(silver.period_dimension(warehouse.snapshots()))
     place = ["city_name", "neighbourhood"]
-    boundaries = silver.keyed_boundaries(warehouse.inputs.read("boundaries_raw").drop("geometry"))
+    records = warehouse.inputs.read("boundaries_raw").drop("geometry")
+    boundaries = silver.keyed_boundaries(records, warehouse.options.names_per_city)
     named = (
         swap_for_key(cleaned, periods, "date")
         .withColumnRenamed("city", "city_name")
         .join(as_lookup(boundaries.select(*place, "neighbourhood_id")), place)
     )
-    return gold.map_mart(named, warehouse.pick)
+    return gold.map_mart(named, warehouse.options.pick)

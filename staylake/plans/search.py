@@ -34,7 +34,7 @@ def allows_stay(nights: Column) -> Column:
 
 @dataclass(frozen=True)
 class StayFilter:
-    """What a traveller asks for. None or ``All`` switches a filter off; the others match exactly."""
+    """What a traveller asks for. None or ``All`` switches a filter off; others match exactly."""
 
     city_name: str | None = None
     neighbourhood: str | None = None
@@ -45,7 +45,8 @@ class StayFilter:
     nights: int | None = None
 
     def apply(self, listings: DataFrame) -> DataFrame:
-        wanted = {name: getattr(self, name) for name in TEXT_FILTERS} | {"accommodates": self.guests}
+        wanted = {name: getattr(self, name) for name in TEXT_FILTERS}
+        wanted["accommodates"] = self.guests
         tests = [F.col(name) == value for name, value in wanted.items() if value not in (None, ALL)]
         if self.nights is not None:
             tests.append(allows_stay(F.lit(self.nights)))
@@ -115,9 +116,9 @@ def search_with_amenities(
     fits = (F.col("bedrooms") >= min_bedrooms) & allows_stay(F.lit(nights)) & (total <= budget)
     market = ["city_name", "season"]
     details = ["id", "neighbourhood", "bedrooms", "review_scores_rating", "total_price"]
-    matches = offers.where(reduce(and_, map(mentioned, words), fits)).withColumn("total_price", total)
-    order = result_order(sort_keys()["rating"])
-    ranked = number_rows_within(matches.select(*market, *details), market, order)
+    matches = offers.where(reduce(and_, map(mentioned, words), fits))
+    quoted = matches.withColumn("total_price", total).select(*market, *details)
+    ranked = number_rows_within(quoted, market, result_order(sort_keys()["rating"]))
     return ranked.select(*market, "position", *details)
 
 

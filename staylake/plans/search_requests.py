@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from staylake.functions.numeric import constant
 from staylake.functions.pricing import stay_quote
-from staylake.operators.lookups import as_lookup
+from staylake.operators.lookups import as_lookup, broadcast_if_small
 from staylake.operators.ranking import number_rows_within
 from staylake.plans.search import ALL, TEXT_FILTERS, allows_stay, sort_keys
+from staylake.scratch import materialize
 
 # Up to this rank Spark cuts a window's groups short in each task, before they are shuffled.
 SHALLOW_DEPTH = 1000
@@ -112,7 +113,7 @@ def _distinct_requests(requests: DataFrame) -> DataFrame:
 def _searches(asked: DataFrame) -> DataFrame:
     """The distinct searches, stored with a short ``search_id`` and the ``depth`` of their pages."""
     searches = asked.groupBy("search").agg(F.max("last").alias("depth"))
-    return as_lookup(searches.withColumn("search_id", F.monotonically_increasing_id()))
+    return materialize(searches.withColumn("search_id", F.monotonically_increasing_id()))
 
 
 def _entries() -> list[Column]:
@@ -139,7 +140,7 @@ def _matches(rows: DataFrame, searches: DataFrame, patterns: Sequence[int]) -> D
         blanked = F.when(pattern.bitwiseAND(1 << bit) > 0, F.col(name))
         satisfied &= F.equal_null(blanked, f"search.{name}")
     repeated = rows.withColumn("pattern", F.explode(constant(patterns, "array<int>")))
-    return repeated.join(searches, satisfied)
+    return repeated.join(broadcast_if_small(searches), satisfied)
 
 
 def _first_matches(offers: DataFrame, matches: DataFrame, depth: int) -> DataFrame:

@@ -39,16 +39,24 @@ def named_boundaries(boundaries: DataFrame) -> DataFrame:
     return normalized.withColumnRenamed("city", "city_name")
 
 
-def keyed_boundaries(boundaries: DataFrame) -> DataFrame:
-    """The first record of each name, across all cities, with its ``neighbourhood_id``."""
-    kept = first_per_key(named_boundaries(boundaries), ["neighbourhood"], order=["src_order"])
+def kept_boundaries(boundaries: DataFrame, names_per_city: bool = False) -> DataFrame:
+    """The first record of each name: across all cities, or with ``names_per_city`` in each."""
+    name = ["city_name", "neighbourhood"] if names_per_city else ["neighbourhood"]
+    return first_per_key(named_boundaries(boundaries), name, order=["src_order"])
+
+
+def keyed_boundaries(boundaries: DataFrame, names_per_city: bool = False) -> DataFrame:
+    """The ``kept_boundaries`` with a ``neighbourhood_id`` that follows the order of the file."""
+    kept = kept_boundaries(boundaries, names_per_city)
     return assign_keys(kept, "neighbourhood_id", ["src_order"])
 
 
-def neighbourhood_dimension(boundaries: DataFrame, cities: DataFrame) -> DataFrame:
+def neighbourhood_dimension(
+    boundaries: DataFrame, cities: DataFrame, names_per_city: bool = False
+) -> DataFrame:
     """The neighbourhoods with parsed shapes. One whose shape is unreadable stays, without it."""
     wkt = F.col("geometry")
-    parsed = keyed_boundaries(boundaries).withColumns(
+    parsed = keyed_boundaries(boundaries, names_per_city).withColumns(
         {
             "neighbourhood_group": F.nullif("neighbourhood_group", F.lit("")),
             "is_multipolygon": is_multipolygon_wkt(wkt),
@@ -96,22 +104,26 @@ def listing_facts(
     return matched.to(schemas.LISTINGS)
 
 
-def unmatched_snapshots(snapshots: DataFrame, boundaries: DataFrame) -> DataFrame:
+def unmatched_snapshots(
+    snapshots: DataFrame, boundaries: DataFrame, names_per_city: bool = False
+) -> DataFrame:
     """The snapshots whose name and city match no neighbourhood, with the ``reason``."""
-    named = named_boundaries(boundaries)
-    owners = named.groupBy("neighbourhood").agg(F.min_by("city_name", "src_order").alias("owner"))
-    claims = named.select(
-        "neighbourhood", F.col("city_name").alias("city"), F.lit(True).alias("claimed")
-    ).distinct()
+    place = ["neighbourhood", "city_name"]
+
+    def flagged(records: DataFrame, columns: list[str], flag: str) -> DataFrame:
+        return broadcast_if_small(records.select(*columns, F.lit(True).alias(flag)).distinct())
+
+    named, kept = named_boundaries(boundaries), kept_boundaries(boundaries, names_per_city)
     reason = (
         F.when(F.isnull("neighbourhood"), "no_name")
-        .when(F.col("claimed"), "name_taken")
-        .when(F.isnotnull("owner"), "other_city")
+        .when(F.col("in_this_city"), "name_taken")
+        .when(F.col("in_any_city"), "other_city")
         .otherwise("unknown_name")
     )
     return (
-        snapshots.join(broadcast_if_small(owners), "neighbourhood", "left")
-        .where(~F.equal_null("owner", "city"))
-        .join(broadcast_if_small(claims), ["neighbourhood", "city"], "left")
+        snapshots.withColumn("city_name", F.col("city"))
+        .join(flagged(kept, place, "kept"), place, "left_anti")
+        .join(flagged(named, place, "in_this_city"), place, "left")
+        .join(flagged(named, ["neighbourhood"], "in_any_city"), "neighbourhood", "left")
         .select("id", "date", "city", "neighbourhood", reason.alias("reason"))
     )

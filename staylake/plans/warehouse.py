@@ -5,6 +5,7 @@ import threading
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from staylake.operators.keys import require_keys
 from staylake.plans import gold, silver
 from staylake.plans.availability import calendar_counts
 from staylake.plans.bronze import BronzeTable
-from staylake.plans.cleaning import clean_snapshots, parse_snapshots
+from staylake.plans.cleaning import Repairs, clean_snapshots, parse_snapshots
 from staylake.session import run_concurrently
 from staylake.sources.inputs import Inputs
 from staylake.sources.tables import StoredTable, WriteMode
@@ -38,6 +39,21 @@ SEARCH_MART = "gold.recommendations_summary"
 UNMATCHED = "rejects.unmatched_listings"
 
 
+@dataclass(frozen=True)
+class BuildOptions:
+    """Choices that shape a warehouse's tables; keep them the same for one root folder."""
+
+    # Which of a listing's snapshots speaks for it in the marts.
+    pick: gold.Pick = "oldest"
+    # Whether several cities may each have a neighbourhood of one name. If not, the first has it.
+    names_per_city: bool = False
+    # Whether room medians and price fences are exact or come from sketches.
+    exact_statistics: bool = True
+
+    def learn_repairs(self, snapshots: DataFrame) -> Repairs:
+        return Repairs.learn(snapshots, self.exact_statistics)
+
+
 @dataclass(frozen=True)
 class Table:
     """How a table is computed and what must hold before it is published."""
@@ -49,6 +65,7 @@ class Table:
     # Files are sorted by these columns, so that filters on them skip most of each file.
     sorted_by: Sequence[str] = ()
     follows_bronze: bool = True
+    if_exists: WriteMode = "fail"
 
 
 class Warehouse:
@@ -60,12 +77,16 @@ class Warehouse:
     """
 
     def __init__(
-        self, spark: SparkSession, input_folder: str, root: str, pick: gold.Pick = "oldest"
+        self,
+        spark: SparkSession,
+        input_folder: str,
+        root: str,
+        options: BuildOptions = BuildOptions(),
     ):
         self.spark = spark
         self.inputs = Inputs(spark, input_folder)
         self.root = str(root).rstrip("/")
-        self.pick = pick
+        self.options = options
         self._bronze = BronzeTable(spark, self.path(BRONZE))
         self._locks = {name: threading.Lock() for name in [BRONZE, *TABLES]}
         self._plans: dict[tuple[str, int], DataFrame] = {}
@@ -112,7 +133,7 @@ class Warehouse:
             built_from = stored.progress()
             if built_from != version:
                 logger.info("Building %s", name)
-                mode = "fail" if built_from is None else "replace"
+                mode = None if built_from is None else "replace"
                 self.store(name, TABLES[name].compute(self), mode)
             return stored.read()
 
@@ -128,8 +149,11 @@ class Warehouse:
     def stored(self, name: str) -> StoredTable:
         return StoredTable(self.spark, self.path(name), TABLES[name].schema)
 
-    def store(self, name: str, rows: DataFrame, mode: WriteMode = "fail") -> None:
-        """Publish ``rows`` as a table, provided that its primary and foreign keys hold."""
+    def store(self, name: str, rows: DataFrame, mode: WriteMode | None = None) -> None:
+        """Publish ``rows`` as a table, provided that its primary and foreign keys hold.
+
+        Unless ``mode`` says otherwise, the host tables are replaced and the others protected.
+        """
         table = TABLES[name]
 
         def check(written: DataFrame) -> None:
@@ -137,8 +161,12 @@ class Warehouse:
 
         if table.sorted_by:
             rows = rows.sortWithinPartitions(*table.sorted_by)
-        version = self._source_version(name)
-        self.stored(name).write(rows, mode, check if table.key else None, progress=version)
+        self.stored(name).write(
+            rows,
+            mode or table.if_exists,
+            check=check if table.key else None,
+            progress=self._source_version(name),
+        )
 
     def parents(self, name: str) -> dict[str, DataFrame]:
         """The table that each foreign key column of a table points to."""
@@ -154,12 +182,26 @@ class Warehouse:
         return self._plans[name, version]
 
 
+def _neighbourhoods(warehouse: Warehouse) -> DataFrame:
+    boundaries, cities = warehouse.inputs.read_boundary_file(), warehouse.table(CITIES)
+    return silver.neighbourhood_dimension(boundaries, cities, warehouse.options.names_per_city)
+
+
 def _listing_facts(warehouse: Warehouse) -> DataFrame:
-    cleaned = clean_snapshots(warehouse.snapshots(), warehouse.inputs.read("amenity_rules"))
-    dimensions = warehouse.tables(CITIES, PROPERTY_TYPES, ROOM_TYPES, DATES, NEIGHBOURHOODS)
+    snapshots, rules = warehouse.snapshots(), warehouse.inputs.read("amenity_rules")
+    parts = [
+        lambda: clean_snapshots(snapshots, rules, warehouse.options.learn_repairs(snapshots)),
+        lambda: warehouse.tables(CITIES, PROPERTY_TYPES, ROOM_TYPES, DATES, NEIGHBOURHOODS),
+    ]
+    cleaned, dimensions = run_concurrently(warehouse.spark, call, parts)
     return silver.listing_facts(cleaned, *dimensions)
 
 
+def _unmatched(warehouse: Warehouse) -> DataFrame:
+    snapshots, boundaries = warehouse.snapshots(), warehouse.inputs.read("boundaries_raw")
+    return silver.unmatched_snapshots(snapshots, boundaries, warehouse.options.names_per_city)
+
+
 def _mart(build: Callable[..., DataFrame], *others: str) -> Callable[[Warehouse], DataFrame]:
     """Feed a mart with the named listing facts and the ``others`` that it needs."""
     star = [LISTINGS, CITIES, PROPERTY_TYPES, ROOM_TYPES, NEIGHBOURHOODS]
@@ -167,7 +209,7 @@ def _mart(build: Callable[..., DataFrame], *others: str) -> Callable[[Warehouse]
     def compute(warehouse: Warehouse) -> DataFrame:
         tables = warehouse.tables(*star, *others)
         named = gold.named_listings(*tables[: len(star)])
-        return build(named, *tables[len(star) :], pick=warehouse.pick)
+        return build(named, *tables[len(star) :], pick=warehouse.options.pick)
 
     return compute
 
@@ -192,18 +234,22 @@ TABLES = {
     DATES: Table(schemas.DATES, lambda w: silver.period_dimension(w.snapshots()), ["date_id"]),
     NEIGHBOURHOODS: Table(
         schemas.NEIGHBOURHOODS,
-        lambda w: silver.neighbourhood_dimension(w.inputs.read_boundary_file(), w.table(CITIES)),
+        _neighbourhoods,
         key=["neighbourhood_id"],
         foreign_keys={"city_id": CITIES},
     ),
     HOST_DETAILS: Table(
-        schemas.HOST_DETAILS, lambda w: silver.host_dimension(w.snapshots()), key=["host_id"]
+        schemas.HOST_DETAILS,
+        lambda w: silver.host_dimension(w.snapshots()),
+        key=["host_id"],
+        if_exists="replace",
     ),
     HOST_ACTIVITY: Table(
         schemas.HOST_ACTIVITY,
         lambda w: silver.host_activity_facts(w.snapshots(), w.table(DATES)),
         key=["listing_id", "date_id"],
         foreign_keys={"host_id": HOST_DETAILS, "date_id": DATES},
+        if_exists="replace",
     ),
     LISTINGS: Table(
         schemas.LISTINGS,
@@ -217,11 +263,7 @@ TABLES = {
             "date_id": DATES,
         },
     ),
-    UNMATCHED: Table(
-        schemas.UNMATCHED_LISTINGS,
-        lambda w: silver.unmatched_snapshots(w.snapshots(), w.inputs.read("boundaries_raw")),
-        key=["id", "date"],
-    ),
+    UNMATCHED: Table(schemas.UNMATCHED_LISTINGS, _unmatched, key=["id", "date"]),
     MAP_MART: Table(
         schemas.LISTINGS_AGGREGATED,
         _mart(gold.map_mart),

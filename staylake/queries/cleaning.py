@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staylake.functions.json_text import maps_as_json
+from staylake.operators.amenities import Categorizer
 from staylake.operators.imputation import approximate_group_medians
-from staylake.operators.keywords import Categorizer
 from staylake.plans import cleaning
 from staylake.plans.audits import estimated_price_fences
 from staylake.plans.availability import calendar_counts, seasonal_availability
@@ -47,8 +47,7 @@ def categorize_amenities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token of every amenity list, with its position and category."""
     warehouse = warehouse_of(spark, data_dir)
     categorizer = Categorizer(warehouse.inputs.read("amenity_rules"))
-    categorized = categorizer.with_category(cleaning.amenity_rows(warehouse.snapshots()))
-    return categorized.select(*KEY, "position", "token", "category")
+    return categorizer.token_rows(warehouse.snapshots(), keep=KEY)
 
 
 def availability_by_season(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from staylake.models.regressor import Boosting
 from staylake.models.store import ModelStore
 from staylake.models.training import OCCUPANCY, PRICE, Target
 from staylake.models.tuning import Grid, cross_validate
+from staylake.plans.neighbourhoods import price_boxes
 from staylake.plans.warehouse import EARNINGS_MART, Warehouse
 from staylake.queries.workspace import table_of, warehouse_of
 
@@ -140,6 +141,13 @@ def estimate_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.estimator().estimate(store.warehouse.inputs.read("host_scenarios"))
 
 
+def forecast_price_standing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each planned home's predicted prices stand among those of its neighbourhood."""
+    store = models_of(spark, data_dir)
+    boxes = price_boxes(store.warehouse.table(EARNINGS_MART))
+    return store.estimator().price_standing(store.warehouse.inputs.read("host_scenarios"), boxes)
+
+
 def _wants_full_models(spark: SparkSession) -> bool:
     return spark.conf.get(FULL_MODELS_SETTING, "false").lower() == "true"
 

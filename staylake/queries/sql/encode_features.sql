@@ -10,7 +10,7 @@ WITH held AS (
 )
 SELECT id, season,
        coalesce(string_agg((value = level)::INT, '' ORDER BY feature, level), '') AS indicators,
-       coalesce(string_agg(feature || '_' || level, '|' ORDER BY feature) FILTER (value = level), '')
-           AS active
+       coalesce(string_agg(feature || '_' || level, '|' ORDER BY feature)
+                    FILTER (value = level), '') AS active
 FROM held LEFT JOIN levels USING (feature)
 GROUP BY id, season

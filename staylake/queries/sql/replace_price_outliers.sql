@@ -5,8 +5,8 @@ WITH quartiles AS (
     FROM (SELECT list_sort(list(parsed_price)) AS prices, count(parsed_price) AS n
           FROM priced_listings)
 ), judged AS (
-    SELECT *, coalesce(parsed_price NOT BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1), false)
-                  AS replaced
+    SELECT *, 1.5 * (q3 - q1) AS reach,
+           coalesce(parsed_price NOT BETWEEN q1 - reach AND q3 + reach, false) AS replaced
     FROM priced_listings, quartiles
 )
 SELECT id, quarter, year, parsed_price, if(replaced, q2, parsed_price) AS price_float, replaced

@@ -3,7 +3,7 @@
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Literal
+from typing import Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,7 @@ from staylake.functions.json_text import maps_as_json
 
 URL_SETTING = "spark.staylake.jdbc.url"
 BATCH_ROWS = 20_000
+_PUBLISH_ATTEMPTS = 3
 
 DatabaseMode = Literal["fail", "replace", "append"]
 _SAVE_MODES = {"fail": "errorifexists", "replace": "overwrite", "append": "append"}
@@ -29,7 +30,7 @@ class Database:
     connections: int = 16
 
     @classmethod
-    def of_session(cls, spark: SparkSession) -> "Database":
+    def of_session(cls, spark: SparkSession) -> Self:
         """The database that ``spark.staylake.jdbc.url`` names.
 
         A local session without that setting gets Spark's embedded Derby, which lives in this
@@ -43,14 +44,43 @@ class Database:
         spark.sparkContext.setSystemProperty("derby.stream.error.file", os.devnull)
         return cls(spark, "jdbc:derby:memory:staylake;create=true")
 
-    def write(self, rows: DataFrame, table: str, mode: DatabaseMode = "fail") -> None:
-        """Insert ``rows`` in batches. A new table gets their column types, with maps as text."""
+    def write(
+        self,
+        rows: DataFrame,
+        table: str,
+        mode: DatabaseMode = "fail",
+        column_types: Mapping[str, str] | None = None,
+    ) -> None:
+        """Insert ``rows`` in batches, one transaction per connection.
+
+        A new table is declared with the rows' own types, maps as text, except where
+        ``column_types`` names another Spark type, such as ``VARCHAR(40)``.
+        """
+        flat = maps_as_json(rows)
+        types = dict(flat.dtypes) | dict(column_types or {})
         options = {
+            "createTableColumnTypes": ", ".join(f"`{name}` {kind}" for name, kind in types.items()),
             "batchsize": str(BATCH_ROWS),
             "numPartitions": str(self.connections),
             **self.properties,
         }
-        maps_as_json(rows).write.jdbc(self.url, table, _SAVE_MODES[mode], options)
+        flat.write.jdbc(self.url, table, _SAVE_MODES[mode], options)
+
+    def publish(self, rows: DataFrame, table: str, mode: DatabaseMode = "fail") -> None:
+        """``write``, and make sure that a new or replaced table holds each row just once.
+
+        A task whose executor is lost just after its commit runs again and inserts its rows twice.
+        The table is then written afresh.
+        """
+        for _ in range(_PUBLISH_ATTEMPTS):
+            self.write(rows, table, mode)
+            if mode == "append" or self.row_count(table) == rows.count():
+                return
+            mode = "replace"
+        raise RuntimeError(f"Table {table} does not hold the rows that were written to it")
+
+    def row_count(self, table: str) -> int:
+        return self.read_query(f"SELECT COUNT(*) AS n FROM {table}").first()[0]
 
     def read_table(self, table: str, split_by: str | None = None) -> DataFrame:
         """A table. With ``split_by``, an integer column, each connection reads a share of it."""

@@ -25,9 +25,8 @@ def write_geojson(neighbourhoods: DataFrame, path: str) -> None:
 def read_geojson(spark: SparkSession, path: str) -> DataFrame:
     """The features of ``write_geojson``, with each shape as ``geojson`` text and ``geometry``."""
     features = spark.read.json(path, schemas.declare(properties=_PROPERTIES, geometry=schemas.TEXT))
-    return features.select(
-        "properties.*", F.col("geometry").alias("geojson"), from_geojson("geometry").alias("geometry")
-    )
+    texts = features.select("properties.*", F.col("geometry").alias("geojson"))
+    return texts.withColumn("geometry", from_geojson("geojson"))
 
 
 def write_flat_json(rows: DataFrame, path: str) -> None:
@@ -39,5 +38,5 @@ def read_flat_json(spark: SparkSession, path: str, schema: T.StructType) -> Data
     """Flat JSON records as ``schema``, decoding its map columns from text with ``decode_json``."""
     maps = {field.name: field.dataType for field in schema if isinstance(field.dataType, T.MapType)}
     flat = {field.name: schemas.TEXT if field.name in maps else field.dataType for field in schema}
-    records = spark.read.json(path, schemas.declare(**flat))
-    return records.withColumns({name: decode_json(F.col(name), kind) for name, kind in maps.items()})
+    decoded = {name: decode_json(F.col(name), kind) for name, kind in maps.items()}
+    return spark.read.json(path, schemas.declare(**flat)).withColumns(decoded)

@@ -1,17 +1,10 @@
 """Folder listings and small text files on any file system that Spark can read."""
 
 from contextlib import closing
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    name: str
-    size: int
-    modified: int
-
-
 class Folder:
     """A folder on local disk, HDFS or an object store."""
 
@@ -23,14 +16,15 @@ class Folder:
 
     def names(self) -> list[str]:
         """Names of the files and folders directly inside; none if the folder is missing."""
-        return sorted(status.getPath().getName() for status in self._listing())
+        if not self._store.exists(self._root):
+            return []
+        return sorted(status.getPath().getName() for status in self._store.listStatus(self._root))
 
-    def entries(self) -> list[Entry]:
-        """Like ``names``, with sizes and times. A path that is a file lists itself."""
-        return sorted(
-            Entry(status.getPath().getName(), status.getLen(), status.getModificationTime())
-            for status in self._listing()
-        )
+    def signature(self, name: str) -> tuple[int, int, int]:
+        """The bytes, the number of files and the time of last change of a file or subfolder."""
+        path = self._hadoop_path(self._root, name)
+        content, status = self._store.getContentSummary(path), self._store.getFileStatus(path)
+        return content.getLength(), content.getFileCount(), status.getModificationTime()
 
     def write_text(self, name: str, text: str = "") -> None:
         """Create a small file, failing if it is already there."""
@@ -40,6 +34,3 @@ class Folder:
     def read_text(self, name: str) -> str:
         with closing(self._store.open(self._hadoop_path(self._root, name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-
-    def _listing(self):
-        return self._store.listStatus(self._root) if self._store.exists(self._root) else []

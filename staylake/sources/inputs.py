@@ -49,6 +49,7 @@ class Inputs:
 
     def fingerprint(self) -> str:
         """A digest that changes when an input file is added, removed or rewritten."""
-        names = [f"{table}.parquet" for table in INPUT_SCHEMAS] + [_BOUNDARY_CSV]
-        files = [Folder(self.spark, f"{self._folder.path}/{name}").entries() for name in names]
+        names = {f"{table}.parquet" for table in INPUT_SCHEMAS} | {_BOUNDARY_CSV}
+        present = sorted(names.intersection(self._folder.names()))
+        files = {name: self._folder.signature(name) for name in present}
         return hashlib.sha256(repr((self._folder.path, files)).encode()).hexdigest()[:16]

@@ -75,15 +75,15 @@ def once_per_batch(table: StoredTable | KeyedTable, write: BatchWriter) -> Batch
 
 
 def replay(rows: DataFrame, batches: int = 3) -> Arrivals:
-    """Deal a table out over a new landing folder, to backfill a streaming job in ``batches``."""
+    """Copy a table to a new landing folder, to backfill a streaming job in about ``batches``."""
     spark = rows.sparkSession
     root = scratch_path(spark, "replay")
-    files_per_batch = max(2, math.ceil(rows.rdd.getNumPartitions() / batches))
-    rows.repartition(files_per_batch * batches).write.parquet(f"{root}/landing")
+    landing = f"{root}/landing"
+    rows_per_file = max(1, math.ceil(rows.count() / batches))
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(landing)
+
+    files = len(spark.read.schema(rows.schema).parquet(landing).inputFiles())
+    files_per_batch = math.ceil(files / batches)
     return Arrivals(
-        spark,
-        folder=f"{root}/landing",
-        checkpoint=f"{root}/checkpoint",
-        files_per_batch=files_per_batch,
-        state_partitions=2 * files_per_batch,
+        spark, landing, f"{root}/checkpoint", files_per_batch, state_partitions=2 * files_per_batch
     )

@@ -19,11 +19,23 @@ from staylake.sources.tables import KeyedTable
 from staylake.streaming.arrivals import Arrivals, once_per_batch
 
 # A listing's state, in the order of columns by which the later of two states is told.
-_STATE = {"year": INT, "quarter": TEXT, "last_scraped": TEXT, "city": TEXT, "host_id": LONG, "price": TEXT}
+_STATE = {
+    "year": INT,
+    "quarter": TEXT,
+    "last_scraped": TEXT,
+    "city": TEXT,
+    "host_id": LONG,
+    "price": TEXT,
+}
 _MARKET = {"city": TEXT, "neighbourhood": TEXT, "year": INT, "quarter": TEXT}
 
+# The columns of a snapshot that the jobs for current listings and for prices read.
+SNAPSHOT_SUMMARY = schemas.declare(id=LONG, **_STATE, neighbourhood_cleansed=TEXT)
 
-def start_bronze_load(arrivals: Arrivals, blocked: DataFrame, bronze: BronzeTable) -> StreamingQuery:
+
+def start_bronze_load(
+    arrivals: Arrivals, blocked: DataFrame, bronze: BronzeTable
+) -> StreamingQuery:
     """Load arriving snapshots so that bronze ends up as if they had come in one delivery.
 
     A load skips rows that are on record, so a repeated batch changes nothing.
@@ -39,9 +51,9 @@ def current_listings_table(spark: SparkSession, path: str) -> KeyedTable:
 def start_current_listings(
     arrivals: Arrivals, blocked: DataFrame, table: KeyedTable
 ) -> StreamingQuery:
-    """Keep each listing's latest state, and its number of periods, in ``current_listings_table``."""
+    """Keep each listing's latest state and number of periods in ``current_listings_table``."""
     latest = (
-        drop_blocked(arrivals.read(schemas.LISTINGS_RAW), blocked)
+        drop_blocked(arrivals.read(SNAPSHOT_SUMMARY), blocked)
         .where(F.isnotnull("id") & F.col("quarter").isin(*QUARTERS))
         .groupBy("id")
         .agg(
@@ -66,7 +78,7 @@ def start_neighbourhood_prices(
     A listing's offer of one price in one place and quarter counts once, however often it comes.
     """
     statistics = (
-        drop_blocked(arrivals.read(schemas.LISTINGS_RAW), blocked)
+        drop_blocked(arrivals.read(SNAPSHOT_SUMMARY), blocked)
         .withColumn("neighbourhood", normalize_place_name("neighbourhood_cleansed"))
         .select("id", *_MARKET, parse_price("price").alias("price"))
         .dropna()

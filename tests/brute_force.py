@@ -1,6 +1,7 @@
 """Slow, plain versions of the spatial jobs, to compare the distributed ones with."""
 
 import math
+from collections import defaultdict
 from itertools import product
 
 
@@ -11,12 +12,12 @@ def mercator(longitude: float, latitude: float) -> tuple[float, float]:
 
 def leader_of_each(points: list[tuple[str, int, float, float]], radius: float) -> dict[int, int]:
     """Visit ``(region, id, x, y)`` by id descending."""
-    leaders, result = [], {}
+    leaders, result = defaultdict(list), {}
     for region, number, *at in sorted(points, reverse=True):
-        near = [(math.dist(at, there), -other) for where, other, there in leaders if where == region]
+        near = [(math.dist(at, there), -other) for other, there in leaders[region]]
         distance, negated = min(near, default=(math.inf, 0))
         if distance >= radius:
-            leaders.append((region, number, at))
+            leaders[region].append((number, at))
         result[number] = number if distance >= radius else -negated
     return result
 
@@ -47,7 +48,7 @@ def vertices_needed(line: list, tolerance: float) -> int:
     if not errors or max(errors) <= tolerance:
         return min(len(line), 2)
     split = errors.index(max(errors)) + 1
-    return vertices_needed(line[: split + 1], tolerance) + vertices_needed(line[split:], tolerance) - 1
+    return sum(vertices_needed(half, tolerance) for half in (line[: split + 1], line[split:])) - 1
 
 
 def winds_around(ring: list, point) -> bool:

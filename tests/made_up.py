@@ -1,4 +1,4 @@
-"""Small raw tables. Every person, home and text here, corrupted or not, is made up for the tests."""
+"""Small raw tables. Every person, home and text, corrupted or not, is made up for the tests."""
 
 import datetime
 import random
@@ -74,7 +74,8 @@ def listings(spark: SparkSession, *rows: dict) -> DataFrame:
 
 def square(west: float, south: float, side: float) -> str:
     corners = [(0, 0), (0.5, 0), (1, 0), (1, 1), (0, 1), (0, 0)]
-    return "(" + ", ".join(f"{west + x * side:.4f} {south + y * side:.4f}" for x, y in corners) + ")"
+    vertices = (f"{west + x * side:.4f} {south + y * side:.4f}" for x, y in corners)
+    return f"({', '.join(vertices)})"
 
 
 RULES = [
@@ -95,14 +96,15 @@ RULES = [
     ]
 ]
 
+_WITH_HOLE = f"POLYGON ({square(-3.72, 40.4, 0.02)}, {square(-3.715, 40.405, 0.005)})"
+_SINGLE_PART = f"MULTIPOLYGON (({square(-4.43, 36.71, 0.03)}))"
+_WITH_EXCLAVE = f"multipolygon(({square(-3.705, 40.4, 0.02)}) ,\n({square(-3.72, 40.425, 0.01)}))"
 BOUNDARIES = [
     dict(zip(schemas.BOUNDARIES_RAW.names, boundary))
     for boundary in [
-        (3, "Centro", "", f"POLYGON ({square(-3.72, 40.4, 0.02)}, {square(-3.715, 40.405, 0.005)})",
-         "Madrid"),
-        (5, "CENTRO", 'The "old", town', f"MULTIPOLYGON (({square(-4.43, 36.71, 0.03)}))", "Malaga"),
-        (8, "L'Àrea (Nord)", None,
-         f"multipolygon(({square(-3.705, 40.4, 0.02)}) ,\n({square(-3.72, 40.425, 0.01)}))", "Madrid"),
+        (3, "Centro", "", _WITH_HOLE, "Madrid"),
+        (5, "CENTRO", 'The "old", town', _SINGLE_PART, "Malaga"),
+        (8, "L'Àrea (Nord)", None, _WITH_EXCLAVE, "Madrid"),
         (9, "Puerto ", "East", f"POLYGON({square(-4.41, 36.71, 0.03)})", "Malaga"),
         (10, "Empty", None, "MULTIPOLYGON EMPTY", "Madrid"),
         (11, "Cut", None, "MULTIPOLYGON (((-3.7 40.4, -3.6 40.4, -3.6", "Madrid"),
@@ -150,7 +152,8 @@ _VALUES = {
     "review_scores_rating": ([4.0, 4.5, 5.0], [None, NAN]),
     "price": (
         [f"${amount}.00" for amount in range(40, 260, 10)] + ["$99.99", "$100.125"],
-        [None, "", "on request", "95,00 €", "$12,000.00", " 120 ", "-5", "$0.00", "1e2", "80\n", "7."],
+        [None, "", "on request", "95,00 €", "$12,000.00", " 120 "]
+        + ["-5", "$0.00", "1e2", "80\n", "7."],
     ),
 }
 
@@ -184,7 +187,7 @@ def _history(draw: random.Random, listing_id: int) -> list[dict]:
     position = {"longitude": west + draw.random() / 30, "latitude": south + draw.random() / 30}
     rows = []
     for quarter, year in draw.sample(_PERIODS, draw.randint(1, 6)):
-        values = {name: draw.choice(pools[draw.random() < 0.125]) for name, pools in _VALUES.items()}
+        values = {name: draw.choice(pool[draw.random() < 1 / 8]) for name, pool in _VALUES.items()}
         amenities = '["' + '", "'.join(draw.choices(_AMENITIES, k=8)) + '"]'
         values["amenities"] = draw.choice([amenities] * 6 + [amenities[:25], "[]", None])
         values["neighbourhood_cleansed"] = draw.choice(names * 3 + [None])

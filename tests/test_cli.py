@@ -21,7 +21,8 @@ def odd(odd_dir):
 
 @pytest.fixture
 def run(spark, odd_dir, root):
-    return lambda *words: main([*map(str, words), f"--inputs={odd_dir}", f"--warehouse={root}"], spark)
+    folders = [f"--inputs={odd_dir}", f"--warehouse={root}"]
+    return lambda *words: main([*map(str, words), *folders], spark)
 
 
 @pytest.fixture

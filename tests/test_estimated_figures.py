@@ -28,6 +28,11 @@ def holds_rank(estimate, values, rank, error):
     return lowest <= highest and lowest - error <= rank <= highest + error
 
 
+def has_close_quartiles(row, values):
+    n = len(values)
+    return all(holds_rank(row[q], values, p * n, 0.01 * n + 1) for q, p in QUARTILES.items())
+
+
 def is_plausible(chosen, total, share):
     return abs(chosen - total * share) <= 4 * math.sqrt(total * share * (1 - share)) + 1
 
@@ -37,7 +42,7 @@ def test_price_fences(spark, data_dir, expected):
     (row,) = cleaning.approx_price_fences(spark, data_dir).collect()
 
     assert row.n == len(prices)
-    assert all(holds_rank(row[q], prices, p * row.n, 0.01 * row.n + 1) for q, p in QUARTILES.items())
+    assert has_close_quartiles(row, prices)
     reach = 1.5 * (row.q3 - row.q1)
     assert (row.lower_fence, row.upper_fence) == (row.q1 - reach, row.q3 + reach)
     assert row.outliers == sum(not row.lower_fence <= price <= row.upper_fence for price in prices)
@@ -53,7 +58,10 @@ def test_room_medians(spark, data_dir, expected, room):
         values, median = known[row.accommodates], row[f"median_{room}"]
         n = len(values)
         assert row[f"known_{room}"] == n
-        assert holds_rank(median, values, math.ceil(n / 2), math.ceil(n / 1e4)) if n else median is None
+        if n:
+            assert holds_rank(median, values, math.ceil(n / 2), math.ceil(n / 1e4))
+        else:
+            assert median is None
 
 
 def test_neighbourhood_sketches(spark, data_dir, expected):
@@ -66,7 +74,7 @@ def test_neighbourhood_sketches(spark, data_dir, expected):
     for row in rows:
         values = prices[row.neighbourhood_id]
         assert (row.n, row.min_price, row.max_price) == (len(values), values[0], values[-1])
-        assert all(holds_rank(row[q], values, p * row.n, row.n / 100 + 1) for q, p in QUARTILES.items())
+        assert has_close_quartiles(row, values)
         assert row.hosts == pytest.approx(len(set(hosts[row.neighbourhood_id])), rel=0.05, abs=2)
 
 
@@ -83,7 +91,8 @@ def test_the_city_sample_and_the_map_made_from_it(spark, data_dir, expected):
 
     prices = values_by(sample, "neighbourhood_id", "price_float")
     estimates = maps.sampled_price_map(spark, data_dir).collect()
-    assert {row[0]: row.listings for row in estimates} == Counter(mart["neighbourhood_id"].to_pylist())
+    sizes = Counter(mart["neighbourhood_id"].to_pylist())
+    assert {row.neighbourhood_id: row.listings for row in estimates} == sizes
     for row in estimates:
         sampled = prices.get(row.neighbourhood_id, [])
         assert row.sampled == len(sampled)

@@ -32,9 +32,13 @@ def rmse(errors):
     return np.sqrt(np.mean(errors**2))
 
 
+def settings_of(grid):
+    return list(product(*vars(grid).values()))
+
+
 def test_the_defaults_are_full_size():
     assert replace(Boosting(), min_leaf_rows=1) == Boosting(300, 12, 0.1, 0.8, 17, 1)
-    sizes = {name: len(list(product(*vars(g).values()))) for name, g in tuning.DEFAULT_GRIDS.items()}
+    sizes = {name: len(settings_of(grid)) for name, grid in tuning.DEFAULT_GRIDS.items()}
     assert sizes == {"price": 108, "occupancy": 24}
 
 
@@ -52,8 +56,19 @@ def test_models_beat_the_mean_on_held_out_rows(spark, sample_dir, name, query, b
 
     assert np.isfinite(rows.prediction).all()
     assert rmse(errors) <= bound * baseline
-    assert report[1:6] == pytest.approx([len(rows), rows.label.mean(), len(test), errors.mean(), rmse(errors)])
-    assert report[6:] == pytest.approx([relative.mean(), relative[test.label != 0].mean(), baseline])
+    assert report.asDict() == pytest.approx(
+        {
+            "model": name,
+            "total_rows": len(rows),
+            "mean_label": rows.label.mean(),
+            "test_rows": len(test),
+            "mae": errors.mean(),
+            "rmse": rmse(errors),
+            "mape": relative.mean(),
+            "mape_nonzero": relative[test.label != 0].mean(),
+            "baseline_rmse": baseline,
+        }
+    )
 
 
 def test_a_fit_ignores_test_labels_and_the_layout_of_rows(earnings):
@@ -64,7 +79,8 @@ def test_a_fit_ignores_test_labels_and_the_layout_of_rows(earnings):
     plain = training.train(earnings, PRICE, TINY)
     spoiled = training.train(earnings, replace(PRICE, examples=spoiled_examples), TINY)
 
-    assert tuples(training.price_gaps(earnings, plain)) == tuples(training.price_gaps(earnings, spoiled))
+    scores = [tuples(training.price_gaps(earnings, model)) for model in (plain, spoiled)]
+    assert scores[0] == scores[1]
 
 
 def test_a_reloaded_model_predicts_the_same_even_for_one_city(spark, earnings, tmp_path):
@@ -89,7 +105,8 @@ def test_new_rows_get_the_fitted_indicators(spark):
     def homes(*rows):
         return table(spark, "beds double, kind string", rows)
 
-    encoding = Encoding.fit(homes((1.0, "b"), (1.0, ""), (1.0, "a"), (1.0, None)), ["beds"], ["kind"])
+    known = homes((1.0, "b"), (1.0, ""), (1.0, "a"), (1.0, None))
+    encoding = Encoding.fit(known, ["beds"], ["kind"])
     new = homes((2.0, "b"), (3.0, ""), (4.0, "tent"), (None, "a"))
     encoded = new.where(encoding.can_encode()).select(encoding.vector()).collect()
 
@@ -126,7 +143,7 @@ def test_cross_validation_ranks_every_setting(earnings, target):
     scores = tuning.cross_validate(earnings, target, grid).orderBy("position").collect()
     labels = target.split_examples(earnings).where("split = 'train'")
 
-    assert sorted(row[:4] for row in scores) == list(product(*vars(grid).values()))
+    assert sorted(row[:4] for row in scores) == settings_of(grid)
     assert [row.position for row in scores] == [1, 2, 3, 4]
     assert [row.mse for row in scores] == sorted(row.mse for row in scores)
     assert 0 < scores[0].mse < labels.agg(F.var_pop(target.label)).first()[0]
@@ -148,7 +165,8 @@ def test_occupancy_is_forecast_at_the_predicted_price(spark, data_dir):
 
     def by_hand(model, row):
         numbers = [row[name] for name in model.encoding.numeric]
-        flags = [row[name] == v for name, levels in model.encoding.levels.items() for v in levels[1:]]
+        levels = model.encoding.levels
+        flags = [row[name] == level for name in levels for level in levels[name][1:]]
         return model.trees.predict(Vectors.dense(numbers + flags))
 
     scored = forecast[forecast.status == "ok"]
@@ -184,6 +202,26 @@ def test_estimates_summarise_the_seasons_beside_the_neighbourhood(spark, data_di
     pd.testing.assert_frame_equal(estimates.sort_index(), wanted)
 
 
+def test_predicted_prices_are_placed_in_their_neighbourhoods_box(spark, data_dir, expected):
+    standings = models.forecast_price_standing(spark, data_dir)
+    expected.database.register("forecast", models.forecast_seasons(spark, data_dir).toArrow())
+    wanted = expected.query(
+        """
+        SELECT scenario_id, season, predicted_price, whisker_low, q1, median, q3, whisker_high,
+               CASE WHEN predicted_price NOT BETWEEN whisker_low AND whisker_high
+                        THEN 'unusually_' || if(predicted_price < whisker_low, 'low', 'high')
+                    WHEN predicted_price BETWEEN q1 AND q3 THEN 'typical'
+                    ELSE if(predicted_price < q1, 'low', 'high') END AS standing
+        FROM forecast
+        JOIN host_scenarios USING (scenario_id)
+        JOIN price_box_stats USING (city_name, neighbourhood)
+        WHERE predicted_price IS NOT NULL
+        """,
+        "price_box_stats",
+    )
+    assert_same_rows(standings, wanted)
+
+
 def test_streamed_estimates_equal_the_batch(spark, odd_dir):
     streamed = streams.stream_earnings_estimates(spark, odd_dir)
     assert_same_rows(streamed, models.estimate_earnings(spark, odd_dir).select(streamed.columns))

@@ -8,12 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staylake import schemas
 from staylake.operators import keys, lookups, outliers, quantiles, ranking
 from staylake.operators.dimensions import build_dimension, swap_for_key
 from staylake.operators.imputation import fill_from_medians, group_medians
-from staylake.operators.keywords import Categorizer
-from tests.made_up import RULES, records, table, tuples
+from tests.made_up import table, tuples
 
 
 @pytest.fixture(scope="module")
@@ -67,7 +65,8 @@ def test_rows_are_numbered_across_partitions(measured, measurements):
 
     count = len(measurements)
     assert numbered.select(F.spark_partition_id()).distinct().count() > 1
-    assert tuples(numbered, "id", "position", "total") == [(i, count - i, count) for i in range(count)]
+    wanted = [(number, count - number, count) for number in range(count)]
+    assert tuples(numbered, "id", "position", "total") == wanted
 
 
 def test_groups_are_numbered_each_from_one(measured, measurements):
@@ -137,9 +136,9 @@ def test_orphans_compare_whole_ids_and_skip_nulls(spark):
     assert tuples(keys.orphans(child, parent, ["owner"], ["id"])) == [(2**60 + 1,)]
 
 
-def test_only_small_lookups_are_broadcast(spark, configure, capsys):
+def test_only_small_lookups_are_broadcast(spark, as_on_a_cluster, configure, capsys):
     def plan(limit):
-        configure({"spark.sql.autoBroadcastJoinThreshold": -1, lookups.BROADCAST_LIMIT_SETTING: limit})
+        configure({lookups.BROADCAST_LIMIT_SETTING: limit})
         spark.range(10).join(lookups.as_lookup(spark.range(1000)), "id").explain()
         return capsys.readouterr().out
 
@@ -150,39 +149,3 @@ def test_only_small_lookups_are_broadcast(spark, configure, capsys):
 def test_an_overlong_vocabulary_is_refused_not_cut(spark):
     with pytest.raises(ValueError, match="at most 3 colours"):
         lookups.collect_bounded(spark.range(4), "colours", limit=3)
-
-
-@pytest.fixture(params=[1000, 0], ids=["in task", "joined"])
-def categorizer(spark, request):
-    return Categorizer(records(spark, schemas.AMENITY_RULES, RULES), max_rules_in_task=request.param)
-
-
-def test_the_earliest_rule_wins_not_the_longest(spark, categorizer):
-    wanted = {
-        "hair dryer": "Bathroom",
-        "dish dryer": "Laundry",
-        "flix+": "Media",
-        "flixx": "Other",
-        "un café": "Média",
-        "x" * 30_000 + "tv": "Media",
-        "spare pillow": "Other",
-        "": "Other",
-    }
-    tokens = table(spark, "token string", [(token,) for token in wanted])
-
-    assert dict(tuples(categorizer.with_category(tokens))) == wanted
-
-
-def test_tokens_are_grouped_in_sorted_maps(spark, categorizer, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
-    lists = [["tv b", "", "dryer", "tv a", "tv b", "lamp"], ["lamp"], None, [], ["茶 tv", "café"]]
-    rows = table(spark, "id int, tokens array<string>", enumerate(lists)).coalesce(1)
-    grouped = categorizer.group_by_category(rows, "tokens", ["id"])
-
-    assert tuples(grouped.select("id", F.to_json("tokens"))) == [
-        (0, '{"Laundry":["dryer"],"Media":["tv a","tv b","tv b"]}'),
-        (1, None),
-        (2, None),
-        (3, None),
-        (4, '{"Media":["茶 tv"],"Média":["café"]}'),
-    ]

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from staylake import schemas
 from staylake.scratch import shared_folder
+from staylake.session import small_table
 from staylake.sources.boundary_csv import read_boundary_csv, write_boundary_csv
 from staylake.sources.database import Database
 from staylake.sources.exports import read_flat_json, write_flat_json
 from staylake.sources.inputs import Inputs
 from staylake.sources.tables import KeyedTable, StoredTable
-from tests.made_up import HUGE_ID, listing, records, table, tuples, write_inputs
+from tests.made_up import HUGE_ID, listing, table, tuples, write_inputs
 
 NOTES = schemas.declare(id=schemas.LONG, note=schemas.TEXT)
 
@@ -79,14 +80,17 @@ def test_boundary_csv_keeps_quotes_spaces_and_line_breaks(spark, tmp_path):
         (1, "", None, "", ""),
         (2, "line\r\nbreak", "#1", "x" * 100_000, "null"),
     ]
-    boundaries = records(spark, schemas.BOUNDARIES_RAW, [dict(zip(schemas.BOUNDARIES_RAW.names, r)) for r in rows])
+    boundaries = small_table(spark, rows, schemas.BOUNDARIES_RAW)
     write_boundary_csv(boundaries, str(tmp_path / "csv"))
 
     assert tuples(read_boundary_csv(spark, str(tmp_path / "csv"))) == rows
 
 
 def test_inputs_read_a_published_boundary_file(spark, tmp_path):
-    lines = [",neighbourhood,neighbourhood_group,geometry,city", '0,Sol,,"POLYGON ((0 0, 1 1))",Madrid']
+    lines = [
+        ",neighbourhood,neighbourhood_group,geometry,city",
+        '0,Sol,,"POLYGON ((0 0, 1 1))",Madrid',
+    ]
     (tmp_path / "boundaries_raw.csv").write_text("\n".join(lines))
 
     boundaries = Inputs(spark, str(tmp_path)).read_boundary_file()
@@ -104,7 +108,8 @@ def test_the_fingerprint_follows_the_files(spark, tmp_path):
 
 def test_maps_come_back_from_flat_json(spark, tmp_path):
     rows = [(HUGE_ID + 1, {"Café": ['24" tv', "a\\b"]}, {"Early Spring": 1e7}), (2, None, None)]
-    mart = table(spark, "id bigint, items map<string,array<string>>, prices map<string,double>", rows)
+    columns = "id bigint, items map<string,array<string>>, prices map<string,double>"
+    mart = table(spark, columns, rows)
     write_flat_json(mart, str(tmp_path / "json"))
 
     assert tuples(read_flat_json(spark, str(tmp_path / "json"), mart.schema)) == rows[::-1]
@@ -124,6 +129,19 @@ def test_database_modes_and_values(spark, notes):
     assert tuples(database.read_query('SELECT "id" FROM notes WHERE "id" > 0')) == [(HUGE_ID + 1,)]
 
 
+def test_rows_inserted_twice_are_published_afresh(spark, notes, monkeypatch):
+    database, write = Database.of_session(spark), Database.write
+
+    def write_with_a_repeated_task(self, rows, table_name, mode):
+        monkeypatch.setattr(Database, "write", write)
+        write(self, rows.union(rows), table_name, mode)
+
+    monkeypatch.setattr(Database, "write", write_with_a_repeated_task)
+    database.publish(notes((1, "once")), "published")
+
+    assert tuples(database.read_table("published")) == [(1, "once")]
+
+
 def test_scratch_files_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
 

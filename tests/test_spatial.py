@@ -70,9 +70,11 @@ def test_points_find_the_lowest_shape_around_them(spark, as_on_a_cluster):
                     return number
 
     strays = [("elsewhere", *centres[0]), ("a", None, 1.0), ("a", math.inf, 1e300)]
+    point_rows = [("a", *point) for point in points] + strays
+    shape_rows = [("a", *numbered) for numbered in enumerate(shapes)]
     located = locate_points(
-        table(spark, "area string, longitude double, latitude double", [("a", *p) for p in points] + strays),
-        table(spark, f"area string, shape int, geometry {SHAPE}", [("a", *s) for s in enumerate(shapes)]),
+        table(spark, "area string, longitude double, latitude double", point_rows),
+        table(spark, f"area string, shape int, geometry {SHAPE}", shape_rows),
         region="area",
         label="shape",
     )
@@ -112,7 +114,8 @@ def test_thinned_rings_stay_within_tolerance(spark, data_dir, expected):
         assert len(corners) >= 4 and corners[0] == 0 and corners[-1] == len(ring) - 1
         for start, end in pairwise(corners):
             for point in line[start + 1 : end]:
-                assert brute_force.distance_to_segment(point, line[start], line[end]) <= tolerance + 1e-6
+                error = brute_force.distance_to_segment(point, line[start], line[end])
+                assert error <= tolerance + 1e-6
         kept[tolerance] += len(corners)
         needed[tolerance] += max(4, brute_force.vertices_needed(line, tolerance))
 
@@ -139,10 +142,11 @@ def test_the_price_map_has_its_prices_and_the_thinned_shapes(spark, data_dir, ex
 
 
 def test_geojson_holds_every_vertex_unchanged(spark, data_dir, expected):
-    exported = {row.neighbourhood_id: row for row in exports.boundaries_geojson(spark, data_dir).collect()}
+    rows = exports.boundaries_geojson(spark, data_dir).collect()
+    exported = {row.neighbourhood_id: row for row in rows}
     sources = expected.relation("neighbourhood_shapes").to_pylist()
 
-    assert len(exported) == len(sources)
+    assert len(rows) == len(sources)
     for source in sources:
         row, shape = exported[source["neighbourhood_id"]], source["shape"]
         assert row.neighbourhood == source["neighbourhood"]

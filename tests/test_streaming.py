@@ -122,7 +122,10 @@ def test_a_request_is_answered_once(spark, tmp_path, arrivals, deliver, stop_aft
     deliver(schemas.SEARCH_REQUESTS, request(2, guests=4), request(1, guests=2))
     requests.start_search_quotes(arrivals, offers, quotes).awaitTermination()
 
-    assert tuples(quotes.read()) == [(1, 0, None, None, None, None), (2, 1, 5, "Early Spring", 80, 276)]
+    assert tuples(quotes.read()) == [
+        (1, 0, None, None, None, None),
+        (2, 1, 5, "Early Spring", 80, 276),
+    ]
 
 
 def test_a_new_checkpoint_cannot_silently_skip_batches(spark, tmp_path):

@@ -10,7 +10,7 @@ from staylake.functions.json_text import maps_as_json
 from staylake.operators.keys import KeyViolationError
 from staylake.plans import warehouse as tables
 from staylake.plans.refresh import mart_changes, refresh_map_mart
-from staylake.plans.warehouse import TABLES, Warehouse
+from staylake.plans.warehouse import TABLES, BuildOptions, Warehouse
 from tests.compare import Expected, assert_same_rows
 from tests.made_up import listing, listings, tuples, write_inputs
 
@@ -24,7 +24,7 @@ def files_of(warehouse):
 def warehouse_with(spark, tmp_path):
     def make(*rows, **options):
         inputs = write_inputs(tmp_path / "inputs", listings_raw=rows)
-        return Warehouse(spark, inputs, str(tmp_path / "warehouse"), **options)
+        return Warehouse(spark, inputs, str(tmp_path / "warehouse"), BuildOptions(**options))
 
     return make
 
@@ -91,6 +91,18 @@ def test_the_newest_snapshot_can_speak_for_a_listing(warehouse_with):
     assert tuples(marts[2], "picture_url", "price_float") == [("new.jpg", 100), ("new.jpg", 110)]
 
 
+@pytest.mark.parametrize(
+    ("names_per_city", "loaded", "unmatched"),
+    [(False, [(1,)], [(2, "name_taken")]), (True, [(1,), (2,)], [])],
+)
+def test_cities_can_share_a_neighbourhood_name(warehouse_with, names_per_city, loaded, unmatched):
+    rows = [listing(1, city="Madrid"), listing(2, city="Malaga")]
+    warehouse = warehouse_with(*rows, names_per_city=names_per_city, exact_statistics=False)
+
+    assert tuples(warehouse.table(tables.LISTINGS), "id") == loaded
+    assert tuples(warehouse.table(tables.UNMATCHED), "id", "reason") == unmatched
+
+
 def test_a_refreshed_mart_equals_a_full_rebuild(spark, warehouse_with, tmp_path):
     early = [
         listing(1, price="$100"),

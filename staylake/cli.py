@@ -1,7 +1,7 @@
 """The command line: build the warehouse, train the models, and answer questions from them."""
 
-import argparse
 import logging
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from typing import TypeVar
@@ -26,44 +26,47 @@ from staylake.plans.warehouse import (
     NEIGHBOURHOODS,
     SEARCH_MART,
     TABLES,
+    BuildOptions,
     Warehouse,
 )
 from staylake.session import start_session
 from staylake.sources.commits import CommitFolder
 from staylake.sources.database import Database
 from staylake.sources.exports import write_flat_json, write_geojson
+from staylake.sources.inputs import Inputs
 from staylake.streaming import listings, requests
 from staylake.streaming.arrivals import Arrivals
 
+logger = logging.getLogger(__name__)
+
 Settings = TypeVar("Settings")
-Arguments = argparse.Namespace
-Command = Callable[[Warehouse, Arguments], DataFrame | None]
+Command = Callable[[Warehouse, Namespace], DataFrame | None]
 
 STREAMS = ("bronze", "current-listings", "prices", "availability", "quotes", "estimates")
 
 
-def build(warehouse: Warehouse, _: Arguments) -> DataFrame:
+def build(warehouse: Warehouse, _: Namespace) -> DataFrame:
     """Build the tables that are missing or out of date."""
     warehouse.build()
     return warehouse.row_counts()
 
 
-def append(warehouse: Warehouse, args: Arguments) -> None:
+def append(warehouse: Warehouse, args: Namespace) -> None:
     """Load a delivery of listing snapshots into bronze."""
     warehouse.append(warehouse.spark.read.schema(schemas.LISTINGS_RAW).parquet(args.delivery))
 
 
-def refresh(warehouse: Warehouse, _: Arguments) -> None:
+def refresh(warehouse: Warehouse, _: Namespace) -> None:
     """Merge new bronze rows into the map mart, without rebuilding silver."""
     refresh_map_mart(warehouse)
 
 
-def funnel(warehouse: Warehouse, _: Arguments) -> DataFrame:
+def funnel(warehouse: Warehouse, _: Namespace) -> DataFrame:
     """Count the rows that each stage of the load removed."""
     return audits.funnel(warehouse)
 
 
-def find_stays(warehouse: Warehouse, args: Arguments) -> DataFrame:
+def find_stays(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Find the offers that fit the filters, ranked and quoted."""
     offers, wanted = warehouse.table(SEARCH_MART), _given(search.StayFilter(), args)
     if args.page_size is None:
@@ -71,13 +74,13 @@ def find_stays(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return search.search_page(offers, wanted, args.sort_by, args.page_offset, args.page_size)
 
 
-def answer(warehouse: Warehouse, args: Arguments) -> DataFrame:
+def answer(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Answer a table of search requests."""
     asked = warehouse.spark.read.schema(schemas.SEARCH_REQUESTS).parquet(args.requests)
     return answer_requests(warehouse.table(SEARCH_MART), asked)
 
 
-def draw_map(warehouse: Warehouse, args: Arguments) -> DataFrame:
+def draw_map(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Produce the price map's shaded neighbourhoods, or its markers."""
     mart, wanted = warehouse.table(MAP_MART), _given(search.StayFilter(), args)
     if args.markers:
@@ -86,25 +89,27 @@ def draw_map(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return price_map.shaded_neighbourhoods(mart, shapes, wanted, args.sample)
 
 
-def train(warehouse: Warehouse, args: Arguments) -> None:
+def train(warehouse: Warehouse, args: Namespace) -> None:
     """Fit a model, log its errors on the test rows and save it."""
     store = ModelStore(warehouse, _models_folder(warehouse, args), _given(Boosting(), args))
     store.train(TARGETS[args.model])
 
 
-def tune(warehouse: Warehouse, args: Arguments) -> DataFrame:
+def tune(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Rank the settings of a model by cross-validation."""
     grid = _given(DEFAULT_GRIDS[args.model], args)
     return cross_validate(warehouse.table(EARNINGS_MART), TARGETS[args.model], grid)
 
 
-def estimate(warehouse: Warehouse, args: Arguments) -> DataFrame:
+def estimate(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Estimate the earnings of a table of planned homes; a status tells which cannot be scored."""
     scenarios = warehouse.spark.read.schema(schemas.HOST_SCENARIOS).parquet(args.scenarios)
-    return _estimator(warehouse, args).estimate(scenarios)
+    estimates = _estimator(warehouse, args).estimate(scenarios)
+    logger.info("Homes by status: %s", dict(estimates.groupBy("status").count().collect()))
+    return estimates
 
 
-def export(warehouse: Warehouse, args: Arguments) -> None:
+def export(warehouse: Warehouse, args: Namespace) -> None:
     """Export a bronze snapshot, the shapes as GeoJSON or the map mart as JSON."""
     if args.what == "snapshot":
         warehouse.bronze().export_snapshot(args.folder)
@@ -114,13 +119,13 @@ def export(warehouse: Warehouse, args: Arguments) -> None:
         write_flat_json(warehouse.table(MAP_MART), args.folder)
 
 
-def publish(warehouse: Warehouse, args: Arguments) -> None:
+def publish(warehouse: Warehouse, args: Namespace) -> None:
     """Write a mart to the table of the same name in a relational database."""
     database = Database(warehouse.spark, args.url)
     database.publish(warehouse.table(args.mart), args.mart.split(".")[1], args.mode)
 
 
-def stream(warehouse: Warehouse, args: Arguments) -> None:
+def stream(warehouse: Warehouse, args: Namespace) -> None:
     """Keep a table current from the files that arrive in a folder."""
     spark = warehouse.spark
     home = f"{warehouse.root}/streams/{args.job}"
@@ -148,61 +153,75 @@ def stream(warehouse: Warehouse, args: Arguments) -> None:
     query.awaitTermination()
 
 
-def list_unused(warehouse: Warehouse, _: Arguments) -> None:
+def list_unused(warehouse: Warehouse, _: Namespace) -> None:
     """Print the folders of replaced or abandoned writes, which are safe to remove."""
     for name in [BRONZE, *TABLES]:
         for folder in CommitFolder(warehouse.spark, warehouse.path(name)).superseded():
             print(folder)
 
 
-def _given(defaults: Settings, args: Arguments) -> Settings:
+def _given(defaults: Settings, args: Namespace) -> Settings:
     """A dataclass with those of its fields replaced that were given as options."""
     options = {field.name: getattr(args, field.name, None) for field in fields(defaults)}
     given = {name: value for name, value in options.items() if value is not None}
     return replace(defaults, **given)
 
 
-def _models_folder(warehouse: Warehouse, args: Arguments) -> str:
+def _models_folder(warehouse: Warehouse, args: Namespace) -> str:
     return args.models or f"{warehouse.root}/models"
 
 
-def _estimator(warehouse: Warehouse, args: Arguments) -> Estimator:
+def _estimator(warehouse: Warehouse, args: Namespace) -> Estimator:
     folder = _models_folder(warehouse, args)
     models = (Regressor.load(warehouse.spark, f"{folder}/{name}") for name in TARGETS)
     return Estimator(known_places(warehouse), *models)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="staylake", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
+def _common_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--inputs", required=True, help="folder of the raw tables")
+    options.add_argument("--warehouse", required=True, help="root folder of the warehouse")
+    options.add_argument("--output", help="new Parquet folder for the result; else it is shown")
 
-    def command(name: str, run: Command) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        options.set_defaults(run=run)
-        options.add_argument("--inputs", required=True, help="folder of the raw tables")
-        options.add_argument("--warehouse", required=True, help="root folder of the warehouse")
-        options.add_argument("--output", help="new Parquet folder for the result; else it is shown")
-        return options
+    building = options.add_argument_group("building tables")
+    building.add_argument("--boundary-csv", help="read the boundaries from this CSV file")
+    building.add_argument("--pick", choices=["oldest", "newest"], help="snapshot shown in marts")
+    building.add_argument("--names-per-city", action=BooleanOptionalAction)
+    building.add_argument("--exact-statistics", action=BooleanOptionalAction)
+    return options
 
-    def with_filters(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        options.add_argument("--city", dest="city_name")
-        options.add_argument("--neighbourhood")
-        options.add_argument("--room-type")
-        options.add_argument("--guests", type=int)
-        options.add_argument("--nights", type=int)
-        return options
 
-    def with_models(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        options.add_argument("--models", help="folder of the models; default: <warehouse>/models")
-        return options
+def _with_filters(options: ArgumentParser) -> ArgumentParser:
+    options.add_argument("--city", dest="city_name")
+    options.add_argument("--neighbourhood")
+    options.add_argument("--room-type")
+    options.add_argument("--guests", type=int)
+    options.add_argument("--nights", type=int)
+    return options
+
 
-    def with_settings(
-        options: argparse.ArgumentParser, settings: type, values: str | None = None
-    ) -> argparse.ArgumentParser:
-        options.add_argument("model", choices=TARGETS)
-        for name in (field.name for field in fields(settings)):
-            kind = type(getattr(Boosting(), name))
-            options.add_argument(f"--{name.replace('_', '-')}", type=kind, nargs=values)
+def _with_models(options: ArgumentParser) -> ArgumentParser:
+    options.add_argument("--models", help="folder of the models; default: <warehouse>/models")
+    return options
+
+
+def _with_settings(options: ArgumentParser, settings: type, nargs: str | None) -> ArgumentParser:
+    options.add_argument("model", choices=TARGETS)
+    for name in (field.name for field in fields(settings)):
+        kind = type(getattr(Boosting(), name))
+        options.add_argument(f"--{name.replace('_', '-')}", type=kind, nargs=nargs)
+    return options
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="staylake", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, run: Command) -> ArgumentParser:
+        options = commands.add_parser(
+            name, help=run.__doc__, description=run.__doc__, parents=[_common_options()]
+        )
+        options.set_defaults(run=run)
         return options
 
     command("build", build)
@@ -211,21 +230,21 @@ def _parser() -> argparse.ArgumentParser:
     command("funnel", funnel)
     command("unused", list_unused)
     command("answer", answer).add_argument("requests")
-    with_models(command("estimate", estimate)).add_argument("scenarios")
+    _with_models(command("estimate", estimate)).add_argument("scenarios")
 
-    options = with_filters(command("search", find_stays))
+    options = _with_filters(command("search", find_stays))
     options.add_argument("--season")
     options.add_argument("--price-range")
     options.add_argument("--sort-by", choices=["price", "rating"])
     options.add_argument("--page-offset", type=int, default=0)
     options.add_argument("--page-size", type=int)
 
-    options = with_filters(command("map", draw_map))
+    options = _with_filters(command("map", draw_map))
     options.add_argument("--sample", action="store_true", help="use only the city's sample")
     options.add_argument("--markers", action="store_true", help="list points instead of shapes")
 
-    with_models(with_settings(command("train", train), Boosting))
-    with_settings(command("tune", tune), Grid, values="+")
+    _with_models(_with_settings(command("train", train), Boosting, nargs=None))
+    _with_settings(command("tune", tune), Grid, nargs="+")
 
     options = command("export", export)
     options.add_argument("what", choices=["snapshot", "geojson", "json"])
@@ -236,7 +255,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--url", required=True, help="JDBC address of the database")
     options.add_argument("--mode", choices=["fail", "replace", "append"], default="fail")
 
-    options = with_models(command("stream", stream))
+    options = _with_models(command("stream", stream))
     options.add_argument("job", choices=STREAMS)
     options.add_argument("landing", help="folder in which Parquet files arrive")
     options.add_argument("--interval", help="keep running and look this often, e.g. '1 minute'")
@@ -248,7 +267,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("staylake").setLevel(logging.INFO)
 
-    result = args.run(Warehouse(spark or start_session(), args.inputs, args.warehouse), args)
+    inputs = Inputs(spark or start_session(), args.inputs, args.boundary_csv)
+    result = args.run(Warehouse(inputs, args.warehouse, _given(BuildOptions(), args)), args)
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.operators.keys import join_matching_nulls
+from staylake.operators.joins import join_matching_nulls
 from staylake.operators.lookups import broadcast_if_small
 from staylake.operators.ranking import number_rows
 

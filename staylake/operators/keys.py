@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylake.operators.joins import join_matching_nulls
 from staylake.operators.lookups import as_lookup
 
 EXAMPLES_IN_ERROR = 5
@@ -20,15 +21,6 @@ def any_null(columns: Sequence[str]) -> Column:
     return reduce(or_, (F.isnull(name) for name in columns))
 
 
-def join_matching_nulls(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str
-) -> DataFrame:
-    """``left.join(right, on, how)``, except that null keys match each other."""
-    renamed = {name: f"_right_{name}" for name in on}
-    same_key = reduce(and_, (F.equal_null(name, other) for name, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
-
-
 def broken_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The null and the repeated values of ``key``, with their ``row_count``; reads only the key."""
     counted = rows.groupBy(*key).agg(F.count("*").alias("row_count"))

@@ -23,8 +23,8 @@ def spread_if_small(rows: DataFrame, size: int, *key: str) -> DataFrame:
 
 
 def spread_before_growth(rows: DataFrame, *key: str) -> DataFrame:
-    """Shuffle by ``key`` into all shuffle partitions, for rows that are about to multiply.
+    """Deal a compact table out over all cores by ``key``, because its rows are about to multiply.
 
     Adaptive execution sizes partitions by their bytes before that, and would merge them into few.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions.numeric import constant
-from staylake.operators.keys import join_matching_nulls
+from staylake.operators.joins import join_matching_nulls
 from staylake.operators.lookups import as_lookup
 from staylake.scratch import checkpoint
 

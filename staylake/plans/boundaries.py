@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions import geometry
+from staylake.operators.layout import spread_before_growth
 from staylake.operators.point_in_polygon import locate_points
 from staylake.operators.simplify import explode_rings, kept_vertices
 from staylake.plans.silver import named_boundaries
@@ -60,7 +61,7 @@ def located_snapshots(snapshots: DataFrame, boundaries: DataFrame) -> DataFrame:
     Every record of the snapshot's city is a candidate, also one whose name another city took.
     Where shapes overlap, the earliest record wins.
     """
-    shapes = named_boundaries(boundaries).select(
+    shapes = named_boundaries(spread_before_growth(boundaries, "src_order")).select(
         F.col("city_name").alias("city"),
         F.struct("src_order", F.col("neighbourhood").alias("name")).alias("boundary"),
         geometry.parse_wkt("geometry").alias("geometry"),

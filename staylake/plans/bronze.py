@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake import schemas
-from staylake.operators.keys import broken_keys, join_matching_nulls
+from staylake.operators.joins import join_matching_nulls
+from staylake.operators.keys import broken_keys
 from staylake.operators.layout import spread_if_small, stored_bytes
 from staylake.operators.lookups import as_lookup, broadcast_if_small
 from staylake.sources.tables import StoredTable

@@ -1,4 +1,8 @@
-"""Gold: the three marts behind the price map, the earnings estimate and the listing search."""
+"""Gold: the three marts behind the price map, the earnings estimate and the listing search.
+
+Each mart shuffles the wide listing facts once, by listing. A listing has at most one row per
+period, so none of them is a large group.
+"""
 
 from typing import Literal
 
@@ -11,6 +15,7 @@ from staylake.functions.parsing import SUPERHOST_CODES, encode_flag
 from staylake.functions.periods import SEASONS
 from staylake.functions.pricing import price_band
 from staylake.operators.dimensions import resolve_keys
+from staylake.operators.joins import left_join_by_entity
 from staylake.operators.lookups import broadcast_if_small
 from staylake.plans.availability import seasonal_availability
 
@@ -36,7 +41,7 @@ _AVERAGED_TO_WHOLE = [
     "maximum_nights",
     "review_missing",
 ]
-_ACTIVITY_KEY = ["id", "date_id", "host_id"]
+_DAY_COUNTS = ["unavailable_days", "available_days"]
 
 
 def _preference(pick: Pick) -> Column:
@@ -44,6 +49,13 @@ def _preference(pick: Pick) -> Column:
     return F.col("date_id") * {"oldest": 1, "newest": -1}[pick]
 
 
+def _with_host(listings: DataFrame, host_activity: DataFrame, *columns: str) -> DataFrame:
+    """Add columns of the activity row of the same listing, period and host."""
+    within = ["date_id", "host_id"]
+    details = host_activity.select(F.col("listing_id").alias("id"), *within, *columns)
+    return left_join_by_entity(listings, details, "id", within)
+
+
 def named_listings(
     listings: DataFrame,
     cities: DataFrame,
@@ -86,15 +98,18 @@ def earnings_mart(
     named: DataFrame, host_activity: DataFrame, calendar: DataFrame, pick: Pick = "oldest"
 ) -> DataFrame:
     """One row per listing and season whose host's identity flag is known, with day counts."""
-    activity = host_activity.withColumnRenamed("listing_id", "id")
+    flags = ["host_is_superhost", "host_identity_verified"]
     in_season = Window.partitionBy("id", "season").orderBy(_preference(pick))
-    return (
-        named.join(activity, _ACTIVITY_KEY)
+    seasons = (
+        _with_host(named, host_activity, *flags, "host_response_time")
         .where(F.isnotnull("season") & F.isnotnull("host_identity_verified"))
         .withColumn("preference", F.row_number().over(in_season))
         .where(F.col("preference") == 1)
-        .join(seasonal_availability(calendar), ["id", "season"], "left")
-        .fillna(0, ["unavailable_days", "available_days"])
+    )
+    days = seasonal_availability(calendar.where(F.col("season").isin(*SEASONS)))
+    return (
+        left_join_by_entity(seasons, days.select("id", "season", *_DAY_COUNTS), "id", ["season"])
+        .fillna(0, _DAY_COUNTS)
         .withColumns(
             {
                 "host_is_superhost": encode_flag("host_is_superhost", SUPERHOST_CODES),
@@ -111,7 +126,7 @@ def search_mart(
     """One offer per listing and season, with its texts, host profile and price band.
 
     All offers of a listing show the same picture, and one without amenities borrows them from
-    another snapshot. The windows share one shuffle and one sort by listing.
+    another snapshot.
     """
     history = Window.partitionBy("id").orderBy("season", _preference(pick))
     whole_history = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -129,13 +144,10 @@ def search_mart(
     ).where(F.col("opens_season") & F.isnotnull("season"))
 
     # Large hosts make host_id a hot key, so only the narrower activity rows are joined on it.
-    profiles = (
-        host_activity.withColumnRenamed("listing_id", "id")
-        .where(F.isnotnull("host_id"))
-        .join(broadcast_if_small(host_details.select("host_id", "host_name")), "host_id", "left")
-    )
+    profiles = host_activity.join(broadcast_if_small(host_details), "host_id", "left")
+    shown = ["host_name", "host_about", "host_response_time", "host_picture_url"]
     return (
-        offers.join(profiles, _ACTIVITY_KEY, "left")
+        _with_host(offers, profiles, *shown)
         .withColumn("price_range", price_band(F.col("price_float")))
         .to(schemas.RECOMMENDATIONS_SUMMARY)
     )

@@ -168,8 +168,9 @@ def _first_matches(offers: DataFrame, matches: DataFrame, depth: int) -> DataFra
         .where(F.col("offer_rank") <= depth)
     )
 
+    # Spark estimates an exploded table by its size before that, and might broadcast this one.
     return (
-        best_groups.join(best_offers, ["head", "order"])
+        best_groups.join(best_offers.hint("merge"), ["head", "order"])
         .where(F.col("group_rank") + F.col("offer_rank") - 1 <= F.col("depth"))
         .select("search_id", "entry", F.row_number().over(in_search).alias("position"))
         .where(F.col("position") <= depth)

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 from operator import call
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -76,20 +76,14 @@ class Warehouse:
     one is left alone.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        input_folder: str,
-        root: str,
-        options: BuildOptions = BuildOptions(),
-    ):
-        self.spark = spark
-        self.inputs = Inputs(spark, input_folder)
+    def __init__(self, inputs: Inputs, root: str, options: BuildOptions = BuildOptions()):
+        self.spark = inputs.spark
+        self.inputs = inputs
         self.root = str(root).rstrip("/")
         self.options = options
-        self._bronze = BronzeTable(spark, self.path(BRONZE))
+        self._bronze = BronzeTable(self.spark, self.path(BRONZE))
         self._locks = {name: threading.Lock() for name in [BRONZE, *TABLES]}
-        self._plans: dict[tuple[str, int], DataFrame] = {}
+        self._opened: dict[str, tuple[int, DataFrame]] = {}
 
     def build(self) -> None:
         """Bring every table up to date; those that do not need each other are built together."""
@@ -107,12 +101,13 @@ class Warehouse:
     def append(self, delivery: DataFrame) -> None:
         """Load more listing snapshots into bronze, which puts the tables above it out of date."""
         self._bronze.load(delivery, self.inputs.read("blocked_listings"))
+        self._opened.pop(BRONZE, None)
+        logger.info("Loaded a delivery into %s", BRONZE)
 
     def bronze(self) -> BronzeTable:
         """The bronze table, loaded from the raw listings if it is missing."""
         with self._locks[BRONZE]:
             if not self._bronze.version():
-                logger.info("Loading %s", BRONZE)
                 self.append(self.inputs.read("listings_raw"))
         return self._bronze
 
@@ -120,25 +115,19 @@ class Warehouse:
         """The priced bronze rows with parsed fields. They are not stored."""
         bronze = self.bronze()
         with self._locks[BRONZE]:
-            return self._once("snapshots", bronze.version(), lambda: parse_snapshots(bronze.read()))
+            return self._open(BRONZE, bronze.version(), lambda: parse_snapshots(bronze.read()))
 
     def table(self, name: str) -> DataFrame:
         """A stored table, built first if it is missing or out of date."""
         if name == BRONZE:
             return self.bronze().read()
-        version = self._source_version(name)
-
-        def build_and_read() -> DataFrame:
-            stored = self.stored(name)
-            built_from = stored.progress()
-            if built_from != version:
-                logger.info("Building %s", name)
-                mode = None if built_from is None else "replace"
-                self.store(name, TABLES[name].compute(self), mode)
-            return stored.read()
-
+        version, stored = self._source_version(name), self.stored(name)
         with self._locks[name]:
-            return self._once(name, version, build_and_read)
+            built = stored.commits.latest()
+            if built is None or built.progress != version:
+                self.store(name, TABLES[name].compute(self), "replace" if built else None)
+                built = stored.commits.latest()
+            return self._open(name, built.number, stored.read)
 
     def tables(self, *names: str) -> list[DataFrame]:
         return run_concurrently(self.spark, self.table, names, at_once=len(names))
@@ -167,6 +156,8 @@ class Warehouse:
             check=check if table.key else None,
             progress=self._source_version(name),
         )
+        self._opened.pop(name, None)
+        logger.info("Stored %s", name)
 
     def parents(self, name: str) -> dict[str, DataFrame]:
         """The table that each foreign key column of a table points to."""
@@ -175,15 +166,15 @@ class Warehouse:
     def _source_version(self, name: str) -> int:
         return self.bronze().version() if TABLES[name].follows_bronze else 0
 
-    def _once(self, name: str, version: int, plan: Callable[[], DataFrame]) -> DataFrame:
-        """List a table's files once per version; on an object store that is slow."""
-        if (name, version) not in self._plans:
-            self._plans[name, version] = plan()
-        return self._plans[name, version]
+    def _open(self, name: str, commit: int, read: Callable[[], DataFrame]) -> DataFrame:
+        """List a table's files only once per commit; on an object store that is slow."""
+        if name not in self._opened or self._opened[name][0] != commit:
+            self._opened[name] = commit, read()
+        return self._opened[name][1]
 
 
 def _neighbourhoods(warehouse: Warehouse) -> DataFrame:
-    boundaries, cities = warehouse.inputs.read_boundary_file(), warehouse.table(CITIES)
+    boundaries, cities = warehouse.inputs.read("boundaries_raw"), warehouse.table(CITIES)
     return silver.neighbourhood_dimension(boundaries, cities, warehouse.options.names_per_city)
 
 

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from staylake.functions.json_text import maps_as_json
 from staylake.plans import warehouse as tables
 from staylake.plans.boundaries import with_shape_measures
+from staylake.plans.warehouse import Warehouse
 from staylake.queries.workspace import table_of, warehouse_of
+from staylake.scratch import scratch_path
+from staylake.sources.boundary_csv import write_boundary_csv
+from staylake.sources.inputs import Inputs
 
 BRONZE_SUMMARY = ["id", "quarter", "year", "city", "host_id", "last_scraped"]
 
@@ -48,8 +52,16 @@ def silver_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The neighbourhood dimension, with the size of each shape in place of its coordinates."""
-    neighbourhoods = table_of(spark, data_dir, tables.NEIGHBOURHOODS)
+    """The neighbourhood dimension as loaded from the boundaries' published form, a CSV file.
+
+    The size of each shape stands in place of its coordinates.
+    """
+    root = scratch_path(spark, "warehouse")
+    boundary_csv = f"{root}/boundaries.csv"
+    write_boundary_csv(Inputs(spark, data_dir).read("boundaries_raw"), boundary_csv)
+    warehouse = Warehouse(Inputs(spark, data_dir, boundary_csv), root)
+
+    neighbourhoods = warehouse.table(tables.NEIGHBOURHOODS)
     described = neighbourhoods.drop("geometry").columns
     return with_shape_measures(neighbourhoods).select(*described, "polygons", "rings", "vertices")
 

@@ -8,8 +8,6 @@ from staylake.plans.warehouse import Warehouse
 from staylake.scratch import shared_folder
 from staylake.sources.inputs import Inputs
 
-_open_warehouse = lru_cache(maxsize=8)(Warehouse)
-
 
 def warehouse_of(spark: SparkSession, data_dir: str) -> Warehouse:
     """This application's warehouse for the raw tables as they are now."""
@@ -19,3 +17,8 @@ def warehouse_of(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def table_of(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return warehouse_of(spark, data_dir).table(name)
+
+
+@lru_cache(maxsize=8)
+def _open_warehouse(spark: SparkSession, data_dir: str, root: str) -> Warehouse:
+    return Warehouse(Inputs(spark, data_dir), root)

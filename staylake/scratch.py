@@ -5,7 +5,9 @@ import shutil
 import tempfile
 import threading
 import uuid
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 _SETUP_LOCK = threading.Lock()
@@ -16,12 +18,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     A local session without that setting gets a temporary folder; a cluster must name one.
     """
-    context = spark.sparkContext
     with _SETUP_LOCK:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get("spark.checkpoint.dir", None)
-            context.setCheckpointDir(configured or _temporary_folder(context.master))
-        return context.getCheckpointDir()
+        return _claim_folder(spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None))
+
+
+@cache
+def _claim_folder(context: SparkContext, configured: str | None) -> str:
+    if configured or context.getCheckpointDir() is None:
+        context.setCheckpointDir(configured or _temporary_folder(context.master))
+    return context.getCheckpointDir()
 
 
 def _temporary_folder(master: str) -> str:

@@ -5,8 +5,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from staylake import schemas
-from staylake.scratch import scratch_path
-from staylake.sources.boundary_csv import read_boundary_csv, write_boundary_csv
+from staylake.sources.boundary_csv import read_boundary_csv
 from staylake.sources.files import Folder
 
 INPUT_SCHEMAS = {
@@ -18,38 +17,29 @@ INPUT_SCHEMAS = {
     "host_scenarios": schemas.HOST_SCENARIOS,
     "search_requests": schemas.SEARCH_REQUESTS,
 }
-_BOUNDARY_CSV = "boundaries_raw.csv"
 
 
 class Inputs:
-    """Raw tables kept as ``<folder>/<table>.parquet``; the boundaries may be CSV instead."""
+    """Raw tables kept as ``<folder>/<table>.parquet``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    The boundaries are published as CSV; ``boundary_csv`` names such a file to read in their place.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, boundary_csv: str | None = None):
         self.spark = spark
         self._folder = Folder(spark, folder)
+        self._boundary_csv = boundary_csv
 
     def read(self, table: str) -> DataFrame:
         """One of ``INPUT_SCHEMAS``, read with its declared schema."""
-        if table == "boundaries_raw" and _BOUNDARY_CSV in self._folder.names():
-            return read_boundary_csv(self.spark, f"{self._folder.path}/{_BOUNDARY_CSV}")
+        if table == "boundaries_raw" and self._boundary_csv:
+            return read_boundary_csv(self.spark, self._boundary_csv)
         reader = self.spark.read.schema(INPUT_SCHEMAS[table])
         return reader.parquet(f"{self._folder.path}/{table}.parquet")
 
-    def read_boundary_file(self) -> DataFrame:
-        """The boundaries as read from CSV, the form in which they are published.
-
-        A Parquet copy is staged as CSV first, so that both forms load by the same rules.
-        """
-        boundaries = self.read("boundaries_raw")
-        if _BOUNDARY_CSV in self._folder.names():
-            return boundaries
-        staged = scratch_path(self.spark, "boundaries")
-        write_boundary_csv(boundaries, staged)
-        return read_boundary_csv(self.spark, staged)
-
     def fingerprint(self) -> str:
-        """A digest that changes when an input file is added, removed or rewritten."""
-        names = {f"{table}.parquet" for table in INPUT_SCHEMAS} | {_BOUNDARY_CSV}
+        """A digest that changes when a file of the folder is added, removed or rewritten."""
+        names = {f"{table}.parquet" for table in INPUT_SCHEMAS}
         present = sorted(names.intersection(self._folder.names()))
         files = {name: self._folder.signature(name) for name in present}
         return hashlib.sha256(repr((self._folder.path, files)).encode()).hexdigest()[:16]

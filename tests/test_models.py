@@ -137,10 +137,13 @@ def test_every_listing_is_scored_as_in_training(spark, data_dir, expected):
     assert scores.price_gap.equals(scores.price_float - scores.predicted_price)
 
 
-@pytest.mark.parametrize("target", [PRICE, OCCUPANCY], ids=lambda target: target.name)
-def test_cross_validation_ranks_every_setting(earnings, target):
+@pytest.mark.parametrize(
+    ("target", "query"),
+    [(PRICE, models.tune_price_model), (OCCUPANCY, models.tune_occupancy_model)],
+)
+def test_cross_validation_ranks_every_setting(spark, sample_dir, earnings, target, query):
     grid = tuning.Grid(max_depth=(1, 3), learning_rate=(0.1,), trees=(2, 4), subsample=(0.8,))
-    scores = tuning.cross_validate(earnings, target, grid).orderBy("position").collect()
+    scores = query(spark, sample_dir, grid).orderBy("position").collect()
     labels = target.split_examples(earnings).where("split = 'train'")
 
     assert sorted(row[:4] for row in scores) == settings_of(grid)

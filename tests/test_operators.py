@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from staylake.operators import keys, lookups, outliers, quantiles, ranking
 from staylake.operators.dimensions import build_dimension, swap_for_key
 from staylake.operators.imputation import fill_from_medians, group_medians
+from staylake.operators.joins import left_join_by_entity
 from tests.made_up import table, tuples
 
 
@@ -88,6 +89,16 @@ def test_the_first_row_keeps_its_nulls(spark):
     assert tuples(ranking.first_per_key(rows, ["host"], ["turn"])) == [(1, 1, None), (2, 5, "c")]
 
 
+def test_a_join_by_entity_equals_a_left_join(spark):
+    rows = [(1, 1), (1, 1), (1, 2), (1, None), (2, 1), (None, 1)]
+    facts = table(spark, "id int, period int", rows)
+    details = [(1, 1, "a"), (1, 3, "b"), (1, None, "c"), (None, 1, "d")]
+    notes = table(spark, "id int, period int, note string", details)
+
+    joined = left_join_by_entity(facts, notes, "id", ["period"])
+    assert tuples(joined) == tuples(facts.join(notes, ["id", "period"], "left"))
+
+
 def test_null_has_the_last_key_of_a_dimension(spark):
     rows = table(spark, "kind string", [("b",), (None,), ("B",), ("b",), ("á",)])
     dimension = build_dimension(rows, "kind", "kind_id")

@@ -1,7 +1,7 @@
 """Stored tables, files, the database and the shared folder."""
 
 from pathlib import Path
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -91,9 +91,10 @@ def test_inputs_read_a_published_boundary_file(spark, tmp_path):
         ",neighbourhood,neighbourhood_group,geometry,city",
         '0,Sol,,"POLYGON ((0 0, 1 1))",Madrid',
     ]
-    (tmp_path / "boundaries_raw.csv").write_text("\n".join(lines))
+    path = tmp_path / "boundaries.csv"
+    path.write_text("\n".join(lines))
 
-    boundaries = Inputs(spark, str(tmp_path)).read_boundary_file()
+    boundaries = Inputs(spark, str(tmp_path), boundary_csv=str(path)).read("boundaries_raw")
     assert tuples(boundaries) == [(0, "Sol", None, "POLYGON ((0 0, 1 1))", "Madrid")]
 
 
@@ -146,9 +147,30 @@ def test_scratch_files_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
 
 
+def session_without_settings(master):
+    folders = [None]
+    context = Mock(master=master, setCheckpointDir=folders.append)
+    context.getCheckpointDir = lambda: folders[-1]
+    return Mock(sparkContext=context, conf={})
+
+
+def test_a_local_session_gets_one_temporary_folder():
+    session = session_without_settings("local[2]")
+    folder = shared_folder(session)
+
+    assert Path(folder).is_dir() and shared_folder(session) == folder
+
+
+def test_a_folder_named_later_is_used_from_then_on():
+    session = session_without_settings("local[2]")
+    shared_folder(session)
+    session.conf["spark.checkpoint.dir"] = "hdfs:///scratch"
+
+    assert shared_folder(session) == "hdfs:///scratch"
+
+
 def test_a_cluster_gets_no_machine_local_stand_ins():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=print)
-    cluster = SimpleNamespace(sparkContext=context, conf={})
+    cluster = session_without_settings("yarn")
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)

@@ -1,5 +1,6 @@
 """Building, resuming and refreshing the warehouse."""
 
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from staylake.operators.keys import KeyViolationError
 from staylake.plans import warehouse as tables
 from staylake.plans.refresh import mart_changes, refresh_map_mart
 from staylake.plans.warehouse import TABLES, BuildOptions, Warehouse
+from staylake.sources.inputs import Inputs
 from tests.compare import Expected, assert_same_rows
 from tests.made_up import listing, listings, tuples, write_inputs
 
@@ -23,8 +25,8 @@ def files_of(warehouse):
 @pytest.fixture
 def warehouse_with(spark, tmp_path):
     def make(*rows, **options):
-        inputs = write_inputs(tmp_path / "inputs", listings_raw=rows)
-        return Warehouse(spark, inputs, str(tmp_path / "warehouse"), BuildOptions(**options))
+        inputs = Inputs(spark, write_inputs(tmp_path / "inputs", listings_raw=rows))
+        return Warehouse(inputs, str(tmp_path / "warehouse"), BuildOptions(**options))
 
     return make
 
@@ -33,7 +35,7 @@ def test_a_stopped_build_resumes_and_a_finished_one_is_left_alone(
     spark, odd_dir, tmp_path, monkeypatch, as_on_a_cluster
 ):
     def started():
-        return Warehouse(spark, odd_dir, str(tmp_path))
+        return Warehouse(Inputs(spark, odd_dir), str(tmp_path))
 
     activity = TABLES[tables.HOST_ACTIVITY]
     doubled = replace(activity, compute=lambda w: activity.compute(w).union(activity.compute(w)))
@@ -62,10 +64,13 @@ def test_a_table_is_guarded_by_its_keys(warehouse_with):
     activity = warehouse.table(tables.HOST_ACTIVITY)
 
     with pytest.raises(FileExistsError):
-        warehouse.store(tables.HOST_ACTIVITY, activity)
+        warehouse.store(tables.DATES, warehouse.table(tables.DATES))
     with pytest.raises(KeyViolationError, match=r"foreign key \(host_id\)"):
-        warehouse.store(tables.HOST_ACTIVITY, activity.withColumn("host_id", F.lit(99)), "replace")
-    assert tuples(warehouse.stored(tables.HOST_ACTIVITY).read(), "host_id") == [(7,)]
+        warehouse.store(tables.HOST_ACTIVITY, activity.withColumn("host_id", F.lit(99)))
+    assert tuples(warehouse.table(tables.HOST_ACTIVITY), "host_id", "host_about") == [(7, None)]
+
+    warehouse.store(tables.HOST_ACTIVITY, activity.withColumn("host_about", F.lit("Hello")))
+    assert tuples(warehouse.table(tables.HOST_ACTIVITY), "host_id", "host_about") == [(7, "Hello")]
 
 
 def test_tables_follow_a_new_delivery(spark, warehouse_with):
@@ -76,6 +81,14 @@ def test_tables_follow_a_new_delivery(spark, warehouse_with):
     assert tuples(warehouse.table(tables.DATES)) == [(0, "Q4_23"), (1, "Q1_24"), (2, "Q1_25")]
 
 
+def test_tables_whose_files_have_expired_are_built_again(warehouse_with, tmp_path):
+    warehouse = warehouse_with(listing(1))
+    before = tuples(warehouse.table(tables.DATES))
+
+    shutil.rmtree(tmp_path / "warehouse")
+    assert tuples(warehouse.table(tables.DATES)) == before
+
+
 def test_the_newest_snapshot_can_speak_for_a_listing(warehouse_with):
     warehouse = warehouse_with(
         listing(1, "Q1", 23, picture_url="old.jpg", price="$90"),

@@ -45,9 +45,12 @@ Command = Callable[[Warehouse, Namespace], DataFrame | None]
 STREAMS = ("bronze", "current-listings", "prices", "availability", "quotes", "estimates")
 
 
-def build(warehouse: Warehouse, _: Namespace) -> DataFrame:
+def build(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Build the tables that are missing or out of date."""
-    warehouse.build()
+    if args.afresh:
+        warehouse.rebuild()
+    else:
+        warehouse.build()
     return warehouse.row_counts()
 
 
@@ -224,7 +227,9 @@ def _parser() -> ArgumentParser:
         options.set_defaults(run=run)
         return options
 
-    command("build", build)
+    options = command("build", build)
+    options.add_argument("--afresh", action="store_true", help="rebuild all of silver and gold")
+
     command("append", append).add_argument("delivery")
     command("refresh", refresh)
     command("funnel", funnel)

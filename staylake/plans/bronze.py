@@ -88,6 +88,10 @@ class BronzeTable:
         latest = self._stored.commits.latest()
         return latest.number if latest else 0
 
+    def advance_version(self) -> None:
+        """Put everything that was built from this table out of date, without adding rows."""
+        self._stored.write(self._stored.read().limit(0), "append")
+
     def load(self, delivery: DataFrame, blocked: DataFrame, withdraw: bool = False) -> None:
         """Append a delivery. Rows that were loaded before are skipped, so a rerun is harmless.
 

@@ -41,7 +41,7 @@ UNMATCHED = "rejects.unmatched_listings"
 
 @dataclass(frozen=True)
 class BuildOptions:
-    """Choices that shape a warehouse's tables; keep them the same for one root folder."""
+    """Choices that shape a warehouse's tables; after changing one, call ``rebuild``."""
 
     # Which of a listing's snapshots speaks for it in the marts.
     pick: gold.Pick = "oldest"
@@ -64,7 +64,7 @@ class Table:
     foreign_keys: Mapping[str, str] = field(default_factory=dict)
     # Files are sorted by these columns, so that filters on them skip most of each file.
     sorted_by: Sequence[str] = ()
-    follows_bronze: bool = True
+    needs_bronze: bool = True
     if_exists: WriteMode = "fail"
 
 
@@ -87,8 +87,17 @@ class Warehouse:
 
     def build(self) -> None:
         """Bring every table up to date; those that do not need each other are built together."""
+        self.bronze()
         self.tables(*TABLES)
 
+    def rebuild(self) -> None:
+        """Build silver and gold afresh, after rules, boundaries, calendar or options have changed.
+
+        If this is stopped, ``build`` finishes it.
+        """
+        self.bronze().advance_version()
+        self.build()
+
     def row_counts(self) -> DataFrame:
         """The ``layer``, ``table_name`` and ``row_count`` of each bronze, silver and gold table."""
 
@@ -130,12 +139,14 @@ class Warehouse:
             return self._open(name, built.number, stored.read)
 
     def tables(self, *names: str) -> list[DataFrame]:
+        """Several tables; those that have to be built are built side by side."""
         return run_concurrently(self.spark, self.table, names, at_once=len(names))
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}"
 
     def stored(self, name: str) -> StoredTable:
+        """A table's files as they are, without building anything."""
         return StoredTable(self.spark, self.path(name), TABLES[name].schema)
 
     def store(self, name: str, rows: DataFrame, mode: WriteMode | None = None) -> None:
@@ -164,7 +175,8 @@ class Warehouse:
         return {column: self.table(parent) for column, parent in TABLES[name].foreign_keys.items()}
 
     def _source_version(self, name: str) -> int:
-        return self.bronze().version() if TABLES[name].follows_bronze else 0
+        """A delivery of listings comes with its calendar, so that follows bronze's version too."""
+        return (self.bronze() if TABLES[name].needs_bronze else self._bronze).version()
 
     def _open(self, name: str, commit: int, read: Callable[[], DataFrame]) -> DataFrame:
         """List a table's files only once per commit; on an object store that is slow."""
@@ -209,7 +221,7 @@ TABLES = {
     CALENDAR: Table(
         schemas.CALENDAR,
         lambda w: calendar_counts(w.inputs.read("calendar_raw")),
-        follows_bronze=False,
+        needs_bronze=False,
     ),
     CITIES: Table(schemas.CITY, lambda w: silver.city_dimension(w.snapshots()), ["city_id"]),
     PROPERTY_TYPES: Table(

@@ -81,6 +81,19 @@ def test_tables_follow_a_new_delivery(spark, warehouse_with):
     assert tuples(warehouse.table(tables.DATES)) == [(0, "Q4_23"), (1, "Q1_24"), (2, "Q1_25")]
 
 
+def test_changed_inputs_are_taken_up_by_a_rebuild(warehouse_with, tmp_path):
+    warehouse = warehouse_with(listing(1))
+    assert warehouse.table(tables.EARNINGS_MART).first().unavailable_days == 0
+
+    booked = {"listing_id": 1, "season": "Early Spring", "available": "f", "date": 9}
+    rule = {"priority": 1, "category": "Signals", "keyword": "wire"}
+    write_inputs(tmp_path / "inputs", calendar_raw=[booked], amenity_rules=[rule])
+    warehouse.rebuild()
+
+    row = warehouse.table(tables.EARNINGS_MART).first()
+    assert (row.unavailable_days, row.categorized_amenities) == (9, {"Signals": ["wireless"]})
+
+
 def test_tables_whose_files_have_expired_are_built_again(warehouse_with, tmp_path):
     warehouse = warehouse_with(listing(1))
     before = tuples(warehouse.table(tables.DATES))

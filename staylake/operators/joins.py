@@ -1,4 +1,4 @@
-"""Two variants of the equi-join."""
+"""Variants of the equi-join for null keys, hot keys and wide rows."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -6,6 +6,14 @@ from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from staylake.operators.lookups import fits_broadcast
+from staylake.scratch import materialize
+
+HOT_KEY_ROWS = 100_000
+# Any further hot key holds under 1% of the rows and is left to adaptive execution.
+_MOST_HOT_KEYS = 100
 
 
 def join_matching_nulls(
@@ -17,6 +25,34 @@ def join_matching_nulls(
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def split_by_keys(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], hot_rows: int = HOT_KEY_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is among ``keys``, and the others. Null keys match each other.
+
+    ``keys`` holds each key's ``row_count``. If there are too many to broadcast, the rows of keys
+    with ``hot_rows`` or more are picked out by a filter, and only the rest is shuffled.
+    """
+
+    def split(part: DataFrame, lookup: DataFrame) -> tuple[DataFrame, DataFrame]:
+        inside = join_matching_nulls(part, lookup, on, "left_semi")
+        return inside, join_matching_nulls(part, lookup, on, "left_anti")
+
+    stored = materialize(keys)
+    if fits_broadcast(stored):
+        return split(rows, F.broadcast(stored))
+
+    key = F.struct(*on)
+    largest = stored.where(F.col("row_count") >= hot_rows).orderBy(F.desc("row_count"))
+    hot_keys = [text for (text,) in largest.select(F.to_json(key)).take(_MOST_HOT_KEYS)]
+    if not hot_keys:
+        return split(rows, stored)
+    as_array = F.from_json(F.lit(f"[{','.join(hot_keys)}]"), ArrayType(stored.select(*on).schema))
+    is_hot = F.array_contains(as_array, key)
+    listed, others = split(rows.where(~is_hot), stored)
+    return rows.where(is_hot).unionByName(listed), others
+
+
 def left_join_by_entity(
     rows: DataFrame, details: DataFrame, entity: str, within: Sequence[str]
 ) -> DataFrame:

@@ -7,8 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.operators.joins import join_matching_nulls
-from staylake.operators.lookups import as_lookup
+from staylake.operators.joins import split_by_keys
 
 EXAMPLES_IN_ERROR = 5
 
@@ -21,10 +20,10 @@ def any_null(columns: Sequence[str]) -> Column:
     return reduce(or_, (F.isnull(name) for name in columns))
 
 
-def broken_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The null and the repeated values of ``key``, with their ``row_count``; reads only the key."""
+def count_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each value of ``key`` with its ``row_count``; it is ``broken`` if null or repeated."""
     counted = rows.groupBy(*key).agg(F.count("*").alias("row_count"))
-    return counted.where((F.col("row_count") > 1) | any_null(key))
+    return counted.withColumn("broken", (F.col("row_count") > 1) | any_null(key))
 
 
 def key_violations(
@@ -35,12 +34,8 @@ def key_violations(
     ``problem`` is ``null_key``, ``conflict`` (different rows) or ``repeat`` (copies of one row).
     ``distinct_counts`` adds, under each of its names, the number of values of a column.
     """
-    broken = as_lookup(broken_keys(rows, key).select(*key))
-    versions = (
-        join_matching_nulls(rows, broken, key, "left_semi")
-        .groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-    )
+    violating, _ = split_by_keys(rows, count_keys(rows, key).where("broken"), key)
+    versions = violating.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     problem = (
         F.when(any_null(key), "null_key")
         .when(F.col("versions") > 1, "conflict")
@@ -80,7 +75,7 @@ def constraint_violations(
         name = F.lit(f"{kind} ({', '.join(columns)})")
         return found.select(name.alias("constraint"), F.to_json(F.struct(*columns)).alias("value"))
 
-    found = [describe(broken_keys(rows, key), "primary key", key)]
+    found = [describe(count_keys(rows, key).where("broken"), "primary key", key)]
     for column, parent in (parents or {}).items():
         missing = orphans(rows.select(column).distinct(), parent, [column])
         found.append(describe(missing, "foreign key", [column]))

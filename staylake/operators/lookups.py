@@ -11,10 +11,14 @@ DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 MAX_VOCABULARY = 10_000
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a table that is read from files for broadcast, unless those files are too large."""
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a table that is read from files is small enough to send to every executor."""
     limit = stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return F.broadcast(stored) if stored_bytes(stored) <= int(limit) else stored
+    return stored_bytes(stored) <= int(limit)
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
 def as_lookup(computed: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ _ORPHAN_REASONS = ["not_delivered", "not_loaded", "no_price", "no_boundary"]
 
 def delivery_key_violations(delivery: DataFrame, blocked: DataFrame) -> DataFrame:
     """The null and repeated keys that loading a delivery would meet."""
-    rows = bronze.admissible_rows(delivery, blocked)
+    rows = bronze.without_nans(bronze.drop_blocked(delivery, blocked))
     return key_violations(rows, bronze.KEY, distinct_counts={"cities": "city"})
 
 

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake import schemas
-from staylake.operators.joins import join_matching_nulls
-from staylake.operators.keys import broken_keys
+from staylake.operators.joins import join_matching_nulls, split_by_keys
+from staylake.operators.keys import count_keys
 from staylake.operators.layout import spread_if_small, stored_bytes
-from staylake.operators.lookups import as_lookup, broadcast_if_small
+from staylake.operators.lookups import broadcast_if_small
 from staylake.sources.tables import StoredTable
 
 KEY = ["id", "quarter", "year"]
@@ -32,31 +32,24 @@ def only_blocked(listings: DataFrame, blocked: DataFrame) -> DataFrame:
     return listings.join(broadcast_if_small(blocked), ["id", "city"], "left_semi")
 
 
-def admissible_rows(delivery: DataFrame, blocked: DataFrame) -> DataFrame:
-    """The rows of a delivery that are not blocked, with null in place of NaN."""
-    return drop_blocked(delivery, blocked).replace(float("nan"), None)
+def without_nans(listings: DataFrame) -> DataFrame:
+    return listings.replace(float("nan"), None)
 
 
 def screen_delivery(delivery: DataFrame, blocked: DataFrame) -> DataFrame:
-    """The distinct admissible rows of a delivery, with their ``copies`` and a ``verdict``.
+    """The distinct rows of a delivery that are not blocked, with ``copies`` and a ``verdict``.
 
     Comparing 78 columns is costly and few rows need it. A first pass over the key columns finds
-    the keys that are null, repeated or blocked; rows under any other key are accepted as they are.
+    the keys that are null, repeated or of a blocked id; rows under any other key are accepted.
     """
-    doubtful_keys = as_lookup(
-        broken_keys(delivery, KEY)
-        .select(*KEY)
-        .union(only_blocked(delivery, blocked).select(*KEY).distinct())
-    )
-    clear = join_matching_nulls(delivery, doubtful_keys, KEY, "left_anti")
-    accepted = (
-        spread_if_small(clear, stored_bytes(delivery), "id")
-        .replace(float("nan"), None)
-        .withColumns({"copies": F.lit(1).cast("long"), "verdict": F.lit(ACCEPTED)})
+    blocked_ids = broadcast_if_small(blocked.select("id", F.lit(True).alias("blocked")).distinct())
+    keys = count_keys(delivery, KEY).join(blocked_ids, "id", "left").where("broken OR blocked")
+    doubtful, clear = map(without_nans, split_by_keys(delivery, keys, KEY))
+    accepted = spread_if_small(clear, stored_bytes(delivery), "id").withColumns(
+        {"copies": F.lit(1).cast("long"), "verdict": F.lit(ACCEPTED)}
     )
 
-    doubtful = join_matching_nulls(delivery, doubtful_keys, KEY, "left_semi")
-    versions = admissible_rows(doubtful, blocked).groupBy(COLUMNS).agg(F.count("*").alias("copies"))
+    versions = drop_blocked(doubtful.groupBy(COLUMNS).agg(F.count("*").alias("copies")), blocked)
     rows_per_key = versions.groupBy(KEY).agg(F.sum("copies").alias("rows_with_key"))
     verdict = (
         F.when(F.isnull("id"), NULL_KEY)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from staylake.operators import keys, lookups, outliers, quantiles, ranking
 from staylake.operators.dimensions import build_dimension, swap_for_key
 from staylake.operators.imputation import fill_from_medians, group_medians
-from staylake.operators.joins import left_join_by_entity
+from staylake.operators.joins import left_join_by_entity, split_by_keys
 from tests.made_up import table, tuples
 
 
@@ -89,6 +89,15 @@ def test_the_first_row_keeps_its_nulls(spark):
     assert tuples(ranking.first_per_key(rows, ["host"], ["turn"])) == [(1, 1, None), (2, 5, "c")]
 
 
+@pytest.mark.parametrize("hot_rows", [100, 10_000], ids=["a hot key", "no hot key"])
+def test_rows_are_split_by_listed_keys(measured, measurements, hot_rows):
+    listed = keys.count_keys(measured, ["site"]).where("site IS NULL OR site IN ('hot', 'a')")
+    inside, outside = split_by_keys(measured, listed, ["site"], hot_rows)
+
+    assert tuples(inside) == [row for row in measurements if row[1] in (None, "hot", "a")]
+    assert tuples(outside) == [row for row in measurements if row[1] not in (None, "hot", "a")]
+
+
 def test_a_join_by_entity_equals_a_left_join(spark):
     rows = [(1, 1), (1, 1), (1, 2), (1, None), (2, 1), (None, 1)]
     facts = table(spark, "id int, period int", rows)

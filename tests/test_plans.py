@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylake.operators.lookups import as_lookup
+from staylake.plans.bronze import screen_delivery
 from staylake.plans.warehouse import EARNINGS_MART, LISTINGS, MAP_MART, SEARCH_MART, TABLES
 from staylake.queries import cleaning, search
 from staylake.queries.workspace import warehouse_of
+from staylake.sources.inputs import Inputs
 
 
 @pytest.fixture
@@ -42,6 +44,17 @@ def test_wide_rows_are_shuffled_once_at_most(spark, sample_dir, plan_of, name, c
     assert shuffles_of(column, plan_of(rows)) == shuffles
 
 
+def test_a_large_delivery_is_scanned_in_full_only_once(spark, odd_dir, as_on_a_cluster, plan_of):
+    inputs = Inputs(spark, odd_dir)
+    screened = screen_delivery(inputs.read("listings_raw"), inputs.read("blocked_listings"))
+    screened.toArrow()
+
+    plan = plan_of(screened)
+    executed = re.findall(r"Scan parquet +\((\d+)\)", plan.split("== Initial Plan ==")[0])
+    wide = re.findall(r"^\((\d+)\) Scan parquet *\nOutput \[78\]", plan, re.MULTILINE)
+    assert len(set(executed) & set(wide)) == 1
+
+
 def test_a_cleaning_step_reads_only_its_columns(spark, sample_dir, plan_of):
     plan = plan_of(cleaning.replace_price_outliers(spark, sample_dir))
 

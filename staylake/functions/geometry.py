@@ -65,10 +65,14 @@ def shape_vertices(shape: Column | str) -> Column:
     return F.flatten(F.flatten(shape))
 
 
-def to_geojson(shape: Column) -> Column:
-    """A shape as GeoJSON MultiPolygon text."""
+def geojson_object(shape: Column) -> Column:
+    """A shape as a struct with the fields of a GeoJSON MultiPolygon."""
     geometry = F.struct(F.lit("MultiPolygon").alias("type"), shape.alias("coordinates"))
-    return F.when(shape.isNotNull(), F.to_json(geometry))
+    return F.when(shape.isNotNull(), geometry)
+
+
+def to_geojson(shape: Column) -> Column:
+    return F.to_json(geojson_object(shape))
 
 
 def from_geojson(text: Column | str) -> Column:

@@ -13,19 +13,18 @@ from staylake.operators.lookups import as_lookup
 from staylake.operators.simplify import explode_rings
 from staylake.scratch import materialize
 
-GRID_CELLS = 48
+# A grid has this many rows and columns for each ring that lies along its side.
+_CELLS_PER_RING = 4
 
 
-def locate_points(
-    points: DataFrame, shapes: DataFrame, region: str, label: str, cells: int = GRID_CELLS
-) -> DataFrame:
+def locate_points(points: DataFrame, shapes: DataFrame, region: str, label: str) -> DataFrame:
     """Give each point the lowest ``label`` among the shapes of its ``region`` that contain it.
 
     ``points`` have a ``longitude`` and a ``latitude``, ``shapes`` a ``geometry``. The label is null
-    where no shape contains the point. A grid has ``cells`` rows and as many columns.
+    where no shape contains the point.
     """
     rings = materialize(_boxed_rings(shapes, region, label))
-    grids = as_lookup(_grids(rings, region, cells))
+    grids = as_lookup(_grids(rings, region))
     index = as_lookup(_cell_index(rings.join(grids, region), region, label))
 
     x, y = F.col("longitude"), F.col("latitude")
@@ -79,7 +78,10 @@ def _boxed_rings(shapes: DataFrame, region: str, label: str) -> DataFrame:
     )
 
 
-def _grids(rings: DataFrame, region: str, cells: int) -> DataFrame:
+def _grids(rings: DataFrame, region: str) -> DataFrame:
+    """Each region's south-west corner and cell size."""
+    cells = F.ceil(F.sqrt(F.count("*")) * _CELLS_PER_RING)
+
     def step(low: str, high: str) -> Column:
         return F.greatest((F.max(high) - F.min(low)) / cells, F.lit(1e-9))
 

@@ -129,11 +129,9 @@ class Repairs:
         return repair_prices(fill_rooms(snapshots, self.medians), self.fences)
 
 
-def clean_snapshots(
-    snapshots: DataFrame, amenity_rules: DataFrame, repairs: Repairs | None = None
-) -> DataFrame:
-    """Parsed snapshots as ``CLEAN_COLUMNS``; pass ``repairs`` to clean only part of a table."""
-    repaired = (repairs or Repairs.learn(snapshots)).apply(snapshots)
+def clean_snapshots(snapshots: DataFrame, amenity_rules: DataFrame, repairs: Repairs) -> DataFrame:
+    """Parsed snapshots, all or some of those that ``repairs`` came from, as ``CLEAN_COLUMNS``."""
+    repaired = repairs.apply(snapshots)
     counts = ["accommodates", "minimum_nights", "maximum_nights"]
     typed = repaired.withColumns({name: F.col(name).try_cast("int") for name in counts})
     categorized = Categorizer(amenity_rules).with_category_map(typed, "categorized_amenities", KEY)

@@ -19,12 +19,15 @@ def refresh_map_mart(warehouse: Warehouse) -> DataFrame:
     new row, and those whose old rows are repaired differently now that the medians and price
     fences have moved. Readers see the old mart until the merged one has passed its key check.
     """
-    bronze, stored = warehouse.bronze(), warehouse.stored(MAP_MART)
+    version, stored = warehouse.bronze().version(), warehouse.stored(MAP_MART)
     merged_up_to = stored.progress()
     if merged_up_to is None:
-        warehouse.store(MAP_MART, _mart_rows(warehouse, warehouse.snapshots()))
-    elif merged_up_to != bronze.version():
-        warehouse.store(MAP_MART, _merged(warehouse, stored.read(), merged_up_to), "replace")
+        snapshots = warehouse.snapshots()
+        rows = _mart_rows(warehouse, snapshots, warehouse.options.learn_repairs(snapshots))
+        warehouse.store(MAP_MART, rows, "fail", version)
+    elif merged_up_to != version:
+        rows = _merged(warehouse, stored.read(), merged_up_to)
+        warehouse.store(MAP_MART, rows, "replace", version)
     return warehouse.table(MAP_MART)
 
 
@@ -59,11 +62,8 @@ def _repaired_differently(snapshots: DataFrame, old: Repairs, new: Repairs) -> D
     return second.where(~outcome.eqNullSafe(F.col("old_outcome"))).select("id")
 
 
-def _mart_rows(
-    warehouse: Warehouse, snapshots: DataFrame, repairs: Repairs | None = None
-) -> DataFrame:
+def _mart_rows(warehouse: Warehouse, snapshots: DataFrame, repairs: Repairs) -> DataFrame:
     """The mart rows of the listings whose whole history is in ``snapshots``."""
-    repairs = repairs or warehouse.options.learn_repairs(snapshots)
     cleaned = clean_snapshots(snapshots, warehouse.inputs.read("amenity_rules"), repairs)
     periods = materialize(silver.period_dimension(warehouse.snapshots()))
     place = ["city_name", "neighbourhood"]

@@ -51,12 +51,10 @@ def keyed_boundaries(boundaries: DataFrame, names_per_city: bool = False) -> Dat
     return assign_keys(kept, "neighbourhood_id", ["src_order"])
 
 
-def neighbourhood_dimension(
-    boundaries: DataFrame, cities: DataFrame, names_per_city: bool = False
-) -> DataFrame:
-    """The neighbourhoods with parsed shapes. One whose shape is unreadable stays, without it."""
+def neighbourhood_dimension(boundaries: DataFrame, cities: DataFrame) -> DataFrame:
+    """The ``keyed_boundaries`` with parsed shapes. One with an unreadable shape stays, without."""
     wkt = F.col("geometry")
-    parsed = keyed_boundaries(boundaries, names_per_city).withColumns(
+    parsed = boundaries.withColumns(
         {
             "neighbourhood_group": F.nullif("neighbourhood_group", F.lit("")),
             "is_multipolygon": is_multipolygon_wkt(wkt),

@@ -64,7 +64,6 @@ class Table:
     foreign_keys: Mapping[str, str] = field(default_factory=dict)
     # Files are sorted by these columns, so that filters on them skip most of each file.
     sorted_by: Sequence[str] = ()
-    needs_bronze: bool = True
     if_exists: WriteMode = "fail"
 
 
@@ -126,15 +125,21 @@ class Warehouse:
         with self._locks[BRONZE]:
             return self._open(BRONZE, bronze.version(), lambda: parse_snapshots(bronze.read()))
 
+    def cleaned(self) -> DataFrame:
+        """The snapshots, fully cleaned. They are stored only as the listing facts."""
+        snapshots, rules = self.snapshots(), self.inputs.read("amenity_rules")
+        return clean_snapshots(snapshots, rules, self.options.learn_repairs(snapshots))
+
     def table(self, name: str) -> DataFrame:
         """A stored table, built first if it is missing or out of date."""
         if name == BRONZE:
             return self.bronze().read()
-        version, stored = self._source_version(name), self.stored(name)
+        stored = self.stored(name)
         with self._locks[name]:
-            built = stored.commits.latest()
+            version, built = self._bronze.version(), stored.commits.latest()
             if built is None or built.progress != version:
-                self.store(name, TABLES[name].compute(self), "replace" if built else None)
+                rows = TABLES[name].compute(self)
+                self.store(name, rows, "replace" if built else None, version)
                 built = stored.commits.latest()
             return self._open(name, built.number, stored.read)
 
@@ -149,10 +154,13 @@ class Warehouse:
         """A table's files as they are, without building anything."""
         return StoredTable(self.spark, self.path(name), TABLES[name].schema)
 
-    def store(self, name: str, rows: DataFrame, mode: WriteMode | None = None) -> None:
+    def store(
+        self, name: str, rows: DataFrame, mode: WriteMode | None = None, version: int = 0
+    ) -> None:
         """Publish ``rows`` as a table, provided that its primary and foreign keys hold.
 
         Unless ``mode`` says otherwise, the host tables are replaced and the others protected.
+        ``version`` is the bronze version that the rows came from, if not the current one.
         """
         table = TABLES[name]
 
@@ -165,7 +173,7 @@ class Warehouse:
             rows,
             mode or table.if_exists,
             check=check if table.key else None,
-            progress=self._source_version(name),
+            progress=version or self._bronze.version(),
         )
         self._opened.pop(name, None)
         logger.info("Stored %s", name)
@@ -174,10 +182,6 @@ class Warehouse:
         """The table that each foreign key column of a table points to."""
         return {column: self.table(parent) for column, parent in TABLES[name].foreign_keys.items()}
 
-    def _source_version(self, name: str) -> int:
-        """A delivery of listings comes with its calendar, so that follows bronze's version too."""
-        return (self.bronze() if TABLES[name].needs_bronze else self._bronze).version()
-
     def _open(self, name: str, commit: int, read: Callable[[], DataFrame]) -> DataFrame:
         """List a table's files only once per commit; on an object store that is slow."""
         if name not in self._opened or self._opened[name][0] != commit:
@@ -186,16 +190,14 @@ class Warehouse:
 
 
 def _neighbourhoods(warehouse: Warehouse) -> DataFrame:
-    boundaries, cities = warehouse.inputs.read("boundaries_raw"), warehouse.table(CITIES)
-    return silver.neighbourhood_dimension(boundaries, cities, warehouse.options.names_per_city)
+    records = warehouse.inputs.read("boundaries_raw")
+    boundaries = silver.keyed_boundaries(records, warehouse.options.names_per_city)
+    return silver.neighbourhood_dimension(boundaries, warehouse.table(CITIES))
 
 
 def _listing_facts(warehouse: Warehouse) -> DataFrame:
-    snapshots, rules = warehouse.snapshots(), warehouse.inputs.read("amenity_rules")
-    parts = [
-        lambda: clean_snapshots(snapshots, rules, warehouse.options.learn_repairs(snapshots)),
-        lambda: warehouse.tables(CITIES, PROPERTY_TYPES, ROOM_TYPES, DATES, NEIGHBOURHOODS),
-    ]
+    names = [CITIES, PROPERTY_TYPES, ROOM_TYPES, DATES, NEIGHBOURHOODS]
+    parts = [warehouse.cleaned, lambda: warehouse.tables(*names)]
     cleaned, dimensions = run_concurrently(warehouse.spark, call, parts)
     return silver.listing_facts(cleaned, *dimensions)
 
@@ -218,11 +220,7 @@ def _mart(build: Callable[..., DataFrame], *others: str) -> Callable[[Warehouse]
 
 
 TABLES = {
-    CALENDAR: Table(
-        schemas.CALENDAR,
-        lambda w: calendar_counts(w.inputs.read("calendar_raw")),
-        needs_bronze=False,
-    ),
+    CALENDAR: Table(schemas.CALENDAR, lambda w: calendar_counts(w.inputs.read("calendar_raw"))),
     CITIES: Table(schemas.CITY, lambda w: silver.city_dimension(w.snapshots()), ["city_id"]),
     PROPERTY_TYPES: Table(
         schemas.PROPERTY_TYPES,

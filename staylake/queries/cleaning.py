@@ -15,9 +15,7 @@ from staylake.sources.inputs import Inputs
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every priced snapshot with parsed fields, filled rooms, repaired price and amenities."""
-    warehouse = warehouse_of(spark, data_dir)
-    rules = warehouse.inputs.read("amenity_rules")
-    return maps_as_json(cleaning.clean_snapshots(warehouse.snapshots(), rules))
+    return maps_as_json(warehouse_of(spark, data_dir).cleaned())
 
 
 def parse_listing_fields(spark: SparkSession, data_dir: str) -> DataFrame:

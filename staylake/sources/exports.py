@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staylake import schemas
-from staylake.functions.geometry import from_geojson
+from staylake.functions.geometry import from_geojson, geojson_object
 from staylake.functions.json_text import decode_json, maps_as_json
 
 _PROPERTIES = schemas.declare(neighbourhood_id=schemas.INT, neighbourhood=schemas.TEXT)
@@ -13,11 +13,10 @@ _PROPERTIES = schemas.declare(neighbourhood_id=schemas.INT, neighbourhood=schema
 
 def write_geojson(neighbourhoods: DataFrame, path: str) -> None:
     """Write one GeoJSON feature per line to a new folder; a missing shape is a null geometry."""
-    shape = F.struct(F.lit("MultiPolygon").alias("type"), F.col("geometry").alias("coordinates"))
     features = neighbourhoods.select(
         F.lit("Feature").alias("type"),
         F.struct(*_PROPERTIES.names).alias("properties"),
-        F.when(F.isnotnull("geometry"), shape).alias("geometry"),
+        geojson_object(F.col("geometry")).alias("geometry"),
     )
     features.write.json(path, ignoreNullFields=False)
 

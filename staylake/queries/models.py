@@ -6,7 +6,7 @@ fit the smaller ``QUICK_BOOSTING`` and search ``QUICK_GRID``. Set ``spark.stayla
 ``true`` to get the full-size defaults, which the command line always starts from.
 """
 
-from functools import lru_cache, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,8 @@ from staylake.models.store import ModelStore
 from staylake.models.training import OCCUPANCY, PRICE, Target
 from staylake.models.tuning import Grid, cross_validate
 from staylake.plans.neighbourhoods import price_boxes
-from staylake.plans.warehouse import EARNINGS_MART, Warehouse
-from staylake.queries.workspace import table_of, warehouse_of
+from staylake.plans.warehouse import EARNINGS_MART
+from staylake.queries.workspace import model_store_of, table_of, warehouse_of
 
 FULL_MODELS_SETTING = "spark.staylake.fullModels"
 QUICK_BOOSTING = Boosting(trees=30, max_depth=5)
@@ -27,8 +27,9 @@ QUICK_GRID = Grid(max_depth=(3, 6), learning_rate=(0.1, 0.01), trees=(4, 8, 12),
 
 
 def models_of(spark: SparkSession, data_dir: str) -> ModelStore:
-    """The models of the scratch warehouse, which are trained and saved on first use."""
-    return _open_models(warehouse_of(spark, data_dir), _wants_full_models(spark))
+    """The models behind these queries: quick ones, unless the session asks for full size."""
+    settings = Boosting() if _wants_full_models(spark) else QUICK_BOOSTING
+    return model_store_of(spark, data_dir, settings)
 
 
 def distance_to_center(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,13 +153,6 @@ def _wants_full_models(spark: SparkSession) -> bool:
     return spark.conf.get(FULL_MODELS_SETTING, "false").lower() == "true"
 
 
-@lru_cache(maxsize=8)
-def _open_models(warehouse: Warehouse, full_size: bool) -> ModelStore:
-    if full_size:
-        return ModelStore(warehouse, f"{warehouse.root}/models")
-    return ModelStore(warehouse, f"{warehouse.root}/quick_models", QUICK_BOOSTING)
-
-
 def _predictions(store: ModelStore, target: Target) -> DataFrame:
     earnings = store.warehouse.table(EARNINGS_MART)
     return training.predict_examples(earnings, target, store.model(target))

@@ -1,24 +1,45 @@
-"""The scratch warehouse behind the ready-made queries."""
+"""The scratch warehouse and models behind the ready-made queries."""
 
+import threading
+from dataclasses import astuple
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylake.models.regressor import Boosting
+from staylake.models.store import ModelStore
 from staylake.plans.warehouse import Warehouse
 from staylake.scratch import shared_folder
 from staylake.sources.inputs import Inputs
 
+# Threads must share one object per folder, as its locks keep them from building a table twice.
+_OPEN_LOCK = threading.Lock()
+
 
 def warehouse_of(spark: SparkSession, data_dir: str) -> Warehouse:
     """This application's warehouse for the raw tables as they are now."""
     root = f"{shared_folder(spark)}/warehouse-{Inputs(spark, data_dir).fingerprint()}"
-    return _open_warehouse(spark, str(data_dir), root)
+    with _OPEN_LOCK:
+        return _open_warehouse(spark, str(data_dir), root)
 
 
 def table_of(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return warehouse_of(spark, data_dir).table(name)
 
 
+def model_store_of(spark: SparkSession, data_dir: str, settings: Boosting) -> ModelStore:
+    """The scratch warehouse's models with these settings, trained and saved on first use."""
+    warehouse = warehouse_of(spark, data_dir)
+    with _OPEN_LOCK:
+        return _open_models(warehouse, settings)
+
+
 @lru_cache(maxsize=8)
 def _open_warehouse(spark: SparkSession, data_dir: str, root: str) -> Warehouse:
     return Warehouse(Inputs(spark, data_dir), root)
+
+
+@lru_cache(maxsize=8)
+def _open_models(warehouse: Warehouse, settings: Boosting) -> ModelStore:
+    name = "-".join(map(str, astuple(settings)))
+    return ModelStore(warehouse, f"{warehouse.root}/models-{name}", settings)

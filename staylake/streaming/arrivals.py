@@ -1,6 +1,7 @@
 """A landing folder as a stream, and running a job on it exactly once per batch."""
 
 import math
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from staylake.sources.tables import KeyedTable, StoredTable
 BatchWriter = Callable[[DataFrame, int], None]
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_START_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,7 @@ class Arrivals:
         """Call ``write`` with the new or changed rows of ``stream`` after each batch."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(write).trigger(**trigger)
-        with self._partitioned_state():
+        with _START_LOCK, self._partitioned_state():
             return writer.start(outputMode="update", checkpointLocation=self.checkpoint)
 
     @contextmanager

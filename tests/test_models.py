@@ -28,6 +28,11 @@ def earnings(spark, sample_dir):
     return table_of(spark, sample_dir, EARNINGS_MART)
 
 
+@pytest.fixture
+def fitted(spark, data_dir):
+    return models.models_of(spark, data_dir).models(PRICE, OCCUPANCY)
+
+
 def rmse(errors):
     return np.sqrt(np.mean(errors**2))
 
@@ -114,7 +119,7 @@ def test_new_rows_get_the_fitted_indicators(spark):
     assert [list(vector) for (vector,) in encoded] == [[2, 0, 1], [3, 0, 0]]
 
 
-def test_every_listing_is_scored_as_in_training(spark, data_dir, expected):
+def test_every_listing_is_scored_as_in_training(spark, data_dir, expected, fitted):
     scores = models.score_saved_model(spark, data_dir).toPandas().set_index(["id", "season"])
     trained = models.train_price_model(spark, data_dir).toPandas().set_index(["id", "season"])
     scorable = expected.query(
@@ -160,11 +165,11 @@ def test_sharing_a_fit_between_tree_counts_changes_no_score(earnings):
     assert error_of_two_trees((2, 4)) == pytest.approx(error_of_two_trees((2,)))
 
 
-def test_occupancy_is_forecast_at_the_predicted_price(spark, data_dir):
+def test_occupancy_is_forecast_at_the_predicted_price(spark, data_dir, fitted):
     key = ["scenario_id", "season", "status"]
     inputs = models.scenario_features(spark, data_dir).toPandas()
     forecast = models.forecast_seasons(spark, data_dir).toPandas().merge(inputs, on=key)
-    price_model, occupancy_model = models.models_of(spark, data_dir).models(PRICE, OCCUPANCY)
+    price_model, occupancy_model = fitted
 
     def by_hand(model, row):
         numbers = [row[name] for name in model.encoding.numeric]

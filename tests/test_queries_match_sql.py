@@ -1,6 +1,7 @@
 """Every query that SQL can state gives the rows of its SQL, on the sample and on odd tables."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -27,13 +28,27 @@ QUERIES = {
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, data_dir, expected, name, capsys):
-    result = QUERIES[name](spark, data_dir)
-    wanted = expected.relation(name)
+@pytest.fixture(scope="module")
+def running(spark, data_dir, request):
+    """The selected queries, run several at a time against one warehouse, as an application may."""
+
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        return result, result.toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    names = dict.fromkeys(case["query_name"] for case in cases if "query_name" in case)
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+
+
+@pytest.mark.parametrize("query_name", QUERIES)
+def test_query_matches_its_sql(running, expected, query_name, capsys):
+    result, rows = running[query_name].result()
+    wanted = expected.relation(query_name)
 
     assert wanted.num_rows > 0
-    assert_same_rows(result, wanted)
+    assert_same_rows(rows, wanted)
     result.explain()
     plan = capsys.readouterr().out
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]

@@ -15,9 +15,10 @@ from staylake.models.regressor import Boosting, Regressor
 from staylake.models.store import ModelStore
 from staylake.models.training import TARGETS
 from staylake.models.tuning import DEFAULT_GRIDS, Grid, cross_validate
-from staylake.plans import audits, price_map, search
+from staylake.plans import price_map, search
 from staylake.plans.bronze import BronzeTable
 from staylake.plans.refresh import refresh_map_mart
+from staylake.plans.reports import REPORTS
 from staylake.plans.search_requests import answer_requests
 from staylake.plans.warehouse import (
     BRONZE,
@@ -64,9 +65,9 @@ def refresh(warehouse: Warehouse, _: Namespace) -> None:
     refresh_map_mart(warehouse)
 
 
-def funnel(warehouse: Warehouse, _: Namespace) -> DataFrame:
-    """Count the rows that each stage of the load removed."""
-    return audits.funnel(warehouse)
+def report(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Audit the load, or report on neighbourhoods, markets and hosts."""
+    return REPORTS[args.name](warehouse)
 
 
 def find_stays(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -232,7 +233,7 @@ def _parser() -> ArgumentParser:
 
     command("append", append).add_argument("delivery")
     command("refresh", refresh)
-    command("funnel", funnel)
+    command("report", report).add_argument("name", choices=REPORTS)
     command("unused", list_unused)
     command("answer", answer).add_argument("requests")
     _with_models(command("estimate", estimate)).add_argument("scenarios")

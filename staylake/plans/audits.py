@@ -36,7 +36,8 @@ def delivery_key_violations(delivery: DataFrame, blocked: DataFrame) -> DataFram
 def funnel(warehouse: Warehouse) -> DataFrame:
     """Per city and period, the raw rows and how many each stage removed or finally loaded.
 
-    Every stage is counted from its own table, so their sum checks the whole load.
+    Every stage is counted from its own table, so their sum checks the whole load. It equals the
+    raw rows if bronze was loaded from the raw listings alone, each period in one delivery.
     """
 
     def tally(rows: DataFrame, **counts: Column) -> DataFrame:

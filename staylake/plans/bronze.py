@@ -7,7 +7,7 @@ from staylake import schemas
 from staylake.operators.joins import join_matching_nulls, split_by_keys
 from staylake.operators.keys import count_keys
 from staylake.operators.layout import spread_if_small, stored_bytes
-from staylake.operators.lookups import broadcast_if_small
+from staylake.operators.lookups import as_lookup, broadcast_if_small
 from staylake.sources.tables import StoredTable
 
 KEY = ["id", "quarter", "year"]
@@ -106,7 +106,7 @@ class BronzeTable:
         accepted = ledger.where(F.col("verdict") == ACCEPTED)
         withdrawn = self._withdrawn_keys(ledger)
         if not withdrawn.isEmpty():
-            accepted = accepted.join(withdrawn, KEY, "left_anti")
+            accepted = accepted.join(as_lookup(withdrawn), KEY, "left_anti")
         return accepted.to(schemas.LISTINGS_RAW)
 
     def quarantine(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """The command line, from raw files to an earnings estimate."""
 
+import json
 import shutil
 
 import pytest
@@ -49,6 +50,22 @@ def test_map(result_of, odd):
     assert_same_rows(markers, odd.relation("hotspot_markers"))
 
 
+@pytest.mark.parametrize(
+    ("name", "relation"), [("hosts", "host_portfolios"), ("rule-usage", "amenity_rule_usage")]
+)
+def test_report(result_of, odd, name, relation):
+    assert_same_rows(result_of("report", name), odd.relation(relation))
+
+
+def test_export(run, odd, tmp_path):
+    run("export", "geojson", tmp_path / "shapes")
+
+    files = (tmp_path / "shapes").glob("*.json")
+    features = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+    assert len(features) == odd.relation("silver_neighbourhoods").num_rows
+    assert {tuple(feature) for feature in features} == {("type", "properties", "geometry")}
+
+
 def test_estimates_need_trained_models(run, result_of, odd_dir):
     scenarios = f"{odd_dir}/host_scenarios.parquet"
     with pytest.raises(FileNotFoundError, match="No model"):

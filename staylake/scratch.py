@@ -10,6 +10,7 @@ from functools import cache
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+_SETTING = "spark.checkpoint.dir"
 _SETUP_LOCK = threading.Lock()
 
 
@@ -19,19 +20,21 @@ def shared_folder(spark: SparkSession) -> str:
     A local session without that setting gets a temporary folder; a cluster must name one.
     """
     with _SETUP_LOCK:
-        return _claim_folder(spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None))
+        return _claim_folder(spark.sparkContext, spark.conf.get(_SETTING, None))
 
 
 @cache
 def _claim_folder(context: SparkContext, configured: str | None) -> str:
-    if configured or context.getCheckpointDir() is None:
+    """Spark takes up the setting by itself only if it was there when the context started."""
+    named_later = configured not in (None, context.getConf().get(_SETTING))
+    if named_later or context.getCheckpointDir() is None:
         context.setCheckpointDir(configured or _temporary_folder(context.master))
     return context.getCheckpointDir()
 
 
 def _temporary_folder(master: str) -> str:
     if not master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+        raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach")
     folder = tempfile.mkdtemp(prefix="staylake-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
     return folder

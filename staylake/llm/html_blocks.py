@@ -3,20 +3,22 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import Self
 
 # HTML elements by how they are displayed.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set(
-    "audio button canvas datalist iframe noembed noframes noscript object script select style svg "
-    "template textarea title video".split()
-)
+_UNSEEN = set("audio button canvas datalist noscript object select svg template video".split())
 _BLOCKS = set(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p "
     "pre section summary table tbody td tfoot th thead tr ul".split()
 )
+# Unseen elements whose content is not markup, each with the pattern of its end.
+_RAW_TEXT_END = {
+    tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE)
+    for tag in "iframe noembed noframes script style textarea title".split()
+}
 # The open elements that a start tag closes, because their end tags may be left out.
 _CLOSED_BY = {
     "li": {"li"},
@@ -37,10 +39,20 @@ _FURNITURE_WORDS = set(
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar "
     "widget".split()
 )
-# Such words that mark the article itself, and how surely; an article element is surer than all.
+# Such words and tags that mark the article itself. Each mark is a bit; the higher, the surer.
 _ARTICLE_WORDS = {"main": 1, "content": 1, "article": 2, "entry": 2, "post": 2, "story": 2}
-_ARTICLE_TAGS = {"main": 1, "article": 3}
-
+_ARTICLE_TAGS = {"main": 1, "article": 4}
+
+# A comment, a tag or a declaration. One that the page leaves open runs to its end.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+      | <(?P<slash>/?)(?P<tag>[A-Za-z][^\s/>]*)(?P<rest>(?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>?
+      | <[!?/][^>]*>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
+_OVERLONG_REFERENCE = re.compile(r"&#\d{100,}")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Class names such as "has-sidebar" or "tag-social" describe an element; they do not name it.
 _DESCRIPTION = re.compile(r"(?<!\S)(?:has|no|with|is|tag|category)[-_]\S*")
@@ -82,7 +94,7 @@ class Block:
 
     @property
     def article(self) -> int:
-        """How surely the markup puts the block in the article; 0 if it says nothing."""
+        """The marks by which the markup puts the block in the article; 0 if it says nothing."""
         return self.element.article
 
     @property
@@ -93,16 +105,33 @@ class Block:
 
 def split_blocks(html: str) -> list[Block]:
     """The page's visible text in order, with character references decoded. Any markup is read."""
-    parser = _BlockParser()
-    parser.feed(html)
-    parser.close()
-    parser.end_block()
-    return parser.blocks
-
+    page, position = _Page(), 0
+    while markup := _MARKUP.search(html, position):
+        if markup.start() > position:
+            page.add_text(_decoded(html[position : markup.start()]))
+        position, tag = markup.end(), (markup["tag"] or "").lower()
+        if markup["slash"]:
+            page.close(tag)
+        elif tag in _RAW_TEXT_END and not _SELF_CLOSING.search(markup["rest"]):
+            position = _RAW_TEXT_END[tag].search(html, position).start()
+        elif tag:
+            pairs = _ATTRIBUTE.findall(markup["rest"])
+            page.open(tag, {name.lower(): value.strip("\"'") for name, value in pairs})
+            if _SELF_CLOSING.search(markup["rest"]):
+                page.close(tag)
+    page.add_text(_decoded(html[position:]))
+    page.end_block()
+    return page.blocks
+
+
+def _decoded(text: str) -> str:
+    return unescape(_OVERLONG_REFERENCE.sub("&#65533", text)) if "&" in text else text
+
+
+class _Page:
+    """The elements that are open at a place in the page, and the blocks up to there."""
 
-class _BlockParser(HTMLParser):
     def __init__(self):
-        super().__init__()
         root = _Element("")
         root.block = root
         self.blocks: list[Block] = []
@@ -111,20 +140,20 @@ class _BlockParser(HTMLParser):
         self._link_chars = self._shared_depth = 0
         self._after_break = False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, attrs: dict[str, str]) -> None:
         if tag == "br":
             self._line_break()
         elif tag == "a":
-            self.handle_endtag("a")
+            self.close("a")
         elif tag in _BLOCKS and not self._stack[-1].unseen:
             self.end_block()
             while (inner := self._stack[-1].block.tag) == "p" or inner in _CLOSED_BY.get(tag, ()):
-                self.handle_endtag(inner)
+                self.close(inner)
         if tag not in _VOID and tag not in ("html", "head", "body"):
-            self._stack.append(self._new_element(tag, dict(attrs)))
+            self._stack.append(self._new_element(tag, attrs))
             self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         while self._open[tag]:
             element = self._stack[-1]
             if element.block is element:
@@ -136,7 +165,7 @@ class _BlockParser(HTMLParser):
             if element.tag == tag:
                 break
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         element = self._stack[-1]
         if element.unseen or element.furniture is not element.block.furniture:
             return
@@ -163,7 +192,7 @@ class _BlockParser(HTMLParser):
             self._pieces.append(" ")
             self._after_break = True
 
-    def _new_element(self, tag: str, attrs: dict[str, str | None]) -> _Element:
+    def _new_element(self, tag: str, attrs: dict[str, str]) -> _Element:
         parent = self._stack[-1]
         unseen = parent.unseen or tag in _UNSEEN or bool(attrs) and _is_hidden(attrs)
         element = _Element(tag, parent.depth, parent.article, unseen)
@@ -183,7 +212,7 @@ class _BlockParser(HTMLParser):
             element.furniture = element
         elif tag in _BLOCKS:
             by_name = max((_ARTICLE_WORDS.get(word, 0) for word in words), default=0)
-            element.article = max(parent.article, by_name, _ARTICLE_TAGS.get(tag, 0))
+            element.article |= by_name | _ARTICLE_TAGS.get(tag, 0)
 
         # A form or a "sidebar layout" may wrap the whole page; the main part or the title shows it.
         around = element.furniture
@@ -193,11 +222,11 @@ class _BlockParser(HTMLParser):
         return element
 
 
-def _is_hidden(attrs: dict[str, str | None]) -> bool:
-    style = attrs.get("style") or ""
+def _is_hidden(attrs: dict[str, str]) -> bool:
+    style = attrs.get("style", "")
     return "hidden" in attrs or bool(_INVISIBLE_STYLE.search(style))
 
 
-def _name_words(attrs: dict[str, str | None]) -> set[str]:
-    names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role", "itemprop"))
+def _name_words(attrs: dict[str, str]) -> set[str]:
+    names = " ".join(attrs.get(name, "") for name in ("class", "id", "role", "itemprop"))
     return {word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub("", names))}

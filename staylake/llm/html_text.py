@@ -7,7 +7,9 @@ from its nearest decided neighbours.
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from math import inf
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,7 +58,8 @@ def _article_blocks(blocks: Sequence[Block]) -> list[bool]:
     """Which blocks lie in the part that the page presents as its article; none if it has none.
 
     That is the most surely marked part that has the title or a third of the plain text, so that
-    teasers do not count. On a page without such marks it is the element around the title.
+    teasers do not count; a title just above it belongs to it. On a page without such marks it is
+    the element around the title.
     """
     sizes = [0 if block.is_furniture else len(block.text) - block.link_chars for block in blocks]
     titles = [at for at, block in enumerate(blocks) if block.tag == "h1" and sizes[at]]
@@ -64,10 +67,15 @@ def _article_blocks(blocks: Sequence[Block]) -> list[bool]:
     def is_large(part: Sequence[bool]) -> bool:
         return 3 * sum(size for size, inside in zip(sizes, part) if inside) >= sum(sizes) > 0
 
-    for mark in sorted({block.article for block in blocks} - {0}, reverse=True):
-        part = [block.article >= mark for block in blocks]
+    marks = reduce(or_, (block.article for block in blocks), 0)
+    for bit in reversed(range(marks.bit_length())):
+        part = [bool(block.article >> bit & 1) for block in blocks]
+        has_title = any(part[at] for at in titles)
         has_body = sum(inside and size > 0 for inside, size in zip(part, sizes)) > 1
-        if is_large(part) or has_body and any(part[at] for at in titles):
+        if is_large(part) or has_title and has_body:
+            start = part.index(True)
+            if not has_title and (above := [at for at in titles if at < start]):
+                part[above[-1]] = True
             return part
     if titles and (depth := blocks[titles[-1]].container_depth):
         cuts = [at for at, block in enumerate(blocks) if block.shared_depth < depth]

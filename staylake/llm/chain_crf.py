@@ -4,7 +4,7 @@ With two tags the model is fully stated by a score for each word being in a span
 plus the weights of the word's features, and by a coupling that rewards two such words in a row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,7 +19,7 @@ _LARGEST_SCORE = 30.0
 
 
 class Tagged(NamedTuple):
-    """Words to learn from: a row of hashes for each kind of feature, their chains and tags."""
+    """Words to learn from: a row of ids for each kind of feature, their chains and tags."""
 
     features: np.ndarray
     follows: np.ndarray
@@ -81,7 +81,7 @@ def _odds_along(a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray) -> n
 
 
 def train_crf(
-    batches: Sequence[Tagged],
+    read_batches: Callable[[], Iterable[Tagged]],
     passes: int = 6,
     least_steps: int = 300,
     learning_rate: float = 0.5,
@@ -91,11 +91,14 @@ def train_crf(
 
     Adagrad takes one step for each batch. Only features that occur on a tagged word get a weight.
     """
-    seen = [batch.features[:, batch.tags].ravel() for batch in batches]
+    seen = [batch.features[:, batch.tags].ravel() for batch in read_batches()]
     features = HashIndex(np.concatenate([np.empty(0, np.uint64), *seen]))
     if not len(features):
         return ChainCrf(features, np.zeros(1), -_LARGEST_SCORE, 0.0)
-    numbered = [np.stack([features.numbers(row) for row in batch.features]) for batch in batches]
+    batches = [
+        batch._replace(features=np.stack([features.numbers(row) for row in batch.features]))
+        for batch in read_batches()
+    ]
 
     # The features' weights, then the unknown feature, the bias and the coupling.
     parameters = np.zeros(len(features) + 3)
@@ -105,16 +108,16 @@ def train_crf(
     random = np.random.default_rng(DEFAULT_SEED)
     for _ in range(max(passes, -(-least_steps // len(batches)))):
         for index in random.permutation(len(batches)):
-            gradient = _gradient(parameters, numbered[index], batches[index])
+            gradient = _gradient(parameters, batches[index])
             gradient[:-3] += penalty / len(batches) * parameters[:-3]
             squares += gradient**2
             parameters -= learning_rate * gradient / np.sqrt(squares)
     return ChainCrf(features, parameters[:-2], *parameters[-2:].tolist())
 
 
-def _gradient(parameters: np.ndarray, numbers: np.ndarray, batch: Tagged) -> np.ndarray:
+def _gradient(parameters: np.ndarray, batch: Tagged) -> np.ndarray:
     """Expected less observed counts, which is the gradient of the negative log-likelihood."""
-    bias, coupling = parameters[-2:]
+    (bias, coupling), numbers = parameters[-2:], batch.features
     single, paired = forward_backward(bias + parameters[numbers].sum(0), coupling * batch.follows)
     errors = single - batch.tags
     gradient = sum(np.bincount(row, errors, len(parameters)) for row in numbers)

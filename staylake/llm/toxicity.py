@@ -4,7 +4,7 @@ The field learns from labelled words. Where only whole documents are labelled, w
 first: those that, or whose beginning, is found in toxic documents far beyond chance.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,17 +23,15 @@ from staylake.schemas import DOUBLE, LONG, declare
 
 TOXIC_THRESHOLD = 0.5
 MAX_SAMPLE_BYTES = 16 << 20
-VERDICT = declare(
-    score=DOUBLE,
-    toxic_words=DOUBLE,
-    spans=ArrayType(declare(start=LONG, end=LONG, probability=DOUBLE)),
+JUDGEMENT = declare(
+    score=DOUBLE, spans=ArrayType(declare(start=LONG, end=LONG, probability=DOUBLE))
 )
 
 _TOXIC_SHARE_OF_SAMPLE = 0.25
-_PREFIX_LENGTHS = (4, 5, 7)
+_PREFIX_LENGTHS = (3, 4, 5, 6, 7)
 _SUFFIX_LENGTH = 3
 # A cue is at least this many times as frequent in toxic documents as in the others.
-_LEAST_RATE_RATIO = 20
+_LEAST_RATE_RATIO = 10
 _TRAINING_BATCH_BYTES = 1 << 16
 
 
@@ -45,18 +43,17 @@ class ToxicityModel:
     score_weights: np.ndarray
 
     def judge(self, text: Column) -> Column:
-        """A text's ``score``, its expected number of ``toxic_words`` and its toxic ``spans``.
+        """A text's ``score``, which is its probability of being toxic, and its toxic ``spans``.
 
         A span is a run of words that are each more likely toxic than not, in characters from 0
         with the end excluded. Null and empty texts have no span and score as clean texts do.
         """
-        return map_texts(self._judge_texts, VERDICT, text)
+        return map_texts(self._judge_texts, JUDGEMENT, text)
 
     def _judge_texts(self, texts: list[str]) -> list[tuple]:
         tokens = Tokens(texts)
         marginals = self.tagger.marginals(_features(tokens), tokens.follows)
-        expected = np.bincount(tokens.owners, marginals, len(texts))
-        scores = sigmoid((_evidence(expected, tokens.counts) * self.score_weights).sum(1))
+        scores = sigmoid((_evidence(marginals, tokens) * self.score_weights).sum(1))
 
         toxic = marginals >= 0.5
         continues = toxic & np.roll(toxic, 1) & tokens.follows
@@ -67,7 +64,7 @@ class ToxicityModel:
             probability = marginals[first : last + 1].mean()
             spans[tokens.owners[first]].append((*tokens.span(first, last), probability))
         # The last digits depend on where in a batch a text stands; equal texts should be equal.
-        return list(zip(scores.round(9).tolist(), expected.round(6).tolist(), spans))
+        return list(zip(scores.round(9).tolist(), spans))
 
 
 def fit_toxicity_model(
@@ -98,33 +95,37 @@ def fit_toxicity_model(
 
 def _train(sample: pa.Table, label_counts: Sequence[int]) -> ToxicityModel:
     texts, toxic = sample["text"].combine_chunks(), sample["label"].to_numpy()
-    spans = iter(sample["spans"].to_pylist()) if "spans" in sample.column_names else None
-    cues = None if spans else _find_cues(texts, toxic)
+    cues = None if "spans" in sample.column_names else _find_cues(texts, toxic)
+    tagger = train_crf(lambda: (_tagged(*batch, cues) for batch in _batches(sample)))
 
-    batches, lengths = [], []
-    for chunk in text_chunks(texts, _TRAINING_BATCH_BYTES):
-        tokens = Tokens(chunk.to_pylist())
-        features = _features(tokens)
-        if spans:
-            marked = [[(s["start"], s["end"]) for s in next(spans) or []] for _ in chunk]
-            tags = tokens.overlapping(marked)
-        else:
-            has_cue = [cues.numbers(row) < len(cues) for row in _cue_rows(features)]
-            tags = np.any(has_cue, axis=0) & (toxic[sum(map(len, lengths)) + tokens.owners] == 1)
-        batches.append(Tagged(features, tokens.follows, tags))
-        lengths.append(tokens.counts)
-    tagger = train_crf(batches)
-
-    evidence = [_evidence(np.zeros(0), np.zeros(0))]
-    for batch, counts in zip(batches, lengths):
-        owners = np.repeat(np.arange(len(counts)), counts)
-        marginals = tagger.marginals(batch.features, batch.follows)
-        evidence.append(_evidence(np.bincount(owners, marginals, len(counts)), counts))
+    evidence = [_evidence(np.zeros(0), Tokens([]))]
+    for _, tokens in _batches(sample):
+        marginals = tagger.marginals(_features(tokens), tokens.follows)
+        evidence.append(_evidence(marginals, tokens))
     # Each sampled document stands for its share of all labelled ones, which restores the base rate.
     stands_for = np.array(label_counts) / np.bincount(toxic, minlength=2).clip(1)
     return ToxicityModel(tagger, _logistic_fit(np.vstack(evidence), toxic, stands_for[toxic]))
 
 
+def _batches(sample: pa.Table) -> Iterator[tuple[pa.Table, Tokens]]:
+    start = 0
+    for chunk in text_chunks(sample["text"].combine_chunks(), _TRAINING_BATCH_BYTES):
+        yield sample.slice(start, len(chunk)), Tokens(chunk.to_pylist())
+        start += len(chunk)
+
+
+def _tagged(rows: pa.Table, tokens: Tokens, cues: HashIndex | None) -> Tagged:
+    """The words of ``rows``, tagged by their marked spans or, in toxic rows, by the ``cues``."""
+    features = _features(tokens)
+    if cues is None:
+        marked = (spans or [] for spans in rows["spans"].to_pylist())
+        tags = tokens.overlapping([[(at["start"], at["end"]) for at in spans] for spans in marked])
+    else:
+        has_cue = np.any([cues.numbers(row) < len(cues) for row in _cue_rows(features)], axis=0)
+        tags = has_cue & (rows["label"].to_numpy()[tokens.owners] == 1)
+    return Tagged(features, tokens.follows, tags)
+
+
 def _features(tokens: Tokens) -> np.ndarray:
     """Rows of hashes: each word, its beginnings, its ending, and the words before and after it."""
     words = tokens.hashes()
@@ -142,10 +143,14 @@ def _cue_rows(features: np.ndarray) -> np.ndarray:
     return features[: 1 + len(_PREFIX_LENGTHS)]
 
 
-def _evidence(expected: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The inputs of a score: a constant, the number of toxic words and their density."""
-    density = np.sqrt(expected / np.maximum(words, 1))
-    return np.column_stack([np.ones(len(words)), np.log1p(expected), density])
+def _evidence(marginals: np.ndarray, tokens: Tokens) -> np.ndarray:
+    """The inputs of each text's score: a constant, the number of toxic words and their density.
+
+    The marginals are squared, so that the slight doubts of a very long clean text do not add up.
+    """
+    toxic_words = np.bincount(tokens.owners, marginals**2, len(tokens.counts))
+    density = np.sqrt(toxic_words / np.maximum(tokens.counts, 1))
+    return np.column_stack([np.ones(len(density)), np.log1p(toxic_words), density])
 
 
 def _is_original(texts: pa.Array) -> np.ndarray:
@@ -186,11 +191,13 @@ def _find_cues(texts: pa.Array, toxic: np.ndarray) -> HashIndex:
 
 
 def _cues_by_text(texts: pa.Array) -> np.ndarray:
-    """The possible cues of all texts, each once for every text that has it."""
+    """The possible cues of each text's distinct words, so that repeating a word adds nothing."""
     found = [np.empty(0, np.uint64)]
     for chunk in text_chunks(texts):
         tokens = Tokens(chunk.to_pylist())
-        found += map(np.unique, np.split(_cue_rows(_features(tokens)), tokens.bounds[1:-1], axis=1))
+        cues = _cue_rows(_features(tokens))
+        distinct = np.unique(cues[0] + tokens.owners.astype(np.uint64), return_index=True)[1]
+        found.append(cues[:, distinct].ravel())
     return np.concatenate(found)
 
 

@@ -16,10 +16,10 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Network:
-    """Standardised inputs, one layer of rectified units and one output."""
+    """Centred and scaled inputs, one layer of rectified units and one output."""
 
     mean: np.ndarray
-    scale: np.ndarray
+    scale: float
     hidden: np.ndarray
     hidden_bias: np.ndarray
     output: np.ndarray
@@ -55,7 +55,7 @@ def train_network(
     if positives in (0, len(labels)):
         odds = np.array([(positives + 1) / (len(labels) - positives + 1)])
         nothing = np.zeros((width, 1)), np.zeros(1), np.zeros(1)
-        return Network(np.zeros(width), np.ones(width), *nothing, np.log(odds))
+        return Network(np.zeros(width), 1.0, *nothing, np.log(odds))
 
     fold = np.empty(len(labels), int)
     fold[np.argsort(labels, kind="stable")] = np.arange(len(labels)) % training.folds
@@ -83,8 +83,8 @@ def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
 
 def _fit(features: np.ndarray, labels: np.ndarray, training: Training) -> Network:
     random = np.random.default_rng(training.seed)
-    mean, scale = features.mean(0), features.std(0)
-    scale[scale < 1e-9] = 1
+    # One scale for all, as stretching the inputs that hardly vary would only amplify noise.
+    mean, scale = features.mean(0), float(features.std(0).max()) or 1.0
     units, width = training.hidden_units, features.shape[1]
     weights = [
         random.normal(0, width**-0.5, (width, units)),

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType
+from pyspark.sql.types import ArrayType
 
 from staylake.llm.batches import map_texts
 from staylake.llm.network import Network, Training, train_network
@@ -54,7 +54,7 @@ def fit_quality_model(
     vectors = learn_word_vectors(docs, indexing)
     marks = labels.select("doc_id", F.col("quality").cast("int").alias("label"))
     sample = sample_texts(docs, [(labelled_ids(docs, marks, F.lit(1)), max_rows)])
-    pooled = map_texts(lambda texts: list(vectors.pool(texts)), ArrayType(FloatType()), sample.text)
+    pooled = map_texts(lambda texts: list(vectors.pool(texts)), ArrayType(DOUBLE), sample.text)
     order = F.xxhash64("doc_id", "text").alias("order")
 
     table = sample.select(order, "label", pooled.alias("pooled")).toArrow().sort_by("order")

@@ -19,8 +19,10 @@ from staylake.llm.batches import text_chunks
 from staylake.llm.hashing import random_hashes
 from staylake.llm.words import Tokens, words_and_symbols
 
-# Pooling multiplies each word's vector with those that stand this many words before it.
+# Pooling compares each word's vector with those that stand this many words before it.
 _LAGS = (1, 2)
+# Means are taken as if each text also had some zero vectors, so that a few words prove little.
+_NEUTRAL_WORDS = 4
 _WORDS_AT_ONCE = 4096
 
 
@@ -51,27 +53,28 @@ class WordVectors:
 
     @property
     def pooled_size(self) -> int:
-        return self.indexing.dimensions * (1 + len(_LAGS))
+        return self.indexing.dimensions + 1 + len(_LAGS)
 
     def pool(self, texts: list[str]) -> np.ndarray:
-        """For each text, the mean of its word vectors and their mean products at each lag.
+        """For each text: its mean word vector, the norm of that, and the mean cosine at each lag.
 
-        The mean tells which words occur, and the products how much the text repeats itself. A
-        text without words pools to zeros.
+        The mean tells which words occur, and the rest how much the text repeats itself. A text
+        without words pools to zeros.
         """
         tokens = Tokens(texts, words_and_symbols)
         slots = self.indexing.slots_of(tokens)
-        sums = np.zeros((len(texts), 1 + len(_LAGS), self.indexing.dimensions), np.float32)
-        for own, (start, end) in zip(sums, pairwise(tokens.bounds.tolist())):
+        sums = np.zeros((len(texts), self.indexing.dimensions))
+        cosines = np.zeros((len(texts), len(_LAGS)))
+        for text, (start, end) in enumerate(pairwise(tokens.bounds.tolist())):
             for first in range(start, end, _WORDS_AT_ONCE):
                 lead = min(first - start, max(_LAGS))
                 vectors = self.table.take(slots[first - lead : min(first + _WORDS_AT_ONCE, end)], 0)
-                own[0] += np.einsum("ij->j", vectors[lead:])
-                for row, lag in enumerate(_LAGS, 1):
+                sums[text] += np.einsum("ij->j", vectors[lead:])
+                for column, lag in enumerate(_LAGS):
                     paired = vectors[max(lead - lag, 0) :]
-                    own[row] += np.einsum("ij,ij->j", paired[lag:], paired[:-lag])
-        words = np.maximum(tokens.counts, 1).astype(np.float32)
-        return sums.reshape(len(texts), self.pooled_size) / words[:, None]
+                    cosines[text, column] += np.einsum("ij,ij", paired[lag:], paired[:-lag])
+        pooled = np.column_stack([sums, np.linalg.norm(sums, axis=1), cosines])
+        return pooled / (tokens.counts[:, None] + _NEUTRAL_WORDS)
 
 
 def learn_word_vectors(docs: DataFrame, indexing: RandomIndexing = RandomIndexing()) -> WordVectors:

@@ -3,34 +3,52 @@
 Within a region, points are visited by ``id`` descending. A point leads a new cluster unless an
 earlier leader lies strictly within the radius; otherwise it joins the nearest earlier leader.
 
-The visit runs in parallel on a grid of radius-sized cells. A point with the highest open id in its
-own and the eight surrounding cells must be a leader, and closes the points around it. Each pass
-closes a large share of a dense region, and once few points are left open in a region, one task
-finishes them in order.
+The visit runs in passes over tiles of radius-sized cells. A task visits the open points of its
+tile and of a halo around it in order. Where a point might depend on one that the task cannot see,
+its cell is left in doubt; all leaders found outside doubt are certain. They close the points around
+them, and the next pass goes on with the rest. The highest open point is always certain, and a chain
+of points that each depend on the one before is followed through a whole tile in every pass.
 """
 
+import logging
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.functions.numeric import constant
-from staylake.operators.lookups import as_lookup, broadcast_if_small
+from staylake.operators.lookups import as_lookup
 from staylake.scratch import materialize
 
-MAX_POINTS_IN_TASK = 100_000
+logger = logging.getLogger(__name__)
 
 _CELL = ["cell_x", "cell_y"]
+_TILE = ["tile_x", "tile_y"]
 _BLOCK = list(product((-1, 0, 1), repeat=2))
 # Cells are a little wider than the radius, so that rounding cannot put close points two apart.
 _CELL_MARGIN = 1 + 1e-9
 
 
+@dataclass(frozen=True)
+class Tiling:
+    """How the work is divided, which never changes the result.
+
+    A task sees ``tile_cells`` squared, and ``halo_cells``, at least 1, on every side. Of each cell
+    it gets the ``points_per_cell`` highest open points; the others wait for a later pass.
+    """
+
+    tile_cells: int = 8
+    halo_cells: int = 4
+    points_per_cell: int = 16_384
+
+
 def assign_leaders(
-    points: DataFrame, region: str, radius: float, max_points_in_task: int = MAX_POINTS_IN_TASK
+    points: DataFrame, region: str, radius: float, tiling: Tiling = Tiling()
 ) -> DataFrame:
     """Add ``leader_id`` to points with a unique ``id`` and coordinates ``x`` and ``y``.
 
@@ -38,8 +56,9 @@ def assign_leaders(
     """
     cells = {f"cell_{axis}": F.floor(F.col(axis) / (radius * _CELL_MARGIN)) for axis in "xy"}
     placed = points.withColumns(cells)
-    open_points = placed.select(region, "id", "x", "y", *_CELL)
-    leaders = _leaders(open_points, region, radius, max_points_in_task)
+    # Of equal points only the highest can lead.
+    distinct = placed.groupBy(region, *_CELL, "x", "y").agg(F.max("id").alias("id"))
+    leaders = _leaders(materialize(distinct), region, radius, tiling)
 
     earlier = F.filter("nearby", lambda leader: leader["id"] >= F.col("id"))
     by_closeness = F.transform(
@@ -53,28 +72,49 @@ def assign_leaders(
     )
 
 
-def _leaders(open_points: DataFrame, region: str, radius: float, max_in_task: int) -> DataFrame:
-    def visit(points: pa.Table) -> pa.Table:
-        ids, x, y = (points[name].to_numpy() for name in ("id", "x", "y"))
-        return points.take(_visit_in_order(ids, x, y, radius))
+def _leaders(open_points: DataFrame, region: str, radius: float, tiling: Tiling) -> DataFrame:
+    def visit(key: tuple, points: pa.Table) -> pa.Table:
+        tile = [coordinate.as_py() for coordinate in key[1:]]
+        certain = np.fromiter(_certain_leaders(points, tile, radius, tiling), np.int64)
+        return points.take(certain).drop_columns(_TILE)
 
+    closed = F.exists(
+        "nearby", lambda leader: (leader["id"] == F.col("id")) | (_distance(leader) < radius)
+    )
     found = []
-    while True:
-        sizes = open_points.groupBy(region).count()
-        crowded = materialize(sizes.where(F.col("count") > max_in_task).select(region))
-        few = open_points.join(broadcast_if_small(crowded), region, "left_anti")
-        found.append(few.groupBy(region).applyInArrow(visit, few.schema))
-        if crowded.isEmpty():
-            return reduce(DataFrame.unionByName, found)
-
-        many = open_points.join(broadcast_if_small(crowded), region, "left_semi")
-        leaders = materialize(_highest_in_block(many, region))
-        found.append(leaders)
-        closed = F.exists(
-            "nearby", lambda leader: (leader["id"] == F.col("id")) | (_distance(leader) < radius)
+    while not found or not open_points.isEmpty():
+        in_tiles = _in_tiles(_highest_of_cells(open_points, region, tiling), tiling)
+        visited = in_tiles.groupBy(region, *_TILE).applyInArrow(visit, open_points.schema)
+        found.append(materialize(visited.distinct()))
+        attended = _with_nearby(open_points, found[-1], region)
+        still_open = attended.where(F.isnull("nearby") | ~closed)
+        open_points = materialize(still_open.select(open_points.columns))
+    logger.info("Found all leaders in %d passes", len(found))
+    return reduce(DataFrame.union, found)
+
+
+def _highest_of_cells(points: DataFrame, region: str, tiling: Tiling) -> DataFrame:
+    """Each cell's ``points_per_cell`` highest points. A crowded cell is first thinned in parts."""
+
+    def highest(rows: DataFrame, *part: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(region, *_CELL, *part).orderBy(F.desc("id")))
+        ranked = rows.withColumn("place", place)
+        return ranked.where(F.col("place") <= tiling.points_per_cell).drop("place")
+
+    parts = points.sparkSession.sparkContext.defaultParallelism
+    return highest(highest(points, F.pmod(F.hash("id"), parts)))
+
+
+def _in_tiles(points: DataFrame, tiling: Tiling) -> DataFrame:
+    """Repeat each point for every tile that sees it."""
+    for cell, tile in zip(_CELL, _TILE):
+        exact = F.col(cell).cast("decimal(20)")
+        first, last = (
+            F.floor((exact + side * tiling.halo_cells) / tiling.tile_cells).cast("long")
+            for side in (-1, 1)
         )
-        still_open = _with_nearby(many, leaders, region).where(F.isnull("nearby") | ~closed)
-        open_points = materialize(still_open.drop("nearby"))
+        points = points.withColumn(tile, F.explode(F.sequence(first, last)))
+    return points
 
 
 def _distance(other: Column) -> Column:
@@ -98,28 +138,36 @@ def _with_nearby(points: DataFrame, leaders: DataFrame, region: str) -> DataFram
     return points.join(as_lookup(per_cell), [region, *_CELL], "left")
 
 
-def _highest_in_block(points: DataFrame, region: str) -> DataFrame:
-    """The points whose id is the highest in their own and the surrounding cells."""
-    tops = points.groupBy(region, *_CELL).agg(F.max(F.struct("id", "x", "y", *_CELL)).alias("top"))
-    return (
-        _in_surrounding_cells(tops)
-        .groupBy(region, *_CELL)
-        .agg(F.max("top").alias("top"))
-        .where("top.cell_x = cell_x AND top.cell_y = cell_y")
-        .select(region, "top.*")
-    )
-
-
-def _visit_in_order(ids: np.ndarray, x: np.ndarray, y: np.ndarray, radius: float) -> np.ndarray:
-    """The indices of the leaders among a bounded number of points."""
-    by_x = np.argsort(x)
-    ids, x, y = ids[by_x], x[by_x], y[by_x]
-    is_open = np.ones(len(ids), dtype=bool)
-    leaders = []
-    for at in np.argsort(ids)[::-1]:
-        if is_open[at]:
-            leaders.append(at)
-            reach = radius * _CELL_MARGIN
-            strip = slice(*np.searchsorted(x, [x[at] - reach, x[at] + reach]))
-            is_open[strip] &= np.hypot(x[strip] - x[at], y[strip] - y[at]) >= radius
-    return by_x[leaders]
+def _certain_leaders(
+    points: pa.Table, tile: list[int], radius: float, tiling: Tiling
+) -> Iterator[int]:
+    """The rows of a tile and its halo that lead, whatever the points that the task cannot see."""
+    ids, x, y, *cells = (points[name].to_numpy() for name in ("id", "x", "y", *_CELL))
+    order = np.lexsort((~ids, *cells))
+    cuts = np.flatnonzero(np.diff(cells[0][order]) | np.diff(cells[1][order])) + 1
+    waiting = {tuple(axis.item(rows[0]) for axis in cells): rows for rows in np.split(order, cuts)}
+    # Below its last point a full cell may have others. It falls into doubt when that id is reached.
+    full = tiling.points_per_cell
+    last_seen = {cell: rows[-1] for cell, rows in waiting.items() if len(rows) >= full}
+    lowest = [place * tiling.tile_cells - tiling.halo_cells for place in tile]
+    span = tiling.tile_cells + 2 * tiling.halo_cells - 1
+
+    def next_id(cell: tuple[int, int]) -> int:
+        return ids[waiting[cell][0] if len(waiting[cell]) else last_seen[cell]]
+
+    in_doubt = set()
+    while waiting:
+        cell = max(waiting, key=next_id)
+        block = [(cell[0] + right, cell[1] + up) for right, up in _BLOCK]
+        on_rim = any(place - low in (0, span) for place, low in zip(cell, lowest))
+        if on_rim or not len(waiting[cell]) or not in_doubt.isdisjoint(block):
+            in_doubt.add(cell)
+            del waiting[cell]
+            continue
+        leader, waiting[cell] = waiting[cell][0], waiting[cell][1:]
+        yield leader
+        for near in filter(waiting.__contains__, block):
+            rows = waiting[near]
+            waiting[near] = rows[~(np.hypot(x[rows] - x[leader], y[rows] - y[leader]) < radius)]
+            if not len(waiting[near]) and near not in last_seen:
+                del waiting[near]

@@ -11,7 +11,8 @@ import pytest
 
 from staylake.functions.geometry import pixels_in_metres
 from staylake.operators.grid_regions import label_regions
-from staylake.operators.leader_clusters import assign_leaders
+from staylake.operators.leader_clusters import Tiling, assign_leaders
+from staylake.operators.nearest_points import nearest_points
 from staylake.operators.point_in_polygon import locate_points
 from staylake.operators.simplify import simplify_shapes
 from staylake.queries import exports, maps
@@ -22,8 +23,8 @@ from tests.made_up import table, tuples
 SHAPE = "array<array<array<array<double>>>>"
 
 
-@pytest.mark.parametrize("points_in_task", [10_000, 150], ids=["in one pass", "in several"])
-def test_leaders_are_those_of_a_sequential_visit(spark, points_in_task):
+@pytest.mark.parametrize("tiling", [Tiling(), Tiling(2, 2, 6)], ids=["large tiles", "small tiles"])
+def test_leaders_are_those_of_a_sequential_visit(spark, tiling):
     draw = random.Random(2)
     # Whole coordinates give exact ties, and distances that equal the radius.
     spots = [("wide", draw.randint(-15, 15), draw.randint(-15, 15)) for _ in range(500)]
@@ -32,11 +33,40 @@ def test_leaders_are_those_of_a_sequential_visit(spark, points_in_task):
     points = [(area, 2**60 + n, float(x), float(y)) for n, (area, x, y) in enumerate(spots)]
 
     rows = table(spark, "area string, id bigint, x double, y double", points)
-    led = assign_leaders(rows, "area", 5.0, max_points_in_task=points_in_task)
+    led = assign_leaders(rows, "area", 5.0, tiling)
 
     assert dict(tuples(led, "id", "leader_id")) == brute_force.leader_of_each(points, 5.0)
 
 
+def test_a_strip_with_rising_ids_advances_a_tile_in_every_pass(spark, caplog):
+    strip = spark.range(200_000).selectExpr("'strip' AS area", "id", "id / 8192 AS x", "0D AS y")
+    with caplog.at_level("INFO", "staylake"):
+        leaders = assign_leaders(strip, "area", 1.0).where("id = leader_id")
+
+    assert tuples(leaders, "id") == sorted(zip(range(199_999, 0, -8192)))
+    assert caplog.records[-1].args[0] <= math.ceil(200_000 / 8192 / Tiling().tile_cells)
+
+
+def test_nearest_points_are_those_of_comparing_all_pairs(spark, as_on_a_cluster):
+    draw = random.Random(5)
+    spots = [("a", draw.gauss(0, 0.01), draw.gauss(40, 0.01)) for _ in range(600)]
+    spots += [("a", 0.0, 40.0)] * 300 + [("a", 170.0, -80.0), ("a", 1e300, -1e300), ("b", 1.0, 1.0)]
+    spots += [("grid", float(draw.randint(-4, 4)), float(draw.randint(-4, 4))) for _ in range(90)]
+    spots += [("few", 0.0, -0.0), ("few", -0.0, 0.0), ("few", 1e-200, 0.0), ("few", 5.0, 5.0)]
+    draw.shuffle(spots)
+    points = [(area, number, x, y) for number, (area, x, y) in enumerate(spots)]
+
+    wanted = []
+    for area, number, x, y in points:
+        gaps = [(x - p[2], y - p[3], p[1]) for p in points if p[0] == area and p[1] != number]
+        ranked = sorted((math.sqrt(a * a + b * b), -other) for a, b, other in gaps)
+        wanted += [(number, at, -other, d) for at, (d, other) in enumerate(ranked[:5], 1)]
+
+    rows = table(spark, "area string, id bigint, x double, y double", points)
+    found = nearest_points(rows, ["area"], 5)
+    assert tuples(found, "id", "position", "neighbour.id", "neighbour.distance") == wanted
+
+
 def test_regions_are_followed_across_tiles(spark):
     draw = random.Random(3)
     scattered = {("a", draw.randint(-20, 20), draw.randint(-20, 20)) for _ in range(700)}

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.functions.numeric import constant
@@ -13,6 +14,8 @@ from staylake.scratch import checkpoint
 
 # monotonically_increasing_id() holds the partition above these bits and the row in it below.
 _ROW_BITS = 33
+# Up to this rank Spark cuts a window's groups short in each task, before they are shuffled.
+_WINDOW_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def number_rows(
@@ -54,6 +57,34 @@ def number_rows_within(
     )
 
 
+class Depths(NamedTuple):
+    """The greatest ``depth`` that Spark can cut short in every task, and whether any is greater."""
+
+    cut_in_tasks: int
+    any_deeper: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Self:
+        within = F.col("depth") <= int(rows.sparkSession.conf.get(_WINDOW_LIMIT_SETTING))
+        deepest, beyond = rows.agg(F.max(F.when(within, rows.depth)), F.bool_or(~within)).first()
+        return cls(deepest or 0, bool(beyond))
+
+
+def first_rows(rows: DataFrame, groups: Sequence[str], order: str, depths: Depths) -> DataFrame:
+    """Each group's first rows with their ``position``, down to the ``depth`` that its rows share.
+
+    No task gets a large group whole: it is either cut short before the shuffle, or, if it is wanted
+    too deep for that, sorted across partitions.
+    """
+    is_cut = F.col("depth") <= depths.cut_in_tasks
+    position = F.row_number().over(Window.partitionBy(*groups).orderBy(order))
+    numbered = rows.where(is_cut).withColumn("position", position)
+    numbered = numbered.where(F.col("position") <= depths.cut_in_tasks)
+    if depths.any_deeper:
+        numbered = numbered.unionByName(number_rows_within(rows.where(~is_cut), groups, [order]))
+    return numbered.where(F.col("position") <= F.col("depth"))
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole first row of each key. Each task picks its own first, so a hot key is cheap."""
     others = [name for name in rows.columns if name not in key]

@@ -73,7 +73,8 @@ def search_offers(
     """Every match with its ``position`` among the ``total_matches`` and a quote for the stay."""
     matches = wanted.apply(offers).select(*dict.fromkeys([*columns, *RESULT_COLUMNS]))
     ranked = number_rows(matches, result_order(sort_keys().get(sort_by)), total="total_matches")
-    return _quoted(ranked, wanted, columns)
+    quote = stay_quote(F.col("price_float"), F.lit(wanted.nights))
+    return ranked.withColumns(quote).select("position", "total_matches", *columns, *quote)
 
 
 def search_page(
@@ -84,20 +85,12 @@ def search_page(
     size: int = 10,
     columns: Sequence[str] = RESULT_COLUMNS,
 ) -> DataFrame:
-    """One page of ``search_offers``. Each task keeps only its best rows; nothing else is sorted."""
-    order = result_order(sort_keys().get(sort_by))
-    matches = wanted.apply(offers).select(*dict.fromkeys([*columns, *RESULT_COLUMNS]))
-    page = (
-        number_rows(matches.orderBy(*order).limit(offset + size), order)
-        .where(F.col("position") > offset)
-        .withColumn("total_matches", F.lit(matches.count()).cast("long"))
-    )
-    return _quoted(page, wanted, columns)
-
-
-def _quoted(ranked: DataFrame, wanted: StayFilter, columns: Sequence[str]) -> DataFrame:
-    quote = stay_quote(F.col("price_float"), F.lit(wanted.nights))
-    return ranked.withColumns(quote).select("position", "total_matches", *columns, *quote)
+    """One page of ``search_offers``, at any depth. For a page past the end nothing is ranked."""
+    matches = wanted.apply(offers)
+    if offset >= matches.count():
+        matches = matches.limit(0)
+    ranked = search_offers(matches, wanted, sort_by, columns)
+    return ranked.where(F.col("position").between(offset + 1, offset + size))
 
 
 def search_with_amenities(

@@ -13,48 +13,47 @@ Four things keep the work near the size of the answer:
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions.numeric import constant
 from staylake.functions.pricing import stay_quote
+from staylake.operators.joins import join_matching_nulls
 from staylake.operators.lookups import as_lookup, broadcast_if_small
-from staylake.operators.ranking import number_rows_within
+from staylake.operators.ranking import Depths, first_rows
 from staylake.plans.search import ALL, TEXT_FILTERS, allows_stay, sort_keys
 from staylake.scratch import materialize
 
-# Up to this rank Spark cuts a window's groups short in each task, before they are shuffled.
-SHALLOW_DEPTH = 1000
-
 _FILTERED = [*TEXT_FILTERS, "accommodates"]
 _GROUP = [*_FILTERED, "minimum_nights", "maximum_nights"]
 _POSITIONS_PER_BLOCK = 100
 
 
-def answer_requests(
-    offers: DataFrame, requests: DataFrame, shallow_depth: int = SHALLOW_DEPTH
-) -> DataFrame:
+def answer_requests(offers: DataFrame, requests: DataFrame) -> DataFrame:
     """The requested page of each distinct request, with positions, match count and quotes.
 
-    A search with a page that ends beyond ``shallow_depth`` has all of its matches ranked.
+    Matches are counted first, so a page past the end ranks nothing, and a search is ranked only as
+    deep as its last page that has results.
     """
     asked = _distinct_requests(requests)
-    searches = _searches(asked)
-    is_shallow = F.col("depth") <= shallow_depth
-    patterns, depth, any_deep = searches.agg(
-        F.collect_set("search.pattern"),
-        F.greatest(F.max(F.when(is_shallow, F.col("depth"))), F.lit(1)),
-        F.bool_or(~is_shallow),
-    ).first()
-
-    matches = _matches(summarize_groups(offers), searches, patterns)
-    ranked = _first_matches(offers, matches.where(is_shallow), depth)
-    if any_deep:
-        ranked = ranked.unionByName(_all_matches(offers, searches.where(~is_shallow), patterns))
+    searches = materialize(
+        asked.select("search").distinct().withColumn("search_id", F.monotonically_increasing_id())
+    )
+    groups, patterns = materialize(summarize_groups(offers)), _patterns(searches)
+    totals = (
+        _matches(groups, broadcast_if_small(searches), patterns)
+        .groupBy("search", "search_id")
+        .agg(F.sum("offers").alias("total_matches"))
+    )
+    pages = (
+        asked.join(as_lookup(totals), "search")
+        .withColumn("last", F.least("last", "total_matches"))
+        .where(F.col("first") <= F.col("last"))
+    )
 
-    totals = matches.groupBy("search_id").agg(F.sum("offers").alias("total_matches"))
-    pages = asked.join(searches, "search").join(as_lookup(totals), "search_id")
-    return _cut_pages(pages, ranked)
+    wanted = materialize(pages.groupBy("search", "search_id").agg(F.max("last").alias("depth")))
+    matches = _matches(groups, broadcast_if_small(wanted), patterns)
+    return _cut_pages(pages, _first_matches(offers, matches, Depths.of(wanted)))
 
 
 def summarize_groups(offers: DataFrame) -> DataFrame:
@@ -67,19 +66,21 @@ def summarize_groups(offers: DataFrame) -> DataFrame:
 
 
 def quote_requests(groups: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each distinct request's number of matches, and a quote for the first of them."""
+    """Each distinct request's number of matches, and a quote for the first of them.
+
+    Nothing is stored on the way, so a stream can call this for ever.
+    """
     asked = _distinct_requests(requests)
-    searches = _searches(asked)
-    patterns = searches.agg(F.collect_set("search.pattern")).first()[0]
     answers = (
-        _matches(groups, searches, patterns)
+        _matches(groups, asked.select("search").distinct(), _patterns(asked))
         .groupBy("search")
         .agg(
             F.sum("offers").alias("total_matches"),
             F.min(F.get("heads", "search.order")).alias("entry"),
         )
     )
-    return asked.join(as_lookup(answers), "search", "left").select(
+    # Dealt out anew, the answers no longer keep adaptive execution from splitting a hot search.
+    return asked.join(answers.hint("rebalance"), "search", "left").select(
         "request_id",
         F.coalesce("total_matches", F.lit(0)).alias("total_matches"),
         "entry.id",
@@ -110,10 +111,9 @@ def _distinct_requests(requests: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _searches(asked: DataFrame) -> DataFrame:
-    """The distinct searches, stored with a short ``search_id`` and the ``depth`` of their pages."""
-    searches = asked.groupBy("search").agg(F.max("last").alias("depth"))
-    return materialize(searches.withColumn("search_id", F.monotonically_increasing_id()))
+def _patterns(searches: DataFrame) -> list[int]:
+    """The patterns in use; there is at most one for each subset of the filters."""
+    return searches.agg(F.collect_set("search.pattern")).first()[0]
 
 
 def _entries() -> list[Column]:
@@ -132,55 +132,40 @@ def _entries() -> list[Column]:
     ]
 
 
-def _matches(rows: DataFrame, searches: DataFrame, patterns: Sequence[int]) -> DataFrame:
-    """Pair offers, or groups of them, with each search that they satisfy."""
+def _matches(groups: DataFrame, searches: DataFrame, patterns: Sequence[int]) -> DataFrame:
+    """Pair groups of offers with each search that they satisfy."""
     pattern = F.col("pattern")
     satisfied = (pattern == F.col("search.pattern")) & allows_stay(F.col("search.nights"))
     for bit, name in enumerate(_FILTERED):
         blanked = F.when(pattern.bitwiseAND(1 << bit) > 0, F.col(name))
         satisfied &= F.equal_null(blanked, f"search.{name}")
-    repeated = rows.withColumn("pattern", F.explode(constant(patterns, "array<int>")))
-    return repeated.join(broadcast_if_small(searches), satisfied)
-
-
-def _first_matches(offers: DataFrame, matches: DataFrame, depth: int) -> DataFrame:
-    """Each search's matches down to its own depth, which is at most ``depth``."""
-    in_search = Window.partitionBy("search_id").orderBy("entry")
-    best_groups = (
-        matches.select("search_id", "depth", "search.order", "heads")
-        .withColumn("entry", F.get("heads", "order"))
-        .withColumn("group_rank", F.row_number().over(in_search))
-        .where((F.col("group_rank") <= depth) & (F.col("group_rank") <= F.col("depth")))
-        .withColumn("head", F.struct("entry.id", "entry.season"))
-        .drop("entry")
-    )
+    repeated = groups.withColumn("pattern", F.explode(constant(patterns, "array<int>")))
+    return repeated.join(searches, satisfied)
 
-    in_group = Window.partitionBy(*_GROUP, "order").orderBy("entry")
-    so_far = in_group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    best_offers = (
-        offers.select(*_GROUP, F.posexplode(F.array(*_entries())).alias("order", "entry"))
-        .select(
-            "order",
-            "entry",
-            F.row_number().over(in_group).alias("offer_rank"),
-            F.first(F.struct("entry.id", "entry.season")).over(so_far).alias("head"),
+
+def _first_matches(offers: DataFrame, matches: DataFrame, depths: Depths) -> DataFrame:
+    """Each search's matches down to its own ``depth``, with their ``position``.
+
+    A *queue* is a group in one sort order. Only the queues that can supply a match are sorted.
+    """
+    head = F.get("heads", "search.order")
+    queue = F.struct(head["id"].alias("id"), head["season"].alias("season"), "search.order")
+    heads = matches.select("search_id", "depth", *_GROUP, head.alias("entry"), queue.alias("queue"))
+    supply = (F.col("depth") - F.col("position") + 1).alias("supply")
+    suppliers = materialize(
+        first_rows(heads, ["search_id"], "entry", depths).select(
+            "search_id", "depth", *_GROUP, "queue", supply
         )
-        .where(F.col("offer_rank") <= depth)
     )
 
-    # Spark estimates an exploded table by its size before that, and might broadcast this one.
-    return (
-        best_groups.join(best_offers.hint("merge"), ["head", "order"])
-        .where(F.col("group_rank") + F.col("offer_rank") - 1 <= F.col("depth"))
-        .select("search_id", "entry", F.row_number().over(in_search).alias("position"))
-        .where(F.col("position") <= depth)
+    queues = suppliers.groupBy(*_GROUP, "queue").agg(F.max("supply").alias("depth"))
+    queued = join_matching_nulls(offers, as_lookup(queues), _GROUP, "inner").select(
+        "queue", "depth", F.get(F.array(*_entries()), "queue.order").alias("entry")
     )
-
-
-def _all_matches(offers: DataFrame, searches: DataFrame, patterns: Sequence[int]) -> DataFrame:
-    entry = F.get(F.array(*_entries()), "search.order")
-    matches = _matches(offers, searches, patterns).select("search_id", entry.alias("entry"))
-    return number_rows_within(matches, ["search_id"], ["entry"])
+    fronts = first_rows(queued, ["queue"], "entry", depths).drop("depth")
+    supplied = suppliers.join(fronts, "queue").where(F.col("position") <= F.col("supply"))
+    candidates = supplied.select("search_id", "depth", "entry")
+    return first_rows(candidates, ["search_id"], "entry", depths)
 
 
 def _cut_pages(pages: DataFrame, ranked: DataFrame) -> DataFrame:
@@ -190,9 +175,7 @@ def _cut_pages(pages: DataFrame, ranked: DataFrame) -> DataFrame:
         return F.expr(f"`{position}` DIV {_POSITIONS_PER_BLOCK}")
 
     return (
-        pages.withColumn("last", F.least("last", "total_matches"))
-        .where(F.col("first") <= F.col("last"))
-        .withColumn("block", F.explode(F.sequence(block("first"), block("last"))))
+        pages.withColumn("block", F.explode(F.sequence(block("first"), block("last"))))
         .join(ranked.withColumn("block", block("position")), ["search_id", "block"])
         .where(F.col("position").between(F.col("first"), F.col("last")))
         .select(

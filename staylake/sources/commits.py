@@ -47,6 +47,11 @@ class CommitFolder:
     def latest(self) -> Commit | None:
         return max(self.live(), default=None)
 
+    def stamp(self) -> tuple | None:
+        """A value that changes with the content, also if the folder expired and was filled anew."""
+        latest = self.latest()
+        return latest and (latest, self._folder.signature(latest.marker))
+
     def location(self, commit: Commit) -> str:
         return f"{self.path}/commit={commit.number}"
 

@@ -3,25 +3,40 @@
 from collections.abc import Callable, Sequence
 from typing import Literal, get_args
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staylake import schemas
 from staylake.sources.commits import CommitFolder
+from staylake.sources.files import Folder
 
 WriteMode = Literal["fail", "ignore", "replace", "append"]
+COMPACT_AFTER = 20
+
+# Stands for empty text in a folder name, which Spark would read back as null.
+_EMPTY_TEXT = "~"
 
 
 class StoredTable:
-    """A Parquet table with a declared schema."""
+    """A Parquet table with a declared schema.
+
+    A filter skips whole folders by the ``partition_by`` columns, and most of each file by the
+    ``sorted_by`` columns.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        sorted_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.schema = schema
         self.partition_by = list(partition_by)
+        self.sorted_by = list(sorted_by)
         self.commits = CommitFolder(spark, path)
 
     def exists(self) -> bool:
@@ -42,6 +57,11 @@ class StoredTable:
             raise FileNotFoundError(f"No table has been written to {self.commits.path}")
         return self._scan(locations)
 
+    def has_partition(self, value: str) -> bool:
+        """Whether the first partition column has this plain word as a value; no file is opened."""
+        folders = (Folder(self.spark, self.commits.location(at)) for at in self.commits.live())
+        return any(f"{self.partition_by[0]}={value}" in folder.names() for folder in folders)
+
     def write(
         self,
         rows: DataFrame,
@@ -62,18 +82,43 @@ class StoredTable:
             return
 
         def write_and_check(location: str) -> bool | None:
-            rows.to(self.schema).write.parquet(location, partitionBy=self.partition_by or None)
+            filed = self._with_folder_texts(rows.to(self.schema), _as_folder_name)
+            if self.sorted_by:
+                filed = filed.sortWithinPartitions(*self.partition_by, *self.sorted_by)
+            filed.write.parquet(location, partitionBy=self.partition_by or None)
             return check(self._scan([location]).drop("commit")) if check else True
 
         self.commits.publish(write_and_check, replaces=mode != "append", progress=progress)
 
+    def append_compacting(
+        self, rows: DataFrame, progress: int = 0, compact_after: int = COMPACT_AFTER
+    ) -> None:
+        """Append ``rows``, and merge all writes into one once there are over ``compact_after``."""
+        self.write(rows, "append", progress=progress)
+        if len(self.commits.live()) > compact_after:
+            self.write(self.read(), "replace", progress=progress)
+
+    def _with_folder_texts(self, rows: DataFrame, convert: Callable[[str], Column]) -> DataFrame:
+        texts = [name for name in self.partition_by if self.schema[name].dataType == schemas.TEXT]
+        return rows.withColumns({name: convert(name) for name in texts}) if texts else rows
+
     def _scan(self, locations: Sequence[str]) -> DataFrame:
         schema = schemas.extend(self.schema, commit=schemas.INT)
         rows = self.spark.read.schema(schema).load(
             list(locations), format="parquet", basePath=self.commits.path
         )
         # Spark lists partition columns last; put them back in their declared place.
-        return rows.to(schema) if self.partition_by else rows
+        in_order = rows.to(schema) if self.partition_by else rows
+        return self._with_folder_texts(in_order, _from_folder_name)
+
+
+def _as_folder_name(column: str) -> Column:
+    """Any text in ASCII, so that it comes back exactly whatever the file system and the locale."""
+    return F.when(F.col(column) == "", _EMPTY_TEXT).otherwise(F.url_encode(column))
+
+
+def _from_folder_name(column: str) -> Column:
+    return F.url_decode(F.replace(column, F.lit(_EMPTY_TEXT)))
 
 
 class KeyedTable:
@@ -89,7 +134,7 @@ class KeyedTable:
         path: str,
         schema: StructType,
         key: Sequence[str],
-        compact_after: int = 20,
+        compact_after: int = COMPACT_AFTER,
     ):
         self.key = list(key)
         self.compact_after = compact_after

@@ -20,11 +20,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A stream's state grows with the listings, so it is kept on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a call site for every column expression slows down planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -38,6 +33,16 @@ def start_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_like(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
+    """A separate session on the same cluster, with the settings of ``spark`` and some changes."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **changes}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
     """A few Python rows as a DataFrame. Sent as Arrow, they need no Python worker to be read."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

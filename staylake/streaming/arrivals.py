@@ -1,9 +1,7 @@
 """A landing folder as a stream, and running a job on it exactly once per batch."""
 
 import math
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +9,19 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from staylake.scratch import scratch_path
+from staylake.session import session_like
 from staylake.sources.tables import KeyedTable, StoredTable
 
 BatchWriter = Callable[[DataFrame, int], None]
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_START_LOCK = threading.Lock()
+STATE_PARTITIONS_SETTING = "spark.staylake.statePartitions"
+# A stream's state grows with the listings, so it is kept on disk and not on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -25,7 +30,8 @@ class Arrivals:
 
     With an ``interval`` such as ``"1 minute"`` the job keeps running. Without one it works off the
     files that are there and stops; started again, it goes on from its checkpoint.
-    ``state_partitions`` is fixed by a job's first start and defaults to the shuffle partitions.
+    ``state_partitions`` is fixed by a job's first start. It defaults to the setting
+    ``spark.staylake.statePartitions``, and that to one for each core.
     """
 
     spark: SparkSession
@@ -36,25 +42,18 @@ class Arrivals:
     state_partitions: int | None = None
 
     def read(self, schema: StructType) -> DataFrame:
-        reader = self.spark.readStream.schema(schema)
+        """The stream, in a session of its own, so that the caller's settings stay as they are."""
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        partitions = self.state_partitions or self.spark.conf.get(STATE_PARTITIONS_SETTING, cores)
+        settings = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}
+        reader = session_like(self.spark, settings).readStream.schema(schema)
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
 
     def start(self, stream: DataFrame, write: BatchWriter) -> StreamingQuery:
         """Call ``write`` with the new or changed rows of ``stream`` after each batch."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(write).trigger(**trigger)
-        with _START_LOCK, self._partitioned_state():
-            return writer.start(outputMode="update", checkpointLocation=self.checkpoint)
-
-    @contextmanager
-    def _partitioned_state(self) -> Iterator[None]:
-        """A query copies the session's settings as it starts, so they are changed only briefly."""
-        before = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or before)
-        try:
-            yield
-        finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, before)
+        return writer.start(outputMode="update", checkpointLocation=self.checkpoint)
 
 
 def once_per_batch(table: StoredTable | KeyedTable, write: BatchWriter) -> BatchWriter:
@@ -85,7 +84,4 @@ def replay(rows: DataFrame, batches: int = 3) -> Arrivals:
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(landing)
 
     files = len(spark.read.schema(rows.schema).parquet(landing).inputFiles())
-    files_per_batch = math.ceil(files / batches)
-    return Arrivals(
-        spark, landing, f"{root}/checkpoint", files_per_batch, state_partitions=2 * files_per_batch
-    )
+    return Arrivals(spark, landing, f"{root}/checkpoint", math.ceil(files / batches))

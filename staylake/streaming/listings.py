@@ -1,9 +1,12 @@
 """Streams of listing snapshots and calendar counts.
 
 Snapshots can arrive quarters late and must still count, so no job sets a watermark. Their state
-grows with the number of listings, like the tables that they keep; on a cluster, keep it in RocksDB.
+grows with the number of listings, like the tables that they keep, and is held in RocksDB.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,6 +36,21 @@ _MARKET = {"city": TEXT, "neighbourhood": TEXT, "year": INT, "quarter": TEXT}
 SNAPSHOT_SUMMARY = schemas.declare(id=LONG, **_STATE, neighbourhood_cleansed=TEXT)
 
 
+def combine_repeats(rows: DataFrame) -> DataFrame:
+    """Drop the copies of a row within each batch of a task, without a shuffle.
+
+    A stateful stream gets no adaptive skew handling, so the copies of a much-repeated row would
+    otherwise all reach one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def start_bronze_load(
     arrivals: Arrivals, blocked: DataFrame, bronze: BronzeTable
 ) -> StreamingQuery:
@@ -52,9 +70,10 @@ def start_current_listings(
     arrivals: Arrivals, blocked: DataFrame, table: KeyedTable
 ) -> StreamingQuery:
     """Keep each listing's latest state and number of periods in ``current_listings_table``."""
+    is_dated = F.isnotnull("id") & F.col("quarter").isin(*QUARTERS)
+    states = arrivals.read(SNAPSHOT_SUMMARY).where(is_dated).select("id", *_STATE)
     latest = (
-        drop_blocked(arrivals.read(SNAPSHOT_SUMMARY), blocked)
-        .where(F.isnotnull("id") & F.col("quarter").isin(*QUARTERS))
+        drop_blocked(combine_repeats(states), blocked)
         .groupBy("id")
         .agg(
             F.max(F.struct(*_STATE)).alias("state"),
@@ -77,11 +96,14 @@ def start_neighbourhood_prices(
 
     A listing's offer of one price in one place and quarter counts once, however often it comes.
     """
-    statistics = (
-        drop_blocked(arrivals.read(SNAPSHOT_SUMMARY), blocked)
+    offers = (
+        arrivals.read(SNAPSHOT_SUMMARY)
         .withColumn("neighbourhood", normalize_place_name("neighbourhood_cleansed"))
         .select("id", *_MARKET, parse_price("price").alias("price"))
         .dropna()
+    )
+    statistics = (
+        drop_blocked(combine_repeats(offers), blocked)
         .dropDuplicates()
         .groupBy(*_MARKET)
         .agg(

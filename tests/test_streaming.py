@@ -1,5 +1,6 @@
 """Streaming jobs across stops, repeated batches and late rows."""
 
+from dataclasses import replace
 from itertools import count
 from pathlib import Path
 
@@ -7,6 +8,9 @@ import pytest
 
 from staylake import schemas
 from staylake.plans.bronze import BronzeTable
+from staylake.scratch import shared_folder
+from staylake.sources.files import Folder
+from staylake.sources.tables import COMPACT_AFTER
 from staylake.streaming import listings, requests
 from staylake.streaming.arrivals import Arrivals, once_per_batch
 from tests.made_up import listing, records, table, tuples, write_parquet
@@ -135,3 +139,36 @@ def test_a_new_checkpoint_cannot_silently_skip_batches(spark, tmp_path):
 
     with pytest.raises(RuntimeError, match="ahead of this checkpoint"):
         once_per_batch(quotes, print)(rows, 0)
+
+
+def test_state_is_kept_in_rocksdb_and_the_session_is_left_alone(spark, tmp_path, arrivals, deliver):
+    settings = spark.conf.getAll
+    deliver(schemas.CALENDAR_RAW, {"listing_id": 1, "season": "Early Spring", "available": "f"})
+    availability = listings.availability_table(spark, str(tmp_path / "table"))
+    query = listings.start_availability(arrivals, availability)
+    assert spark.conf.getAll == settings
+    query.awaitTermination()
+
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 2 and "rocksdbPutCount" in state.customMetrics
+
+
+def test_copies_are_combined_before_they_are_shuffled(spark):
+    rows = spark.range(30_000, numPartitions=2).selectExpr("nullif(id % 3, 0) AS id")
+    combined = tuples(listings.combine_repeats(rows))
+    assert set(combined) == {(None,), (1,), (2,)} and len(combined) < 20
+
+
+def test_a_long_stream_of_requests_piles_nothing_up(spark, tmp_path, arrivals, deliver):
+    offer = listing(5) | {"city_name": "Madrid", "season": "Early Spring"}
+    offers = records(spark, schemas.RECOMMENDATIONS_SUMMARY, [offer])
+    quotes, scratch = requests.quotes_table(spark, str(tmp_path / "table")), shared_folder(spark)
+    for number in range(30):
+        deliver(schemas.SEARCH_REQUESTS, {"request_id": number, "guests": 4, "nights": 3})
+    before = len(Folder(spark, scratch).names())
+
+    one_by_one = replace(arrivals, files_per_batch=1)
+    requests.start_search_quotes(one_by_one, offers, quotes).awaitTermination()
+    assert tuples(quotes.read(), "request_id", "id") == [(number, 5) for number in range(30)]
+    assert len(quotes.commits.live()) <= COMPACT_AFTER
+    assert len(Folder(spark, scratch).names()) <= before + 1

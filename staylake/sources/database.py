@@ -2,7 +2,9 @@
 
 import os
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,15 +68,21 @@ class Database:
         }
         flat.write.jdbc(self.url, table, _SAVE_MODES[mode], options)
 
-    def publish(self, rows: DataFrame, table: str, mode: DatabaseMode = "fail") -> None:
+    def publish(
+        self, rows: DataFrame, table: str, mode: DatabaseMode = "fail", index: str | None = None
+    ) -> None:
         """``write``, and make sure that a new or replaced table holds each row just once.
 
         A task whose executor is lost just after its commit runs again and inserts its rows twice.
-        The table is then written afresh.
+        The table is then written afresh. Once it is right, its ``index`` column is indexed.
         """
         for _ in range(_PUBLISH_ATTEMPTS):
             self.write(rows, table, mode)
-            if mode == "append" or self.row_count(table) == rows.count():
+            if mode == "append":
+                return
+            if self.row_count(table) == rows.count():
+                if index:
+                    self.create_index(table, index)
                 return
             mode = "replace"
         raise RuntimeError(f"Table {table} does not hold the rows that were written to it")
@@ -82,17 +90,34 @@ class Database:
     def row_count(self, table: str) -> int:
         return self.read_query(f"SELECT COUNT(*) AS n FROM {table}").first()[0]
 
-    def read_table(self, table: str, split_by: str | None = None) -> DataFrame:
-        """A table. With ``split_by``, an integer column, each connection reads a share of it."""
-        options = {"fetchsize": str(BATCH_ROWS), **self.properties}
-        shares = self._shares(f'"{split_by}"') if split_by else None
-        return self.spark.read.jdbc(self.url, table, predicates=shares, properties=options)
+    def create_index(self, table: str, column: str) -> None:
+        """Index a column, so that reading a range of it does not scan the table."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.properties))
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            name = f"{table.rpartition('.')[2]}_by_{column}"
+            connection.createStatement().execute(f'CREATE INDEX {name} ON {table} ("{column}")')
 
-    def read_query(self, query: str, split_by: str | None = None) -> DataFrame:
-        """The result of a query in the database's own SQL."""
-        return self.read_table(f"({query}) AS result", split_by)
+    def even_ranges(self, rows: DataFrame, column: str) -> list[str]:
+        """Conditions that cut an integer column at its quantiles in ``rows``, one per connection.
 
-    def _shares(self, column: str) -> list[str]:
-        """Split by remainder, not by range: listing ids crowd at both ends of theirs."""
+        Ranges of equal width would not do: listing ids crowd at both ends of theirs. Together the
+        conditions take in every value, also null and those that ``rows`` does not have.
+        """
         count = min(self.connections, self.spark.sparkContext.defaultParallelism)
-        return [f"ABS(MOD(COALESCE({column}, 0), {count})) = {share}" for share in range(count)]
+        quantiles = rows.approxQuantile(column, [part / count for part in range(count)], 0.001)
+        cuts, name = sorted({int(value) for value in quantiles[1:]}), f'"{column}"'
+        if not cuts:
+            return ["1 = 1"]
+        inner = [f"{name} >= {low} AND {name} < {high}" for low, high in pairwise(cuts)]
+        return [f"{name} < {cuts[0]}", *inner, f"{name} >= {cuts[-1]} OR {name} IS NULL"]
+
+    def read_table(self, table: str, ranges: list[str] | None = None) -> DataFrame:
+        """A table. With ``even_ranges``, each connection reads one of them."""
+        options = {"fetchsize": str(BATCH_ROWS), **self.properties}
+        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
+
+    def read_query(self, query: str, ranges: list[str] | None = None) -> DataFrame:
+        """The result of a query in the database's own SQL."""
+        return self.read_table(f"({query}) AS result", ranges)

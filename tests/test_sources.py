@@ -126,10 +126,33 @@ def test_database_modes_and_values(spark, notes):
     database.write(notes(*rows[:2]), "notes", "replace")
     database.write(notes(*rows[2:]), "notes", "append")
 
-    assert tuples(database.read_table("notes", split_by="id")) == rows
+    assert tuples(database.read_table("notes", database.even_ranges(notes(*rows), "id"))) == rows
     assert tuples(database.read_query('SELECT "id" FROM notes WHERE "id" > 0')) == [(HUGE_ID + 1,)]
 
 
+def test_a_published_table_is_read_in_even_ranges_of_its_index(spark):
+    database = Database.of_session(spark)
+    crowded = spark.range(4000).selectExpr(f"if(id % 4 = 0, id, {HUGE_ID} + 4096 * id) AS id")
+    database.publish(crowded, "crowded", "replace", index="id")
+
+    ranges = database.even_ranges(crowded, "id")
+    sizes = database.read_table("crowded", ranges).groupBy(F.spark_partition_id()).count()
+    share = 4000 / len(ranges)
+    assert [size for _, size in tuples(sizes)] == pytest.approx([share] * len(ranges), abs=20)
+    indexes = database.read_query("SELECT conglomeratename FROM sys.sysconglomerates WHERE isindex")
+    assert ("CROWDED_BY_ID",) in tuples(indexes)
+
+
+def test_any_text_comes_back_from_a_partition_folder(spark, tmp_path):
+    cities = [None, "", "007", "Málaga 😀", "a+b %41/c=d", "~"]
+    rows = table(spark, "city string, number int", [(city, 1) for city in cities])
+    stored = StoredTable(spark, str(tmp_path), rows.schema, partition_by=["city"])
+    stored.write(rows)
+
+    assert tuples(stored.read()) == tuples(rows)
+    assert stored.read().where("city = ''").count() == 1
+
+
 def test_rows_inserted_twice_are_published_afresh(spark, notes, monkeypatch):
     database, write = Database.of_session(spark), Database.write
 

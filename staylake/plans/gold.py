@@ -143,11 +143,12 @@ def search_mart(
         }
     ).where(F.col("opens_season") & F.isnotnull("season"))
 
-    # Large hosts make host_id a hot key, so only the narrower activity rows are joined on it.
-    profiles = host_activity.join(broadcast_if_small(host_details), "host_id", "left")
-    shown = ["host_name", "host_about", "host_response_time", "host_picture_url"]
+    # Large hosts make host_id a hot key, so nothing but keys is joined on it.
+    keys = host_activity.select("listing_id", "date_id", "host_id")
+    names = keys.join(broadcast_if_small(host_details), "host_id")
+    profile = ["host_about", "host_response_time", "host_picture_url"]
     return (
-        _with_host(offers, profiles, *shown)
+        _with_host(_with_host(offers, host_activity, *profile), names, "host_name")
         .withColumn("price_range", price_band(F.col("price_float")))
         .to(schemas.RECOMMENDATIONS_SUMMARY)
     )

@@ -7,30 +7,38 @@ from dataclasses import fields, replace
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from staylake import schemas
+from staylake.functions.geometry import CITY_CENTERS, Centers
 from staylake.functions.json_text import maps_as_json
 from staylake.models.estimates import Estimator, known_places
+from staylake.models.features import candidate_rows
 from staylake.models.regressor import Boosting, Regressor
 from staylake.models.store import ModelStore
 from staylake.models.training import TARGETS
 from staylake.models.tuning import DEFAULT_GRIDS, Grid, cross_validate
 from staylake.plans import price_map, search
-from staylake.plans.bronze import BronzeTable
+from staylake.plans.building import Builder
+from staylake.plans.cleaning import clean_export
 from staylake.plans.refresh import refresh_map_mart
-from staylake.plans.reports import REPORTS
+from staylake.plans.reports import AUDITS, REPORTS
 from staylake.plans.search_requests import answer_requests
 from staylake.plans.warehouse import (
     BRONZE,
+    CITIES,
     EARNINGS_MART,
+    LISTINGS,
     MAP_MART,
     NEIGHBOURHOODS,
+    ROOM_TYPES,
     SEARCH_MART,
     TABLES,
     BuildOptions,
     Warehouse,
 )
-from staylake.session import start_session
+from staylake.scratch import materialize
+from staylake.session import small_table, start_session
 from staylake.sources.commits import CommitFolder
 from staylake.sources.database import Database
 from staylake.sources.exports import write_flat_json, write_geojson
@@ -41,35 +49,66 @@ from staylake.streaming.arrivals import Arrivals
 logger = logging.getLogger(__name__)
 
 Settings = TypeVar("Settings")
-Command = Callable[[Warehouse, Namespace], DataFrame | None]
 
 STREAMS = ("bronze", "current-listings", "prices", "availability", "quotes", "estimates")
 
 
 def build(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """Build the tables that are missing or out of date."""
-    if args.afresh:
-        warehouse.rebuild()
-    else:
-        warehouse.build()
+    """Build the tables that are missing; none is overwritten."""
+    _builder(warehouse, args).build()
+    return warehouse.row_counts()
+
+
+def rebuild(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Replace the silver and gold tables that are out of date."""
+    _builder(warehouse, args).rebuild(args.afresh)
     return warehouse.row_counts()
 
 
 def append(warehouse: Warehouse, args: Namespace) -> None:
     """Load a delivery of listing snapshots into bronze."""
-    warehouse.append(warehouse.spark.read.schema(schemas.LISTINGS_RAW).parquet(args.delivery))
+    _builder(warehouse, args).append(_read(warehouse, schemas.LISTINGS_RAW, args.delivery))
+
+
+def block(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Apply the inputs' block list to the rows already loaded, and update every layer."""
+    builder = _builder(warehouse, args)
+    builder.apply_block_list(builder.inputs.read("blocked_listings"))
+    return warehouse.row_counts()
 
 
-def refresh(warehouse: Warehouse, _: Namespace) -> None:
+def refresh(warehouse: Warehouse, args: Namespace) -> None:
     """Merge new bronze rows into the map mart, without rebuilding silver."""
-    refresh_map_mart(warehouse)
+    refresh_map_mart(_builder(warehouse, args))
+
+
+def clean(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Clean an exported bronze snapshot on its own."""
+    return clean_export(args.snapshot, spark.read.schema(schemas.AMENITY_RULES).parquet(args.rules))
 
 
 def report(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """Audit the load, or report on neighbourhoods, markets and hosts."""
+    """Report on neighbourhoods, markets and hosts."""
     return REPORTS[args.name](warehouse)
 
 
+def audit(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Check the warehouse against the raw tables."""
+    return AUDITS[args.name](warehouse, Inputs(warehouse.spark, args.inputs, args.boundary_csv))
+
+
+def list_choices(warehouse: Warehouse, _: Namespace) -> DataFrame:
+    """List the values that the filters of the search and the map accept."""
+    choices = search.form_choices(*warehouse.tables(CITIES, ROOM_TYPES, LISTINGS, SEARCH_MART))
+    return choices.orderBy("facet", "position")
+
+
+def list_neighbourhoods(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """List the neighbourhoods of one city or of all."""
+    places = search.neighbourhoods_by_city(*warehouse.tables(NEIGHBOURHOODS, CITIES))
+    return search.StayFilter(args.city_name).apply(places).orderBy("city_name", "neighbourhood")
+
+
 def find_stays(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Find the offers that fit the filters, ranked and quoted."""
     offers, wanted = warehouse.table(SEARCH_MART), _given(search.StayFilter(), args)
@@ -80,7 +119,7 @@ def find_stays(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def answer(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Answer a table of search requests."""
-    asked = warehouse.spark.read.schema(schemas.SEARCH_REQUESTS).parquet(args.requests)
+    asked = _read(warehouse, schemas.SEARCH_REQUESTS, args.requests)
     return answer_requests(warehouse.table(SEARCH_MART), asked)
 
 
@@ -95,19 +134,25 @@ def draw_map(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def train(warehouse: Warehouse, args: Namespace) -> None:
     """Fit a model, log its errors on the test rows and save it."""
-    store = ModelStore(warehouse, _models_folder(warehouse, args), _given(Boosting(), args))
-    store.train(TARGETS[args.model])
+    folder, settings = _models_folder(warehouse, args), _given(Boosting(), args)
+    ModelStore(warehouse, folder, settings, _centers(args)).train(TARGETS[args.model])
 
 
 def tune(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Rank the settings of a model by cross-validation."""
-    grid = _given(DEFAULT_GRIDS[args.model], args)
-    return cross_validate(warehouse.table(EARNINGS_MART), TARGETS[args.model], grid)
+    candidates = materialize(candidate_rows(warehouse.table(EARNINGS_MART), _centers(args)))
+    return cross_validate(candidates, TARGETS[args.model], _given(DEFAULT_GRIDS[args.model], args))
+
+
+def forecast(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Predict price, occupancy and monthly earnings of planned homes in each season."""
+    scenarios = _read(warehouse, schemas.HOST_SCENARIOS, args.scenarios)
+    return _estimator(warehouse, args).forecast(scenarios)
 
 
 def estimate(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Estimate the earnings of a table of planned homes; a status tells which cannot be scored."""
-    scenarios = warehouse.spark.read.schema(schemas.HOST_SCENARIOS).parquet(args.scenarios)
+    scenarios = _read(warehouse, schemas.HOST_SCENARIOS, args.scenarios)
     estimates = _estimator(warehouse, args).estimate(scenarios)
     logger.info("Homes by status: %s", dict(estimates.groupBy("status").count().collect()))
     return estimates
@@ -116,7 +161,7 @@ def estimate(warehouse: Warehouse, args: Namespace) -> DataFrame:
 def export(warehouse: Warehouse, args: Namespace) -> None:
     """Export a bronze snapshot, the shapes as GeoJSON or the map mart as JSON."""
     if args.what == "snapshot":
-        warehouse.bronze().export_snapshot(args.folder)
+        warehouse.bronze.export_snapshot(args.folder)
     elif args.what == "geojson":
         write_geojson(warehouse.table(NEIGHBOURHOODS), args.folder)
     else:
@@ -126,7 +171,7 @@ def export(warehouse: Warehouse, args: Namespace) -> None:
 def publish(warehouse: Warehouse, args: Namespace) -> None:
     """Write a mart to the table of the same name in a relational database."""
     database = Database(warehouse.spark, args.url)
-    database.publish(warehouse.table(args.mart), args.mart.split(".")[1], args.mode)
+    database.publish(warehouse.table(args.mart), args.mart.split(".")[1], args.mode, index="id")
 
 
 def stream(warehouse: Warehouse, args: Namespace) -> None:
@@ -135,11 +180,12 @@ def stream(warehouse: Warehouse, args: Namespace) -> None:
     home = f"{warehouse.root}/streams/{args.job}"
     arrivals = Arrivals(spark, args.landing, f"{home}/checkpoint", interval=args.interval)
     path = f"{home}/table"
-    blocked = warehouse.inputs.read("blocked_listings")
+    blocked = small_table(spark, [], schemas.BLOCKED_LISTINGS)
+    if args.blocked:
+        blocked = _read(warehouse, schemas.BLOCKED_LISTINGS, args.blocked)
     match args.job:
         case "bronze":
-            bronze = BronzeTable(spark, warehouse.path(BRONZE))
-            query = listings.start_bronze_load(arrivals, blocked, bronze)
+            query = listings.start_bronze_load(arrivals, blocked, warehouse.bronze)
         case "current-listings":
             table = listings.current_listings_table(spark, path)
             query = listings.start_current_listings(arrivals, blocked, table)
@@ -177,18 +223,33 @@ def _models_folder(warehouse: Warehouse, args: Namespace) -> str:
 
 def _estimator(warehouse: Warehouse, args: Namespace) -> Estimator:
     folder = _models_folder(warehouse, args)
-    models = (Regressor.load(warehouse.spark, f"{folder}/{name}") for name in TARGETS)
-    return Estimator(known_places(warehouse), *models)
+    price, occupancy = (Regressor.load(warehouse.spark, f"{folder}/{name}") for name in TARGETS)
+    return Estimator(known_places(warehouse, price.centers), price, occupancy)
+
+
+def _builder(warehouse: Warehouse, args: Namespace) -> Builder:
+    stored = BuildOptions.load(warehouse.spark, warehouse.root) or BuildOptions()
+    inputs = Inputs(warehouse.spark, args.inputs, args.boundary_csv)
+    return Builder(inputs, warehouse.root, _given(stored, args))
+
 
+def _centers(args: Namespace) -> Centers:
+    given = {city: (float(latitude), float(longitude)) for city, latitude, longitude in args.center}
+    return {**CITY_CENTERS, **given}
 
-def _common_options() -> ArgumentParser:
-    options = ArgumentParser(add_help=False)
+
+def _read(warehouse: Warehouse, schema: StructType, path: str) -> DataFrame:
+    return warehouse.spark.read.schema(schema).parquet(path)
+
+
+def _with_inputs(options: ArgumentParser) -> ArgumentParser:
     options.add_argument("--inputs", required=True, help="folder of the raw tables")
-    options.add_argument("--warehouse", required=True, help="root folder of the warehouse")
-    options.add_argument("--output", help="new Parquet folder for the result; else it is shown")
+    options.add_argument("--boundary-csv", help="read the boundaries from this CSV file")
+    return options
+
 
-    building = options.add_argument_group("building tables")
-    building.add_argument("--boundary-csv", help="read the boundaries from this CSV file")
+def _with_building(options: ArgumentParser) -> ArgumentParser:
+    building = _with_inputs(options).add_argument_group("options that stay with the warehouse")
     building.add_argument("--pick", choices=["oldest", "newest"], help="snapshot shown in marts")
     building.add_argument("--names-per-city", action=BooleanOptionalAction)
     building.add_argument("--exact-statistics", action=BooleanOptionalAction)
@@ -211,6 +272,14 @@ def _with_models(options: ArgumentParser) -> ArgumentParser:
 
 def _with_settings(options: ArgumentParser, settings: type, nargs: str | None) -> ArgumentParser:
     options.add_argument("model", choices=TARGETS)
+    options.add_argument(
+        "--center",
+        nargs=3,
+        action="append",
+        default=[],
+        metavar=("CITY", "LATITUDE", "LONGITUDE"),
+        help="the centre of a further market",
+    )
     for name in (field.name for field in fields(settings)):
         kind = type(getattr(Boosting(), name))
         options.add_argument(f"--{name.replace('_', '-')}", type=kind, nargs=nargs)
@@ -221,21 +290,32 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="staylake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Command) -> ArgumentParser:
-        options = commands.add_parser(
-            name, help=run.__doc__, description=run.__doc__, parents=[_common_options()]
-        )
-        options.set_defaults(run=run)
+    def command(name: str, run: Callable, on_warehouse: bool = True) -> ArgumentParser:
+        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        options.set_defaults(run=run, warehouse=None)
+        if on_warehouse:
+            options.add_argument("--warehouse", required=True, help="root folder of the warehouse")
+        options.add_argument("--output", help="new Parquet folder for the result; else it is shown")
         return options
 
-    options = command("build", build)
-    options.add_argument("--afresh", action="store_true", help="rebuild all of silver and gold")
+    _with_building(command("build", build))
+    options = _with_building(command("rebuild", rebuild))
+    options.add_argument("--afresh", action="store_true", help="replace all of silver and gold")
+    _with_building(command("append", append)).add_argument("delivery")
+    _with_building(command("block", block))
+    _with_building(command("refresh", refresh))
+    _with_inputs(command("audit", audit)).add_argument("name", choices=AUDITS)
+
+    options = command("clean", clean, on_warehouse=False)
+    options.add_argument("snapshot", help="folder written by 'export snapshot'")
+    options.add_argument("--rules", required=True, help="Parquet table of amenity rules")
 
-    command("append", append).add_argument("delivery")
-    command("refresh", refresh)
     command("report", report).add_argument("name", choices=REPORTS)
     command("unused", list_unused)
+    command("choices", list_choices)
+    command("neighbourhoods", list_neighbourhoods).add_argument("--city", dest="city_name")
     command("answer", answer).add_argument("requests")
+    _with_models(command("forecast", forecast)).add_argument("scenarios")
     _with_models(command("estimate", estimate)).add_argument("scenarios")
 
     options = _with_filters(command("search", find_stays))
@@ -264,6 +344,7 @@ def _parser() -> ArgumentParser:
     options = _with_models(command("stream", stream))
     options.add_argument("job", choices=STREAMS)
     options.add_argument("landing", help="folder in which Parquet files arrive")
+    options.add_argument("--blocked", help="Parquet table of the listings to skip")
     options.add_argument("--interval", help="keep running and look this often, e.g. '1 minute'")
     return parser
 
@@ -273,8 +354,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("staylake").setLevel(logging.INFO)
 
-    inputs = Inputs(spark or start_session(), args.inputs, args.boundary_csv)
-    result = args.run(Warehouse(inputs, args.warehouse, _given(BuildOptions(), args)), args)
+    spark = spark or start_session()
+    result = args.run(Warehouse(spark, args.warehouse) if args.warehouse else spark, args)
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:

@@ -43,23 +43,26 @@ def mark_outlier_listings(earnings: DataFrame) -> DataFrame:
     return marked.withColumnRenamed("entity_outlier", "listing_outlier")
 
 
-def price_examples(earnings: DataFrame, centers: Centers = CITY_CENTERS) -> DataFrame:
-    """The complete rows of ordinary listings; ``price_float`` is the label."""
-    complete = _ordinary_rows(earnings, centers).where(~any_null(PRICE_COLUMNS))
-    return complete.select(*PRICE_COLUMNS)
+def candidate_rows(earnings: DataFrame, centers: Centers = CITY_CENTERS) -> DataFrame:
+    """The features and labels of the listings without an extreme row: the source of examples."""
+    ordinary = mark_outlier_listings(earnings).where(~F.col("listing_outlier"))
+    return with_occupancy(with_distance(ordinary, centers)).select(*PRICE_COLUMNS, "occupancy_rate")
 
 
-def occupancy_examples(earnings: DataFrame, centers: Centers = CITY_CENTERS) -> DataFrame:
+def price_examples(candidates: DataFrame) -> DataFrame:
+    """The complete candidates; ``price_float`` is the label."""
+    return candidates.where(~any_null(PRICE_COLUMNS)).select(*PRICE_COLUMNS)
+
+
+def occupancy_examples(candidates: DataFrame) -> DataFrame:
     """The price examples that have a calendar; ``occupancy_rate`` is the label."""
-    columns = [*PRICE_COLUMNS, "occupancy_rate"]
-    labelled = with_occupancy(_ordinary_rows(earnings, centers))
-    return labelled.where(~any_null(columns)).select(columns)
+    return candidates.where(~any_null(candidates.columns))
 
 
-def incomplete_examples(earnings: DataFrame, centers: Centers = CITY_CENTERS) -> DataFrame:
+def incomplete_examples(candidates: DataFrame) -> DataFrame:
     """The rows that ``price_examples`` rejects for missing values, and which are ``missing``."""
     missing = F.concat_ws(", ", *(F.when(F.isnull(name), name) for name in PRICE_COLUMNS))
-    rejected = _ordinary_rows(earnings, centers).where(any_null(PRICE_COLUMNS))
+    rejected = candidates.where(any_null(PRICE_COLUMNS))
     return rejected.select(*ROW_KEY, "city_name", missing.alias("missing"))
 
 
@@ -81,7 +84,3 @@ def label_balance(examples: DataFrame, threshold: float = NEARLY_EMPTY_OCCUPANCY
         F.avg("occupancy_rate").alias("mean_occupancy"),
         F.avg("price_float").alias("mean_price"),
     )
-
-
-def _ordinary_rows(earnings: DataFrame, centers: Centers) -> DataFrame:
-    return with_distance(mark_outlier_listings(earnings).where(~F.col("listing_outlier")), centers)

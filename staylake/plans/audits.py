@@ -13,6 +13,7 @@ from staylake.operators.outliers import approximate_fences
 from staylake.operators.ranking import number_rows
 from staylake.plans import bronze
 from staylake.plans.warehouse import CALENDAR, CITIES, DATES, LISTINGS, UNMATCHED, Warehouse
+from staylake.sources.inputs import Inputs
 
 FUNNEL_STAGES = (
     "raw_rows",
@@ -33,7 +34,7 @@ def delivery_key_violations(delivery: DataFrame, blocked: DataFrame) -> DataFram
     return key_violations(rows, bronze.KEY, distinct_counts={"cities": "city"})
 
 
-def funnel(warehouse: Warehouse) -> DataFrame:
+def funnel(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
     """Per city and period, the raw rows and how many each stage removed or finally loaded.
 
     Every stage is counted from its own table, so their sum checks the whole load. It equals the
@@ -46,14 +47,14 @@ def funnel(warehouse: Warehouse) -> DataFrame:
 
     listings, cities, dates, unmatched = warehouse.tables(LISTINGS, CITIES, DATES, UNMATCHED)
     loaded = resolve_keys(listings, city_id=cities, date_id=dates)
-    raw = warehouse.inputs.read("listings_raw").withColumn("date", period_label())
-    blocked = bronze.only_blocked(raw, warehouse.inputs.read("blocked_listings"))
+    raw = inputs.read("listings_raw").withColumn("date", period_label())
+    blocked = bronze.only_blocked(raw, inputs.read("blocked_listings"))
     accepted, one = F.col("verdict") == bronze.ACCEPTED, F.lit(1)
     stages = [
         raw.groupBy("city", "date", "year", "quarter").agg(F.count("*").alias("raw_rows")),
         tally(blocked, blocked_rows=one),
         tally(
-            warehouse.bronze().ledger().withColumn("date", period_label()),
+            warehouse.bronze.ledger().withColumn("date", period_label()),
             repeated_rows=F.col("copies") - 1,
             rejected_rows=~accepted,
             unpriced_rows=accepted & F.isnull("price"),
@@ -72,14 +73,14 @@ def funnel(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def orphaned_calendars(warehouse: Warehouse) -> DataFrame:
+def orphaned_calendars(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
     """The calendar's ids that have no listing fact, and the stage at which each was lost."""
     calendar, listings = warehouse.tables(CALENDAR, LISTINGS)
     per_listing = calendar.groupBy("id").agg(
         F.count("*").alias("calendar_rows"), F.count_distinct("season").alias("seasons")
     )
-    delivered = warehouse.inputs.read("listings_raw").select("id", F.lit(1).alias("passed"))
-    loaded = warehouse.bronze().read().select("id", F.when(F.isnull("price"), 2).otherwise(3))
+    delivered = inputs.read("listings_raw").select("id", F.lit(1).alias("passed"))
+    loaded = warehouse.bronze.read().select("id", F.when(F.isnull("price"), 2).otherwise(3))
     furthest = delivered.union(loaded).groupBy("id").agg(F.max("passed").alias("passed"))
     reason = F.get(F.lit(_ORPHAN_REASONS), F.coalesce("passed", F.lit(0)))
     return (

@@ -8,6 +8,7 @@ from staylake.operators.joins import join_matching_nulls, split_by_keys
 from staylake.operators.keys import count_keys
 from staylake.operators.layout import spread_if_small, stored_bytes
 from staylake.operators.lookups import as_lookup, broadcast_if_small
+from staylake.scratch import materialize
 from staylake.sources.tables import StoredTable
 
 KEY = ["id", "quarter", "year"]
@@ -19,6 +20,8 @@ NULL_KEY = "null_key"
 CONFLICT = "conflict"
 KEY_TAKEN = "key_taken"
 LATE_CONFLICT = "late_conflict"
+# An entry that cancels the earlier entries of the same row.
+_RETIRED = "retired"
 
 _BOOKKEEPING = {"copies": schemas.LONG, "fingerprint": schemas.LONG, "verdict": schemas.TEXT}
 
@@ -65,6 +68,11 @@ def _fingerprint() -> Column:
     return F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in COLUMNS)})")
 
 
+def snapshot_table(spark: SparkSession, path: str) -> StoredTable:
+    """An export of bronze. One whose writing did not finish counts as missing."""
+    return StoredTable(spark, path, schemas.LISTINGS_RAW)
+
+
 class BronzeTable:
     """Every distinct row ever delivered, filed under its verdict.
 
@@ -74,7 +82,7 @@ class BronzeTable:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = schemas.extend(schemas.LISTINGS_RAW, **_BOOKKEEPING)
-        self._stored = StoredTable(spark, path, schema, partition_by=["verdict", "year"])
+        self._stored = StoredTable(spark, path, schema, partition_by=["verdict", "year", "quarter"])
 
     def version(self) -> int:
         """A number that grows with every load that stores something; 0 before the first."""
@@ -98,15 +106,31 @@ class BronzeTable:
         else:
             self._stored.write(rows, "append")
 
+    def apply_block_list(self, blocked: DataFrame) -> None:
+        """Take out the stored rows that are blocked, and accept those that only they kept out.
+
+        The table ends up as if the list had been known at every load. Only the rows concerned are
+        written, in one append, and a list that blocks nothing new writes nothing.
+        """
+        ledger = self.ledger()
+        struck = materialize(only_blocked(ledger, blocked))
+        if struck.isEmpty():
+            return
+        contested = as_lookup(struck.select(*KEY).dropna().distinct())
+        rivals = materialize(drop_blocked(ledger.join(contested, KEY, "left_semi"), blocked))
+        versions = rivals.groupBy(KEY).agg(F.count_distinct("fingerprint").alias("versions"))
+        alone = rivals.join(as_lookup(versions.where("versions = 1")), KEY, "left_semi")
+
+        retired = struck.unionByName(alone).withColumn("verdict", F.lit(_RETIRED))
+        released = alone.dropDuplicates(KEY).withColumn("verdict", F.lit(ACCEPTED))
+        self._stored.write(retired.unionByName(released), "append")
+
     def read(self, version: int | None = None) -> DataFrame:
         """The accepted rows in their 78 columns, now or as of an earlier ``version``."""
-        ledger = self.ledger()
-        if version is not None:
-            ledger = ledger.where(F.col("commit") <= version)
+        ledger = self.ledger(version)
         accepted = ledger.where(F.col("verdict") == ACCEPTED)
-        withdrawn = self._withdrawn_keys(ledger)
-        if not withdrawn.isEmpty():
-            accepted = accepted.join(as_lookup(withdrawn), KEY, "left_anti")
+        if self._stored.has_partition(LATE_CONFLICT):
+            accepted = accepted.join(as_lookup(self._withdrawn_keys(ledger)), KEY, "left_anti")
         return accepted.to(schemas.LISTINGS_RAW)
 
     def quarantine(self) -> DataFrame:
@@ -122,13 +146,28 @@ class BronzeTable:
             schemas.extend(schemas.LISTINGS_RAW, copies=schemas.LONG, reason=schemas.TEXT)
         )
 
-    def ledger(self) -> DataFrame:
-        """All stored rows with their ``verdict``, ``copies`` and the ``commit`` that added them."""
-        return self._stored.read_with_commit()
+    def ledger(self, version: int | None = None) -> DataFrame:
+        """The rows on record, with ``verdict``, ``copies`` and the ``commit`` that added them."""
+        entries = self._stored.read_with_commit()
+        if version is not None:
+            entries = entries.where(F.col("commit") <= version)
+        if not self._stored.has_partition(_RETIRED):
+            return entries
+        row, retires = [*KEY, "fingerprint"], F.col("verdict") == _RETIRED
+        retired = entries.where(retires).groupBy(row).agg(F.max("commit").alias("retired_by"))
+        return (
+            join_matching_nulls(entries.where(~retires), as_lookup(retired), row, "left")
+            .where(F.isnull("retired_by") | (F.col("commit") >= F.col("retired_by")))
+            .drop("retired_by")
+        )
+
+    def ids_changed_since(self, version: int) -> DataFrame:
+        """The ``id`` of every row that has been added or taken out after ``version``."""
+        return self._stored.read_with_commit().where(F.col("commit") > version).select("id")
 
     def export_snapshot(self, path: str) -> DataFrame:
         """Freeze the accepted rows at ``path`` unless a finished export is there; read it back."""
-        snapshot = StoredTable(self._stored.spark, path, schemas.LISTINGS_RAW)
+        snapshot = snapshot_table(self._stored.spark, path)
         snapshot.write(self.read(), "ignore")
         return snapshot.read()
 

@@ -21,7 +21,7 @@ from staylake.operators.imputation import (
 )
 from staylake.operators.lookups import as_lookup
 from staylake.operators.outliers import Fences, approximate_fences, exact_fences
-from staylake.plans.bronze import KEY
+from staylake.plans.bronze import KEY, snapshot_table
 from staylake.session import run_concurrently
 
 ROOMS = ["bedrooms", "bathrooms"]
@@ -136,3 +136,12 @@ def clean_snapshots(snapshots: DataFrame, amenity_rules: DataFrame, repairs: Rep
     typed = repaired.withColumns({name: F.col(name).try_cast("int") for name in counts})
     categorized = Categorizer(amenity_rules).with_category_map(typed, "categorized_amenities", KEY)
     return categorized.select(CLEAN_COLUMNS)
+
+
+def clean_export(folder: str, amenity_rules: DataFrame, exact: bool = True) -> DataFrame:
+    """Clean an exported bronze snapshot by its own statistics, without the warehouse.
+
+    The export is only read. A missing or half-written one raises ``FileNotFoundError``.
+    """
+    snapshots = parse_snapshots(snapshot_table(amenity_rules.sparkSession, folder).read())
+    return clean_snapshots(snapshots, amenity_rules, Repairs.learn(snapshots, exact))

@@ -1,14 +1,16 @@
-"""Loading bronze one quarter at a time, and telling how far a snapshot of it lags."""
+"""Loading bronze one quarter at a time, and comparing two of its states."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake import schemas
-from staylake.operators.lookups import collect_bounded
-from staylake.plans.bronze import ACCEPTED, BronzeTable
+from staylake.functions.periods import period_label
+from staylake.operators.dimensions import resolve_keys
+from staylake.plans.bronze import ACCEPTED, KEY, BronzeTable
+from staylake.plans.warehouse import DATES, LISTINGS, Warehouse
 from staylake.session import small_table
 
 _LOAD_LOG = schemas.declare(
@@ -28,14 +30,12 @@ class Delivery(NamedTuple):
     rows: DataFrame
 
 
-def quarterly_deliveries(listings: DataFrame) -> list[Delivery]:
+def quarterly_deliveries(listings: DataFrame) -> Iterator[Delivery]:
     """Raw listings split by period, oldest first, so that a backlog can be loaded in steps."""
-    periods = sorted(collect_bounded(listings.groupBy("year", "quarter").count(), "periods"))
-
-    def rows_of(year: int, quarter: str) -> DataFrame:
-        return listings.where((F.col("year") == year) & (F.col("quarter") == quarter))
-
-    return [Delivery(year, quarter, n, rows_of(year, quarter)) for year, quarter, n in periods]
+    periods = listings.groupBy("year", "quarter").count().orderBy("year", "quarter")
+    for year, quarter, row_count in periods.toLocalIterator():
+        in_period = (F.col("year") == year) & (F.col("quarter") == quarter)
+        yield Delivery(year, quarter, row_count, listings.where(in_period))
 
 
 def load_in_turn(
@@ -78,6 +78,28 @@ def snapshot_lag(bronze: DataFrame, snapshot: DataFrame) -> DataFrame:
     )
 
 
+def prices_on_record(warehouse: Warehouse) -> DataFrame:
+    """Each bronze row's key and city, with its price in the listing facts as stored now."""
+    listings, dates = warehouse.tables(LISTINGS, DATES)
+    prices = resolve_keys(listings, date_id=dates).select("id", "date", "price_float")
+    rows = warehouse.bronze.read().select(*KEY, "city", period_label().alias("date"))
+    return rows.join(prices, ["id", "date"], "left").select(*KEY, "city", "price_float")
+
+
+def corrections(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What became of each row between two results of ``prices_on_record``."""
+    old, new = before.toDF(*KEY, "old_city", "old_price"), after.toDF(*KEY, "new_city", "new_price")
+    change = (
+        F.when(F.isnull("new_city"), "withdrawn")
+        .when(F.isnull("old_city"), "released")
+        .otherwise("kept")
+    )
+    city = F.coalesce("new_city", "old_city").alias("city")
+    return old.join(new, KEY, "full").select(
+        *KEY, city, change.alias("change"), "old_price", "new_price"
+    )
+
+
 def _accepted_by_version(bronze: BronzeTable) -> dict[int, int]:
     accepted = bronze.ledger().where(F.col("verdict") == ACCEPTED)
     return dict(accepted.groupBy("commit").count().collect())

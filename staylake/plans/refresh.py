@@ -6,29 +6,31 @@ from pyspark.sql import functions as F
 from staylake.operators.dimensions import swap_for_key
 from staylake.operators.lookups import as_lookup
 from staylake.plans import gold, silver
+from staylake.plans.building import Builder
 from staylake.plans.cleaning import ROOMS, Repairs, clean_snapshots, parse_snapshots
-from staylake.plans.warehouse import MAP_MART, Warehouse
+from staylake.plans.warehouse import MAP_MART
 from staylake.scratch import materialize
 from staylake.session import run_concurrently
 
 
-def refresh_map_mart(warehouse: Warehouse) -> DataFrame:
+def refresh_map_mart(builder: Builder) -> DataFrame:
     """Merge the rows that bronze has gained into the stored map mart, and return that mart.
 
     The result equals a full rebuild. Only two kinds of listing are cleaned again: those with a
     new row, and those whose old rows are repaired differently now that the medians and price
     fences have moved. Readers see the old mart until the merged one has passed its key check.
     """
-    version, stored = warehouse.bronze().version(), warehouse.stored(MAP_MART)
+    builder.require_same_options()
+    version, stored = builder.bronze().version(), builder.warehouse.stored(MAP_MART)
     merged_up_to = stored.progress()
     if merged_up_to is None:
-        snapshots = warehouse.snapshots()
-        rows = _mart_rows(warehouse, snapshots, warehouse.options.learn_repairs(snapshots))
-        warehouse.store(MAP_MART, rows, "fail", version)
+        snapshots = builder.snapshots()
+        rows = _mart_rows(builder, snapshots, builder.options.learn_repairs(snapshots))
+        builder.store(MAP_MART, rows, "fail", version)
     elif merged_up_to != version:
-        rows = _merged(warehouse, stored.read(), merged_up_to)
-        warehouse.store(MAP_MART, rows, "replace", version)
-    return warehouse.table(MAP_MART)
+        rows = _merged(builder, stored.read(), merged_up_to)
+        builder.store(MAP_MART, rows, "replace", version)
+    return builder.table(MAP_MART)
 
 
 def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -38,18 +40,18 @@ def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return compared.select(*earlier.columns, "price_float", "bedrooms", "seasonal_prices")
 
 
-def _merged(warehouse: Warehouse, mart: DataFrame, merged_up_to: int) -> DataFrame:
-    bronze, snapshots = warehouse.bronze(), warehouse.snapshots()
+def _merged(builder: Builder, mart: DataFrame, merged_up_to: int) -> DataFrame:
+    bronze, snapshots = builder.bronze(), builder.snapshots()
     earlier = parse_snapshots(bronze.read(merged_up_to))
     old_repairs, repairs = run_concurrently(
-        warehouse.spark, warehouse.options.learn_repairs, [earlier, snapshots]
+        builder.spark, builder.options.learn_repairs, [earlier, snapshots]
     )
-    delivered = bronze.ledger().where(F.col("commit") > merged_up_to).select("id")
+    delivered = bronze.ids_changed_since(merged_up_to)
     touched = as_lookup(
         delivered.union(_repaired_differently(earlier, old_repairs, repairs)).distinct()
     )
 
-    rebuilt = _mart_rows(warehouse, snapshots.join(touched, "id", "left_semi"), repairs)
+    rebuilt = _mart_rows(builder, snapshots.join(touched, "id", "left_semi"), repairs)
     return mart.join(touched, "id", "left_anti").unionByName(rebuilt)
 
 
@@ -62,16 +64,16 @@ def _repaired_differently(snapshots: DataFrame, old: Repairs, new: Repairs) -> D
     return second.where(~outcome.eqNullSafe(F.col("old_outcome"))).select("id")
 
 
-def _mart_rows(warehouse: Warehouse, snapshots: DataFrame, repairs: Repairs) -> DataFrame:
+def _mart_rows(builder: Builder, snapshots: DataFrame, repairs: Repairs) -> DataFrame:
     """The mart rows of the listings whose whole history is in ``snapshots``."""
-    cleaned = clean_snapshots(snapshots, warehouse.inputs.read("amenity_rules"), repairs)
-    periods = materialize(silver.period_dimension(warehouse.snapshots()))
+    cleaned = clean_snapshots(snapshots, builder.inputs.read("amenity_rules"), repairs)
+    periods = materialize(silver.period_dimension(builder.snapshots()))
     place = ["city_name", "neighbourhood"]
-    records = warehouse.inputs.read("boundaries_raw").drop("geometry")
-    boundaries = silver.keyed_boundaries(records, warehouse.options.names_per_city)
+    records = builder.inputs.read("boundaries_raw").drop("geometry")
+    boundaries = silver.keyed_boundaries(records, builder.options.names_per_city)
     named = (
         swap_for_key(cleaned, periods, "date")
         .withColumnRenamed("city", "city_name")
         .join(as_lookup(boundaries.select(*place, "neighbourhood_id")), place)
     )
-    return gold.map_mart(named, warehouse.options.pick)
+    return gold.map_mart(named, builder.options.pick)

@@ -1,10 +1,18 @@
-"""The reports that need nothing but a warehouse, by the names that the command line knows."""
+"""Reports on a stored warehouse, by the names that the command line knows. None writes a table."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from staylake.plans import audits, boundaries, marker_clusters, markets, neighbourhoods, price_map
+from staylake.plans import (
+    audits,
+    boundaries,
+    comparisons,
+    marker_clusters,
+    markets,
+    neighbourhoods,
+    price_map,
+)
 from staylake.plans.warehouse import (
     EARNINGS_MART,
     HOST_ACTIVITY,
@@ -15,32 +23,40 @@ from staylake.plans.warehouse import (
     UNMATCHED,
     Warehouse,
 )
+from staylake.sources.inputs import Inputs
 
 Report = Callable[[Warehouse], DataFrame]
+Audit = Callable[[Warehouse, Inputs], DataFrame]
 
 
 def _of_tables(report: Callable[..., DataFrame], *names: str) -> Report:
     return lambda warehouse: report(*warehouse.tables(*names))
 
 
-def _of_snapshots(report: Callable[[DataFrame, DataFrame], DataFrame], raw_table: str) -> Report:
-    return lambda warehouse: report(warehouse.snapshots(), warehouse.inputs.read(raw_table))
+def _of_snapshots(report: Callable[[DataFrame, DataFrame], DataFrame], raw_table: str) -> Audit:
+    return lambda warehouse, inputs: report(warehouse.snapshots(), inputs.read(raw_table))
 
 
-REPORTS: dict[str, Report] = {
+# These hold the warehouse against the raw tables.
+AUDITS: dict[str, Audit] = {
     "funnel": audits.funnel,
-    "quarantine": lambda warehouse: warehouse.bronze().quarantine(),
-    "unmatched": lambda warehouse: warehouse.table(UNMATCHED),
     "calendar-orphans": audits.orphaned_calendars,
     "locations": _of_snapshots(boundaries.located_snapshots, "boundaries_raw"),
     "rule-usage": _of_snapshots(audits.rule_usage, "amenity_rules"),
     "uncategorized": _of_snapshots(audits.uncategorized_tokens, "amenity_rules"),
+}
+
+REPORTS: dict[str, Report] = {
+    "quarantine": lambda warehouse: warehouse.bronze.quarantine(),
+    "unmatched": lambda warehouse: warehouse.table(UNMATCHED),
     "profiles": _of_tables(neighbourhoods.profiles, EARNINGS_MART),
     "price-boxes": _of_tables(neighbourhoods.price_boxes, EARNINGS_MART),
     "earnings": _of_tables(markets.listing_earnings, EARNINGS_MART),
     "best-neighbourhoods": _of_tables(markets.neighbourhood_ranking, EARNINGS_MART),
     "seasons": _of_tables(markets.seasonal_trends, EARNINGS_MART),
     "price-bands": _of_tables(markets.band_mix, SEARCH_MART),
+    "best-value": _of_tables(comparisons.value_for_money, SEARCH_MART),
+    "competitors": _of_tables(comparisons.closest_competitors, EARNINGS_MART),
     "price-changes": _of_tables(markets.price_changes, LISTINGS),
     "hosts": _of_tables(markets.portfolios, LISTINGS, HOST_DETAILS, HOST_ACTIVITY),
     "map-prices": _of_tables(price_map.prices_for_every_filter, MAP_MART),

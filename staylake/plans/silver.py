@@ -15,6 +15,12 @@ from staylake.operators.lookups import broadcast_if_small
 from staylake.operators.ranking import first_per_key
 
 
+def dimension_members(snapshots: DataFrame) -> DataFrame:
+    """The few distinct rows from which the four dimensions below can be built just as well."""
+    columns = ["city", "property_type", "room_type", "year", "quarter", "date"]
+    return snapshots.select(columns).distinct()
+
+
 def city_dimension(snapshots: DataFrame) -> DataFrame:
     return build_dimension(snapshots.withColumnRenamed("city", "city_name"), "city_name", "city_id")
 

@@ -1,28 +1,24 @@
-"""The warehouse: which tables there are, what they are made from, and building them."""
+"""The warehouse as its readers see it: its tables, and what was last stored in each."""
 
-import logging
-import threading
+import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from functools import reduce
-from operator import call
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staylake import schemas
 from staylake.operators.keys import require_keys
-from staylake.plans import gold, silver
-from staylake.plans.availability import calendar_counts
 from staylake.plans.bronze import BronzeTable
-from staylake.plans.cleaning import Repairs, clean_snapshots, parse_snapshots
-from staylake.session import run_concurrently
-from staylake.sources.inputs import Inputs
+from staylake.plans.cleaning import Repairs, parse_snapshots
+from staylake.plans.gold import Pick
+from staylake.sources.commits import CommitFolder
+from staylake.sources.files import Folder
 from staylake.sources.tables import StoredTable, WriteMode
 
-logger = logging.getLogger(__name__)
-
 BRONZE = "bronze.listings_raw"
 CALENDAR = "silver.calendar"
 CITIES = "silver.city"
@@ -38,13 +34,15 @@ EARNINGS_MART = "gold.earnings_summary"
 SEARCH_MART = "gold.recommendations_summary"
 UNMATCHED = "rejects.unmatched_listings"
 
+_OPTIONS_FILE = "options.json"
+
 
 @dataclass(frozen=True)
 class BuildOptions:
-    """Choices that shape a warehouse's tables; after changing one, call ``rebuild``."""
+    """Choices that shape a warehouse's tables. They are stored with it."""
 
     # Which of a listing's snapshots speaks for it in the marts.
-    pick: gold.Pick = "oldest"
+    pick: Pick = "oldest"
     # Whether several cities may each have a neighbourhood of one name. If not, the first has it.
     names_per_city: bool = False
     # Whether room medians and price fences are exact or come from sketches.
@@ -53,49 +51,102 @@ class BuildOptions:
     def learn_repairs(self, snapshots: DataFrame) -> Repairs:
         return Repairs.learn(snapshots, self.exact_statistics)
 
+    def save(self, spark: SparkSession, root: str) -> None:
+        def write(location: str) -> None:
+            Folder(spark, location).write_text(_OPTIONS_FILE, json.dumps(asdict(self)))
+
+        CommitFolder(spark, f"{root}/options").publish(write, replaces=True)
+
+    @classmethod
+    def load(cls, spark: SparkSession, root: str) -> Self | None:
+        """The options of the warehouse at ``root``; None if it has no silver or gold table yet."""
+        commits = CommitFolder(spark, f"{root}/options")
+        if latest := commits.latest():
+            folder = Folder(spark, commits.location(latest))
+            return cls(**json.loads(folder.read_text(_OPTIONS_FILE)))
+        return None
+
 
 @dataclass(frozen=True)
 class Table:
-    """How a table is computed and what must hold before it is published."""
+    """How a table is laid out, and what must hold before it is published."""
 
     schema: StructType
-    compute: Callable[["Warehouse"], DataFrame]
     key: Sequence[str] = ()
     foreign_keys: Mapping[str, str] = field(default_factory=dict)
-    # Files are sorted by these columns, so that filters on them skip most of each file.
+    partition_by: Sequence[str] = ()
     sorted_by: Sequence[str] = ()
     if_exists: WriteMode = "fail"
 
 
+TABLES = {
+    CALENDAR: Table(schemas.CALENDAR),
+    CITIES: Table(schemas.CITY, ["city_id"]),
+    PROPERTY_TYPES: Table(schemas.PROPERTY_TYPES, ["property_id"]),
+    ROOM_TYPES: Table(schemas.ROOM_TYPES, ["room_type_id"]),
+    DATES: Table(schemas.DATES, ["date_id"]),
+    NEIGHBOURHOODS: Table(schemas.NEIGHBOURHOODS, ["neighbourhood_id"], {"city_id": CITIES}),
+    HOST_DETAILS: Table(schemas.HOST_DETAILS, ["host_id"], if_exists="replace"),
+    HOST_ACTIVITY: Table(
+        schemas.HOST_ACTIVITY,
+        key=["listing_id", "date_id"],
+        foreign_keys={"host_id": HOST_DETAILS, "date_id": DATES},
+        if_exists="replace",
+    ),
+    LISTINGS: Table(
+        schemas.LISTINGS,
+        key=["id", "date_id"],
+        foreign_keys={
+            "city_id": CITIES,
+            "property_id": PROPERTY_TYPES,
+            "room_type_id": ROOM_TYPES,
+            "neighbourhood_id": NEIGHBOURHOODS,
+            "date_id": DATES,
+        },
+    ),
+    UNMATCHED: Table(schemas.UNMATCHED_LISTINGS, ["id", "date"]),
+    MAP_MART: Table(
+        schemas.LISTINGS_AGGREGATED, ["id"], partition_by=["city_name"], sorted_by=["accommodates"]
+    ),
+    EARNINGS_MART: Table(schemas.EARNINGS_SUMMARY, ["id", "season"]),
+    SEARCH_MART: Table(
+        schemas.RECOMMENDATIONS_SUMMARY,
+        key=["id", "season"],
+        partition_by=["city_name"],
+        sorted_by=["accommodates"],
+    ),
+}
+
+
 class Warehouse:
-    """The bronze, silver and gold tables under ``root``, built from the raw tables on demand.
+    """The bronze, silver and gold tables under ``root``, each as it was last committed.
 
-    Each table remembers the bronze version that it was built from. It is built when it is missing
-    and again only after bronze has grown, so a stopped build resumes where it was and a finished
-    one is left alone.
+    Reading needs no raw files and never builds or changes a table, however far bronze has moved
+    on. A missing table raises ``FileNotFoundError``. ``building.Builder`` does the writing.
     """
 
-    def __init__(self, inputs: Inputs, root: str, options: BuildOptions = BuildOptions()):
-        self.spark = inputs.spark
-        self.inputs = inputs
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
         self.root = str(root).rstrip("/")
-        self.options = options
-        self._bronze = BronzeTable(self.spark, self.path(BRONZE))
-        self._locks = {name: threading.Lock() for name in [BRONZE, *TABLES]}
-        self._opened: dict[str, tuple[int, DataFrame]] = {}
+        self.bronze = BronzeTable(spark, self.path(BRONZE))
+        self._opened: dict[str, tuple[object, DataFrame]] = {}
 
-    def build(self) -> None:
-        """Bring every table up to date; those that do not need each other are built together."""
-        self.bronze()
-        self.tables(*TABLES)
+    def table(self, name: str) -> DataFrame:
+        """A table's rows. Its files are listed once per commit; on an object store that is slow."""
+        if name == BRONZE:
+            return self.bronze.read()
+        stored = self.stored(name)
+        commit = stored.commits.stamp()
+        if name not in self._opened or self._opened[name][0] != commit:
+            self._opened[name] = commit, stored.read()
+        return self._opened[name][1]
 
-    def rebuild(self) -> None:
-        """Build silver and gold afresh, after rules, boundaries, calendar or options have changed.
+    def tables(self, *names: str) -> list[DataFrame]:
+        return [self.table(name) for name in names]
 
-        If this is stopped, ``build`` finishes it.
-        """
-        self.bronze().advance_version()
-        self.build()
+    def snapshots(self) -> DataFrame:
+        """The priced bronze rows with parsed fields. They are not stored."""
+        return parse_snapshots(self.bronze.read())
 
     def row_counts(self) -> DataFrame:
         """The ``layer``, ``table_name`` and ``row_count`` of each bronze, silver and gold table."""
@@ -106,180 +157,38 @@ class Warehouse:
         counts = [counted(name) for name in [BRONZE, *TABLES] if name != UNMATCHED]
         return reduce(DataFrame.union, counts).toDF("layer", "table_name", "row_count")
 
-    def append(self, delivery: DataFrame) -> None:
-        """Load more listing snapshots into bronze, which puts the tables above it out of date."""
-        self._bronze.load(delivery, self.inputs.read("blocked_listings"))
-        self._opened.pop(BRONZE, None)
-        logger.info("Loaded a delivery into %s", BRONZE)
-
-    def bronze(self) -> BronzeTable:
-        """The bronze table, loaded from the raw listings if it is missing."""
-        with self._locks[BRONZE]:
-            if not self._bronze.version():
-                self.append(self.inputs.read("listings_raw"))
-        return self._bronze
-
-    def snapshots(self) -> DataFrame:
-        """The priced bronze rows with parsed fields. They are not stored."""
-        bronze = self.bronze()
-        with self._locks[BRONZE]:
-            return self._open(BRONZE, bronze.version(), lambda: parse_snapshots(bronze.read()))
-
-    def cleaned(self) -> DataFrame:
-        """The snapshots, fully cleaned. They are stored only as the listing facts."""
-        snapshots, rules = self.snapshots(), self.inputs.read("amenity_rules")
-        return clean_snapshots(snapshots, rules, self.options.learn_repairs(snapshots))
-
-    def table(self, name: str) -> DataFrame:
-        """A stored table, built first if it is missing or out of date."""
-        if name == BRONZE:
-            return self.bronze().read()
-        stored = self.stored(name)
-        with self._locks[name]:
-            version, built = self._bronze.version(), stored.commits.latest()
-            if built is None or built.progress != version:
-                rows = TABLES[name].compute(self)
-                self.store(name, rows, "replace" if built else None, version)
-                built = stored.commits.latest()
-            return self._open(name, built.number, stored.read)
-
-    def tables(self, *names: str) -> list[DataFrame]:
-        """Several tables; those that have to be built are built side by side."""
-        return run_concurrently(self.spark, self.table, names, at_once=len(names))
+    def out_of_date(self) -> list[str]:
+        """The stored tables that were built before bronze last changed."""
+        version = self.bronze.version()
+        return [name for name in TABLES if self.stored(name).progress() not in (None, version)]
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}"
 
     def stored(self, name: str) -> StoredTable:
-        """A table's files as they are, without building anything."""
-        return StoredTable(self.spark, self.path(name), TABLES[name].schema)
-
-    def store(
-        self, name: str, rows: DataFrame, mode: WriteMode | None = None, version: int = 0
-    ) -> None:
-        """Publish ``rows`` as a table, provided that its primary and foreign keys hold.
-
-        Unless ``mode`` says otherwise, the host tables are replaced and the others protected.
-        ``version`` is the bronze version that the rows came from, if not the current one.
-        """
         table = TABLES[name]
+        layout = table.partition_by, table.sorted_by
+        return StoredTable(self.spark, self.path(name), table.schema, *layout)
+
+
+def publish_table(
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    parent_table: Callable[[str], DataFrame],
+    mode: WriteMode | None = None,
+    version: int = 0,
+) -> None:
+    """Store ``rows`` as a table, provided that its primary and foreign keys hold.
+
+    Unless ``mode`` says otherwise, the host tables are replaced and the others protected.
+    ``version`` is the bronze version that the rows came from.
+    """
+    table = TABLES[name]
 
-        def check(written: DataFrame) -> None:
-            require_keys(written, table.key, self.parents(name))
-
-        if table.sorted_by:
-            rows = rows.sortWithinPartitions(*table.sorted_by)
-        self.stored(name).write(
-            rows,
-            mode or table.if_exists,
-            check=check if table.key else None,
-            progress=version or self._bronze.version(),
-        )
-        self._opened.pop(name, None)
-        logger.info("Stored %s", name)
-
-    def parents(self, name: str) -> dict[str, DataFrame]:
-        """The table that each foreign key column of a table points to."""
-        return {column: self.table(parent) for column, parent in TABLES[name].foreign_keys.items()}
-
-    def _open(self, name: str, commit: int, read: Callable[[], DataFrame]) -> DataFrame:
-        """List a table's files only once per commit; on an object store that is slow."""
-        if name not in self._opened or self._opened[name][0] != commit:
-            self._opened[name] = commit, read()
-        return self._opened[name][1]
-
-
-def _neighbourhoods(warehouse: Warehouse) -> DataFrame:
-    records = warehouse.inputs.read("boundaries_raw")
-    boundaries = silver.keyed_boundaries(records, warehouse.options.names_per_city)
-    return silver.neighbourhood_dimension(boundaries, warehouse.table(CITIES))
-
-
-def _listing_facts(warehouse: Warehouse) -> DataFrame:
-    names = [CITIES, PROPERTY_TYPES, ROOM_TYPES, DATES, NEIGHBOURHOODS]
-    parts = [warehouse.cleaned, lambda: warehouse.tables(*names)]
-    cleaned, dimensions = run_concurrently(warehouse.spark, call, parts)
-    return silver.listing_facts(cleaned, *dimensions)
-
-
-def _unmatched(warehouse: Warehouse) -> DataFrame:
-    snapshots, boundaries = warehouse.snapshots(), warehouse.inputs.read("boundaries_raw")
-    return silver.unmatched_snapshots(snapshots, boundaries, warehouse.options.names_per_city)
-
-
-def _mart(build: Callable[..., DataFrame], *others: str) -> Callable[[Warehouse], DataFrame]:
-    """Feed a mart with the named listing facts and the ``others`` that it needs."""
-    star = [LISTINGS, CITIES, PROPERTY_TYPES, ROOM_TYPES, NEIGHBOURHOODS]
-
-    def compute(warehouse: Warehouse) -> DataFrame:
-        tables = warehouse.tables(*star, *others)
-        named = gold.named_listings(*tables[: len(star)])
-        return build(named, *tables[len(star) :], pick=warehouse.options.pick)
-
-    return compute
-
+    def check(written: DataFrame) -> None:
+        parents = {column: parent_table(parent) for column, parent in table.foreign_keys.items()}
+        require_keys(written, table.key, parents)
 
-TABLES = {
-    CALENDAR: Table(schemas.CALENDAR, lambda w: calendar_counts(w.inputs.read("calendar_raw"))),
-    CITIES: Table(schemas.CITY, lambda w: silver.city_dimension(w.snapshots()), ["city_id"]),
-    PROPERTY_TYPES: Table(
-        schemas.PROPERTY_TYPES,
-        lambda w: silver.property_type_dimension(w.snapshots()),
-        key=["property_id"],
-    ),
-    ROOM_TYPES: Table(
-        schemas.ROOM_TYPES,
-        lambda w: silver.room_type_dimension(w.snapshots()),
-        key=["room_type_id"],
-    ),
-    DATES: Table(schemas.DATES, lambda w: silver.period_dimension(w.snapshots()), ["date_id"]),
-    NEIGHBOURHOODS: Table(
-        schemas.NEIGHBOURHOODS,
-        _neighbourhoods,
-        key=["neighbourhood_id"],
-        foreign_keys={"city_id": CITIES},
-    ),
-    HOST_DETAILS: Table(
-        schemas.HOST_DETAILS,
-        lambda w: silver.host_dimension(w.snapshots()),
-        key=["host_id"],
-        if_exists="replace",
-    ),
-    HOST_ACTIVITY: Table(
-        schemas.HOST_ACTIVITY,
-        lambda w: silver.host_activity_facts(w.snapshots(), w.table(DATES)),
-        key=["listing_id", "date_id"],
-        foreign_keys={"host_id": HOST_DETAILS, "date_id": DATES},
-        if_exists="replace",
-    ),
-    LISTINGS: Table(
-        schemas.LISTINGS,
-        _listing_facts,
-        key=["id", "date_id"],
-        foreign_keys={
-            "city_id": CITIES,
-            "property_id": PROPERTY_TYPES,
-            "room_type_id": ROOM_TYPES,
-            "neighbourhood_id": NEIGHBOURHOODS,
-            "date_id": DATES,
-        },
-    ),
-    UNMATCHED: Table(schemas.UNMATCHED_LISTINGS, _unmatched, key=["id", "date"]),
-    MAP_MART: Table(
-        schemas.LISTINGS_AGGREGATED,
-        _mart(gold.map_mart),
-        key=["id"],
-        sorted_by=["city_name", "accommodates"],
-    ),
-    EARNINGS_MART: Table(
-        schemas.EARNINGS_SUMMARY,
-        _mart(gold.earnings_mart, HOST_ACTIVITY, CALENDAR),
-        key=["id", "season"],
-    ),
-    SEARCH_MART: Table(
-        schemas.RECOMMENDATIONS_SUMMARY,
-        _mart(gold.search_mart, HOST_DETAILS, HOST_ACTIVITY),
-        key=["id", "season"],
-        sorted_by=["city_name", "accommodates"],
-    ),
-}
+    stored = warehouse.stored(name)
+    stored.write(rows, mode or table.if_exists, check if table.key else None, progress=version)

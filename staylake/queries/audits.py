@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staylake.plans import audits
-from staylake.queries.workspace import warehouse_of
+from staylake.plans.warehouse import CALENDAR, LISTINGS, UNMATCHED
+from staylake.queries.workspace import builder_of
 from staylake.sources.inputs import Inputs
 
 
@@ -16,22 +17,26 @@ def bronze_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar's ids without a listing fact, and why."""
-    return audits.orphaned_calendars(warehouse_of(spark, data_dir))
+    builder = builder_of(spark, data_dir)
+    builder.tables(CALENDAR, LISTINGS)
+    return audits.orphaned_calendars(builder.warehouse, builder.inputs)
 
 
 def load_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each stage removed between the raw file and the facts."""
-    return audits.funnel(warehouse_of(spark, data_dir))
+    builder = builder_of(spark, data_dir)
+    builder.tables(LISTINGS, UNMATCHED)
+    return audits.funnel(builder.warehouse, builder.inputs)
 
 
 def uncategorized_amenities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amenity tokens that no rule catches, ranked by the listings that have them."""
-    warehouse = warehouse_of(spark, data_dir)
-    rules = warehouse.inputs.read("amenity_rules")
-    return audits.uncategorized_tokens(warehouse.snapshots(), rules)
+    builder = builder_of(spark, data_dir)
+    rules = builder.inputs.read("amenity_rules")
+    return audits.uncategorized_tokens(builder.snapshots(), rules)
 
 
 def amenity_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rules decide tokens, which are hidden by earlier ones and which never match."""
-    warehouse = warehouse_of(spark, data_dir)
-    return audits.rule_usage(warehouse.snapshots(), warehouse.inputs.read("amenity_rules"))
+    builder = builder_of(spark, data_dir)
+    return audits.rule_usage(builder.snapshots(), builder.inputs.read("amenity_rules"))

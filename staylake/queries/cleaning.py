@@ -9,26 +9,26 @@ from staylake.plans import cleaning
 from staylake.plans.audits import estimated_price_fences
 from staylake.plans.availability import calendar_counts, seasonal_availability
 from staylake.plans.bronze import KEY
-from staylake.queries.workspace import warehouse_of
+from staylake.queries.workspace import builder_of
 from staylake.sources.inputs import Inputs
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every priced snapshot with parsed fields, filled rooms, repaired price and amenities."""
-    return maps_as_json(warehouse_of(spark, data_dir).cleaned())
+    return maps_as_json(builder_of(spark, data_dir).cleaned())
 
 
 def parse_listing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned texts, season, period, joining day and missing-value marks of each snapshot."""
     texts = ["name", "description", "neighbourhood"]
     host = ["host_since", "host_response_time", "host_is_superhost"]
-    snapshots = warehouse_of(spark, data_dir).snapshots()
+    snapshots = builder_of(spark, data_dir).snapshots()
     return snapshots.select("id", "date", "season", *texts, *host, "review_missing")
 
 
 def impute_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bedrooms and bathrooms, missing ones filled with the median for the same guest count."""
-    snapshots = warehouse_of(spark, data_dir).snapshots()
+    snapshots = builder_of(spark, data_dir).snapshots()
     filled = cleaning.fill_rooms(snapshots, cleaning.room_medians(snapshots))
     flags = [f"{name}_imputed" for name in cleaning.ROOMS]
     return filled.select(*KEY, "accommodates", *cleaning.ROOMS, *flags)
@@ -36,16 +36,16 @@ def impute_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each price as parsed, and after the median has replaced those beyond the fences."""
-    snapshots = warehouse_of(spark, data_dir).snapshots()
+    snapshots = builder_of(spark, data_dir).snapshots()
     repaired = cleaning.repair_prices(snapshots, cleaning.price_fences(snapshots))
     return repaired.select(*KEY, "parsed_price", "price_float", "replaced")
 
 
 def categorize_amenities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token of every amenity list, with its position and category."""
-    warehouse = warehouse_of(spark, data_dir)
-    categorizer = Categorizer(warehouse.inputs.read("amenity_rules"))
-    return categorizer.token_rows(warehouse.snapshots(), keep=KEY)
+    builder = builder_of(spark, data_dir)
+    categorizer = Categorizer(builder.inputs.read("amenity_rules"))
+    return categorizer.token_rows(builder.snapshots(), keep=KEY)
 
 
 def availability_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +56,10 @@ def availability_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_price_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price fences from a one-pass sketch, and how many prices lie beyond them."""
-    return estimated_price_fences(warehouse_of(spark, data_dir).snapshots())
+    return estimated_price_fences(builder_of(spark, data_dir).snapshots())
 
 
 def approx_room_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median rooms per guest count, from one-pass sketches."""
-    snapshots = warehouse_of(spark, data_dir).snapshots()
+    snapshots = builder_of(spark, data_dir).snapshots()
     return approximate_group_medians(snapshots, cleaning.ROOMS, by="accommodates")

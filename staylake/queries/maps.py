@@ -6,7 +6,7 @@ from staylake.functions.json_text import maps_as_json
 from staylake.plans import boundaries, marker_clusters, price_map
 from staylake.plans.search import StayFilter
 from staylake.plans.warehouse import MAP_MART, NEIGHBOURHOODS
-from staylake.queries.workspace import table_of, warehouse_of
+from staylake.queries.workspace import builder_of, table_of
 
 MADRID_FOR_FOUR = StayFilter(city_name="Madrid", guests=4, nights=3)
 COARSE_TOLERANCE_M = 50
@@ -16,7 +16,7 @@ def price_hotspots(
     spark: SparkSession, data_dir: str, wanted: StayFilter = MADRID_FOR_FOUR, sample: bool = False
 ) -> DataFrame:
     """Every neighbourhood's shape with the mean price and band of the listings that fit."""
-    listings, neighbourhoods = warehouse_of(spark, data_dir).tables(MAP_MART, NEIGHBOURHOODS)
+    listings, neighbourhoods = builder_of(spark, data_dir).tables(MAP_MART, NEIGHBOURHOODS)
     return price_map.shaded_neighbourhoods(listings, neighbourhoods, wanted, sample)
 
 
@@ -77,6 +77,6 @@ def simplify_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def locate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boundary that contains each snapshot, compared with the one that it names."""
-    warehouse = warehouse_of(spark, data_dir)
-    records = warehouse.inputs.read("boundaries_raw")
-    return boundaries.located_snapshots(warehouse.snapshots(), records)
+    builder = builder_of(spark, data_dir)
+    records = builder.inputs.read("boundaries_raw")
+    return boundaries.located_snapshots(builder.snapshots(), records)

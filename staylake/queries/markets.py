@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylake.plans import markets, neighbourhoods
+from staylake.plans import comparisons, markets, neighbourhoods
 from staylake.plans.warehouse import (
     EARNINGS_MART,
     HOST_ACTIVITY,
@@ -11,7 +11,7 @@ from staylake.plans.warehouse import (
     MAP_MART,
     SEARCH_MART,
 )
-from staylake.queries.workspace import table_of, warehouse_of
+from staylake.queries.workspace import builder_of, table_of
 
 
 def neighbourhood_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +36,9 @@ def approx_neighbourhood_quartiles(spark: SparkSession, data_dir: str) -> DataFr
 
 def neighbourhood_amenity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of a neighbourhood's listings offer each amenity category, and at what price."""
-    warehouse = warehouse_of(spark, data_dir)
-    rules = warehouse.inputs.read("amenity_rules")
-    return neighbourhoods.amenity_coverage(warehouse.table(MAP_MART), rules)
+    builder = builder_of(spark, data_dir)
+    rules = builder.inputs.read("amenity_rules")
+    return neighbourhoods.amenity_coverage(builder.table(MAP_MART), rules)
 
 
 def observed_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +63,22 @@ def price_band_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's portfolio and market share per period."""
-    tables = warehouse_of(spark, data_dir).tables(LISTINGS, HOST_DETAILS, HOST_ACTIVITY)
+    tables = builder_of(spark, data_dir).tables(LISTINGS, HOST_DETAILS, HOST_ACTIVITY)
     return markets.portfolios(*tables)
 
 
 def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each listing's price moves from one snapshot to the next."""
     return markets.price_changes(table_of(spark, data_dir, LISTINGS))
+
+
+def best_value_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offers that no comparable one beats on price and rating, and a better deal for others."""
+    return comparisons.value_for_money(table_of(spark, data_dir, SEARCH_MART))
+
+
+def nearest_competitors(
+    spark: SparkSession, data_dir: str, count: int = comparisons.COMPETITORS
+) -> DataFrame:
+    """Each listing's nearest comparable listings in each season, and what they charge."""
+    return comparisons.closest_competitors(table_of(spark, data_dir, EARNINGS_MART), count)

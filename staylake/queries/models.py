@@ -1,9 +1,8 @@
 """Features, models and earnings estimates.
 
-MLlib runs one Spark job per level of each tree, so a full-size model takes thousands of jobs and a
-full grid search hundreds of thousands, however small the data. To answer promptly, these queries
-fit the smaller ``QUICK_BOOSTING`` and search ``QUICK_GRID``. Set ``spark.staylake.fullModels`` to
-``true`` to get the full-size defaults, which the command line always starts from.
+MLlib runs one Spark job per level of each tree, so a model with the default settings takes
+thousands of jobs and a default grid search far more, however small the data. The queries take
+``settings`` or a ``grid`` for quicker trials, and share the models that they have trained.
 """
 
 from functools import reduce
@@ -16,20 +15,12 @@ from staylake.models.encoding import Encoding
 from staylake.models.regressor import Boosting
 from staylake.models.store import ModelStore
 from staylake.models.training import OCCUPANCY, PRICE, Target
-from staylake.models.tuning import Grid, cross_validate
+from staylake.models.tuning import DEFAULT_GRIDS, Grid, cross_validate
 from staylake.plans.neighbourhoods import price_boxes
 from staylake.plans.warehouse import EARNINGS_MART
-from staylake.queries.workspace import model_store_of, table_of, warehouse_of
-
-FULL_MODELS_SETTING = "spark.staylake.fullModels"
-QUICK_BOOSTING = Boosting(trees=30, max_depth=5)
-QUICK_GRID = Grid(max_depth=(3, 6), learning_rate=(0.1, 0.01), trees=(4, 8, 12), subsample=(0.8,))
-
-
-def models_of(spark: SparkSession, data_dir: str) -> ModelStore:
-    """The models behind these queries: quick ones, unless the session asks for full size."""
-    settings = Boosting() if _wants_full_models(spark) else QUICK_BOOSTING
-    return model_store_of(spark, data_dir, settings)
+from staylake.queries.workspace import builder_of, model_store_of, table_of
+from staylake.scratch import materialize
+from staylake.sources.inputs import Inputs
 
 
 def distance_to_center(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,17 +37,17 @@ def outlier_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The examples of the price model."""
-    return features.price_examples(table_of(spark, data_dir, EARNINGS_MART))
+    return features.price_examples(_candidates(spark, data_dir))
 
 
 def incomplete_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the models cannot learn from, and the values that each lacks."""
-    return features.incomplete_examples(table_of(spark, data_dir, EARNINGS_MART))
+    return features.incomplete_examples(_candidates(spark, data_dir))
 
 
 def occupancy_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The examples of the occupancy model."""
-    return features.occupancy_examples(table_of(spark, data_dir, EARNINGS_MART))
+    return features.occupancy_examples(_candidates(spark, data_dir))
 
 
 def occupancy_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +59,9 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each price example's indicators as a row of digits, and the names of those that are set."""
     examples = price_features(spark, data_dir)
     encoding = Encoding.fit(examples, features.NUMERIC, features.CATEGORICAL)
-    return examples.select(
+    return encoding.with_positions(examples).select(
         *features.ROW_KEY,
-        F.array_join(encoding.indicators().cast("array<string>"), "").alias("indicators"),
+        encoding.indicator_digits().alias("indicators"),
         F.array_join(encoding.active_indicators(), "|").alias("active"),
     )
 
@@ -84,29 +75,39 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def train_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_price_model(
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
+) -> DataFrame:
     """Train and save the price model, and predict every example."""
-    return _predictions(models_of(spark, data_dir), PRICE)
+    return _predictions(model_store_of(spark, data_dir, settings), PRICE)
 
 
-def train_occupancy_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_occupancy_model(
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
+) -> DataFrame:
     """Train and save the occupancy model, and predict every example."""
-    return _predictions(models_of(spark, data_dir), OCCUPANCY)
+    return _predictions(model_store_of(spark, data_dir, settings), OCCUPANCY)
 
 
-def tune_price_model(spark: SparkSession, data_dir: str, grid: Grid | None = None) -> DataFrame:
+def tune_price_model(
+    spark: SparkSession, data_dir: str, grid: Grid = DEFAULT_GRIDS[PRICE.name]
+) -> DataFrame:
     """Settings of the price model, ranked by their cross-validated error."""
-    return _tune(spark, data_dir, PRICE, grid)
+    return cross_validate(materialize(_candidates(spark, data_dir)), PRICE, grid)
 
 
-def tune_occupancy_model(spark: SparkSession, data_dir: str, grid: Grid | None = None) -> DataFrame:
+def tune_occupancy_model(
+    spark: SparkSession, data_dir: str, grid: Grid = DEFAULT_GRIDS[OCCUPANCY.name]
+) -> DataFrame:
     """Settings of the occupancy model, ranked by their cross-validated error."""
-    return _tune(spark, data_dir, OCCUPANCY, grid)
+    return cross_validate(materialize(_candidates(spark, data_dir)), OCCUPANCY, grid)
 
 
-def model_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_error_report(
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
+) -> DataFrame:
     """Both models' errors on the test rows, beside those of predicting the mean."""
-    store = models_of(spark, data_dir)
+    store = model_store_of(spark, data_dir, settings)
     store.models(PRICE, OCCUPANCY)
     reports = (
         training.error_report(_predictions(store, target)).select(F.lit(name).alias("model"), "*")
@@ -115,50 +116,54 @@ def model_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, reports)
 
 
-def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_saved_model(
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
+) -> DataFrame:
     """Every listing's price beside what the reloaded price model expects."""
-    store = models_of(spark, data_dir)
+    store = model_store_of(spark, data_dir, settings)
     return training.price_gaps(store.warehouse.table(EARNINGS_MART), store.model(PRICE))
 
 
 def scenario_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model inputs of each planned home in each season, and whether they can be scored."""
-    warehouse = warehouse_of(spark, data_dir)
     examples = occupancy_features(spark, data_dir)
     encoding = Encoding.fit(examples, OCCUPANCY.numeric, features.CATEGORICAL)
-    scenarios = warehouse.inputs.read("host_scenarios")
-    return estimates.model_inputs(scenarios, estimates.known_places(warehouse), encoding)
+    places = estimates.known_places(builder_of(spark, data_dir).warehouse)
+    return estimates.model_inputs(_scenarios(spark, data_dir), places, encoding)
 
 
-def forecast_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_seasons(
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
+) -> DataFrame:
     """Predicted price, occupancy and monthly earnings of each planned home in each season."""
-    store = models_of(spark, data_dir)
-    return store.estimator().forecast(store.warehouse.inputs.read("host_scenarios"))
+    estimator = model_store_of(spark, data_dir, settings).estimator()
+    return estimator.forecast(_scenarios(spark, data_dir))
 
 
-def estimate_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_earnings(
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
+) -> DataFrame:
     """Each planned home's range of earnings, beside the figures of its neighbourhood."""
-    store = models_of(spark, data_dir)
-    return store.estimator().estimate(store.warehouse.inputs.read("host_scenarios"))
+    estimator = model_store_of(spark, data_dir, settings).estimator()
+    return estimator.estimate(_scenarios(spark, data_dir))
 
 
-def forecast_price_standing(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_price_standing(
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
+) -> DataFrame:
     """Where each planned home's predicted prices stand among those of its neighbourhood."""
-    store = models_of(spark, data_dir)
-    boxes = price_boxes(store.warehouse.table(EARNINGS_MART))
-    return store.estimator().price_standing(store.warehouse.inputs.read("host_scenarios"), boxes)
+    estimator = model_store_of(spark, data_dir, settings).estimator()
+    boxes = price_boxes(table_of(spark, data_dir, EARNINGS_MART))
+    return estimator.price_standing(_scenarios(spark, data_dir), boxes)
 
 
-def _wants_full_models(spark: SparkSession) -> bool:
-    return spark.conf.get(FULL_MODELS_SETTING, "false").lower() == "true"
+def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.candidate_rows(table_of(spark, data_dir, EARNINGS_MART))
 
 
-def _predictions(store: ModelStore, target: Target) -> DataFrame:
-    earnings = store.warehouse.table(EARNINGS_MART)
-    return training.predict_examples(earnings, target, store.model(target))
+def _scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Inputs(spark, data_dir).read("host_scenarios")
 
 
-def _tune(spark: SparkSession, data_dir: str, target: Target, grid: Grid | None) -> DataFrame:
-    if grid is None and not _wants_full_models(spark):
-        grid = QUICK_GRID
-    return cross_validate(table_of(spark, data_dir, EARNINGS_MART), target, grid)
+def _predictions(store: ModelStore, target: Target) -> DataFrame:
+    return training.predict_examples(store.candidates(), target, store.model(target))

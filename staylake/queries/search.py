@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staylake.plans import search
 from staylake.plans.search_requests import answer_requests
 from staylake.plans.warehouse import CITIES, LISTINGS, NEIGHBOURHOODS, ROOM_TYPES, SEARCH_MART
-from staylake.queries.workspace import table_of, warehouse_of
+from staylake.queries.workspace import builder_of, table_of
 
 FAMILY_STAY = search.StayFilter(
     city_name="Madrid",
@@ -40,8 +40,8 @@ def paginate_results(
 
 def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page that each row of the request table asks for."""
-    warehouse = warehouse_of(spark, data_dir)
-    return answer_requests(warehouse.table(SEARCH_MART), warehouse.inputs.read("search_requests"))
+    builder = builder_of(spark, data_dir)
+    return answer_requests(builder.table(SEARCH_MART), builder.inputs.read("search_requests"))
 
 
 def search_by_amenities(
@@ -59,13 +59,13 @@ def search_by_amenities(
 
 def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The choices of the search and map forms, in display order."""
-    tables = warehouse_of(spark, data_dir).tables(CITIES, ROOM_TYPES, LISTINGS, SEARCH_MART)
+    tables = builder_of(spark, data_dir).tables(CITIES, ROOM_TYPES, LISTINGS, SEARCH_MART)
     return search.form_choices(*tables)
 
 
 def city_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's neighbourhoods with their ids."""
-    tables = warehouse_of(spark, data_dir).tables(NEIGHBOURHOODS, CITIES)
+    tables = builder_of(spark, data_dir).tables(NEIGHBOURHOODS, CITIES)
     return search.neighbourhoods_by_city(*tables)
 
 

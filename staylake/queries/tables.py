@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.functions.json_text import maps_as_json
+from staylake.plans import silver
 from staylake.plans import warehouse as tables
 from staylake.plans.boundaries import with_shape_measures
-from staylake.plans.warehouse import Warehouse
-from staylake.queries.workspace import table_of, warehouse_of
+from staylake.plans.warehouse import Warehouse, publish_table
+from staylake.queries.workspace import builder_of, table_of
 from staylake.scratch import scratch_path
-from staylake.sources.boundary_csv import write_boundary_csv
-from staylake.sources.inputs import Inputs
+from staylake.sources.boundary_csv import read_boundary_csv, write_boundary_csv
 
 BRONZE_SUMMARY = ["id", "quarter", "year", "city", "host_id", "last_scraped"]
 
@@ -25,7 +25,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct rows that the load rejected, how often each came, and the reason."""
-    rejected = warehouse_of(spark, data_dir).bronze().quarantine()
+    rejected = builder_of(spark, data_dir).bronze().quarantine()
     return rejected.select(*BRONZE_SUMMARY, "price", "copies", "reason")
 
 
@@ -41,7 +41,7 @@ def silver_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
         "property_type": tables.PROPERTY_TYPES,
         "room_type": tables.ROOM_TYPES,
     }
-    stored = warehouse_of(spark, data_dir).tables(*names.values())
+    stored = builder_of(spark, data_dir).tables(*names.values())
     labelled = (rows.select(F.lit(label), "*") for label, rows in zip(names, stored))
     return reduce(DataFrame.union, labelled).toDF("dimension", "id", "value")
 
@@ -56,12 +56,14 @@ def silver_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The size of each shape stands in place of its coordinates.
     """
-    root = scratch_path(spark, "warehouse")
-    boundary_csv = f"{root}/boundaries.csv"
-    write_boundary_csv(Inputs(spark, data_dir).read("boundaries_raw"), boundary_csv)
-    warehouse = Warehouse(Inputs(spark, data_dir, boundary_csv), root)
-
-    neighbourhoods = warehouse.table(tables.NEIGHBOURHOODS)
+    shared, own = builder_of(spark, data_dir), Warehouse(spark, scratch_path(spark, "boundaries"))
+    boundary_csv = f"{own.root}/boundaries.csv"
+    write_boundary_csv(shared.inputs.read("boundaries_raw"), boundary_csv)
+    boundaries = silver.keyed_boundaries(read_boundary_csv(spark, boundary_csv))
+    rows = silver.neighbourhood_dimension(boundaries, shared.table(tables.CITIES))
+    publish_table(own, tables.NEIGHBOURHOODS, rows, parent_table=shared.table)
+
+    neighbourhoods = own.table(tables.NEIGHBOURHOODS)
     described = neighbourhoods.drop("geometry").columns
     return with_shape_measures(neighbourhoods).select(*described, "polygons", "rings", "vertices")
 
@@ -103,6 +105,6 @@ def gold_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build everything, and count the rows of each bronze, silver and gold table."""
-    warehouse = warehouse_of(spark, data_dir)
-    warehouse.build()
-    return warehouse.row_counts()
+    builder = builder_of(spark, data_dir)
+    builder.build()
+    return builder.warehouse.row_counts()

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylake.models.regressor import Boosting
 from staylake.models.store import ModelStore
-from staylake.plans.warehouse import Warehouse
+from staylake.plans.building import Builder
+from staylake.plans.warehouse import EARNINGS_MART
 from staylake.scratch import shared_folder
 from staylake.sources.inputs import Inputs
 
@@ -16,30 +17,31 @@ from staylake.sources.inputs import Inputs
 _OPEN_LOCK = threading.Lock()
 
 
-def warehouse_of(spark: SparkSession, data_dir: str) -> Warehouse:
-    """This application's warehouse for the raw tables as they are now."""
+def builder_of(spark: SparkSession, data_dir: str) -> Builder:
+    """The builder of this application's warehouse for the raw tables as they are now."""
     root = f"{shared_folder(spark)}/warehouse-{Inputs(spark, data_dir).fingerprint()}"
     with _OPEN_LOCK:
-        return _open_warehouse(spark, str(data_dir), root)
+        return _open_builder(spark, str(data_dir), root)
 
 
 def table_of(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return warehouse_of(spark, data_dir).table(name)
+    return builder_of(spark, data_dir).table(name)
 
 
 def model_store_of(spark: SparkSession, data_dir: str, settings: Boosting) -> ModelStore:
     """The scratch warehouse's models with these settings, trained and saved on first use."""
-    warehouse = warehouse_of(spark, data_dir)
+    builder = builder_of(spark, data_dir)
+    builder.table(EARNINGS_MART)
     with _OPEN_LOCK:
-        return _open_models(warehouse, settings)
+        return _open_models(builder, settings)
 
 
 @lru_cache(maxsize=8)
-def _open_warehouse(spark: SparkSession, data_dir: str, root: str) -> Warehouse:
-    return Warehouse(Inputs(spark, data_dir), root)
+def _open_builder(spark: SparkSession, data_dir: str, root: str) -> Builder:
+    return Builder(Inputs(spark, data_dir), root)
 
 
 @lru_cache(maxsize=8)
-def _open_models(warehouse: Warehouse, settings: Boosting) -> ModelStore:
+def _open_models(builder: Builder, settings: Boosting) -> ModelStore:
     name = "-".join(map(str, astuple(settings)))
-    return ModelStore(warehouse, f"{warehouse.root}/models-{name}", settings)
+    return ModelStore(builder.warehouse, f"{builder.root}/models-{name}", settings)

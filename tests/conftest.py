@@ -1,6 +1,8 @@
 import os
+from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from staylake.session import start_session
 from tests import made_up
@@ -51,6 +53,31 @@ def as_on_a_cluster(configure):
     )
 
 
+@pytest.fixture(scope="session")
+def stored_plans(spark):
+    """Records the physical plan of every result that is written or checkpointed meanwhile."""
+    frame = type(spark.range(0))
+
+    @contextmanager
+    def recording():
+        plans = []
+
+        def recorded(store, rows_of):
+            def record_and_store(target, *args, **options):
+                plans.append(rows_of(target)._jdf.queryExecution().executedPlan().toString())
+                return store(target, *args, **options)
+
+            return record_and_store
+
+        with pytest.MonkeyPatch.context() as patch:
+            write = recorded(DataFrameWriter.parquet, lambda writer: writer._df)
+            patch.setattr(DataFrameWriter, "parquet", write)
+            patch.setattr(frame, "checkpoint", recorded(frame.checkpoint, lambda rows: rows))
+            yield plans
+
+    return recording
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

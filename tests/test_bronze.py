@@ -56,7 +56,7 @@ def test_stored_keys_stay_and_conflicts_can_be_settled(spark, bronze, blocked):
 
 def test_a_backlog_resumes_after_a_stop(spark, bronze, blocked):
     rows = [listing(1, "Q1", 24), listing(1, "Q4", 23), listing(1, "Q4", 23), listing(2, "Q1", 24)]
-    deliveries = quarterly_deliveries(listings(spark, *rows))
+    deliveries = list(quarterly_deliveries(listings(spark, *rows)))
 
     load_in_turn(bronze, deliveries[:1], blocked)
     log = load_in_turn(bronze, deliveries, blocked)

@@ -5,14 +5,19 @@ import shutil
 
 import pytest
 
+from staylake import schemas
 from staylake.cli import main
+from staylake.functions.json_text import maps_as_json
 from staylake.streaming.listings import availability_table
 from tests.compare import Expected, assert_same_rows
+from tests.made_up import listing, write_parquet
 
 
 @pytest.fixture(scope="module")
-def root(tmp_path_factory):
-    return tmp_path_factory.mktemp("warehouse")
+def root(spark, odd_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("warehouse")
+    main(["build", f"--inputs={odd_dir}", f"--warehouse={folder}"], spark)
+    return folder
 
 
 @pytest.fixture(scope="module")
@@ -21,9 +26,8 @@ def odd(odd_dir):
 
 
 @pytest.fixture
-def run(spark, odd_dir, root):
-    folders = [f"--inputs={odd_dir}", f"--warehouse={root}"]
-    return lambda *words: main([*map(str, words), *folders], spark)
+def run(spark, root):
+    return lambda *words: main([*map(str, words), f"--warehouse={root}"], spark)
 
 
 @pytest.fixture
@@ -35,8 +39,39 @@ def result_of(spark, run, tmp_path):
     return run_and_read
 
 
-def test_build(result_of, odd):
-    assert_same_rows(result_of("build"), odd.relation("build_warehouse"))
+@pytest.mark.parametrize("command", ["build", "rebuild", "block"])
+def test_building(result_of, odd_dir, odd, command):
+    assert_same_rows(result_of(command, "--inputs", odd_dir), odd.relation("build_warehouse"))
+
+
+def test_reading_changes_no_table_after_an_append(spark, root, odd_dir, tmp_path):
+    copy, delivery = shutil.copytree(root, tmp_path / "copy"), tmp_path / "new.parquet"
+    write_parquet(delivery, schemas.LISTINGS_RAW, [listing(1, year=30)])
+    main(["append", str(delivery), f"--inputs={odd_dir}", f"--warehouse={copy}"], spark)
+    files = set(copy.rglob("*"))
+
+    for words in (["search"], ["map"], ["choices"], ["report", "seasons"]):
+        main([*words, f"--warehouse={copy}"], spark)
+    with pytest.raises(FileExistsError):
+        main(["build", f"--inputs={odd_dir}", f"--warehouse={copy}"], spark)
+    assert set(copy.rglob("*")) == files
+
+
+def test_choices(result_of, odd):
+    assert_same_rows(result_of("choices"), odd.relation("search_facets"))
+
+
+def test_neighbourhoods(result_of, odd):
+    wanted = odd.query("FROM city_neighbourhoods WHERE city_name = 'Madrid'", "city_neighbourhoods")
+    assert_same_rows(result_of("neighbourhoods", "--city=Madrid"), wanted)
+
+
+def test_clean(spark, run, odd_dir, odd, tmp_path):
+    snapshot, output = str(tmp_path / "snapshot"), str(tmp_path / "clean")
+    run("export", "snapshot", snapshot)
+    main(["clean", snapshot, f"--rules={odd_dir}/amenity_rules.parquet", "--output", output], spark)
+
+    assert_same_rows(maps_as_json(spark.read.parquet(output)), odd.relation("clean_listings"))
 
 
 def test_search(result_of, odd):
@@ -50,11 +85,13 @@ def test_map(result_of, odd):
     assert_same_rows(markers, odd.relation("hotspot_markers"))
 
 
-@pytest.mark.parametrize(
-    ("name", "relation"), [("hosts", "host_portfolios"), ("rule-usage", "amenity_rule_usage")]
-)
-def test_report(result_of, odd, name, relation):
-    assert_same_rows(result_of("report", name), odd.relation(relation))
+def test_report(result_of, odd):
+    assert_same_rows(result_of("report", "hosts"), odd.relation("host_portfolios"))
+
+
+def test_audit(result_of, odd_dir, odd):
+    usage = result_of("audit", "rule-usage", "--inputs", odd_dir)
+    assert_same_rows(usage, odd.relation("amenity_rule_usage"))
 
 
 def test_export(run, odd, tmp_path):
@@ -66,7 +103,7 @@ def test_export(run, odd, tmp_path):
     assert {tuple(feature) for feature in features} == {("type", "properties", "geometry")}
 
 
-def test_estimates_need_trained_models(run, result_of, odd_dir):
+def test_estimates_need_trained_models(spark, run, result_of, odd_dir, tmp_path):
     scenarios = f"{odd_dir}/host_scenarios.parquet"
     with pytest.raises(FileNotFoundError, match="No model"):
         run("estimate", scenarios)
@@ -78,6 +115,8 @@ def test_estimates_need_trained_models(run, result_of, odd_dir):
     statuses = {"ok", "unknown_neighbourhood", "no_location", "unseen_level"}
     assert {row.status for row in estimates} == statuses
     assert all((row.status == "ok") == (row.min_monthly is not None) for row in estimates)
+    run("forecast", scenarios, "--output", tmp_path / "seasons")
+    assert spark.read.parquet(str(tmp_path / "seasons")).count() == 4 * len(estimates)
 
 
 def test_tune(result_of):

@@ -3,7 +3,7 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from statistics import fmean
+from statistics import fmean, pstdev
 
 import pytest
 
@@ -97,6 +97,9 @@ def test_the_city_sample_and_the_map_made_from_it(spark, data_dir, expected):
         sampled = prices.get(row.neighbourhood_id, [])
         assert row.sampled == len(sampled)
         assert row.mean_price == (pytest.approx(fmean(sampled)) if sampled else None)
+        if row.sampled >= 30:
+            whole = values_by(mart, "neighbourhood_id", "price_float")[row.neighbourhood_id]
+            assert abs(row.mean_price - fmean(whole)) <= 5 * pstdev(whole) / math.sqrt(row.sampled)
 
 
 def test_the_split_depends_on_the_key_alone(spark, data_dir, expected):

@@ -2,25 +2,30 @@
 
 from dataclasses import replace
 from itertools import product
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
+from staylake.functions.geometry import CITY_CENTERS
 from staylake.models import training, tuning
 from staylake.models.encoding import Encoding
-from staylake.models.features import split_side
+from staylake.models.features import CATEGORICAL, split_side
 from staylake.models.regressor import Boosting, Regressor
+from staylake.models.store import ModelStore
 from staylake.models.training import OCCUPANCY, PRICE
 from staylake.plans.warehouse import EARNINGS_MART
 from staylake.queries import markets, models, streams
-from staylake.queries.workspace import table_of
+from staylake.queries.workspace import builder_of, model_store_of, table_of
 from tests.compare import assert_same_rows
 from tests.made_up import table, tuples
 
 TINY = Boosting(trees=3, max_depth=3)
+SMALL = Boosting(trees=30, max_depth=5)
 
 
 @pytest.fixture
@@ -28,9 +33,14 @@ def earnings(spark, sample_dir):
     return table_of(spark, sample_dir, EARNINGS_MART)
 
 
+@pytest.fixture
+def candidates(spark, sample_dir):
+    return model_store_of(spark, sample_dir, SMALL).candidates()
+
+
 @pytest.fixture
 def fitted(spark, data_dir):
-    return models.models_of(spark, data_dir).models(PRICE, OCCUPANCY)
+    return model_store_of(spark, data_dir, SMALL).models(PRICE, OCCUPANCY)
 
 
 def rmse(errors):
@@ -41,10 +51,56 @@ def settings_of(grid):
     return list(product(*vars(grid).values()))
 
 
-def test_the_defaults_are_full_size():
-    assert replace(Boosting(), min_leaf_rows=1) == Boosting(300, 12, 0.1, 0.8, 17, 1)
-    sizes = {name: len(settings_of(grid)) for name, grid in tuning.DEFAULT_GRIDS.items()}
-    assert sizes == {"price": 108, "occupancy": 24}
+def asked_of(trees):
+    """The depth, rate on the residuals, number of trees, share of rows and seed of a fit."""
+    rate, share = 2 * trees.getStepSize(), trees.getSubsamplingRate()
+    return trees.getMaxDepth(), rate, trees.getMaxIter(), share, trees.getSeed()
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        models.train_price_model,
+        models.train_occupancy_model,
+        models.model_error_report,
+        models.score_saved_model,
+        models.forecast_seasons,
+        models.estimate_earnings,
+        models.forecast_price_standing,
+        streams.stream_earnings_estimates,
+    ],
+)
+def test_queries_fit_full_size_models_by_default(spark, odd_dir, monkeypatch, query):
+    def interrupt(trees, _):
+        raise InterruptedError(asked_of(trees))
+
+    monkeypatch.setattr(GBTRegressor, "fit", interrupt)
+    with pytest.raises(InterruptedError) as interruption:
+        query(spark, odd_dir)
+    assert interruption.value.args[0] == (12, 0.1, 300, 0.8, 17)
+
+
+@pytest.mark.parametrize(
+    ("query", "values"),
+    [
+        (
+            models.tune_price_model,
+            [(3, 6, 9, 12), (0.001, 0.01, 0.1), (100, 200, 300), (0.6, 0.8, 1)],
+        ),
+        (models.tune_occupancy_model, [(3, 6, 9), (0.01, 0.1), (100, 200), (0.8, 1)]),
+    ],
+)
+def test_queries_search_the_whole_grid_by_default(spark, odd_dir, monkeypatch, query, values):
+    fits = []
+
+    def record(trees, _):
+        fits.append(asked_of(trees))
+        return SimpleNamespace(evaluateEachIteration=lambda *_: [1.0] * trees.getMaxIter())
+
+    monkeypatch.setattr(GBTRegressor, "fit", record)
+    depths, rates, trees, shares = values
+    assert [row[:4] for row in tuples(query(spark, odd_dir))] == list(product(*values))
+    assert sorted(fits) == list(product(depths, rates, trees[-1:], shares, [17] * 3))
 
 
 @pytest.mark.parametrize(
@@ -52,8 +108,9 @@ def test_the_defaults_are_full_size():
     [("price", models.train_price_model, 0.8), ("occupancy", models.train_occupancy_model, 0.95)],
 )
 def test_models_beat_the_mean_on_held_out_rows(spark, sample_dir, name, query, bound):
-    report = models.model_error_report(spark, sample_dir).where(F.col("model") == name).first()
-    rows = query(spark, sample_dir).toPandas()
+    reports = models.model_error_report(spark, sample_dir, SMALL)
+    report = reports.where(F.col("model") == name).first()
+    rows = query(spark, sample_dir, SMALL).toPandas()
     test = rows[rows.split == "test"]
     errors = (test.prediction - test.label).abs()
     baseline = rmse(test.label - rows[rows.split == "train"].label.mean())
@@ -76,31 +133,32 @@ def test_models_beat_the_mean_on_held_out_rows(spark, sample_dir, name, query, b
     )
 
 
-def test_a_fit_ignores_test_labels_and_the_layout_of_rows(earnings):
+def test_a_fit_ignores_test_labels_and_the_layout_of_rows(earnings, candidates):
     def spoiled_examples(mart):
         label = F.when(split_side() == "test", 1e6).otherwise(F.col("price_float"))
         return PRICE.examples(mart).withColumn("price_float", label).repartition(7)
 
-    plain = training.train(earnings, PRICE, TINY)
-    spoiled = training.train(earnings, replace(PRICE, examples=spoiled_examples), TINY)
+    plain = training.train(candidates, PRICE, TINY)
+    spoiled = training.train(candidates, replace(PRICE, examples=spoiled_examples), TINY)
 
     scores = [tuples(training.price_gaps(earnings, model)) for model in (plain, spoiled)]
     assert scores[0] == scores[1]
 
 
-def test_a_reloaded_model_predicts_the_same_even_for_one_city(spark, earnings, tmp_path):
-    model = training.train(earnings, PRICE, TINY)
+def test_a_reloaded_model_predicts_the_same_for_one_city(spark, earnings, candidates, tmp_path):
+    model = training.train(candidates, PRICE, TINY)
     model.save(spark, str(tmp_path))
     reloaded = Regressor.load(spark, str(tmp_path))
 
     everywhere = set(tuples(training.price_gaps(earnings, model)))
     one_city = set(tuples(training.price_gaps(earnings.where("city_name = 'Sevilla'"), reloaded)))
     assert one_city and one_city < everywhere
-    assert (reloaded.encoding, reloaded.settings) == (model.encoding, TINY)
+    assert (reloaded.centers, reloaded.settings) == (model.centers, TINY)
+    assert tuples(reloaded.encoding.levels) == tuples(model.encoding.levels)
 
 
-def test_a_model_without_examples_scores_nothing(spark, earnings, tmp_path):
-    training.train(earnings.where("id IS NULL"), PRICE, TINY).save(spark, str(tmp_path))
+def test_a_model_without_examples_scores_nothing(spark, earnings, candidates, tmp_path):
+    training.train(candidates.where("id IS NULL"), PRICE, TINY).save(spark, str(tmp_path))
     gaps = training.price_gaps(earnings, Regressor.load(spark, str(tmp_path)))
 
     assert set(tuples(gaps, "scorable", "predicted_price")) == {(False, None)}
@@ -113,15 +171,39 @@ def test_new_rows_get_the_fitted_indicators(spark):
     known = homes((1.0, "b"), (1.0, ""), (1.0, "a"), (1.0, None))
     encoding = Encoding.fit(known, ["beds"], ["kind"])
     new = homes((2.0, "b"), (3.0, ""), (4.0, "tent"), (None, "a"))
-    encoded = new.where(encoding.can_encode()).select(encoding.vector()).collect()
+    encoded = encoding.with_vector(new, "vector").where(encoding.can_encode())
+
+    assert tuples(encoded, encoding.active_indicators()) == [([],), (["kind_b"],)]
+    assert sorted(list(row.vector) for row in encoded.collect()) == [[2, 0, 1], [3, 0, 0]]
+
+
+def test_very_many_levels_give_sparse_indicators(spark):
+    homes = spark.range(10_001).select("id", F.format_string("%05d", "id").alias("kind"))
+    encoding = Encoding.fit(homes, ["id"], ["kind"])
+    encoded = encoding.with_vector(homes.where("id = 10000"), "vector")
+    vector, digits = encoded.select("vector", encoding.indicator_digits()).first()
+
+    assert (vector.size, list(vector.indices)) == (10_001, [0, 10_000])
+    assert digits == "0" * 9_999 + "1"
+
+
+def test_a_new_market_is_scored_from_a_centre_saved_with_the_models(spark, odd_dir, tmp_path):
+    builder, centers = builder_of(spark, odd_dir), {**CITY_CENTERS, "Valdorna": (43.0, -6.0)}
+    builder.table(EARNINGS_MART)
+    ModelStore(builder.warehouse, str(tmp_path), TINY, centers).models(PRICE, OCCUPANCY)
+    homes = builder.inputs.read("host_scenarios").where("city_name = 'Valdorna'")
+
+    def statuses(store):
+        return {status for (status,) in tuples(store.estimator().estimate(homes), "status")}
 
-    assert encoding.indicator_names == ["kind_a", "kind_b"]
-    assert [list(vector) for (vector,) in encoded] == [[2, 0, 1], [3, 0, 0]]
+    assert "ok" in statuses(ModelStore(builder.warehouse, str(tmp_path)))
+    assert "ok" not in statuses(model_store_of(spark, odd_dir, SMALL))
 
 
 def test_every_listing_is_scored_as_in_training(spark, data_dir, expected, fitted):
-    scores = models.score_saved_model(spark, data_dir).toPandas().set_index(["id", "season"])
-    trained = models.train_price_model(spark, data_dir).toPandas().set_index(["id", "season"])
+    key = ["id", "season"]
+    scores = models.score_saved_model(spark, data_dir, SMALL).toPandas().set_index(key)
+    trained = models.train_price_model(spark, data_dir, SMALL).toPandas().set_index(key)
     scorable = expected.query(
         """
         SELECT id, season
@@ -146,10 +228,10 @@ def test_every_listing_is_scored_as_in_training(spark, data_dir, expected, fitte
     ("target", "query"),
     [(PRICE, models.tune_price_model), (OCCUPANCY, models.tune_occupancy_model)],
 )
-def test_cross_validation_ranks_every_setting(spark, sample_dir, earnings, target, query):
+def test_cross_validation_ranks_every_setting(spark, sample_dir, candidates, target, query):
     grid = tuning.Grid(max_depth=(1, 3), learning_rate=(0.1,), trees=(2, 4), subsample=(0.8,))
     scores = query(spark, sample_dir, grid).orderBy("position").collect()
-    labels = target.split_examples(earnings).where("split = 'train'")
+    labels = target.split_examples(candidates).where("split = 'train'")
 
     assert sorted(row[:4] for row in scores) == settings_of(grid)
     assert [row.position for row in scores] == [1, 2, 3, 4]
@@ -157,9 +239,9 @@ def test_cross_validation_ranks_every_setting(spark, sample_dir, earnings, targe
     assert 0 < scores[0].mse < labels.agg(F.var_pop(target.label)).first()[0]
 
 
-def test_sharing_a_fit_between_tree_counts_changes_no_score(earnings):
+def test_sharing_a_fit_between_tree_counts_changes_no_score(candidates):
     def error_of_two_trees(trees):
-        scores = tuning.cross_validate(earnings, PRICE, tuning.Grid((2,), (0.1,), trees, (0.6,)))
+        scores = tuning.cross_validate(candidates, PRICE, tuning.Grid((2,), (0.1,), trees, (0.6,)))
         return scores.where("trees = 2").first().mse
 
     assert error_of_two_trees((2, 4)) == pytest.approx(error_of_two_trees((2,)))
@@ -168,13 +250,13 @@ def test_sharing_a_fit_between_tree_counts_changes_no_score(earnings):
 def test_occupancy_is_forecast_at_the_predicted_price(spark, data_dir, fitted):
     key = ["scenario_id", "season", "status"]
     inputs = models.scenario_features(spark, data_dir).toPandas()
-    forecast = models.forecast_seasons(spark, data_dir).toPandas().merge(inputs, on=key)
+    forecast = models.forecast_seasons(spark, data_dir, SMALL).toPandas().merge(inputs, on=key)
     price_model, occupancy_model = fitted
 
     def by_hand(model, row):
         numbers = [row[name] for name in model.encoding.numeric]
-        levels = model.encoding.levels
-        flags = [row[name] == level for name in levels for level in levels[name][1:]]
+        levels = tuples(model.encoding.levels.where("position > 1"), "feature", "level")
+        flags = [row[name] == level for name in CATEGORICAL for of, level in levels if of == name]
         return model.trees.predict(Vectors.dense(numbers + flags))
 
     scored = forecast[forecast.status == "ok"]
@@ -189,9 +271,9 @@ def test_occupancy_is_forecast_at_the_predicted_price(spark, data_dir, fitted):
 
 
 def test_estimates_summarise_the_seasons_beside_the_neighbourhood(spark, data_dir):
-    estimates = models.estimate_earnings(spark, data_dir).toPandas().set_index("scenario_id")
+    estimates = models.estimate_earnings(spark, data_dir, SMALL).toPandas().set_index("scenario_id")
     wanted = (
-        models.forecast_seasons(spark, data_dir)
+        models.forecast_seasons(spark, data_dir, SMALL)
         .toPandas()
         .groupby("scenario_id")
         .agg(
@@ -211,8 +293,9 @@ def test_estimates_summarise_the_seasons_beside_the_neighbourhood(spark, data_di
 
 
 def test_predicted_prices_are_placed_in_their_neighbourhoods_box(spark, data_dir, expected):
-    standings = models.forecast_price_standing(spark, data_dir)
-    expected.database.register("forecast", models.forecast_seasons(spark, data_dir).toArrow())
+    standings = models.forecast_price_standing(spark, data_dir, SMALL)
+    forecast = models.forecast_seasons(spark, data_dir, SMALL)
+    expected.database.register("forecast", forecast.toArrow())
     wanted = expected.query(
         """
         SELECT scenario_id, season, predicted_price, whisker_low, q1, median, q3, whisker_high,
@@ -231,5 +314,6 @@ def test_predicted_prices_are_placed_in_their_neighbourhoods_box(spark, data_dir
 
 
 def test_streamed_estimates_equal_the_batch(spark, odd_dir):
-    streamed = streams.stream_earnings_estimates(spark, odd_dir)
-    assert_same_rows(streamed, models.estimate_earnings(spark, odd_dir).select(streamed.columns))
+    streamed = streams.stream_earnings_estimates(spark, odd_dir, SMALL)
+    in_one_go = models.estimate_earnings(spark, odd_dir, SMALL)
+    assert_same_rows(streamed, in_one_go.select(streamed.columns))

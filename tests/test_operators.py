@@ -12,6 +12,7 @@ from staylake.operators import keys, lookups, outliers, quantiles, ranking
 from staylake.operators.dimensions import build_dimension, swap_for_key
 from staylake.operators.imputation import fill_from_medians, group_medians
 from staylake.operators.joins import left_join_by_entity, split_by_keys
+from staylake.plans.neighbourhoods import amenity_coverage
 from tests.made_up import table, tuples
 
 
@@ -166,6 +167,12 @@ def test_only_small_lookups_are_broadcast(spark, as_on_a_cluster, configure, cap
     assert "Broadcast" not in plan(100)
 
 
-def test_an_overlong_vocabulary_is_refused_not_cut(spark):
-    with pytest.raises(ValueError, match="at most 3 colours"):
-        lookups.collect_bounded(spark.range(4), "colours", limit=3)
+def test_coverage_is_reported_for_any_number_of_categories(spark):
+    schema = "neighbourhood_id int, price_float double, categorized_amenities map<string, int>"
+    homes = table(spark, schema, [(1, 10.0, {"10000": 1}), (1, 30.0, None), (1, None, {"7": 1})])
+    rules = spark.range(10_001).selectExpr("string(id) AS category")
+    coverage = {row[1]: row[2:] for row in tuples(amenity_coverage(homes, rules))}
+
+    assert len(coverage) == 10_001
+    assert coverage["10000"] == (3, 1, 1 / 3, 10, 30)
+    assert (coverage["7"], coverage["8"]) == ((3, 1, 1 / 3, None, 20), (3, 0, 0, None, 20))

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from staylake.operators.lookups import as_lookup
 from staylake.plans.bronze import screen_delivery
-from staylake.plans.warehouse import EARNINGS_MART, LISTINGS, MAP_MART, SEARCH_MART, TABLES
-from staylake.queries import cleaning, search
-from staylake.queries.workspace import warehouse_of
+from staylake.plans.building import RECIPES
+from staylake.plans.search import StayFilter
+from staylake.plans.warehouse import CITIES, EARNINGS_MART, LISTINGS, MAP_MART, SEARCH_MART
+from staylake.queries import cleaning, search, tables
+from staylake.queries.workspace import builder_of
+from staylake.scratch import materialize
 from staylake.sources.inputs import Inputs
 
 
@@ -40,10 +43,29 @@ def shuffles_of(column, plan):
     ],
 )
 def test_wide_rows_are_shuffled_once_at_most(spark, sample_dir, plan_of, name, column, shuffles):
-    rows = TABLES[name].compute(warehouse_of(spark, sample_dir))
+    rows = RECIPES[name](builder_of(spark, sample_dir))
     assert shuffles_of(column, plan_of(rows)) == shuffles
 
 
+def test_long_host_texts_are_not_shuffled_by_host(spark, sample_dir, as_on_a_cluster, plan_of):
+    plan = plan_of(RECIPES[SEARCH_MART](builder_of(spark, sample_dir)))
+    by_host = re.findall(r"Input \[\d+\]: (.*)\nArguments: hashpartitioning\(host_id#", plan)
+    assert by_host and not [columns for columns in by_host if "host_about" in columns]
+
+
+@pytest.mark.parametrize("mart", [MAP_MART, SEARCH_MART])
+def test_one_city_is_read_from_its_own_folder(spark, sample_dir, plan_of, mart):
+    plan = plan_of(StayFilter("Madrid").apply(builder_of(spark, sample_dir).table(mart)))
+    assert re.search(r"PartitionFilters: .*city_name#\d+.* = Madrid", plan)
+
+
+def test_the_boundary_load_does_not_read_the_listings_again(spark, sample_dir, stored_plans):
+    builder_of(spark, sample_dir).table(CITIES)
+    with stored_plans() as plans:
+        tables.silver_neighbourhoods(spark, sample_dir)
+    assert plans and not [plan for plan in plans if "price" in plan]
+
+
 def test_a_large_delivery_is_scanned_in_full_only_once(spark, odd_dir, as_on_a_cluster, plan_of):
     inputs = Inputs(spark, odd_dir)
     screened = screen_delivery(inputs.read("listings_raw"), inputs.read("blocked_listings"))
@@ -58,8 +80,8 @@ def test_a_large_delivery_is_scanned_in_full_only_once(spark, odd_dir, as_on_a_c
 def test_a_cleaning_step_reads_only_its_columns(spark, sample_dir, plan_of):
     plan = plan_of(cleaning.replace_price_outliers(spark, sample_dir))
 
-    assert "ReadSchema: struct<id:bigint,price:string,quarter:string>" in plan
-    assert re.search(r"PartitionFilters: .*verdict#\d+ = accepted", plan)
+    assert "ReadSchema: struct<id:bigint,price:string>" in plan
+    assert re.search(r"PartitionFilters: .*verdict#\d+.* = accepted", plan)
 
 
 @pytest.mark.parametrize("query", [cleaning.clean_listings, cleaning.categorize_amenities])
@@ -67,9 +89,12 @@ def test_amenity_lists_pass_through_python_once(spark, sample_dir, plan_of, quer
     assert plan_of(query(spark, sample_dir)).count(") ArrowEvalPython") == 1
 
 
-def test_searches_cut_their_rankings_short_before_each_shuffle(spark, sample_dir, plan_of):
-    plan = plan_of(search.search_batch(spark, sample_dir))
-    assert len(re.findall(r"row_number\(\), \d+, Partial", plan)) == plan.count(") Window\n") == 3
+def test_searches_cut_their_rankings_short_before_each_shuffle(spark, sample_dir, stored_plans):
+    builder_of(spark, sample_dir).table(SEARCH_MART)
+    with stored_plans() as plans:
+        materialize(search.search_batch(spark, sample_dir))
+    plan = "".join(plans)
+    assert len(re.findall(r"row_number\(\), \d+, Partial", plan)) == plan.count("Window [") == 3
 
 
 def test_a_hot_key_is_split_when_its_aggregate_is_joined_back(

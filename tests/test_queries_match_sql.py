@@ -29,7 +29,13 @@ SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPytho
 
 
 @pytest.fixture(scope="module")
-def running(spark, data_dir, request):
+def plans_on_the_way(stored_plans):
+    with stored_plans() as plans:
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def running(spark, data_dir, plans_on_the_way, request):
     """The selected queries, run several at a time against one warehouse, as an application may."""
 
     def run(name):
@@ -43,15 +49,15 @@ def running(spark, data_dir, request):
 
 
 @pytest.mark.parametrize("query_name", QUERIES)
-def test_query_matches_its_sql(running, expected, query_name, capsys):
+def test_query_matches_its_sql(running, expected, plans_on_the_way, query_name, capsys):
     result, rows = running[query_name].result()
     wanted = expected.relation(query_name)
 
     assert wanted.num_rows > 0
     assert_same_rows(rows, wanted)
     result.explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    plans = [capsys.readouterr().out, *plans_on_the_way]
+    assert not [plan for plan in plans if any(operator in plan for operator in SLOW_OPERATORS)]
 
 
 def test_a_definition_needs_only_the_raw_tables(expected):

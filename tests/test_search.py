@@ -1,23 +1,27 @@
 """Single searches, pages and tables of requests."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
+from staylake.operators.ranking import first_rows
 from staylake.plans.search import StayFilter, search_offers, search_page
 from staylake.plans.search_requests import answer_requests
 from staylake.plans.warehouse import SEARCH_MART
-from staylake.queries.workspace import warehouse_of
+from staylake.queries.workspace import builder_of
 from tests.compare import Expected, assert_same_rows
 from tests.made_up import table, tuples
 
 
 @pytest.fixture
-def warehouse(spark, odd_dir):
-    return warehouse_of(spark, odd_dir)
+def builder(spark, odd_dir):
+    return builder_of(spark, odd_dir)
 
 
 @pytest.fixture
-def offers(warehouse):
-    return warehouse.table(SEARCH_MART)
+def offers(builder):
+    return builder.table(SEARCH_MART)
 
 
 def test_a_stay_may_lie_on_either_limit(spark):
@@ -36,7 +40,7 @@ def test_filters_and_columns_reach_the_scan(offers, configure, capsys):
     StayFilter(city_name="Madrid", guests=4, nights=3).apply(offers).select("id").explain()
     plan = capsys.readouterr().out
 
-    assert "EqualTo(city_name,Madrid)" in plan and "LessThanOrEqual(minimum_nights,3)" in plan
+    assert "EqualTo(accommodates,4)" in plan and "LessThanOrEqual(minimum_nights,3)" in plan
     assert "description" not in plan
 
 
@@ -50,8 +54,27 @@ def test_pages_neither_overlap_nor_skip(offers, sort_by):
     assert [row for page in pages for row in tuples(page)] == everything
 
 
+def test_a_deep_page_passes_through_no_single_task(offers, stored_plans, as_on_a_cluster):
+    with stored_plans() as plans:
+        assert search_page(offers, StayFilter(), "price", offers.count() - 1).count() == 1
+    assert plans and not [plan for plan in plans if re.search("TakeOrdered|SinglePartition", plan)]
+
+
 def test_requests_are_answered_without_broadcasts_and_at_any_depth(
-    warehouse, offers, odd_dir, as_on_a_cluster
+    builder, offers, odd_dir, as_on_a_cluster, configure
 ):
-    answers = answer_requests(offers, warehouse.inputs.read("search_requests"), shallow_depth=5)
+    configure({"spark.sql.optimizer.windowGroupLimitThreshold": 5})
+    answers = answer_requests(offers, builder.inputs.read("search_requests"))
     assert_same_rows(answers, Expected(odd_dir).relation("search_batch"))
+
+
+def test_pages_past_the_end_rank_nothing(builder, offers, monkeypatch):
+    ranked = []
+
+    def counted(rows, *arguments):
+        ranked.append(rows.count())
+        return first_rows(rows, *arguments)
+
+    monkeypatch.setattr("staylake.plans.search_requests.first_rows", counted)
+    requests = builder.inputs.read("search_requests").withColumn("page_offset", F.lit(1_000_000))
+    assert answer_requests(offers, requests).isEmpty() and ranked == [0, 0, 0]

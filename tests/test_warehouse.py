@@ -1,7 +1,6 @@
 """Building, resuming and refreshing the warehouse."""
 
 import shutil
-from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -10,11 +9,13 @@ from pyspark.sql import functions as F
 from staylake.functions.json_text import maps_as_json
 from staylake.operators.keys import KeyViolationError
 from staylake.plans import warehouse as tables
+from staylake.plans.building import RECIPES, Builder
+from staylake.plans.cleaning import clean_export
 from staylake.plans.refresh import mart_changes, refresh_map_mart
-from staylake.plans.warehouse import TABLES, BuildOptions, Warehouse
+from staylake.plans.warehouse import BuildOptions, Warehouse
 from staylake.sources.inputs import Inputs
 from tests.compare import Expected, assert_same_rows
-from tests.made_up import listing, listings, tuples, write_inputs
+from tests.made_up import listing, listings, table, tuples, write_inputs
 
 
 def files_of(warehouse):
@@ -23,10 +24,10 @@ def files_of(warehouse):
 
 
 @pytest.fixture
-def warehouse_with(spark, tmp_path):
+def builder_with(spark, tmp_path):
     def make(*rows, **options):
         inputs = Inputs(spark, write_inputs(tmp_path / "inputs", listings_raw=rows))
-        return Warehouse(inputs, str(tmp_path / "warehouse"), BuildOptions(**options))
+        return Builder(inputs, str(tmp_path / "warehouse"), BuildOptions(**options))
 
     return make
 
@@ -35,23 +36,22 @@ def test_a_stopped_build_resumes_and_a_finished_one_is_left_alone(
     spark, odd_dir, tmp_path, monkeypatch, as_on_a_cluster
 ):
     def started():
-        return Warehouse(Inputs(spark, odd_dir), str(tmp_path))
+        return Builder(Inputs(spark, odd_dir), str(tmp_path))
 
-    activity = TABLES[tables.HOST_ACTIVITY]
-    doubled = replace(activity, compute=lambda w: activity.compute(w).union(activity.compute(w)))
+    activity = RECIPES[tables.HOST_ACTIVITY]
     with monkeypatch.context() as patch, pytest.raises(KeyViolationError, match="primary key"):
-        patch.setitem(TABLES, tables.HOST_ACTIVITY, doubled)
+        patch.setitem(RECIPES, tables.HOST_ACTIVITY, lambda b: activity(b).union(activity(b)))
         started().table(tables.EARNINGS_MART)
-    assert not started().stored(tables.HOST_ACTIVITY).exists()
+    assert not started().warehouse.stored(tables.HOST_ACTIVITY).exists()
     after_stop = files_of(started())
 
     started().build()
     finished = files_of(started())
     assert after_stop.items() <= finished.items()
-    assert started().stored(tables.LISTINGS).commits.latest().number == 1
+    assert started().warehouse.stored(tables.LISTINGS).commits.latest().number == 1
 
     expected = Expected(odd_dir)
-    assert_same_rows(started().row_counts(), expected.relation("build_warehouse"))
+    assert_same_rows(started().warehouse.row_counts(), expected.relation("build_warehouse"))
     search_mart = maps_as_json(started().table(tables.SEARCH_MART))
     assert_same_rows(search_mart, expected.relation("gold_recommendations"))
 
@@ -59,57 +59,113 @@ def test_a_stopped_build_resumes_and_a_finished_one_is_left_alone(
     assert files_of(started()) == finished
 
 
-def test_a_table_is_guarded_by_its_keys(warehouse_with):
-    warehouse = warehouse_with(listing(1))
-    activity = warehouse.table(tables.HOST_ACTIVITY)
+def test_a_table_is_guarded_by_its_keys(builder_with):
+    builder = builder_with(listing(1))
+    activity = builder.table(tables.HOST_ACTIVITY)
 
     with pytest.raises(FileExistsError):
-        warehouse.store(tables.DATES, warehouse.table(tables.DATES))
+        builder.store(tables.DATES, builder.table(tables.DATES))
     with pytest.raises(KeyViolationError, match=r"foreign key \(host_id\)"):
-        warehouse.store(tables.HOST_ACTIVITY, activity.withColumn("host_id", F.lit(99)))
-    assert tuples(warehouse.table(tables.HOST_ACTIVITY), "host_id", "host_about") == [(7, None)]
+        builder.store(tables.HOST_ACTIVITY, activity.withColumn("host_id", F.lit(99)))
+    assert tuples(builder.table(tables.HOST_ACTIVITY), "host_id", "host_about") == [(7, None)]
 
-    warehouse.store(tables.HOST_ACTIVITY, activity.withColumn("host_about", F.lit("Hello")))
-    assert tuples(warehouse.table(tables.HOST_ACTIVITY), "host_id", "host_about") == [(7, "Hello")]
+    builder.store(tables.HOST_ACTIVITY, activity.withColumn("host_about", F.lit("Hello")))
+    assert tuples(builder.table(tables.HOST_ACTIVITY), "host_id", "host_about") == [(7, "Hello")]
 
 
-def test_tables_follow_a_new_delivery(spark, warehouse_with):
-    warehouse = warehouse_with(listing(1, "Q1", 25), listing(1, "Q1", 24))
-    assert tuples(warehouse.table(tables.DATES)) == [(0, "Q1_24"), (1, "Q1_25")]
+def test_only_a_rebuild_takes_up_a_new_delivery(spark, builder_with):
+    builder = builder_with(listing(1, "Q1", 25), listing(1, "Q1", 24))
+    reader, before = Warehouse(spark, builder.root), [(0, "Q1_24"), (1, "Q1_25")]
+    with pytest.raises(FileNotFoundError):
+        reader.table(tables.DATES)
+    assert tuples(builder.table(tables.DATES)) == before
 
-    warehouse.append(listings(spark, listing(1, "Q4", 23)))
-    assert tuples(warehouse.table(tables.DATES)) == [(0, "Q4_23"), (1, "Q1_24"), (2, "Q1_25")]
+    builder.append(listings(spark, listing(1, "Q4", 23)))
+    appended = files_of(reader)
+    for attempt in (builder.build, lambda: builder.table(tables.DATES)):
+        with pytest.raises(FileExistsError, match="out of date: silver.dates"):
+            attempt()
+    assert tuples(reader.table(tables.DATES)) == before
+    assert files_of(reader) == appended
 
+    builder.rebuild()
+    assert tuples(reader.table(tables.DATES)) == [(0, "Q4_23"), (1, "Q1_24"), (2, "Q1_25")]
 
-def test_changed_inputs_are_taken_up_by_a_rebuild(warehouse_with, tmp_path):
-    warehouse = warehouse_with(listing(1))
-    assert warehouse.table(tables.EARNINGS_MART).first().unavailable_days == 0
+
+def test_options_stay_with_the_warehouse(builder_with):
+    rows = [listing(1, city="Madrid"), listing(2, city="Malaga")]
+    first = builder_with(*rows, names_per_city=True)
+    assert first.table(tables.UNMATCHED).isEmpty()
+    assert Builder(first.inputs, first.root).options == first.options
+
+    other = builder_with(*rows, names_per_city=False)
+    for attempt in (other.build, other.rebuild, lambda: refresh_map_mart(other)):
+        with pytest.raises(ValueError, match="names_per_city=True"):
+            attempt()
+    other.rebuild(afresh=True)
+    assert tuples(other.table(tables.UNMATCHED), "id") == [(2,)]
+
+
+def test_a_late_block_list_gives_the_tables_of_an_early_one(spark, builder_with, tmp_path):
+    strays = [listing(number, city="Malaga") for number in (2, 3, 4)]
+    rivals = [listing(3), listing(4), listing(4, price="$1")]
+    builder = builder_with(listing(1), listing(None), *strays, *rivals)
+    builder.table(tables.CITIES)
+    (tmp_path / "inputs" / "listings_raw.parquet").unlink()
+    pairs = [(2, "Malaga"), (2, "Malaga"), (3, "Malaga"), (4, "Malaga"), (1, "Sevilla")]
+    blocked = table(spark, "id bigint, city string", pairs)
+
+    builder.apply_block_list(blocked)
+    assert tuples(builder.warehouse.table(tables.SEARCH_MART), "id") == [(1,), (3,)]
+    assert tuples(builder.warehouse.table(tables.CITIES)) == [(0, "Madrid")]
+    quarantined = tuples(builder.bronze().quarantine(), "id", "city", "reason")
+    assert quarantined == [(None, "Madrid", "null_key"), *[(4, "Madrid", "conflict")] * 2]
+
+    applied = files_of(builder)
+    builder.apply_block_list(blocked)
+    assert files_of(builder) == applied
+
+
+def test_an_export_is_cleaned_only_once_it_is_whole(builder_with, tmp_path):
+    builder, folder = builder_with(listing(1), listing(2, bedrooms=None)), tmp_path / "export"
+    rules = builder.inputs.read("amenity_rules")
+    builder.bronze().export_snapshot(str(folder))
+    assert tuples(clean_export(str(folder), rules)) == tuples(builder.cleaned())
+
+    next(folder.glob("_commit-*")).unlink()
+    with pytest.raises(FileNotFoundError):
+        clean_export(str(folder), rules)
+
+
+def test_changed_inputs_are_taken_up_by_a_rebuild(builder_with, tmp_path):
+    builder = builder_with(listing(1))
+    assert builder.table(tables.EARNINGS_MART).first().unavailable_days == 0
 
     booked = {"listing_id": 1, "season": "Early Spring", "available": "f", "date": 9}
     rule = {"priority": 1, "category": "Signals", "keyword": "wire"}
     write_inputs(tmp_path / "inputs", calendar_raw=[booked], amenity_rules=[rule])
-    warehouse.rebuild()
+    builder.rebuild(afresh=True)
 
-    row = warehouse.table(tables.EARNINGS_MART).first()
+    row = builder.table(tables.EARNINGS_MART).first()
     assert (row.unavailable_days, row.categorized_amenities) == (9, {"Signals": ["wireless"]})
 
 
-def test_tables_whose_files_have_expired_are_built_again(warehouse_with, tmp_path):
-    warehouse = warehouse_with(listing(1))
-    before = tuples(warehouse.table(tables.DATES))
+def test_tables_whose_files_have_expired_are_built_again(builder_with, tmp_path):
+    builder = builder_with(listing(1))
+    before = tuples(builder.table(tables.DATES))
 
     shutil.rmtree(tmp_path / "warehouse")
-    assert tuples(warehouse.table(tables.DATES)) == before
+    assert tuples(builder.table(tables.DATES)) == before
 
 
-def test_the_newest_snapshot_can_speak_for_a_listing(warehouse_with):
-    warehouse = warehouse_with(
+def test_the_newest_snapshot_can_speak_for_a_listing(builder_with):
+    builder = builder_with(
         listing(1, "Q1", 23, picture_url="old.jpg", price="$90"),
         listing(1, "Q1", 24, picture_url="new.jpg", price="$110"),
         listing(1, "Q2", 24),
         pick="newest",
     )
-    marts = warehouse.tables(tables.MAP_MART, tables.EARNINGS_MART, tables.SEARCH_MART)
+    marts = builder.tables(tables.MAP_MART, tables.EARNINGS_MART, tables.SEARCH_MART)
     prices = {"Early Spring": 110.0, "Early Summer": 100.0}
 
     assert tuples(marts[0], "picture_url", "seasonal_prices") == [("new.jpg", prices)]
@@ -121,15 +177,15 @@ def test_the_newest_snapshot_can_speak_for_a_listing(warehouse_with):
     ("names_per_city", "loaded", "unmatched"),
     [(False, [(1,)], [(2, "name_taken")]), (True, [(1,), (2,)], [])],
 )
-def test_cities_can_share_a_neighbourhood_name(warehouse_with, names_per_city, loaded, unmatched):
+def test_cities_can_share_a_neighbourhood_name(builder_with, names_per_city, loaded, unmatched):
     rows = [listing(1, city="Madrid"), listing(2, city="Malaga")]
-    warehouse = warehouse_with(*rows, names_per_city=names_per_city, exact_statistics=False)
+    builder = builder_with(*rows, names_per_city=names_per_city, exact_statistics=False)
 
-    assert tuples(warehouse.table(tables.LISTINGS), "id") == loaded
-    assert tuples(warehouse.table(tables.UNMATCHED), "id", "reason") == unmatched
+    assert tuples(builder.table(tables.LISTINGS), "id") == loaded
+    assert tuples(builder.table(tables.UNMATCHED), "id", "reason") == unmatched
 
 
-def test_a_refreshed_mart_equals_a_full_rebuild(spark, warehouse_with, tmp_path):
+def test_a_refreshed_mart_equals_a_full_rebuild(spark, builder_with, tmp_path):
     early = [
         listing(1, price="$100"),
         listing(2, price="$101", bedrooms=None),
@@ -138,12 +194,12 @@ def test_a_refreshed_mart_equals_a_full_rebuild(spark, warehouse_with, tmp_path)
     ]
     # These widen the fences, which frees listing 4, and raise the median bedrooms of listing 2.
     late = [listing(number, "Q2", price="$280", bedrooms=5.0) for number in (3, 5, 6, 7)]
-    warehouse = warehouse_with(*early, *late)
+    builder = builder_with(*early, *late)
 
-    warehouse.append(listings(spark, *early))
-    before = refresh_map_mart(warehouse)
-    warehouse.append(listings(spark, *late))
-    after = refresh_map_mart(warehouse)
+    builder.append(listings(spark, *early))
+    before = refresh_map_mart(builder)
+    builder.append(listings(spark, *late))
+    after = refresh_map_mart(builder)
 
     rebuilt = Expected(tmp_path / "inputs").relation("gold_listings_aggregated")
     assert_same_rows(maps_as_json(after), rebuilt)
@@ -155,7 +211,7 @@ def test_a_refreshed_mart_equals_a_full_rebuild(spark, warehouse_with, tmp_path)
         (5, True, None, 280, 5),
     ]
 
-    merged = warehouse.stored(tables.MAP_MART).commits.latest()
-    warehouse.append(listings(spark, *late))
-    refresh_map_mart(warehouse)
-    assert warehouse.stored(tables.MAP_MART).commits.latest() == merged
+    merged = builder.warehouse.stored(tables.MAP_MART).commits.latest()
+    builder.append(listings(spark, *late))
+    refresh_map_mart(builder)
+    assert builder.warehouse.stored(tables.MAP_MART).commits.latest() == merged

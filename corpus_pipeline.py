@@ -12,6 +12,8 @@ from staylake.llm import decontamination, mixing, quality, queries, simhash
 from staylake.scratch import materialize
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+# Names the new folder for the token store; without it the store is a scratch folder.
+TOKEN_FOLDER_SETTING = "spark.staylake.tokenFolder"
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def store_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row that has an id to a token store, and return its place and checksum there."""
-    return queries.store_tokens(docs)
+    return queries.store_tokens(docs, spark.conf.get(TOKEN_FOLDER_SETTING, None))
 
 
 STAGES = [

@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 
 from staylake.llm.samples import bounded_sample
 from staylake.llm.vectors import as_matrix, best_products, k_means, nearest_centroid, usable_vectors
+from staylake.operators.lookups import as_lookup
 from staylake.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
 _FOUND = "query_id long, vec_id long, score double"
 _QUERIES_AT_ONCE = 256
+_TASKS_PER_CORE = 3
 
 
 @dataclass(frozen=True)
@@ -35,8 +37,8 @@ class Search:
     """``neighbours`` for each query, of which a share of ``recall`` should be the true ones.
 
     The codebooks are fitted on at most ``sample_rows`` vectors, and have at most ``max_centroids``
-    each. The depth is measured on at most ``measured_queries``. One task compares about
-    ``shard_rows`` entries with about ``block_queries`` queries.
+    each. The depth is measured on at most ``measured_queries``. One task compares up to about
+    ``shard_rows`` entries with up to about ``block_queries`` queries.
     """
 
     neighbours: int = 20
@@ -105,8 +107,7 @@ def nearest_neighbours(
     index, entries = build_index(vectors, rows, dimensions, search)
     depth = measure_depth(index, entries, queries, search)
     logger.info("Each query reranks %d of %d entries", depth, rows)
-    blocks = math.ceil(asked / search.block_queries)
-    return _ranked(_rerank(index, entries, queries, depth, blocks, search), search)
+    return _ranked(_rerank(index, entries, queries, depth, search), search)
 
 
 def build_index(
@@ -159,26 +160,24 @@ def measure_depth(index: MultiIndex, entries: DataFrame, queries: DataFrame, sea
 
 
 def _rerank(
-    index: MultiIndex,
-    entries: DataFrame,
-    queries: DataFrame,
-    depth: int,
-    blocks: int,
-    search: Search,
+    index: MultiIndex, entries: DataFrame, queries: DataFrame, depth: int, search: Search
 ) -> DataFrame:
     """Each query's best entries in every shard that holds a cell which it visits.
 
     The cells are laid end to end and cut into shards, so a crowded cell spans many tasks. A query
     travels only to the shards of its cells, and is compared only with the entries of those cells.
+    A shard that many queries visit is repeated for each block of them.
     """
     ends = np.cumsum(index.sizes)
     starts = ends - index.sizes
+    tasks = _TASKS_PER_CORE * entries.sparkSession.sparkContext.defaultParallelism
+    shard_rows = min(search.shard_rows, math.ceil(ends[-1] / tasks))
 
     @F.arrow_udf("long")
     def shard_of(cells: pa.Array, draws: pa.Array) -> pa.Array:
         cells = cells.to_numpy()
         places = starts[cells] + draws.to_numpy() % index.sizes[cells]
-        return pa.array(places // search.shard_rows)
+        return pa.array(places // shard_rows)
 
     @F.arrow_udf("map<long, array<long>>")
     def cells_by_shard(embeddings: pa.Array) -> pa.Array:
@@ -188,7 +187,7 @@ def _rerank(
             by_shard = {}
             for cell in index.traverse(query, depth):
                 places = starts.item(cell), ends.item(cell) - 1
-                first, last = (place // search.shard_rows for place in places)
+                first, last = (place // shard_rows for place in places)
                 for shard in range(first, last + 1):
                     by_shard.setdefault(shard, []).append(cell)
             visits.append(pa.array([by_shard], kind))
@@ -197,16 +196,24 @@ def _rerank(
     def compare(shard: pa.Table, probes: pa.Table) -> pa.Table:
         return _compare(shard, probes, index.dimensions, search.neighbours)
 
-    shards = entries.withColumn("shard", shard_of("cell", F.xxhash64("vec_id"))).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    probes = materialize(
+        queries.select("*", F.explode(cells_by_shard("embedding")).alias("shard", "cells"))
     )
-    probes = queries.select(
-        "*",
-        F.pmod(F.hash("vec_id"), F.lit(blocks)).alias("block"),
-        F.explode(cells_by_shard("embedding")).alias("shard", "cells"),
+    needed = F.ceil(F.count("*") / search.block_queries).alias("blocks")
+    blocks = as_lookup(probes.groupBy("shard").agg(needed))
+    asking = probes.join(blocks, "shard").withColumn("block", F.pmod(F.hash("vec_id"), "blocks"))
+    stored = (
+        entries.withColumn("shard", shard_of("cell", F.xxhash64("vec_id")))
+        .join(blocks, "shard", "left")
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     )
-    tasks = shards.groupBy("shard", "block").cogroup(probes.groupBy("shard", "block"))
-    return tasks.applyInArrow(compare, _FOUND)
+    # The rows are few for the work that they cause, so their size must not decide the task count.
+    partitions = max(tasks, math.ceil(ends[-1] / shard_rows))
+    left, right = (
+        rows.drop("blocks").repartition(partitions, "shard", "block").groupBy("shard", "block")
+        for rows in (stored, asking)
+    )
+    return left.cogroup(right).applyInArrow(compare, _FOUND)
 
 
 def _compare(shard: pa.Table, probes: pa.Table, dimensions: int, neighbours: int) -> pa.Table:

@@ -115,13 +115,16 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def store_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write ``docs`` to a scratch token store, and give each one's place and checksum from it.
+def store_tokens(
+    docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write ``docs`` to a token store, and give each one's place and checksum as read from it.
 
-    ``tokenizer_dir`` holds ``TOKENIZER``; it defaults to the environment's ``TOKENIZER_DIR``.
+    ``folder`` defaults to a scratch folder. ``tokenizer_dir`` holds ``TOKENIZER``, and defaults to
+    the environment's ``TOKENIZER_DIR``.
     """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    folder = scratch_path(docs.sparkSession, "tokens")
+    folder = folder or scratch_path(docs.sparkSession, "tokens")
     token_store.write_token_store(docs, folder, tokenizer_file, END_ID)
     stored = token_store.read_token_store(docs.sparkSession, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

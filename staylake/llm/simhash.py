@@ -80,14 +80,22 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     """
     marked = fingerprint(F.col("text"), settings.shingle_words).alias("fingerprint")
     prints = materialize(docs.select("doc_id", marked))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    totals = F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
+    distinct = materialize(prints.groupBy("fingerprint").agg(*totals))
     roots = component_roots(fingerprint_links(distinct.select("fingerprint"), settings))
 
-    linked = distinct.join(broadcast_if_small(roots), F.col("fingerprint") == F.col("node"), "left")
-    rooted = linked.withColumn("root", F.coalesce("root", "fingerprint"))
-    names = as_lookup(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    named = as_lookup(rooted.join(names, "root").select("fingerprint", "component_id"))
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    # Most documents are alone in their group, so only the others are named and joined back.
+    linked = roots.select(F.explode(F.array("node", "root")).alias("fingerprint"), "root")
+    grouped = materialize(
+        distinct.join(as_lookup(linked.distinct()), "fingerprint", "left")
+        .where(F.isnotnull("root") | (F.col("copies") > 1))
+        .withColumn("root", F.coalesce("root", "fingerprint"))
+    )
+    names = as_lookup(grouped.groupBy("root").agg(F.min("first_id").alias("name")))
+    named = as_lookup(grouped.join(names, "root").select("fingerprint", "name"))
+    return prints.join(named, "fingerprint", "left").select(
+        "doc_id", "fingerprint", F.coalesce("name", "doc_id").alias("component_id")
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:

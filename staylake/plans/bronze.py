@@ -13,6 +13,8 @@ from staylake.sources.tables import StoredTable
 
 KEY = ["id", "quarter", "year"]
 COLUMNS = schemas.LISTINGS_RAW.names
+# The key with a row's hash in place of a null id, so that such rows do not all meet in one task.
+_SLOT = ["slot", "quarter", "year"]
 
 # What a load decides about a row.
 ACCEPTED = "accepted"
@@ -53,14 +55,16 @@ def screen_delivery(delivery: DataFrame, blocked: DataFrame) -> DataFrame:
     )
 
     versions = drop_blocked(doubtful.groupBy(COLUMNS).agg(F.count("*").alias("copies")), blocked)
-    rows_per_key = versions.groupBy(KEY).agg(F.sum("copies").alias("rows_with_key"))
+    versions = versions.withColumn("slot", F.coalesce("id", _fingerprint()))
+    keyed_copies = F.sum(F.when(F.isnotnull("id"), F.col("copies")))
+    rows_per_key = versions.groupBy(_SLOT).agg(keyed_copies.alias("rows_with_key"))
     verdict = (
         F.when(F.isnull("id"), NULL_KEY)
         .when(F.col("copies") < F.col("rows_with_key"), CONFLICT)
         .otherwise(ACCEPTED)
     )
-    judged = join_matching_nulls(versions, rows_per_key, KEY, "left").withColumn("verdict", verdict)
-    return accepted.unionByName(judged.drop("rows_with_key"))
+    counted = join_matching_nulls(versions, rows_per_key, _SLOT, "left")
+    return accepted.unionByName(counted.withColumn("verdict", verdict).select(accepted.columns))
 
 
 def _fingerprint() -> Column:
@@ -189,9 +193,12 @@ class BronzeTable:
         """Revise the verdicts in the light of the stored rows, and drop the rows on record."""
         holders = stored if withdraw else stored.where(F.col("verdict") == ACCEPTED)
         clash = F.lit(LATE_CONFLICT if withdraw else KEY_TAKEN).alias("clash")
-        judged = join_matching_nulls(
-            rows, holders.where(F.isnotnull("id")).select(*KEY, clash).distinct(), KEY, "left"
-        ).withColumn("verdict", F.coalesce("clash", "verdict"))
+        taken = holders.select(*KEY, clash).toDF(*_SLOT, "clash").distinct()
+        judged = (
+            rows.withColumn("slot", F.coalesce("id", "fingerprint"))
+            .join(taken, _SLOT, "left")
+            .withColumn("verdict", F.coalesce(F.when(F.isnotnull("id"), F.col("clash")), "verdict"))
+        )
 
         # A row that was quarantined may be sent again on its own to settle a conflict, so only
         # rows that are not accepted now count as repeats.

@@ -1,7 +1,7 @@
 """The Spark session that the command line starts, and running jobs side by side in it."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from typing import TypeVar
 
 import pyarrow as pa
@@ -54,11 +54,16 @@ def run_concurrently(
 ) -> list[Result]:
     """``job`` for each item, submitted together so that one job's tail leaves no cores idle.
 
-    The threads keep the caller's job group and tags, so cancelling those cancels them too.
+    The threads keep the caller's job group and tags, so cancelling those cancels them too. Once
+    a job has failed, those that are still waiting are not started.
     """
     items = list(items)
     if len(items) < 2:
         return [job(item) for item in items]
-    with ThreadPoolExecutor(at_once) as pool:
+    pool = ThreadPoolExecutor(at_once)
+    try:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        return [result.result() for result in running]
+        wait(running, return_when=FIRST_EXCEPTION)
+    finally:
+        pool.shutdown(cancel_futures=True)
+    return [result.result() for result in running]

@@ -1,5 +1,6 @@
 """Stored tables, files, the database and the shared folder."""
 
+import time
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from staylake import schemas
 from staylake.scratch import shared_folder
-from staylake.session import small_table
+from staylake.session import run_concurrently, small_table
 from staylake.sources.boundary_csv import read_boundary_csv, write_boundary_csv
 from staylake.sources.database import Database
 from staylake.sources.exports import read_flat_json, write_flat_json
@@ -199,3 +200,16 @@ def test_a_cluster_gets_no_machine_local_stand_ins():
         shared_folder(cluster)
     with pytest.raises(RuntimeError, match="spark.staylake.jdbc.url"):
         Database.of_session(cluster)
+
+
+def test_waiting_jobs_are_not_started_after_a_failure(spark):
+    started = []
+
+    def job(number):
+        started.append(number)
+        time.sleep(0.05)
+        return 1 / (number - 1)
+
+    with pytest.raises(ZeroDivisionError):
+        run_concurrently(spark, job, range(200), at_once=2)
+    assert len(started) < 200

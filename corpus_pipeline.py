@@ -5,11 +5,18 @@ tables. All but the last return ``COLUMNS``; other columns are ignored. A null t
 and an empty table passes through as an empty table.
 """
 
+import logging
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.llm import decontamination, mixing, quality, queries, simhash
-from staylake.scratch import materialize
+from staylake.scratch import scratch_path
+from staylake.session import start_session
+from staylake.sources.commits import CommitFolder
+
+logger = logging.getLogger(__name__)
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # Names the new folder for the token store; without it the store is a scratch folder.
@@ -55,9 +62,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to the ``documents`` table, storing each result as Parquet for the next."""
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
+    """Apply ``STAGES`` to the ``documents`` table, storing each result as Parquet for the next.
+
+    The results go to ``work_folder``, by default a new scratch folder. Stages that have finished
+    there are not run again, so a stopped run goes on where it was; other inputs need a new folder.
+    """
+    work_folder = work_folder or scratch_path(spark, "pipeline")
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = CommitFolder(spark, f"{work_folder}/{name}")
+        if not result.latest():
+            result.publish(stage(spark, docs, sf_dir).write.parquet, replaces=True)
+        docs = spark.read.parquet(result.location(result.latest()))
+        logger.info("%s left %d rows", name, docs.count())
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--inputs", required=True, help="folder of the input tables")
+    parser.add_argument("--tokens", required=True, help="new folder for the token store")
+    parser.add_argument("--work", help="folder for each stage's result, from which a run resumes")
+    args = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logger.setLevel(logging.INFO)
+    run(start_session(settings={TOKEN_FOLDER_SETTING: args.tokens}), args.inputs, args.work)
+
+
+if __name__ == "__main__":
+    main()

@@ -5,7 +5,7 @@ a long document even if all of it is there. So the items are partitioned by size
 partition a document is sketched in overlapping windows of twice that size. Within a partition,
 containment implies a least Jaccard overlap with some window, and that fixes how many hash
 functions it needs. An item that agrees with a window on any of them is a candidate, and is
-verified against all shingles of the whole document. The documents are never shuffled.
+verified against all shingles of the whole document. The search shuffles no document.
 """
 
 import math
@@ -16,7 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -63,35 +63,48 @@ def find_leaks(
     document of just those words, and empty or null texts match nothing. Items with equal texts are
     searched once and all reported. Null ids are copied, and repeated rows give repeated rows.
     """
-    items = benchmark.select("item_id", F.col("text").cast("string")).dropna(subset=["text"])
-    items = items.withColumn("item", F.xxhash64("text"))
-    texts = materialize(items.select("item", "text").distinct())
-    size = texts.agg(F.sum(text_cost())).first()[0] or 1
-    blocks = math.ceil(size / settings.block_bytes)
-
-    def search(block: int) -> DataFrame:
-        index = _ItemIndex(texts.where(F.pmod("item", F.lit(blocks)) == block).toArrow(), settings)
-        matches = map_texts(index.matches, _MATCHES, F.col("text"))
-        return materialize(docs.select("doc_id", F.inline(matches)))
-
-    found = reduce(DataFrame.union, map(search, range(blocks)))
-    return found.join(as_lookup(items.select("item", "item_id")), "item").select(
-        "doc_id",
-        "item_id",
-        (F.col("shared_shingles") / F.col("item_shingles")).alias("containment"),
-        "shared_shingles",
-        "item_shingles",
-    )
+    items = _Benchmark(benchmark, settings)
+    found = items.search(docs).join(as_lookup(items.rows.select("item", "item_id")), "item")
+    containment = (F.col("shared_shingles") / F.col("item_shingles")).alias("containment")
+    return found.select("doc_id", "item_id", containment, "shared_shingles", "item_shingles")
 
 
 def drop_leaks(
     docs: DataFrame, benchmark: DataFrame, settings: Containment = Containment()
 ) -> DataFrame:
-    """The rows of ``docs`` that hold no item. Each row is judged by its own text alone."""
-    leaks = find_leaks(keyed(docs), benchmark, settings)
+    """The rows of ``docs`` that hold no item. Each row is judged by its own text alone.
+
+    A benchmark of one block is a plain filter. The leaks of several are gathered and joined back.
+    """
+    items = _Benchmark(benchmark, settings)
+    if items.blocks == 1:
+        return docs.where(F.size(items.matches(0, docs["text"])) == 0)
+    leaks = items.search(keyed(docs))
     return match_keys(docs, as_lookup(leaks.select("doc_id").distinct()), "left_anti")
 
 
+class _Benchmark:
+    """The items, each named by a hash of its text, in ``blocks`` that a task can hold."""
+
+    def __init__(self, benchmark: DataFrame, settings: Containment):
+        rows = benchmark.select("item_id", F.col("text").cast("string")).dropna(subset=["text"])
+        self.rows = rows.withColumn("item", F.xxhash64("text"))
+        self._texts = materialize(self.rows.select("item", "text").distinct())
+        self._settings = settings
+        size = self._texts.agg(F.sum(text_cost())).first()[0] or 1
+        self.blocks = math.ceil(size / settings.block_bytes)
+
+    def matches(self, block: int, text: Column) -> Column:
+        """The items of one block that ``text`` contains."""
+        items = self._texts.where(F.pmod("item", F.lit(self.blocks)) == block).toArrow()
+        return map_texts(_ItemIndex(items, self._settings).matches, _MATCHES, text)
+
+    def search(self, docs: DataFrame) -> DataFrame:
+        """Every match of every block beside its ``doc_id``."""
+        matches = (F.inline(self.matches(block, docs["text"])) for block in range(self.blocks))
+        return reduce(DataFrame.union, (materialize(docs.select("doc_id", own)) for own in matches))
+
+
 class _Partition:
     """The items of one size class, found by any value of their MinHash signatures."""
 
@@ -103,11 +116,19 @@ class _Partition:
         self._items = np.tile(items, self.hash_functions)[order].astype(np.int32)
         self._bounds = np.searchsorted(numbers[order], np.arange(len(self._values) + 1))
 
-    def probe(self, signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a window, a column of ``signatures``, and an item that agrees with it."""
+    def probe(self, signatures: np.ndarray, owners: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each text with the items that agree with one of its windows, a column of ``signatures``.
+
+        A text looks each value up once, so a phrase that it repeats and that many items share
+        costs the sum of the two counts and not their product.
+        """
         places, numbers = self._values.find(signatures[: self.hash_functions].ravel())
-        entries, which = ranges(self._bounds[numbers], self._bounds[numbers + 1])
-        return places[which] % signatures.shape[1], self._items[entries]
+        pairs = np.unique(owners[places % len(owners)] * len(self._values) + numbers)
+        texts, numbers = np.divmod(pairs, len(self._values))
+        firsts = np.flatnonzero(np.diff(texts, prepend=-1))
+        for text, own in zip(texts[firsts], np.split(numbers, firsts[1:])):
+            entries, _ = ranges(self._bounds[own], self._bounds[own + 1])
+            yield text, np.unique(self._items[entries])
 
 
 class _ItemIndex:
@@ -141,7 +162,7 @@ class _ItemIndex:
             shared = np.bincount(which[present], minlength=len(items))
             leaked = shared / self._sizes[items] >= self._settings.threshold
             columns = self._names[items], shared, self._sizes[items]
-            found[text] = list(zip(*(column[leaked].tolist() for column in columns)))
+            found[text] += zip(*(column[leaked].tolist() for column in columns))
         return found
 
     def _shingles_of(self, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,19 +180,14 @@ class _ItemIndex:
     def _candidates(
         self, hashes: np.ndarray, bounds: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray]]:
-        """Each text that has candidates, with those items."""
+        """For each partition, each text that has candidates in it, with those items."""
         if not self._partitions or not len(hashes):
             return
         functions = max(partition.hash_functions for partition in self._partitions.values())
         sizes = min(self._partitions), max(self._partitions)
-        pairs = []
         for size, signatures, owners in _window_signatures(hashes, bounds, functions, *sizes):
             if size in self._partitions:
-                windows, items = self._partitions[size].probe(signatures)
-                pairs.append(np.unique(owners[windows] * len(self._names) + items))
-        texts, items = np.divmod(np.sort(np.concatenate(pairs)), len(self._names))
-        firsts = np.flatnonzero(np.diff(texts, prepend=-1))
-        yield from zip(texts[firsts], np.split(items, firsts[1:]))
+                yield from self._partitions[size].probe(signatures, owners)
 
 
 def _hash_factors(count: int) -> np.ndarray:

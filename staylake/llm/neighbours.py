@@ -14,21 +14,34 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from staylake.llm.samples import bounded_sample
-from staylake.llm.vectors import as_matrix, best_products, k_means, nearest_centroid, usable_vectors
+from staylake.llm.vectors import (
+    as_matrix,
+    best_products,
+    k_means,
+    nearest_centroid,
+    usable_vectors,
+    without_surplus_copies,
+)
+from staylake.llm.words import ranges
+from staylake.operators.layout import spread_before_growth
 from staylake.operators.lookups import as_lookup
+from staylake.schemas import LONG, extend
 from staylake.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
 _FOUND = "query_id long, vec_id long, score double"
-_QUERIES_AT_ONCE = 256
+_PRODUCTS_AT_ONCE = 1 << 22
 _TASKS_PER_CORE = 3
 
 
@@ -37,8 +50,8 @@ class Search:
     """``neighbours`` for each query, of which a share of ``recall`` should be the true ones.
 
     The codebooks are fitted on at most ``sample_rows`` vectors, and have at most ``max_centroids``
-    each. The depth is measured on at most ``measured_queries``. One task compares up to about
-    ``shard_rows`` entries with up to about ``block_queries`` queries.
+    each. The depth is measured on at most ``measured_queries``. One task holds about ``shard_bytes``
+    of entries and ``block_bytes`` of queries at most, counted in double precision.
     """
 
     neighbours: int = 20
@@ -46,8 +59,8 @@ class Search:
     sample_rows: int = 32_768
     max_centroids: int = 1024
     measured_queries: int = 256
-    shard_rows: int = 8192
-    block_queries: int = 8192
+    shard_bytes: int = 32 << 20
+    block_bytes: int = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -138,6 +151,7 @@ def measure_depth(index: MultiIndex, entries: DataFrame, queries: DataFrame, sea
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = without_surplus_copies(batch, index.dimensions, search.neighbours)
             ids = batch["vec_id"].to_numpy()
             stored = as_matrix(batch["embedding"], index.dimensions)
             query, entry, scores = best_products(
@@ -168,10 +182,10 @@ def _rerank(
     travels only to the shards of its cells, and is compared only with the entries of those cells.
     A shard that many queries visit is repeated for each block of them.
     """
-    ends = np.cumsum(index.sizes)
-    starts = ends - index.sizes
+    total, vector_bytes = int(index.sizes.sum()), 8 * index.dimensions
+    starts = np.cumsum(index.sizes) - index.sizes
     tasks = _TASKS_PER_CORE * entries.sparkSession.sparkContext.defaultParallelism
-    shard_rows = min(search.shard_rows, math.ceil(ends[-1] / tasks))
+    shard_rows = math.ceil(min(search.shard_bytes / vector_bytes, total / tasks))
 
     @F.arrow_udf("long")
     def shard_of(cells: pa.Array, draws: pa.Array) -> pa.Array:
@@ -179,36 +193,21 @@ def _rerank(
         places = starts[cells] + draws.to_numpy() % index.sizes[cells]
         return pa.array(places // shard_rows)
 
-    @F.arrow_udf("map<long, array<long>>")
-    def cells_by_shard(embeddings: pa.Array) -> pa.Array:
-        kind = pa.map_(pa.int64(), pa.list_(pa.int64()))
-        visits = []
-        for query in as_matrix(embeddings, index.dimensions):
-            by_shard = {}
-            for cell in index.traverse(query, depth):
-                places = starts.item(cell), ends.item(cell) - 1
-                first, last = (place // shard_rows for place in places)
-                for shard in range(first, last + 1):
-                    by_shard.setdefault(shard, []).append(cell)
-            visits.append(pa.array([by_shard], kind))
-        return pa.chunked_array(visits, kind).combine_chunks()
-
     def compare(shard: pa.Table, probes: pa.Table) -> pa.Table:
         return _compare(shard, probes, index.dimensions, search.neighbours)
 
-    probes = materialize(
-        queries.select("*", F.explode(cells_by_shard("embedding")).alias("shard", "cells"))
-    )
-    needed = F.ceil(F.count("*") / search.block_queries).alias("blocks")
+    probes = materialize(_probes(index, queries, depth, shard_rows))
+    needed = F.ceil(F.count("*") * vector_bytes / search.block_bytes).alias("blocks")
     blocks = as_lookup(probes.groupBy("shard").agg(needed))
-    asking = probes.join(blocks, "shard").withColumn("block", F.pmod(F.hash("vec_id"), "blocks"))
+    draw = F.xxhash64("vec_id", "embedding")
+    asking = probes.join(blocks, "shard").withColumn("block", F.pmod(draw, "blocks"))
     stored = (
-        entries.withColumn("shard", shard_of("cell", F.xxhash64("vec_id")))
+        entries.withColumn("shard", shard_of("cell", draw))
         .join(blocks, "shard", "left")
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     )
     # The rows are few for the work that they cause, so their size must not decide the task count.
-    partitions = max(tasks, math.ceil(ends[-1] / shard_rows))
+    partitions = max(tasks, blocks.agg(F.sum("blocks")).first()[0])
     left, right = (
         rows.drop("blocks").repartition(partitions, "shard", "block").groupBy("shard", "block")
         for rows in (stored, asking)
@@ -216,24 +215,49 @@ def _rerank(
     return left.cogroup(right).applyInArrow(compare, _FOUND)
 
 
+def _probes(index: MultiIndex, queries: DataFrame, depth: int, shard_rows: int) -> DataFrame:
+    """Each query once for every ``shard`` that it visits, with the ``cells`` to visit there."""
+    ends = np.cumsum(index.sizes)
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_shards, last_shards = (ends - index.sizes) // shard_rows, (ends - 1) // shard_rows
+        for batch in batches:
+            for row, query in enumerate(as_matrix(batch["embedding"], index.dimensions)):
+                cells = np.sort(index.traverse(query, depth))
+                shards, which = ranges(first_shards[cells], last_shards[cells] + 1)
+                distinct, firsts = np.unique(shards, return_index=True)
+                by_shard = pa.ListArray.from_arrays(np.append(firsts, len(shards)), cells[which])
+                copies = batch.take(np.full(len(distinct), row))
+                yield copies.append_column("shard", distinct).append_column("cells", by_shard)
+
+    schema = extend(queries.schema, shard=LONG, cells=ArrayType(LONG))
+    return spread_before_growth(queries, "vec_id").mapInArrow(visit, schema)
+
+
 def _compare(shard: pa.Table, probes: pa.Table, dimensions: int, neighbours: int) -> pa.Table:
-    shard = shard.sort_by("cell")
+    """The best entries of each probe's cells. Probes that start in one cell are taken together."""
+    shard = without_surplus_copies(shard, dimensions, neighbours).sort_by("cell")
     ids, cells = shard["vec_id"].to_numpy(), shard["cell"].to_numpy()
     stored = as_matrix(shard["embedding"], dimensions)
+    probes = probes.take(pc.sort_indices(pc.list_element(probes["cells"], 0))).combine_chunks()
+
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    for batch in probes.combine_chunks().to_batches(_QUERIES_AT_ONCE):
+    for batch in probes.to_batches(1 + _PRODUCTS_AT_ONCE // (1 + len(ids))):
         query_ids, asked = batch["vec_id"].to_numpy(), as_matrix(batch["embedding"], dimensions)
         visited = batch["cells"].flatten().to_numpy()
         visitors = np.repeat(np.arange(len(batch)), batch["cells"].value_lengths().to_numpy())
         order = np.argsort(visited)
         distinct, firsts = np.unique(visited[order], return_index=True)
-
-        products = np.full((len(batch), len(ids)), -np.inf)
-        for cell, own in zip(distinct, np.split(visitors[order], firsts[1:])):
-            members = slice(*np.searchsorted(cells, [cell, cell + 1]))
-            products[own, members] = asked[own] @ stored[members].T
-        query, entry, scores = best_products(products, asked, query_ids, stored, ids, neighbours)
-        found.append((query_ids[query], ids[entry], scores))
+        members, which = ranges(*np.searchsorted(cells, [distinct, distinct + 1]))
+        bounds = np.searchsorted(which, np.arange(len(distinct) + 1))
+
+        nearby, products = stored[members], np.full((len(batch), len(members)), -np.inf)
+        for (start, end), own in zip(pairwise(bounds), np.split(visitors[order], firsts[1:])):
+            products[own, start:end] = asked[own] @ nearby[start:end].T
+        query, entry, scores = best_products(
+            products, asked, query_ids, nearby, ids[members], neighbours
+        )
+        found.append((query_ids[query], ids[members[entry]], scores))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
 

@@ -103,9 +103,9 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Archive all pages without repeating a payload, and describe each record as read back."""
-    folder = scratch_path(spark, "archives")
+    folder = folder or scratch_path(spark, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), folder)
     records = warc.resolve_revisits(
         warc.read_archives(spark, folder),
@@ -130,9 +130,9 @@ def store_tokens(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_tokens(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every document's place and checksum in a token store of the whole corpus."""
-    return store_tokens(read_table(spark, data_dir, "documents"))
+    return store_tokens(read_table(spark, data_dir, "documents"), folder)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """Folders of binary files that tasks write straight to shared storage.
 
-Every attempt of a task writes under new names and returns them as rows. Spark stores the rows of
-the attempts that succeeded as the folder's manifest, and only the files listed there count. So a
-lost executor can leave a stray file, but never a missing, partial or repeated record.
+Every attempt of a task writes under new names and returns them as rows. The rows of the attempts
+that succeeded are committed as the folder's manifest, and only the files listed there count. So a
+lost executor or a stopped job can leave a stray file, but never a missing, partial or repeated
+record, and a stopped job can be run again on the same folder.
 """
 
 import math
-import os
 import re
 import uuid
 
@@ -15,15 +15,17 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylake.sources.commits import CommitFolder
 from staylake.sources.files import Folder
 
-_MANIFEST = "manifest.parquet"
 _BYTES_PER_TASK = 128 << 20
 
 
-def require_empty(spark: SparkSession, folder: str) -> None:
-    if Folder(spark, folder).names():
-        raise FileExistsError(f"{folder} already holds files")
+def claim_folder(spark: SparkSession, folder: str) -> str:
+    """The path by which every task finds ``folder``, which must not hold a finished write."""
+    if _manifests(spark, folder).latest():
+        raise FileExistsError(f"{folder} has already been written")
+    return Folder(spark, folder).qualified_path()
 
 
 def new_name(suffix: str) -> str:
@@ -36,30 +38,45 @@ def create_file(folder: str, name: str) -> pa.NativeFile:
     return store.open_output_stream(f"{path}/{name}", compression=None, buffer_size=1 << 20)
 
 
-def open_file(folder: str, name: str) -> pa.NativeFile:
-    store, path = _locate(folder)
-    return store.open_input_file(f"{path}/{name}")
+def open_file(path: str) -> pa.NativeFile:
+    store, path = _locate(path)
+    return store.open_input_file(path)
 
 
 def write_manifest(files: DataFrame, folder: str) -> None:
     """Run the writing tasks behind ``files``, which gives each file's ``name`` and ``bytes``."""
-    files.write.parquet(f"{folder}/{_MANIFEST}")
+    _manifests(files.sparkSession, folder).publish(files.write.parquet, replaces=True)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{_MANIFEST}")
+    """The rows that ``write_manifest`` stored, each with its file's whole ``path``."""
+    manifests = _manifests(spark, folder)
+    if not (latest := manifests.latest()):
+        raise FileNotFoundError(f"No write to {folder} has finished")
+    path = F.concat(F.lit(f"{Folder(spark, folder).qualified_path()}/"), "name")
+    return spark.read.parquet(manifests.location(latest)).withColumn("path", path)
+
+
+def find_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The ``path`` and ``bytes`` of every file below ``folder`` whose name fits a glob pattern."""
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    return files.select("path", F.col("length").alias("bytes"))
+
+
+def files_by_task(files: DataFrame) -> DataFrame:
+    """A list of files, dealt out so that all cores read some and no task gets too many."""
+    count, size = files.agg(F.count("*"), F.sum("bytes")).first()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil((size or 0) / _BYTES_PER_TASK))
+    return files.repartitionByRange(max(1, min(count, tasks)), "path")
 
 
-def files_by_task(spark: SparkSession, folder: str) -> DataFrame:
-    """The manifest, dealt out so that all cores read files and no task gets too many."""
-    manifest = read_manifest(spark, folder)
-    files, size = manifest.agg(F.count("*"), F.sum("bytes")).first()
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil((size or 0) / _BYTES_PER_TASK))
-    return manifest.repartitionByRange(max(1, min(files, tasks)), "name")
+def _manifests(spark: SparkSession, folder: str) -> CommitFolder:
+    return CommitFolder(spark, f"{folder}/manifest")
 
 
-def _locate(folder: str) -> tuple[fs.FileSystem, str]:
+def _locate(qualified: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system for a path as Hadoop spells it."""
-    if folder.startswith("file:") or "://" not in folder:
-        return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:(//)?", "", folder))
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
+    if qualified.startswith("file:"):
+        return fs.LocalFileSystem(), re.sub("^file:(//)?", "", qualified)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", qualified))

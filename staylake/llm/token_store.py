@@ -1,8 +1,8 @@
 """A corpus as token ids, compressed so that any one document can be read on its own.
 
 Short documents hardly compress alone, so a zstandard dictionary is trained on serialised id arrays
-and shared by all. A store is a folder with that dictionary, a manifest and shards of documents in
-ascending order of ``doc_id``. A shard holds, all numbers little-endian:
+and shared by all. A store is a folder with that dictionary, which is named by its hash, a manifest
+and shards of documents in ascending order of ``doc_id``. A shard holds, all numbers little-endian:
 
 - a header: ``TOKZSTD1``, the bytes of an id (one byte) and the dictionary's SHA-256;
 - one zstandard frame for each document;
@@ -12,6 +12,7 @@ ascending order of ``doc_id``. A shard holds, all numbers little-endian:
 
 import hashlib
 import os
+import posixpath
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,17 +27,17 @@ from pyspark.sql import functions as F
 
 from staylake.llm.samples import bounded_sample, text_cost
 from staylake.llm.shards import (
+    claim_folder,
     create_file,
     files_by_task,
     new_name,
     open_file,
     read_manifest,
-    require_empty,
     write_manifest,
 )
 from staylake.llm.token_ids import Encoder
 
-_DICTIONARY = "dictionary.zstd"
+_DICTIONARY = "dictionary-{digest}.zstd"
 _MAGIC = b"TOKZSTD1"
 _HEADER = "<8sB32s"
 _FOOTER_BYTES = 8
@@ -63,20 +64,20 @@ class Packing:
 def write_token_store(
     docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, packing: Packing = Packing()
 ) -> None:
-    """Encode every whole ``text``, followed by ``end_id``, into the empty or missing ``folder``.
+    """Encode every whole ``text``, followed by ``end_id``, into a new store in ``folder``.
 
     A null or empty text is stored as the end id alone. Rows without a ``doc_id`` could never be
     looked up and are left out. Rows that share an id are all stored, in the order of a hash of
     their texts. An empty table gives a store without shards.
     """
-    require_empty(docs.sparkSession, folder)
+    folder = claim_folder(docs.sparkSession, folder)
     encoder = Encoder(docs.sparkSession, tokenizer_file, end_id)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     texts = texts.dropna(subset=["doc_id"])
     dictionary = _train_dictionary(texts, encoder, packing)
-    with create_file(folder, _DICTIONARY) as file:
-        file.write(dictionary)
     digest = hashlib.sha256(dictionary).digest()
+    with create_file(folder, _DICTIONARY.format(digest=digest.hex())) as file:
+        file.write(dictionary)
     header = struct.pack(_HEADER, _MAGIC, encoder.id_type.itemsize, digest)
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,8 +111,8 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with open_file(folder, row["name"]) as file:
-                shard = _Shard(file, folder)
+            with open_file(row["path"]) as file:
+                shard = _Shard(file, row["path"])
                 lengths = shard.index["n_tokens"].astype(np.int64)
                 starts = row["start"] + np.cumsum(lengths) - lengths
                 cuts = np.flatnonzero(np.diff(starts // _TOKENS_AT_ONCE)) + 1
@@ -121,7 +122,7 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
                     yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
 
     schema = "doc_id long, start long, n_tokens long, ids binary"
-    return files_by_task(spark, folder).mapInArrow(read_shards, schema)
+    return files_by_task(read_manifest(spark, folder)).mapInArrow(read_shards, schema)
 
 
 def read_document(spark: SparkSession, folder: str, doc_id: int) -> np.ndarray:
@@ -129,8 +130,8 @@ def read_document(spark: SparkSession, folder: str, doc_id: int) -> np.ndarray:
     manifest = read_manifest(spark, folder)
     holder = manifest.where(F.lit(doc_id).between(manifest.first_id, manifest.last_id))
     for row in holder.orderBy("start").take(1):
-        with open_file(folder, row["name"]) as file:
-            shard = _Shard(file, folder)
+        with open_file(row["path"]) as file:
+            shard = _Shard(file, row["path"])
             place = np.searchsorted(shard.index["doc_id"], doc_id)
             if shard.index["doc_id"][place] == doc_id:
                 return next(shard.documents(place, place + 1))
@@ -185,14 +186,15 @@ def _fill(
 
 
 class _Shard:
-    """An open shard. One that was packed with another dictionary than the folder's is refused."""
+    """An open shard. It is refused unless its own dictionary lies beside it, undamaged."""
 
-    def __init__(self, file: pa.NativeFile, folder: str):
-        with open_file(folder, _DICTIONARY) as stored:
-            dictionary = stored.read()
+    def __init__(self, file: pa.NativeFile, path: str):
         magic, id_bytes, digest = struct.unpack(_HEADER, file.read_at(struct.calcsize(_HEADER), 0))
+        name = _DICTIONARY.format(digest=digest.hex())
+        with open_file(f"{posixpath.dirname(path)}/{name}") as stored:
+            dictionary = stored.read()
         if magic != _MAGIC or digest != hashlib.sha256(dictionary).digest():
-            raise ValueError(f"A shard in {folder} does not belong to the dictionary there")
+            raise ValueError(f"{path} does not belong to the dictionary beside it")
         end = file.size() - _FOOTER_BYTES
         index_bytes = int.from_bytes(file.read_at(_FOOTER_BYTES, end), "little") * _ENTRY.itemsize
         self.index = np.frombuffer(file.read_at(index_bytes, end - index_bytes), _ENTRY)

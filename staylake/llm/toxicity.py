@@ -30,6 +30,7 @@ JUDGEMENT = declare(
 _TOXIC_SHARE_OF_SAMPLE = 0.25
 _PREFIX_LENGTHS = (3, 4, 5, 6, 7)
 _SUFFIX_LENGTH = 3
+_PASSAGE_WORDS = 256
 # A cue is at least this many times as frequent in toxic documents as in the others.
 _LEAST_RATE_RATIO = 10
 _TRAINING_BATCH_BYTES = 1 << 16
@@ -144,13 +145,18 @@ def _cue_rows(features: np.ndarray) -> np.ndarray:
 
 
 def _evidence(marginals: np.ndarray, tokens: Tokens) -> np.ndarray:
-    """The inputs of each text's score: a constant, the number of toxic words and their density.
+    """The inputs of each text's score: 1, the toxic words of its worst passage, and their density.
 
-    The marginals are squared, so that the slight doubts of a very long clean text do not add up.
+    So the doubtful words that any long text has here and there do not add up, while one toxic
+    passage in it still counts in full. The marginals are squared, which mutes slight doubts.
     """
-    toxic_words = np.bincount(tokens.owners, marginals**2, len(tokens.counts))
-    density = np.sqrt(toxic_words / np.maximum(tokens.counts, 1))
-    return np.column_stack([np.ones(len(density)), np.log1p(toxic_words), density])
+    weights, texts = marginals**2, len(tokens.counts)
+    running = np.concatenate([[0.0], np.cumsum(weights)])
+    starts = np.maximum(np.arange(len(tokens)) + 1 - _PASSAGE_WORDS, tokens.bounds[tokens.owners])
+    worst = np.zeros(texts)
+    np.maximum.at(worst, tokens.owners, running[1:] - running[starts])
+    density = np.bincount(tokens.owners, weights, texts) / np.maximum(tokens.counts, 1)
+    return np.column_stack([np.ones(texts), np.log1p(worst), np.sqrt(density)])
 
 
 def _is_original(texts: pa.Array) -> np.ndarray:

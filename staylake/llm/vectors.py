@@ -1,5 +1,7 @@
 """Embedding columns as matrices: screening them, quantising them and ranking their products."""
 
+from typing import TypeVar
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -7,6 +9,8 @@ from pyspark.sql import functions as F
 
 from staylake.functions.numeric import DEFAULT_SEED
 
+Rows = TypeVar("Rows", pa.Table, pa.RecordBatch)
+
 _ROWS_AT_ONCE = 4096
 
 
@@ -60,7 +64,6 @@ def best_products(
     product rounds differently from place to place, so it only draws up a shortlist. That is summed
     again in the order of the dimensions, which gives equal vectors equal scores.
     """
-    products[:, _surplus_copies(entries, entry_ids, count + 1)] = -np.inf
     products[query_ids[:, None] == entry_ids] = -np.inf
     listed = products > -np.inf
     if len(entries) > count:
@@ -77,17 +80,19 @@ def best_products(
     return rows[best], columns[best], scores[best]
 
 
-def _surplus_copies(entries: np.ndarray, ids: np.ndarray, needed: int) -> np.ndarray:
-    """Repeated rows, and rows that cannot rank as ``needed`` equal ones have smaller ids."""
-    whole_rows = np.ascontiguousarray(entries).view(f"V{entries.itemsize * entries.shape[1]}")
-    kinds = np.unique(whole_rows.ravel(), return_inverse=True)[1]
+def without_surplus_copies(entries: Rows, dimensions: int, count: int) -> Rows:
+    """Each row once, and of equal vectors only those that can be among anyone's ``count`` best.
+
+    Those are the ones with the smallest ids, and one more, as a query may be among them.
+    """
+    ids, matrix = entries["vec_id"].to_numpy(), as_matrix(entries["embedding"], dimensions)
+    whole_rows = matrix.view(f"V{matrix.itemsize * dimensions}").ravel()
+    kinds = np.unique(whole_rows, return_inverse=True)[1]
     order = np.lexsort((ids, kinds))
     is_new = np.ones(len(ids), bool)
     is_new[1:] = (np.diff(kinds[order]) != 0) | (np.diff(ids[order]) != 0)
     distinct = order[is_new]
-    surplus = np.ones(len(ids), bool)
-    surplus[distinct[_place_in_run(kinds[distinct]) < needed]] = False
-    return surplus
+    return entries.take(distinct[_place_in_run(kinds[distinct]) <= count])
 
 
 def _place_in_run(ascending: np.ndarray) -> np.ndarray:

@@ -1,7 +1,9 @@
 """Web archives in which every payload is stored once, and its repeats are revisit records.
 
-Only headers are shuffled by payload digest to find each payload's original. The pages themselves
-go from the scan straight into the archives, as WARC 1.1 with one gzip member for each record.
+Only headers are shuffled by payload digest to find each payload's original. If the originals of the
+repeated payloads can be broadcast, the pages go from the scan straight into the archives. If not,
+they are shuffled once by their own ids, so the copies of one payload never meet in one task. The
+archives are WARC 1.1 with one gzip member for each record.
 """
 
 import gzip
@@ -22,15 +24,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType
 
 from staylake.llm.shards import (
+    claim_folder,
     create_file,
     files_by_task,
+    find_files,
     new_name,
     open_file,
-    require_empty,
+    read_manifest,
     write_manifest,
 )
 from staylake.operators.joins import join_matching_nulls
-from staylake.operators.lookups import as_lookup
+from staylake.operators.lookups import as_lookup, fits_broadcast
 from staylake.schemas import LONG, TEXT, declare
 from staylake.scratch import materialize
 
@@ -82,21 +86,26 @@ def plan_revisits(pages: DataFrame, min_bytes: int = Archiving.min_revisit_bytes
     headers = materialize(records.where(F.length("payload") >= min_bytes).drop("payload"))
     page = F.struct(F.isnull("page_id").alias("no_id"), "page_id", "url")
     ends = headers.groupBy("digest").agg(F.min(page).alias("original"), F.max(page).alias("last"))
-    originals = as_lookup(ends.where(F.col("original") != F.col("last")).drop("last"))
-    revisits = headers.join(originals, "digest").where(page != F.col("original")).distinct()
-    return join_matching_nulls(records, as_lookup(revisits), ["page_id", "url", "digest"], "left")
+    originals = materialize(ends.where(F.col("original") != F.col("last")).drop("last"))
+    is_revisit = page != F.col("original")
+    if fits_broadcast(originals):
+        original = F.when(is_revisit, F.col("original")).alias("original")
+        looked_up = records.join(F.broadcast(originals), "digest", "left")
+        return looked_up.select(*records.columns, original)
+    revisits = materialize(headers.join(originals, "digest").where(is_revisit).distinct())
+    return join_matching_nulls(records, revisits, ["page_id", "url", "digest"], "left")
 
 
 def write_archives(
     pages: DataFrame, folder: str, date: datetime | None = None, settings: Archiving = Archiving()
 ) -> None:
-    """Write one record for each row of ``plan_revisits`` into the empty or missing ``folder``.
+    """Write one record for each row of ``plan_revisits`` into new archives in ``folder``.
 
     All headers are made anew, with ``date`` or the present time. Characters that a header cannot
     hold are percent-encoded in the address, and a null address becomes ``about:blank``. An empty
     table gives a manifest without files.
     """
-    require_empty(pages.sparkSession, folder)
+    folder = claim_folder(pages.sparkSession, folder)
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,25 +129,19 @@ def write_archives(
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The responses and revisits in a folder, as ``RECORDS``. Files of any size are streamed.
+    """The responses and revisits that ``write_archives`` left in ``folder``, as ``RECORDS``.
 
     A revisit has no ``payload``; its ``original_id`` is the ``record_id`` of the response that has.
     """
-    schema = to_arrow_schema(RECORDS)
+    return _read_files(read_manifest(spark, folder))
 
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in _rows_of(batches):
-            with open_file(folder, file["name"]) as packed, gzip.open(packed) as archive:
-                records, size = [], 0
-                for record in _parse(archive):
-                    records.append(record)
-                    size += len(record["payload"] or b"") + 512
-                    if size >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(records, schema)
-                        records, size = [], 0
-                yield pa.RecordBatch.from_pylist(records, schema)
 
-    return files_by_task(spark, folder).mapInArrow(read_files, RECORDS)
+def read_crawl(spark: SparkSession, folder: str) -> DataFrame:
+    """``read_archives`` for all files ``*.warc`` and ``*.warc.gz`` of any crawler below a folder.
+
+    Payloads are as they were sent, and a record that names no ``page_id`` has null.
+    """
+    return _read_files(find_files(spark, folder, "*.{warc,warc.gz}"))
 
 
 def resolve_revisits(records: DataFrame, **of_payload: Column) -> DataFrame:
@@ -146,24 +149,47 @@ def resolve_revisits(records: DataFrame, **of_payload: Column) -> DataFrame:
 
     The named expressions of ``payload`` take its place, and a revisit gets those of its response.
     So only what is asked for is moved; ``payload=F.col("payload")`` restores everything. A revisit
-    whose response is missing gets nulls.
+    that names no response takes the earliest one with its digest, and gets nulls if there is none.
     """
     content = F.struct(*(value.alias(name) for name, value in of_payload.items()))
     is_response = F.col("record_type") == RESPONSE
     headers = [name for name in RECORDS.names if name != "payload"]
     stored = materialize(records.select(*headers, F.when(is_response, content).alias("content")))
 
-    revisits = stored.where(~is_response).drop("content")
-    wanted = as_lookup(revisits.select(F.col("original_id").alias("record_id")).distinct())
+    sought = F.coalesce("original_id", "stated_digest").alias("sought")
+    responses, revisits = stored.where(is_response), stored.where(~is_response)
+    original = F.struct(F.col("page_id").alias("refers_to"), "content.*")
     originals = (
-        stored.where(is_response)
-        .join(wanted, "record_id")
-        .groupBy(F.col("record_id").alias("original_id"))
-        .agg(F.min("page_id").alias("refers_to"), F.first("content").alias("content"))
+        responses.withColumn("sought", F.explode(F.array("record_id", "stated_digest")))
+        .join(as_lookup(revisits.select(sought).distinct()), "sought")
+        .select("sought", "date", "record_id", original.alias("original"))
+        .groupBy("sought")
+        .agg(F.min_by("original", F.struct("date", "record_id")).alias("original"))
+    )
+    resolved = revisits.select(*headers, sought).join(as_lookup(originals), "sought", "left")
+    return resolved.select(*headers, "original.*").unionByName(
+        responses.select(*headers, "content.*"), allowMissingColumns=True
     )
-    resolved = revisits.join(as_lookup(originals), "original_id", "left")
-    every_record = stored.where(is_response).unionByName(resolved, allowMissingColumns=True)
-    return every_record.select(*headers, "refers_to", "content.*")
+
+
+def _read_files(files: DataFrame) -> DataFrame:
+    """The records of the listed files. Files of any size are streamed."""
+    schema = to_arrow_schema(RECORDS)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (file["path"] for file in _rows_of(batches)):
+            unpack = gzip.open if path.endswith(".gz") else io.BufferedReader
+            with open_file(path) as stored, unpack(stored) as archive:
+                records, size = [], 0
+                for record in _parse(archive):
+                    records.append(record)
+                    size += len(record["payload"] or b"") + 512
+                    if size >= _BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(records, schema)
+                        records, size = [], 0
+                yield pa.RecordBatch.from_pylist(records, schema)
+
+    return files_by_task(files).mapInArrow(read, RECORDS)
 
 
 def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -227,11 +253,13 @@ def _parse(archive: io.BufferedIOBase) -> Iterator[dict]:
             raise ValueError(f"A record should start here, not {version[:40]!r}")
         headers = {}
         while line := archive.readline().strip():
-            name, _, value = line.decode().partition(":")
+            name, _, value = line.decode(errors="replace").partition(":")
             headers[name.lower()] = value.strip()
         block = archive.read(int(headers["content-length"]))
         if archive.read(len(_BLANK_LINE)) != _BLANK_LINE:
             raise ValueError(f"The record {headers.get('warc-record-id')} is cut off")
+        if headers.get("content-type", "").startswith("application/http"):
+            block = block.partition(_BLANK_LINE)[2]
         if (kind := headers["warc-type"]) in (RESPONSE, REVISIT):
             yield {
                 "record_id": headers["warc-record-id"],
@@ -241,5 +269,5 @@ def _parse(archive: io.BufferedIOBase) -> Iterator[dict]:
                 "date": headers["warc-date"],
                 "stated_digest": headers.get("warc-payload-digest"),
                 "original_id": headers.get("warc-refers-to"),
-                "payload": block.partition(_BLANK_LINE)[2] if kind == RESPONSE else None,
+                "payload": block if kind == RESPONSE else None,
             }

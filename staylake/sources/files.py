@@ -14,6 +14,10 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._store = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified_path(self) -> str:
+        """The path with its file system, so that it means the same on every machine."""
+        return self._store.makeQualified(self._root).toString()
+
     def names(self) -> list[str]:
         """Names of the files and folders directly inside; none if the folder is missing."""
         if not self._store.exists(self._root):

@@ -2,11 +2,13 @@
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from staylake.llm import queries
-from staylake.llm.decontamination import Containment, drop_leaks, find_leaks
+from staylake.llm.decontamination import Containment, _ItemIndex, drop_leaks, find_leaks
 from tests.llm.made_up import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.made_up import table, tuples
 
@@ -49,16 +51,33 @@ def test_items_of_every_size_are_found_anywhere(spark, settings):
     assert len({containment for _, _, containment, _, _ in found}) > 10
 
 
-def test_rows_are_dropped_for_their_own_text_alone(spark, as_on_a_cluster):
+@pytest.mark.parametrize("settings", [Containment(), Containment(block_bytes=100)])
+def test_rows_are_dropped_for_their_own_text_alone(spark, as_on_a_cluster, settings, capsys):
     item = prose(random.Random(2), 20)
     clean = [(None, None), (None, "fine"), (1, "fine"), (1, "fine")]
     docs = documents(spark, [*clean, (1, item), (None, item), (2, item), (2, item)])
 
-    kept = drop_leaks(docs, benchmark_of(spark, [(None, item)]))
+    kept = drop_leaks(docs, benchmark_of(spark, [(None, item)]), settings)
+    kept.explain()
+    assert ("Join" in capsys.readouterr().out) == (settings.block_bytes < len(item))
     assert kept.columns == docs.columns
     assert tuples(kept, "doc_id", "text") == clean
 
 
+def test_a_phrase_that_items_share_and_a_text_repeats_needs_little_memory():
+    draw = random.Random(3)
+    prompt = prose(draw, 12)
+    items = [f"{prompt} {prose(draw, 15)}" for _ in range(500)]
+    index = _ItemIndex(pa.table({"item": range(len(items)), "text": items}), Containment())
+
+    tracemalloc.start()
+    found = index.matches([f"{prompt} " * 3000 + items[7]])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [[(7, 23, 23)]]
+    assert peak < 32 << 20
+
+
 def test_empty_tables_have_no_leaks(spark):
     rows = [(1, "just a few more words")]
     assert find_leaks(documents(spark, []), benchmark_of(spark, rows)).isEmpty()

@@ -60,7 +60,7 @@ def test_recall_with_unequal_lengths_a_hot_vector_and_many_tasks(spark, as_on_a_
     points = draw.normal(size=(3000, 15)) * draw.lognormal(0, 0.5, (3000, 1))
     points[::3] = 3 * points[0]
     vectors = vectors_of(spark, enumerate(points.tolist()))
-    search = Search(neighbours=10, sample_rows=1000, shard_rows=300, block_queries=60)
+    search = Search(neighbours=10, sample_rows=1000, shard_bytes=300 * 128, block_bytes=60 * 128)
 
     found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), search)
     assert recall(found, points, 10) >= 0.9

@@ -74,6 +74,21 @@ def test_an_empty_corpus_passes_through(spark, folder, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch):
+    def run_with(**conditions):
+        stages = [
+            (name, lambda _, docs, __, condition=condition: docs.where(condition))
+            for name, condition in conditions.items()
+        ]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, folder, str(tmp_path))
+
+    failure = "isnull(assert_true(doc_id < 0, 'stopped'))"
+    with pytest.raises(Exception, match="stopped"):
+        run_with(first="doc_id < 3", second=failure)
+    assert planned_ids(run_with(first=failure, second="doc_id > 0")) == [1, 2]
+
+
 def test_held_out_labels_reach_no_model(spark, folder):
     labels = queries.read_table(spark, folder, "labels")
     wanted = [(n,) for (n,) in tuples(labels, "doc_id") if zlib.crc32(str(n).encode()) % 5]

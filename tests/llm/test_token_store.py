@@ -80,7 +80,8 @@ def test_the_dictionary_pays_on_short_documents_and_is_checked(
 
     alone = sum(len(zstandard.compress(np.array(plain_ids(text), "<u2"))) for text in texts)
     assert sum(file.stat().st_size for file in tmp_path.glob("*.tokens")) < alone / 2
-    (tmp_path / "dictionary.zstd").write_bytes(b"another dictionary")
+    (dictionary,) = tmp_path.glob("*.zstd")
+    dictionary.write_bytes(b"another dictionary")
     with pytest.raises(ValueError, match="does not belong"):
         read_document(spark, str(tmp_path), 1)
 

@@ -71,6 +71,23 @@ def test_the_words_of_a_much_copied_text_are_not_taken_for_insults(spark, model)
         assert verdict.spans == [] and 0 <= verdict.score < 0.5
 
 
+def test_doubtful_words_scattered_over_a_long_text_do_not_add_up(spark):
+    draw = random.Random(4)
+
+    def text(insults, apart):
+        return " ".join(f"{prose(draw, apart)} {draw.choice(INSULTS)}" for _ in range(insults))
+
+    labelled = [(text(5, 20), 1) for _ in range(60)] + [(text(1, 100), 0) for _ in range(20)]
+    labelled += [(prose(draw, 100), 0) for _ in range(300)]
+    texts, marks = map(enumerate, zip(*labelled))
+    labels = table(spark, "doc_id long, toxic int", marks)
+    model = fit_toxicity_model(documents(spark, texts), labels)
+
+    scattered, tirade = verdicts(model, spark, [text(40, 500), f"{text(1, 20_000)} {text(8, 10)}"])
+    assert len(scattered.spans) > len(tirade.spans)
+    assert scattered.score < 0.5 < tirade.score
+
+
 def test_marked_spans_teach_words_that_are_toxic_only_together(spark):
     draw, rows, marks = random.Random(3), [], []
     for number in range(300):

@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 
 from staylake.llm import queries
 from staylake.llm.sql import ARCHIVED_PAGES
-from staylake.llm.warc import Archiving, read_archives, resolve_revisits, write_archives
+from staylake.llm.warc import (
+    Archiving,
+    plan_revisits,
+    read_archives,
+    read_crawl,
+    resolve_revisits,
+    write_archives,
+)
+from staylake.operators.lookups import BROADCAST_LIMIT_SETTING
+from staylake.scratch import materialize
 from tests.compare import assert_same_rows
 from tests.llm.made_up import with_clashing_columns
 from tests.made_up import table, tuples
@@ -43,7 +52,19 @@ def test_records_match_their_sql(spark, sample_rows, tmp_path, as_on_a_cluster):
     assert_same_rows(queries.archived_pages(spark, str(tmp_path)), wanted)
 
 
-def test_odd_rows_come_back_from_small_files(spark, tmp_path):
+def test_many_copies_of_a_payload_cause_no_shuffle_of_pages(spark, configure, capsys):
+    pages = materialize(pages_of(spark, [(n, f"http://a/{n}", COPIED) for n in range(20_000)]))
+    configure({BROADCAST_LIMIT_SETTING: "20000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    planned = plan_revisits(pages)
+    planned.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert tuples(planned.groupBy("original.page_id").count()) == [(None, 1), (0, 19_999)]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "1000000"])
+def test_odd_rows_come_back_from_small_files(spark, tmp_path, configure, broadcast_limit):
+    configure({BROADCAST_LIMIT_SETTING: broadcast_limit})
     rows = [(2, "http://a/", COPIED)] * 2 + [(3, "http://b/ ü\r\nX: 1", COPIED)] * 2
     rows += [(None, None, COPIED), (3, "", MISLEADING), (4, "http://c/", None)]
     write_archives(pages_of(spark, rows), str(tmp_path), settings=Archiving(file_bytes=1))
@@ -90,6 +111,43 @@ def test_a_stray_file_is_ignored_and_a_damaged_one_refused(spark, tmp_path):
         read_archives(spark, str(tmp_path)).collect()
 
 
+def test_a_stopped_write_is_not_read_and_can_be_repeated(spark, tmp_path):
+    pages = pages_of(spark, [(1, "http://a/", COPIED)])
+    with pytest.raises(Exception, match="compression level"):
+        write_archives(pages, str(tmp_path), settings=Archiving(gzip_level=99))
+    with pytest.raises(FileNotFoundError):
+        read_archives(spark, str(tmp_path))
+
+    write_archives(pages, str(tmp_path))
+    assert tuples(restored(spark, tmp_path), "page_id", "html") == [(1, COPIED)]
+
+
+def test_revisits_of_another_crawler_are_resolved_by_digest(spark, tmp_path):
+    def record(number, kind, digest, body=""):
+        block = f"HTTP/1.0 200 OK\r\n\r\n{body}"
+        return (
+            f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:test:{number}>\r\n"
+            f"WARC-Date: 202{number}-01-01T00:00:00Z\r\nWARC-Target-URI: http://a/{number}\r\n"
+            f"WARC-Payload-Digest: sha1:{digest}\r\nContent-Type: application/http\r\n"
+            f"Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n"
+        ).encode()
+
+    first = [record(0, "request", "A"), record(1, "response", "A", "Hi"), record(2, "revisit", "B")]
+    later = [record(3, "response", "A", "Hi"), record(4, "revisit", "A")]
+    (tmp_path / "first.warc").write_bytes(b"".join(first))
+    (tmp_path / "first.cdx").write_text("an index")
+    (tmp_path / "later on").mkdir()
+    (tmp_path / "later on" / "part.warc.gz").write_bytes(b"".join(map(gzip.compress, later)))
+
+    records = resolve_revisits(read_crawl(spark, str(tmp_path)), payload=F.col("payload"))
+    assert tuples(records, "url", "record_type", "payload") == [
+        ("http://a/1", "response", b"Hi"),
+        ("http://a/2", "revisit", None),
+        ("http://a/3", "response", b"Hi"),
+        ("http://a/4", "revisit", b"Hi"),
+    ]
+
+
 def test_an_empty_table_gives_an_empty_archive_that_is_not_overwritten(spark, tmp_path):
     write_archives(pages_of(spark, []), str(tmp_path))
 

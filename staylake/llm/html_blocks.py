@@ -7,6 +7,7 @@ from html import unescape
 from typing import Self
 
 # HTML elements by how they are displayed.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set("audio button canvas datalist noscript object select svg template video".split())
 _BLOCKS = set(
@@ -42,6 +43,12 @@ _FURNITURE_WORDS = set(
 # Such words and tags that mark the article itself. Each mark is a bit; the higher, the surer.
 _ARTICLE_WORDS = {"main": 1, "content": 1, "article": 2, "entry": 2, "post": 2, "story": 2}
 _ARTICLE_TAGS = {"main": 1, "article": 4}
+# The usual headings of reader comments in English, German, French and Spanish, with any count.
+_COMMENTS_HEADING = re.compile(
+    r"[\d\W]*+(?:(?:reader |user )?comments?|replies|responses|leave a (?:comment|reply)"
+    r"|kommentare?|commentaires?|comentarios?)[\d\W]*",
+    re.IGNORECASE,
+)
 
 # A comment, a tag or a declaration. One that the page leaves open runs to its end.
 _MARKUP = re.compile(
@@ -83,11 +90,16 @@ class Block:
     link_chars: int
     shared_depth: int
     element: _Element
+    is_comment: bool = False
 
     @property
     def tag(self) -> str:
         return self.element.tag
 
+    @property
+    def link_density(self) -> float:
+        return self.link_chars / len(self.text)
+
     @property
     def container_depth(self) -> int:
         return max(self.element.depth - 1, 0)
@@ -100,7 +112,7 @@ class Block:
     @property
     def is_furniture(self) -> bool:
         furniture = self.element.furniture
-        return furniture is not None and not furniture.wraps_article
+        return self.is_comment or furniture is not None and not furniture.wraps_article
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -121,9 +133,24 @@ def split_blocks(html: str) -> list[Block]:
                 page.close(tag)
     page.add_text(_decoded(html[position:]))
     page.end_block()
+    _mark_comments(page.blocks)
     return page.blocks
 
 
+def _mark_comments(blocks: list[Block]) -> None:
+    """Reader comments reach from their heading to the next of its rank or its container's end."""
+    heading = None
+    for block in blocks:
+        is_heading = block.tag in HEADINGS
+        if is_heading and block.tag != "h1" and _COMMENTS_HEADING.fullmatch(block.text):
+            heading = block
+        elif heading and (
+            block.shared_depth < heading.container_depth or is_heading and block.tag <= heading.tag
+        ):
+            heading = None
+        block.is_comment = heading is not None
+
+
 def _decoded(text: str) -> str:
     return unescape(_OVERLONG_REFERENCE.sub("&#65533", text)) if "&" in text else text
 
@@ -203,7 +230,7 @@ class _Page:
             element.block, element.depth = element, parent.depth + 1
 
         # Class names in code listings are about syntax, and the ids of headings repeat their text.
-        is_named = attrs and not self._open["pre"] and not re.fullmatch(r"h[1-6]", tag)
+        is_named = attrs and not self._open["pre"] and tag not in HEADINGS
         words = _name_words(attrs) if is_named else set()
         marks = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
         if parent.article > 1:

@@ -7,21 +7,20 @@ from its nearest decided neighbours.
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from itertools import compress
 from math import inf
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.llm.batches import map_texts
-from staylake.llm.html_blocks import Block, split_blocks
+from staylake.llm.html_article import article_blocks
+from staylake.llm.html_blocks import HEADINGS, Block, split_blocks
 from staylake.llm.stop_words import STOP_WORDS
 from staylake.schemas import TEXT
 
 # Decided blocks; undecided ones with and without signs of prose; and ones that are left out.
 GOOD, BAD, LIKELY, SHORT, FURNITURE = "good", "bad", "likely", "short", "furniture"
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 @dataclass(frozen=True)
@@ -40,7 +39,9 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     """``pages`` with the article as ``text`` in place of ``html``, one line for each block.
 
     A null or empty page, or one without an article, gives empty text. Broken markup is read as far
-    as it goes. Every row is handled on its own, and an existing ``text`` column is replaced.
+    as it goes, and a page of any length or depth is read whole. Every row is handled on its own, so
+    repeated rows stay repeated and an empty table stays empty. An existing ``text`` column is
+    replaced; all others pass through, nulls included.
     """
     text = map_texts(lambda chunk: [main_text(html, rules) for html in chunk], TEXT, F.col("html"))
     return pages.withColumn("text", text).drop("html")
@@ -48,45 +49,12 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     blocks = split_blocks(html)
-    in_article = _article_blocks(blocks)
+    in_article = article_blocks(blocks, rules.max_link_density)
     labels = _first_pass(blocks, in_article, rules)
     kept = _second_pass(blocks, labels, in_article)
     return "\n".join(block.text for block, keep in zip(blocks, kept) if keep)
 
 
-def _article_blocks(blocks: Sequence[Block]) -> list[bool]:
-    """Which blocks lie in the part that the page presents as its article; none if it has none.
-
-    That is the most surely marked part that has the title or a third of the plain text, so that
-    teasers do not count; a title just above it belongs to it. On a page without such marks it is
-    the element around the title.
-    """
-    sizes = [0 if block.is_furniture else len(block.text) - block.link_chars for block in blocks]
-    titles = [at for at, block in enumerate(blocks) if block.tag == "h1" and sizes[at]]
-
-    def is_large(part: Sequence[bool]) -> bool:
-        return 3 * sum(size for size, inside in zip(sizes, part) if inside) >= sum(sizes) > 0
-
-    marks = reduce(or_, (block.article for block in blocks), 0)
-    for bit in reversed(range(marks.bit_length())):
-        part = [bool(block.article >> bit & 1) for block in blocks]
-        has_title = any(part[at] for at in titles)
-        has_body = sum(inside and size > 0 for inside, size in zip(part, sizes)) > 1
-        if is_large(part) or has_title and has_body:
-            start = part.index(True)
-            if not has_title and (above := [at for at in titles if at < start]):
-                part[above[-1]] = True
-            return part
-    if titles and (depth := blocks[titles[-1]].container_depth):
-        cuts = [at for at, block in enumerate(blocks) if block.shared_depth < depth]
-        start = max((at for at in cuts if at <= titles[-1]), default=0)
-        end = min((at for at in cuts if at > titles[-1]), default=len(blocks))
-        part = [start <= at < end for at in range(len(blocks))]
-        if is_large(part):
-            return part
-    return [False] * len(blocks)
-
-
 def _first_pass(
     blocks: Sequence[Block], in_article: Sequence[bool], rules: BlockRules
 ) -> list[str]:
@@ -98,7 +66,7 @@ def _first_pass(
         if has_article and not inside:
             return FURNITURE
         length = len(block.text)
-        if block.link_chars > rules.max_link_density * length:
+        if block.link_density > rules.max_link_density:
             return SHORT if inside and block.tag == "h1" else BAD
         if length < rules.short_length:
             return SHORT
@@ -128,6 +96,7 @@ def _second_pass(
     """
     edge = GOOD if any(in_article) else BAD
     shared = [block.shared_depth for block in blocks]
+    article_depth = min(list(compress(shared, in_article))[1:], default=0)
     before = _nearest_decided(zip(blocks, labels, shared), edge)
     backwards = reversed(list(zip(blocks, labels, [*shared[1:], 0])))
     after = reversed(list(_nearest_decided(backwards, edge)))
@@ -140,8 +109,8 @@ def _second_pass(
         else:
             good, bad = (earlier, later) if earlier.label == GOOD else (later, earlier)
             if inside:
-                yield good.nearness >= bad.nearness or block.tag == "p"
-            elif good is later and block.tag in _HEADINGS:
+                yield max(good.nearness, article_depth) >= bad.nearness or block.tag == "p"
+            elif good is later and block.tag in HEADINGS:
                 yield good.nearness >= bad.nearness
             else:
                 wins = good.nearness + (label == LIKELY) > bad.nearness

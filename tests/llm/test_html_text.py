@@ -18,6 +18,7 @@ KEYWORDS = " ".join(WORDS[:30])
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/a>About us</a></ul>"
 BODY = f"<h1>Title</h1><p>{FIRST}</p><p>Yes.</p><h2>Next</h2><p>{SECOND}</p><p>The end.</p>"
 ARTICLE = "\n".join(["Title", FIRST, "Yes.", "Next", SECOND, "The end."])
+COMMENT = f"<div><div>Someone</div><p>{OTHER}</p><a href=/r>Reply</a></div>"
 
 PAGES = {
     "semantic": f"""<header><h1>Site</h1>{LINKS}</header><main><article>{BODY}
@@ -28,6 +29,15 @@ PAGES = {
         <div class="comment-content">{OTHER}</div><div class=site_footer>{OTHER}</div>""",
     "anonymous": f"""<div>{LINKS}</div><div>Buy now</div><div>{BODY}</div>
         <div><div><p>{OTHER}</p></div></div><div>© Example</div>""",
+    "no main title": f"""<div><p>{OTHER}</p></div>{LINKS}<div>{BODY.replace("h1", "h2")}</div>
+        <div>{LINKS}<p>{OTHER}</p></div>""",
+    "sections": f"""<div>{LINKS}<p>{OTHER}</div><div><div><h1>Title</h1></div>
+        <div>{BODY[14:].replace("<h2>", "</div><a href=/b>Buy</a><div><h2>")}</div>
+        <div>{COMMENT * 3}</div></div>""",
+    "cells": f"""<table><tr><td>{LINKS}{OTHER}<td>{ARTICLE.replace("\n", "<br><br>")}
+        <div><a href=/b>Buy</a></div><tr><td>{OTHER}</table>""",
+    "unnamed comments": f"{LINKS}<div>{BODY}{COMMENT * 2}</div>",
+    "headed comments": f"<article>{BODY}<h2>2 Comments</h2><h3>Someone</h3><p>{OTHER}</article>",
     "wrapped": f"<form><div class=sidebar-layout>{LINKS}<main>{BODY}</main></div></form>",
     "title in a header": f"<article><header><h1>Title</h1></header>{BODY[14:]}</article>",
     "title above": f"<main><h1>Title</h1><article>{BODY[14:]}</article></main>",

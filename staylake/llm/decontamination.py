@@ -9,6 +9,7 @@ verified against all shingles of the whole document. The search shuffles no docu
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -32,6 +33,7 @@ from staylake.scratch import materialize
 
 _MATCHES = ArrayType(declare(item=LONG, shared_shingles=LONG, item_shingles=LONG))
 _SMALLEST_PARTITION = 4
+_MINIMA_AT_ONCE = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -122,7 +124,7 @@ class _Partition:
         A text looks each value up once, so a phrase that it repeats and that many items share
         costs the sum of the two counts and not their product.
         """
-        places, numbers = self._values.find(signatures[: self.hash_functions].ravel())
+        places, numbers = self._values.find(signatures.ravel())
         pairs = np.unique(owners[places % len(owners)] * len(self._values) + numbers)
         texts, numbers = np.divmod(pairs, len(self._values))
         firsts = np.flatnonzero(np.diff(texts, prepend=-1))
@@ -156,7 +158,7 @@ class _ItemIndex:
         """For each text, the name, shared shingles and size of every item that it contains."""
         hashes, bounds = Tokens(texts).shingles(self._settings.shingle_words)
         found = [[] for _ in texts]
-        for text, items in self._candidates(hashes, bounds):
+        for text, items in self._candidates(hashes, bounds).items():
             shingles, which = self._shingles_of(items)
             present = np.isin(shingles, hashes[bounds[text] : bounds[text + 1]])
             shared = np.bincount(which[present], minlength=len(items))
@@ -177,17 +179,22 @@ class _ItemIndex:
         minima = [np.minimum.reduceat(shingles * factor, starts) for factor in factors]
         return _Partition(items, np.stack(minima))
 
-    def _candidates(
-        self, hashes: np.ndarray, bounds: np.ndarray
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        """For each partition, each text that has candidates in it, with those items."""
+    def _candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> dict[int, np.ndarray]:
+        """Each text's candidate items. Long texts are sketched a few hash functions at a time."""
         if not self._partitions or not len(hashes):
-            return
-        functions = max(partition.hash_functions for partition in self._partitions.values())
+            return {}
+        factors = _hash_factors(max(own.hash_functions for own in self._partitions.values()))
         sizes = min(self._partitions), max(self._partitions)
-        for size, signatures, owners in _window_signatures(hashes, bounds, functions, *sizes):
-            if size in self._partitions:
-                yield from self._partitions[size].probe(signatures, owners)
+        at_once = math.ceil(_MINIMA_AT_ONCE / (len(hashes) // sizes[0] + len(bounds)))
+        found = defaultdict(list)
+        for first in range(0, len(factors), at_once):
+            band = factors[first : first + at_once]
+            for size, signatures, owners in _window_signatures(hashes, bounds, band, *sizes):
+                if (partition := self._partitions.get(size)) and first < partition.hash_functions:
+                    needed = signatures[: partition.hash_functions - first]
+                    for text, items in partition.probe(needed, owners):
+                        found[text].append(items)
+        return {text: np.unique(np.concatenate(items)) for text, items in found.items()}
 
 
 def _hash_factors(count: int) -> np.ndarray:
@@ -196,7 +203,7 @@ def _hash_factors(count: int) -> np.ndarray:
 
 
 def _window_signatures(
-    hashes: np.ndarray, bounds: np.ndarray, functions: int, size: int, largest: int
+    hashes: np.ndarray, bounds: np.ndarray, factors: np.ndarray, size: int, largest: int
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each power of two from ``size`` on: the signatures of the windows, and their texts.
 
@@ -207,7 +214,7 @@ def _window_signatures(
     places, owners = ranges(np.zeros_like(stretches), stretches)
     members = bounds[owners] + places * size + np.arange(size)[:, None]
     shingles = hashes[np.minimum(members, bounds[owners + 1] - 1)]
-    minima = np.stack([(shingles * factor).min(0) for factor in _hash_factors(functions)])
+    minima = np.stack([(shingles * factor).min(0) for factor in factors])
     while size <= largest:
         following = np.arange(len(owners)) + (np.diff(owners, append=-1) == 0)
         windows = np.minimum(minima, minima.take(following, axis=1))

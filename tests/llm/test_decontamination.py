@@ -78,6 +78,17 @@ def test_a_phrase_that_items_share_and_a_text_repeats_needs_little_memory():
     assert peak < 32 << 20
 
 
+def test_sketching_in_bands_of_hash_functions_changes_no_match(monkeypatch):
+    draw = random.Random(4)
+    items = [prose(draw, words) for words in (5, 30, 200)]
+    texts = [f"{prose(draw, 500)} {edited(draw, item, len(item) // 500)}" for item in items]
+    index = _ItemIndex(pa.table({"item": range(len(items)), "text": items}), Containment())
+    at_once = index.matches(texts)
+
+    monkeypatch.setattr("staylake.llm.decontamination._MINIMA_AT_ONCE", 2000)
+    assert index.matches(texts) == at_once and all(at_once)
+
+
 def test_empty_tables_have_no_leaks(spark):
     rows = [(1, "just a few more words")]
     assert find_leaks(documents(spark, []), benchmark_of(spark, rows)).isEmpty()

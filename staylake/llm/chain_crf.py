@@ -35,7 +35,7 @@ class ChainCrf:
     bias: float
     coupling: float
 
-    def marginals(self, features: np.ndarray, follows: np.ndarray) -> np.ndarray:
+    def marginals(self, features: Iterable[np.ndarray], follows: np.ndarray) -> np.ndarray:
         """Each word's probability of being in a span. Chains start where ``follows`` is false."""
         scores = self.bias + sum(self.weights[self.features.numbers(row)] for row in features)
         return forward_backward(scores, self.coupling * follows)[0]

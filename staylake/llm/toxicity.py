@@ -4,8 +4,9 @@ The field learns from labelled words. Where only whole documents are labelled, w
 first: those that, or whose beginning, is found in toxic documents far beyond chance.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -117,7 +118,7 @@ def _batches(sample: pa.Table) -> Iterator[tuple[pa.Table, Tokens]]:
 
 def _tagged(rows: pa.Table, tokens: Tokens, cues: HashIndex | None) -> Tagged:
     """The words of ``rows``, tagged by their marked spans or, in toxic rows, by the ``cues``."""
-    features = _features(tokens)
+    features = np.stack(list(_features(tokens)))
     if cues is None:
         marked = (spans or [] for spans in rows["spans"].to_pylist())
         tags = tokens.overlapping([[(at["start"], at["end"]) for at in spans] for spans in marked])
@@ -127,21 +128,19 @@ def _tagged(rows: pa.Table, tokens: Tokens, cues: HashIndex | None) -> Tagged:
     return Tagged(features, tokens.follows, tags)
 
 
-def _features(tokens: Tokens) -> np.ndarray:
+def _features(tokens: Tokens) -> Iterator[np.ndarray]:
     """Rows of hashes: each word, its beginnings, its ending, and the words before and after it."""
-    words = tokens.hashes()
-    rows = [
-        words,
-        *map(tokens.prefix_hashes, _PREFIX_LENGTHS),
-        tokens.suffix_hashes(_SUFFIX_LENGTH),
-        np.roll(words, 1) * tokens.follows,
-        np.roll(words * tokens.follows, -1),
-    ]
-    return np.stack(rows) ^ random_hashes(len(rows), 0)[:, None]
-
-
-def _cue_rows(features: np.ndarray) -> np.ndarray:
-    return features[: 1 + len(_PREFIX_LENGTHS)]
+    words, salts = tokens.hashes(), iter(random_hashes(len(_PREFIX_LENGTHS) + 4, 0))
+    yield words ^ next(salts)
+    for length in _PREFIX_LENGTHS:
+        yield tokens.prefix_hashes(length) ^ next(salts)
+    yield tokens.suffix_hashes(_SUFFIX_LENGTH) ^ next(salts)
+    yield np.roll(words, 1) * tokens.follows ^ next(salts)
+    yield np.roll(words * tokens.follows, -1) ^ next(salts)
+
+
+def _cue_rows(features: Iterable[np.ndarray]) -> np.ndarray:
+    return np.stack(list(islice(features, 1 + len(_PREFIX_LENGTHS))))
 
 
 def _evidence(marginals: np.ndarray, tokens: Tokens) -> np.ndarray:

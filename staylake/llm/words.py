@@ -90,9 +90,10 @@ class Tokens:
     @cached_property
     def _polynomial(self) -> tuple[np.ndarray, np.ndarray]:
         """Running sums of the characters times rising powers, and the inverses of those powers."""
-        size = len(self._points)
-        sums = np.cumsum(np.cumprod(np.full(size, GOLDEN)) * self._points)
-        return sums, np.cumprod(np.full(size, _INVERSE_GOLDEN))
+        sums, inverses = (np.full(len(self._points), base) for base in (GOLDEN, _INVERSE_GOLDEN))
+        np.cumprod(sums, out=sums)
+        sums *= self._points
+        return np.cumsum(sums, out=sums), np.cumprod(inverses, out=inverses)
 
     def _hash_between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         sums, inverses = self._polynomial

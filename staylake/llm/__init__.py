@@ -1,5 +1,5 @@
 """Operators that prepare a text corpus for training language models.
 
 Each operator reads only the columns that its docstring names, so other columns may have any name.
-A null text counts as an empty one.
+A null text counts as an empty one, and bytes that are not UTF-8 as the replacement character.
 """

@@ -15,6 +15,12 @@ from pyspark.sql.types import DataType
 CHUNK_BYTES = 1 << 18
 
 
+def as_text(column: Column | str) -> Column:
+    """A column as text in which bytes that are not UTF-8 have become the replacement character."""
+    value = F.col(column) if isinstance(column, str) else column
+    return F.make_valid_utf8(value.cast("string"))
+
+
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of at most ``chunk_bytes`` and one text more. Nulls become empty."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
@@ -33,4 +39,4 @@ def map_texts(per_chunk: Callable[[list[str]], Sequence], kind: DataType, text:
         parts = [pa.array(per_chunk(chunk.to_pylist()), arrow_type) for chunk in text_chunks(texts)]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
-    return over_chunks(text.cast("string"))
+    return over_chunks(as_text(text))

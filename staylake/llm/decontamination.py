@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from staylake.functions.numeric import DEFAULT_SEED
-from staylake.llm.batches import map_texts, text_chunks
+from staylake.llm.batches import as_text, map_texts, text_chunks
 from staylake.llm.hashing import HashIndex, random_hashes
 from staylake.llm.rows import keyed, match_keys
 from staylake.llm.samples import text_cost
@@ -89,7 +89,7 @@ class _Benchmark:
     """The items, each named by a hash of its text, in ``blocks`` that a task can hold."""
 
     def __init__(self, benchmark: DataFrame, settings: Containment):
-        rows = benchmark.select("item_id", F.col("text").cast("string")).dropna(subset=["text"])
+        rows = benchmark.select("item_id", as_text("text").alias("text")).dropna(subset=["text"])
         self.rows = rows.withColumn("item", F.xxhash64("text"))
         self._texts = materialize(self.rows.select("item", "text").distinct())
         self._settings = settings

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions.numeric import DEFAULT_SEED, uniform_draw
+from staylake.llm.batches import as_text
 from staylake.operators.lookups import as_lookup
 from staylake.scratch import materialize
 
@@ -54,4 +55,4 @@ def sample_texts(docs: DataFrame, strata: Sequence[tuple[DataFrame, int]]) -> Da
     for other in others:
         first = first.union(other)
     chosen = first.drop("cost").distinct()
-    return docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
+    return docs.select("doc_id", as_text("text").alias("text")).join(F.broadcast(chosen), "doc_id")

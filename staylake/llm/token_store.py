@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staylake.llm.batches import as_text
 from staylake.llm.samples import bounded_sample, text_cost
 from staylake.llm.shards import (
     claim_folder,
@@ -72,7 +73,7 @@ def write_token_store(
     """
     folder = claim_folder(docs.sparkSession, folder)
     encoder = Encoder(docs.sparkSession, tokenizer_file, end_id)
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long"), as_text("text").alias("text"))
     texts = texts.dropna(subset=["doc_id"])
     dictionary = _train_dictionary(texts, encoder, packing)
     digest = hashlib.sha256(dictionary).digest()

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType
 
+from staylake.llm.batches import as_text
 from staylake.llm.shards import (
     claim_folder,
     create_file,
@@ -79,7 +80,7 @@ def plan_revisits(pages: DataFrame, min_bytes: int = Archiving.min_revisit_bytes
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     records = pages.select(
         F.col("page_id").cast("long"),
-        F.col("url").cast("string"),
+        as_text("url").alias("url"),
         payload.alias("payload"),
         F.sha2(payload, 256).alias("digest"),
     )

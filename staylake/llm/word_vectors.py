@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions.numeric import DEFAULT_SEED
-from staylake.llm.batches import text_chunks
+from staylake.llm.batches import as_text, text_chunks
 from staylake.llm.hashing import random_hashes
 from staylake.llm.words import Tokens, words_and_symbols
 
@@ -92,7 +92,7 @@ def learn_word_vectors(docs: DataFrame, indexing: RandomIndexing = RandomIndexin
         yield pa.record_batch([seen, neighbours[seen], *contexts[seen].T], ["slot", *totals])
 
     schema = ", ".join(f"{name} long" for name in ("slot", *totals))
-    by_task = docs.select(F.col("text").cast("string")).mapInArrow(sum_contexts, schema)
+    by_task = docs.select(as_text("text").alias("text")).mapInArrow(sum_contexts, schema)
     summed = by_task.groupBy("slot").sum(*totals).toArrow()
     slots, *columns = (column.to_numpy() for column in summed.columns)
     sums = np.zeros((indexing.slots, len(totals)))

@@ -93,7 +93,8 @@ def plan_revisits(pages: DataFrame, min_bytes: int = Archiving.min_revisit_bytes
         original = F.when(is_revisit, F.col("original")).alias("original")
         looked_up = records.join(F.broadcast(originals), "digest", "left")
         return looked_up.select(*records.columns, original)
-    revisits = materialize(headers.join(originals, "digest").where(is_revisit).distinct())
+    # Stored before it is grouped, or adaptive execution would not split the join's hot digest.
+    revisits = materialize(headers.join(originals, "digest").where(is_revisit)).distinct()
     return join_matching_nulls(records, revisits, ["page_id", "url", "digest"], "left")
 
 
@@ -160,13 +161,13 @@ def resolve_revisits(records: DataFrame, **of_payload: Column) -> DataFrame:
     sought = F.coalesce("original_id", "stated_digest").alias("sought")
     responses, revisits = stored.where(is_response), stored.where(~is_response)
     original = F.struct(F.col("page_id").alias("refers_to"), "content.*")
-    originals = (
+    candidates = materialize(
         responses.withColumn("sought", F.explode(F.array("record_id", "stated_digest")))
         .join(as_lookup(revisits.select(sought).distinct()), "sought")
         .select("sought", "date", "record_id", original.alias("original"))
-        .groupBy("sought")
-        .agg(F.min_by("original", F.struct("date", "record_id")).alias("original"))
     )
+    earliest = F.min_by("original", F.struct("date", "record_id")).alias("original")
+    originals = candidates.groupBy("sought").agg(earliest)
     resolved = revisits.select(*headers, sought).join(as_lookup(originals), "sought", "left")
     return resolved.select(*headers, "original.*").unionByName(
         responses.select(*headers, "content.*"), allowMissingColumns=True

@@ -62,6 +62,18 @@ def test_many_copies_of_a_payload_cause_no_shuffle_of_pages(spark, configure, ca
     assert tuples(planned.groupBy("original.page_id").count()) == [(None, 1), (0, 19_999)]
 
 
+def test_no_aggregate_keeps_a_hot_digest_of_a_join_in_one_task(
+    spark, tmp_path, as_on_a_cluster, stored_plans
+):
+    pages = pages_of(spark, [(n, None, COPIED if n % 2 else "") for n in range(100)])
+    with stored_plans() as plans:
+        write_archives(pages, str(tmp_path))
+        restored(spark, tmp_path)
+
+    above_joins = [plan.partition("Join")[0] for plan in plans if "Join" in plan]
+    assert len(above_joins) > 1 and not any("Aggregate" in steps for steps in above_joins)
+
+
 @pytest.mark.parametrize("broadcast_limit", ["-1", "1000000"])
 def test_odd_rows_come_back_from_small_files(spark, tmp_path, configure, broadcast_limit):
     configure({BROADCAST_LIMIT_SETTING: broadcast_limit})

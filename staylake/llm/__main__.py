@@ -34,6 +34,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         options.add_argument("--output", required=True, help="new folder for the result")
         if "folder" in signature(job).parameters:
             options.add_argument("--folder", required=True, help="new folder for the binary files")
+        if "model_dir" in signature(job).parameters:
+            options.add_argument("--model-dir", help="use the model saved here, or save it here")
 
     given = vars(parser.parse_args(argv))
     job, output = given.pop("job"), given.pop("output")

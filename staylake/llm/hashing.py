@@ -1,5 +1,7 @@
 """Arrays of 64-bit hashes: scrambling them, and looking many of them up at once."""
 
+from dataclasses import dataclass
+
 import numpy as np
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -20,11 +22,14 @@ def random_hashes(count: int, seed: int) -> np.ndarray:
     return scramble(np.arange(1, count + 1, dtype=np.uint64) * GOLDEN + np.uint64(seed))
 
 
+@dataclass(eq=False)
 class HashIndex:
     """Numbers distinct hashes by their sorted order. Looking up an absent one costs one read."""
 
-    def __init__(self, hashes: np.ndarray):
-        self.keys = np.unique(np.asarray(hashes, np.uint64))
+    keys: np.ndarray
+
+    def __post_init__(self):
+        self.keys = np.unique(np.asarray(self.keys, np.uint64))
         self._mask = (1 << max(16, (16 * len(self.keys)).bit_length())) - 1
         self._occupied = np.zeros(self._mask + 1, bool)
         self._occupied[self._slots(self.keys)] = True

@@ -82,10 +82,7 @@ class MultiIndex:
 
     def traverse(self, query: np.ndarray, depth: int) -> list[int]:
         """The nearest cells that have entries, nearest first, until they hold ``depth`` entries."""
-        left, right = np.split(query, 2)
-        halves = -(self.first @ left), -(self.second @ right)
-        rows, columns = (np.argsort(half, kind="stable").tolist() for half in halves)
-        down, across = (np.sort(half).tolist() for half in halves)
+        rows, columns, down, across = (part.tolist() for part in self._ranked_centroids(query))
         heap, cells = [(down[0] + across[0], 0, 0)], []
         while heap and depth > 0:
             _, row, column = heapq.heappop(heap)
@@ -99,6 +96,21 @@ class MultiIndex:
                 heapq.heappush(heap, (down[row + 1] + across[0], row + 1, 0))
         return cells
 
+    def entries_before(self, query: np.ndarray) -> np.ndarray:
+        """For each cell, the number of entries that ``traverse`` has seen when it gets there."""
+        rows, columns, down, across = self._ranked_centroids(query)
+        order = np.argsort(np.add.outer(down, across), axis=None, kind="stable")
+        cells = np.add.outer(rows * len(columns), columns).ravel()[order]
+        before = np.empty_like(self.sizes)
+        before[cells] = np.cumsum(self.sizes[cells]) - self.sizes[cells]
+        return before
+
+    def _ranked_centroids(self, query: np.ndarray) -> list[np.ndarray]:
+        """The centroids of each half, nearest first, and then their distances."""
+        left, right = np.split(query, 2)
+        halves = -(self.first @ left), -(self.second @ right)
+        return [*(np.argsort(half, kind="stable") for half in halves), *map(np.sort, halves)]
+
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, search: Search = Search()
@@ -108,25 +120,34 @@ def nearest_neighbours(
     Both tables have ``vec_id`` and ``embedding``. ``score`` is the inner product in double
     precision, and ties go to the smaller id. Rows without an id, and vectors that are null, zero or
     not wholly finite, take no part. Shorter vectors count as filled up with zeros. Rows that share
-    an id count as one, with their best score. Without queries or candidates there is no row.
+    an id count as one, with their best score. Without queries or candidates there is no row. Other
+    columns are ignored, whatever their names.
     """
-    vectors, queries = usable_vectors(vectors), materialize(usable_vectors(queries))
-    rows, longest = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    asked, longest_asked = queries.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    if not rows or not asked:
-        return _ranked(vectors.sparkSession.createDataFrame([], _FOUND), search)
+    return search_index(*build_index(vectors, search), queries, search)
 
-    dimensions = 2 * math.ceil(max(longest, longest_asked) / 2)
-    index, entries = build_index(vectors, rows, dimensions, search)
+
+def search_index(
+    index: MultiIndex, entries: DataFrame, queries: DataFrame, search: Search = Search()
+) -> DataFrame:
+    """``nearest_neighbours`` among the entries of ``build_index``, which serve many searches."""
+    # Components beyond those of the entries add nothing to any product.
+    known = F.slice("embedding", 1, index.dimensions)
+    queries = materialize(usable_vectors(queries).withColumn("embedding", known))
+    if not index.sizes.any() or queries.isEmpty():
+        return _ranked(entries.sparkSession.createDataFrame([], _FOUND), search)
     depth = measure_depth(index, entries, queries, search)
-    logger.info("Each query reranks %d of %d entries", depth, rows)
+    logger.info("Each query reranks %d of %d entries", depth, index.sizes.sum())
     return _ranked(_rerank(index, entries, queries, depth, search), search)
 
 
-def build_index(
-    vectors: DataFrame, rows: int, dimensions: int, search: Search
-) -> tuple[MultiIndex, DataFrame]:
-    """The index of ``rows`` usable vectors, and all of them, stored with their ``cell``."""
+def build_index(vectors: DataFrame, search: Search = Search()) -> tuple[MultiIndex, DataFrame]:
+    """The index of all usable vectors, and its entries: those vectors, stored with their ``cell``.
+
+    To keep them beyond the session, write the entries as a table and use ``saved.save_model``.
+    """
+    vectors = usable_vectors(vectors)
+    rows, longest = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    dimensions = 2 * math.ceil((longest or 1) / 2)
     sample = bounded_sample(vectors, "vec_id", F.lit(1), search.sample_rows).toArrow()
     points = as_matrix(sample.sort_by("vec_id")["embedding"], dimensions)
     centroids = min(search.max_centroids, max(2, round(2 * rows**0.25)))
@@ -162,14 +183,9 @@ def measure_depth(index: MultiIndex, entries: DataFrame, queries: DataFrame, sea
 
     found = entries.mapInArrow(brute_force, f"{_FOUND}, cell long")
     truth = _best_rows(found, search).groupBy("query_id").agg(F.collect_list("cell")).collect()
-    total = int(index.sizes.sum())
-    needed = []
-    for query, true_cells in truth:
-        cells = index.traverse(asked[query], total)
-        seen_before = dict(zip(cells, np.cumsum([0, *index.sizes[cells]]).tolist()))
-        needed += [seen_before[cell] + 1 for cell in true_cells]
+    needed = [index.entries_before(asked[query])[cells] + 1 for query, cells in truth]
     # One more neighbour is taken to lie deepest, so that a tiny sample errs on the safe side.
-    depth = np.quantile([*needed, total], search.recall, method="higher")
+    depth = np.quantile(np.hstack([*needed, index.sizes.sum()]), search.recall, method="higher")
     return max(int(depth), search.neighbours + 1)
 
 

@@ -10,6 +10,7 @@ from staylake.llm.html_text import extract_main_text
 from staylake.llm.licenses import scan_licenses, sorted_labels
 from staylake.llm.mixing import Margin, Mixture
 from staylake.llm.neighbours import nearest_neighbours
+from staylake.llm.saved import load_or_fit
 from staylake.scratch import materialize, scratch_path
 
 TOKENIZER = "word_bpe_49k.json"
@@ -60,10 +61,14 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
 
 
-def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every document's probability of being good, and whether that is enough to keep it."""
     docs = read_table(spark, data_dir, "documents")
-    model = quality.fit_quality_model(docs, training_labels(spark, data_dir))
+
+    def fit() -> quality.QualityModel:
+        return quality.fit_quality_model(docs, training_labels(spark, data_dir))
+
+    model = load_or_fit(spark, quality.QualityModel, model_dir, fit)
     scored = docs.select("doc_id", model.score(docs["text"]).alias("score"))
     return _with_decision(scored, quality.KEEP_THRESHOLD)
 
@@ -82,10 +87,14 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every document's probability of being toxic, and the offending ``spans`` as JSON."""
     docs = read_table(spark, data_dir, "documents")
-    model = toxicity.fit_toxicity_model(docs, training_labels(spark, data_dir))
+
+    def fit() -> toxicity.ToxicityModel:
+        return toxicity.fit_toxicity_model(docs, training_labels(spark, data_dir))
+
+    model = load_or_fit(spark, toxicity.ToxicityModel, model_dir, fit)
     judged = docs.select("doc_id", model.judge(docs["text"]).alias("verdict"))
     scored = judged.select("doc_id", "verdict.score", F.to_json("verdict.spans").alias("spans"))
     return _with_decision(scored, toxicity.TOXIC_THRESHOLD)

@@ -1,7 +1,12 @@
-"""The corpus jobs as they are started from a shell. The page is made up for the test."""
+"""The corpus jobs as they are started from a shell. Pages, texts and insults are made up."""
+
+import random
+
+import pytest
 
 from staylake.llm.__main__ import main
 from staylake.llm.warc import read_archives
+from tests.llm.made_up import documents, junk, prose
 from tests.made_up import table, tuples
 
 
@@ -13,3 +18,22 @@ def test_a_job_writes_its_result_and_its_files(spark, tmp_path):
     main(["archived-pages", f"--inputs={tmp_path}", "--output", output, "--folder", folder], spark)
     assert tuples(spark.read.parquet(output), "page_id", "payload_bytes") == [(1, 8)]
     assert tuples(read_archives(spark, folder), "payload") == [(b"<p>Hello",)]
+
+
+@pytest.mark.parametrize("job", ["quality-scores", "toxicity-scores"])
+def test_a_saved_model_scores_a_corpus_without_labels_alike(spark, tmp_path, job):
+    draw = random.Random(1)
+    texts = [prose(draw, 40) if n % 4 else f"{junk(draw, 40)} snarfhog" for n in range(200)]
+    marks = [(n, int(n % 4 > 0), int(n % 4 == 0)) for n in range(200)]
+    labels = table(spark, "doc_id long, quality int, toxic int", marks)
+    labels.write.parquet(f"{tmp_path}/labelled/labels.parquet")
+
+    def scores_of(folder):
+        documents(spark, enumerate(texts)).write.parquet(f"{folder}/documents.parquet")
+        paths = [f"--inputs={folder}", f"--output={folder}/scores", f"--model-dir={tmp_path}/model"]
+        main([job, *paths], spark)
+        return tuples(spark.read.parquet(f"{folder}/scores"), "doc_id", "score", "predicted")
+
+    first = scores_of(tmp_path / "labelled")
+    assert scores_of(tmp_path / "unlabelled") == first
+    assert {predicted for _, _, predicted in first} == {0, 1}

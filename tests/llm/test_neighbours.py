@@ -12,7 +12,9 @@ from staylake.llm.neighbours import (
     build_index,
     measure_depth,
     nearest_neighbours,
+    search_index,
 )
+from staylake.llm.saved import load_model, save_model
 from tests.llm.made_up import with_clashing_columns
 from tests.made_up import NAN, table, tuples
 
@@ -43,13 +45,15 @@ def test_cells_are_visited_by_summed_distance():
 
     assert index.traverse(query, 1000) == wanted
     assert index.traverse(query, index.sizes[wanted[:3]].sum()) == wanted[:3]
+    seen = index.entries_before(query) + index.sizes
+    assert (seen[wanted] == np.cumsum(index.sizes[wanted])).all()
 
 
 def test_clustered_vectors_need_only_a_few_cells(spark):
     draw = np.random.default_rng(2)
     points = draw.normal(size=(40, 16))[np.arange(6000) % 40] + draw.normal(0, 0.1, (6000, 16))
     vectors = table(spark, "vec_id long, embedding array<double>", enumerate(points.tolist()))
-    index, entries = build_index(vectors, 6000, 16, Search())
+    index, entries = build_index(vectors)
 
     assert index.sizes.sum() == 6000
     assert measure_depth(index, entries, vectors, Search()) < 1200
@@ -78,6 +82,15 @@ def test_odd_vectors_ties_and_empty_tables(spark):
         assert nearest_neighbours(candidates, asked).isEmpty()
 
 
+def test_a_saved_index_answers_queries_of_any_length(spark, tmp_path):
+    index, entries = build_index(vectors_of(spark, [(1, [1.0, 0.0]), (2, [0.0, 2.0])]))
+    save_model(spark, index, str(tmp_path))
+    asked = vectors_of(spark, [(7, [3.0]), (8, [1.0, 1.0, 9.0])])
+
+    found = search_index(load_model(spark, MultiIndex, str(tmp_path)), entries, asked)
+    assert tuples(found) == [(7, 1, 1, 3.0), (7, 2, 2, 0.0), (8, 1, 2, 2.0), (8, 2, 1, 1.0)]
+
+
 def test_recall_on_the_sample(spark, sample_dir, sample_rows):
     rows = sorted(sample_rows("embeddings"), key=lambda row: row["vec_id"])
     found = queries.embedding_neighbours(spark, sample_dir)

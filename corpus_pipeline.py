@@ -1,8 +1,9 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes a session, the documents that the stage before kept, and the folder of the input
-tables. All but the last return ``COLUMNS``; other columns are ignored. A null text counts as empty,
-and an empty table passes through as an empty table.
+tables. All but the last return ``COLUMNS``; other columns are ignored, whatever their names. A null
+text counts as empty, a very long one is read whole, and an empty table passes through as an empty
+table. Repeated rows share their fate, except that the second stage keeps only one of them.
 """
 
 import logging

@@ -63,7 +63,9 @@ def find_leaks(
     ``containment`` is ``shared_shingles`` over ``item_shingles``, both counted by 64-bit hashes.
     Case and punctuation do not matter. An item with fewer words than a shingle matches only a
     document of just those words, and empty or null texts match nothing. Items with equal texts are
-    searched once and all reported. Null ids are copied, and repeated rows give repeated rows.
+    searched once and all reported. Null ids are copied, and repeated rows give repeated rows. A
+    very long text is searched whole, and a share of just ``threshold`` counts. If either table is
+    empty, so is the result. Other columns are ignored, whatever their names.
     """
     items = _Benchmark(benchmark, settings)
     found = items.search(docs).join(as_lookup(items.rows.select("item", "item_id")), "item")
@@ -74,7 +76,7 @@ def find_leaks(
 def drop_leaks(
     docs: DataFrame, benchmark: DataFrame, settings: Containment = Containment()
 ) -> DataFrame:
-    """The rows of ``docs`` that hold no item. Each row is judged by its own text alone.
+    """The rows of ``docs`` that hold no item. Each is judged by its text and keeps all columns.
 
     A benchmark of one block is a plain filter. The leaks of several are gathered and joined back.
     """

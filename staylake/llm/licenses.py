@@ -50,10 +50,13 @@ def scan_licenses(docs: DataFrame, scan: LicenseScan = LicenseScan()) -> DataFra
 
     ``mentions`` has the label and first word, from 0, of every place where a phrase stands.
     ``spans`` has the label, the characters and the ``coverage`` of every chain; of chains that
-    mostly overlap, the best stays. ``labels`` is what both found, sorted, and ``coverage`` is that
-    of the best span, or 0. Words are runs of ASCII letters, digits and characters beyond ASCII,
-    with A to Z as lower case. A null or empty text has no words and no findings. Every row is
-    scanned on its own, whatever its id.
+    mostly overlap, the best stays, and of equal ones the first. ``labels`` is what both found,
+    sorted, and ``coverage`` is that of the best span, or 0. Words are runs of ASCII letters, digits
+    and characters beyond ASCII, with A to Z as lower case.
+
+    A null or empty text has no words and no findings, and a very long one is scanned to its end.
+    Each row gives one row, also if it is repeated or its id is null, so an empty table gives none.
+    Other columns are ignored, whatever their names.
     """
     findings = map_texts(_Scanner(scan).findings, _FINDINGS, F.col("text"))
     found = docs.select("doc_id", findings.alias("found")).select("doc_id", "found.*")

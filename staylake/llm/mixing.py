@@ -89,8 +89,10 @@ def draw_mixture(docs: DataFrame, tokens: Column, mixture: Mixture) -> DataFrame
     """``docs`` with each row's calibrated ``rate`` and the number of ``copies`` that were drawn.
 
     ``copies`` is the rate rounded up or down at random, by a hash of ``doc_id``, so it is the same
-    on every run, and for repeated rows. Null or negative ``tokens`` count as none. Columns that
-    are already named ``rate`` or ``copies`` are replaced. An empty table stays empty.
+    on every run, and for repeated rows; rows without an id share one draw. Null or negative
+    ``tokens`` count as none, and such a row, like an empty or a very long text, gets the rate of
+    its values. Columns that are already named ``rate`` or ``copies`` are replaced, and all others
+    pass through. An empty table stays empty.
     """
     factors = rake(docs, tokens, mixture)
     prefix = uuid.uuid4().hex

@@ -29,7 +29,8 @@ class QualityModel:
     def score(self, text: Column) -> Column:
         """The probability that a text is good, from all of its words and nothing else.
 
-        Equal texts get equal scores. Null and empty texts get the score of the zero vector.
+        Equal texts get equal scores. Null and empty texts get the score of the zero vector, and a
+        very long text is pooled whole.
         """
         return map_texts(self._probabilities, DOUBLE, text)
 
@@ -48,8 +49,9 @@ def fit_quality_model(
 
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``quality``, 1 for good.
     Rows with a null id or label teach nothing, and of several labels for an id the greatest
-    counts. With no labelled document every text scores 0.5, and with one kind of label all texts
-    score alike.
+    counts. Repeated documents count each time. With no labelled document, as with an empty table,
+    every text scores 0.5, and with one kind of label all texts score alike. Other columns of
+    either table are ignored, whatever their names.
     """
     vectors = learn_word_vectors(docs, indexing)
     marks = labels.select("doc_id", F.col("quality").cast("int").alias("label"))
@@ -63,5 +65,8 @@ def fit_quality_model(
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = KEEP_THRESHOLD) -> DataFrame:
-    """The rows whose ``text`` scores at least ``threshold``; a filter, so nothing is shuffled."""
+    """The rows whose ``text`` scores at least ``threshold``, with all their columns.
+
+    This is a filter, so nothing is shuffled, and repeated rows stay or go together.
+    """
     return docs.where(model.score(docs["text"]) >= threshold)

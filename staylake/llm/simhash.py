@@ -76,7 +76,9 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
 
     Rows link if the fingerprints of their ``text`` differ in at most ``max_distance`` bits. Equal
     fingerprints are searched once, so all empty texts form one group. Repeated rows are all
-    returned. A null id links like any other, but names a group only if no member has an id.
+    returned. A null id links like any other, but names a group only if no member has an id. All
+    shingles of a very long text vote, and a tied bit is 0. An empty table has no groups. Other
+    columns are ignored, whatever their names.
     """
     marked = fingerprint(F.col("text"), settings.shingle_words).alias("fingerprint")
     prints = materialize(docs.select("doc_id", marked))
@@ -99,7 +101,10 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
-    """Of each group, the row with the least ``doc_id``; one copy of it, if it is repeated."""
+    """Of each group, the row with the least ``doc_id``; one copy of it, if it is repeated.
+
+    Rows without an id come last, a hash of the text breaks ties, and all columns pass through.
+    """
     groups = near_duplicate_groups(keyed(docs), settings)
     stays = F.col("doc_id") == F.col("component_id")
     counted = groups.groupBy("doc_id", stays.alias("stays")).count()

@@ -69,7 +69,8 @@ def write_token_store(
 
     A null or empty text is stored as the end id alone. Rows without a ``doc_id`` could never be
     looked up and are left out. Rows that share an id are all stored, in the order of a hash of
-    their texts. An empty table gives a store without shards.
+    their texts. A very long text is one frame like any other. An empty table gives a store without
+    shards. Other columns are ignored, whatever their names.
     """
     folder = claim_folder(docs.sparkSession, folder)
     encoder = Encoder(docs.sparkSession, tokenizer_file, end_id)

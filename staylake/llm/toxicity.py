@@ -48,7 +48,8 @@ class ToxicityModel:
         """A text's ``score``, which is its probability of being toxic, and its toxic ``spans``.
 
         A span is a run of words that are each more likely toxic than not, in characters from 0
-        with the end excluded. Null and empty texts have no span and score as clean texts do.
+        with the end excluded. Null and empty texts have no span and score as clean texts do. Equal
+        texts get equal scores. A very long text is tagged whole and judged by its worst passage.
         """
         return map_texts(self._judge_texts, JUDGEMENT, text)
 
@@ -80,7 +81,8 @@ def fit_toxicity_model(
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. ``spans``
     may name a further column of ``labels`` with the ``start`` and ``end`` of each toxic passage.
     Rows with a null id or label teach nothing, of several labels for an id the greatest counts,
-    and copies of a text count once. If no toxic word can be learnt, all texts score alike.
+    and copies of a text count once. If no toxic word can be learnt, as from an empty table, all
+    texts score alike. Other columns of either table are ignored, whatever their names.
     """
     marked = [F.col(spans).alias("spans")] if spans else []
     marks = labels.select("doc_id", F.col("toxic").cast("int").alias("label"), *marked)

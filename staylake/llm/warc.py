@@ -75,7 +75,8 @@ def plan_revisits(pages: DataFrame, min_bytes: int = Archiving.min_revisit_bytes
 
     The payload is ``html`` in UTF-8, and empty for null. Among equal payloads the original is the
     row with the smallest ``page_id``, then the smallest ``url``; rows without an id come last. A
-    row that is repeated in all three columns is treated alike each time.
+    row that is repeated in all three columns is treated alike each time. A payload of any length
+    stays whole. Other columns are ignored, whatever their names.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     records = pages.select(

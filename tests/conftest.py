@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = start_session("local[*]", settings)
+    # A task gets a second attempt, so that tests can show recovery from a lost one.
+    session = start_session("local[*,2]", settings)
     yield session
     session.stop()
 

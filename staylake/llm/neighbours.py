@@ -50,8 +50,8 @@ class Search:
     """``neighbours`` for each query, of which a share of ``recall`` should be the true ones.
 
     The codebooks are fitted on at most ``sample_rows`` vectors, and have at most ``max_centroids``
-    each. The depth is measured on at most ``measured_queries``. One task holds about ``shard_bytes``
-    of entries and ``block_bytes`` of queries at most, counted in double precision.
+    each. The depth is measured on at most ``measured_queries``. One task holds about
+    ``shard_bytes`` of entries and ``block_bytes`` of queries at most, counted in double precision.
     """
 
     neighbours: int = 20

@@ -12,9 +12,11 @@ from tokenizers import Tokenizer
 from staylake.llm.batches import text_chunks
 
 _CHUNK_BYTES = 8 << 20
-_ENCODED_AT_ONCE_BYTES = 1 << 16
+_ENCODED_AT_ONCE_BYTES = 1 << 15
 # Made up to show whether white space, or the word before, changes how a word is encoded.
 _PROBE = " The cat's 12 hats,\tthe  cat (again)\r\n\nand\x0bthe\x0cend. "
+# A word of one control character, which parts other words so that they can be encoded as one text.
+_MARK = " \x01 "
 
 
 class Encoder:
@@ -40,6 +42,7 @@ class Encoder:
         self._memory = spark.sparkContext.broadcast(SimpleNamespace(tokenizer=tokenizer, **nothing))
         whole, *words = tokenizer.encode_batch([_PROBE, *_PROBE.split()], add_special_tokens=False)
         self._by_word = whole.ids == [token for word in words for token in word.ids]
+        self._mark_ids = tokenizer.encode(_MARK, add_special_tokens=False).ids
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, without special tokens but with the end id."""
@@ -60,7 +63,7 @@ class Encoder:
         places[new] = len(memory.words) + np.arange(len(new))
 
         new_words = words.dictionary.take(new)
-        known = pa.concat_arrays([memory.ids, self._tokenize(new_words)])
+        known = pa.concat_arrays([memory.ids, *self._tokenize_words(new_words)])
         if room := self._remembered_words - len(memory.words):
             memory.words = pa.concat_arrays([memory.words, new_words[:room]])
             memory.ids = known[: len(memory.words)]
@@ -68,6 +71,17 @@ class Encoder:
         ids, word_ends = _flat(known.take(places).take(words.indices))
         return ids, np.concatenate([[0], word_ends])[np.cumsum(split.value_lengths().to_numpy())]
 
+    def _tokenize_words(self, words: pa.Array) -> Iterator[pa.Array]:
+        """``_tokenize`` with one call for many words, unless the marks between them are unclear."""
+        for chunk in text_chunks(words, _ENCODED_AT_ONCE_BYTES):
+            ids, _ = _flat(self._tokenize(pa.array([_MARK.join([*chunk.to_pylist(), ""])])))
+            marks = np.flatnonzero(np.isin(ids, self._mark_ids))
+            if len(self._mark_ids) == 1 and len(marks) == len(chunk):
+                bounds = np.append(0, marks - np.arange(len(marks)))
+                yield pa.ListArray.from_arrays(bounds, np.delete(ids, marks))
+            else:
+                yield self._tokenize(chunk)
+
     def _tokenize(self, texts: pa.Array) -> pa.Array:
         tokenizer, parts = self._memory.value.tokenizer, []
         for chunk in text_chunks(texts, _ENCODED_AT_ONCE_BYTES):

@@ -18,7 +18,7 @@ from staylake.llm.token_store import Packing, read_document, read_token_store, w
 from tests.llm.made_up import ODD_TEXTS, documents, prose
 from tests.made_up import tuples
 
-PIECES = [*" \t\n\x0b\x0c\r\x1c\x85 'sSΣİé.,1😀", "cat", "'ll", "<|endoftext|>"]
+PIECES = [*" \x01\t\n\x0b\x0c\r\x1c\x85 'sSΣİé.,1😀", "cat", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

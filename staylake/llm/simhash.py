@@ -146,7 +146,9 @@ def _cell_members(prints: DataFrame, settings: SimHash) -> DataFrame:
     """
     parts = settings.max_distance + 1
     cell = ["mask", "value"]
-    pending = prints.withColumn("masks", _finer_masks(F.lit(0).cast("long"), parts))
+    # Spark does not fold expressions with lambdas, and would work these out for every row.
+    (first_masks,) = prints.sparkSession.range(1).select(_finer_masks(F.col("id"), parts)).first()
+    pending = prints.withColumn("masks", F.lit(first_masks).cast("array<long>"))
     settled = []
     while True:
         members = pending.select("fingerprint", F.explode("masks").alias("mask")).withColumn(

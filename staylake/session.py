@@ -37,6 +37,8 @@ def session_like(spark: SparkSession, changes: Mapping[str, str]) -> SparkSessio
     """A separate session on the same cluster, with the settings of ``spark`` and some changes."""
     session = spark.newSession()
     inherited = session.conf.getAll
+    # A builder can add core settings to a running session, which ``set`` would refuse to copy.
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     for name, value in {**spark.conf.getAll, **changes}.items():
         if inherited.get(name) != value:
             session.conf.set(name, value)

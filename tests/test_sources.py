@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from staylake import schemas
 from staylake.scratch import shared_folder
-from staylake.session import run_concurrently, small_table
+from staylake.session import run_concurrently, session_like, small_table
 from staylake.sources.boundary_csv import read_boundary_csv, write_boundary_csv
 from staylake.sources.database import Database
 from staylake.sources.exports import read_flat_json, write_flat_json
@@ -193,6 +193,15 @@ def test_a_folder_named_later_is_used_from_then_on():
     assert shared_folder(session) == "hdfs:///scratch"
 
 
+def test_a_separate_session_takes_over_a_folder_named_later(spark):
+    named_later = spark.newSession()
+    named_later.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    named_later.conf.set("spark.checkpoint.dir", "hdfs:///scratch")
+    named_later.conf.unset("spark.sql.legacy.setCommandRejectsSparkCoreConfs")
+
+    assert session_like(named_later, {}).conf.get("spark.checkpoint.dir") == "hdfs:///scratch"
+
+
 def test_a_cluster_gets_no_machine_local_stand_ins():
     cluster = session_without_settings("yarn")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from staylake.operators.layout import spread
 from staylake.operators.lookups import fits_broadcast
 from staylake.scratch import materialize
 
@@ -54,18 +55,23 @@ def split_by_keys(
 
 
 def left_join_by_entity(
-    rows: DataFrame, details: DataFrame, entity: str, within: Sequence[str]
+    rows: DataFrame,
+    details: DataFrame,
+    entity: str,
+    within: Sequence[str],
+    tasks: int | None = None,
 ) -> DataFrame:
     """A left join on ``entity`` and ``within`` that needs ``rows`` partitioned by ``entity`` only.
 
     Spark shuffles anew for every different set of join keys. Here each entity's details become one
     map, so that wide rows are shuffled once for any number of such joins and windows. ``details``
-    must have unique keys and only a few rows per entity, such as one for each period.
+    must have unique keys and only a few rows per entity, such as one for each period. If ``rows``
+    were spread over a number of ``tasks``, pass it, so that the details are dealt out alike.
     """
     values = [name for name in details.columns if name not in (entity, *within)]
     entries = F.collect_list(F.struct(F.struct(*within), F.struct(*values)))
     packed = (
-        details.dropna(subset=list(within))
+        spread(details.dropna(subset=list(within)), tasks, entity)
         .groupBy(entity)
         .agg(F.map_from_entries(entries).alias("_details"))
     )

@@ -5,12 +5,32 @@ from pyspark.sql import DataFrame
 _LEAST_BYTES_PER_TASK = 1024 * 1024
 _SMALL_BYTES_PER_CORE = 8 * 1024 * 1024
 
+TASK_BYTES_SETTING = "spark.staylake.storedBytesPerTask"
+# In memory, rows take many times their size in Parquet.
+DEFAULT_TASK_BYTES = 4 * 1024 * 1024
+
 
 def stored_bytes(stored: DataFrame) -> int:
     """The size of what a table reads from its files, as Spark's planner measures it."""
     return int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def tasks_to_sort(stored: DataFrame, copies: int = 1) -> int:
+    """How many tasks it takes to sort ``copies`` of a stored table in memory, using all cores.
+
+    Adaptive execution only merges the session's fixed number of partitions, so with that number
+    each task's share would grow with the table until it spills.
+    """
+    spark = stored.sparkSession
+    share = int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+    return max(spark.sparkContext.defaultParallelism, stored_bytes(stored) * copies // share + 1)
+
+
+def spread(rows: DataFrame, tasks: int | None, *key: str) -> DataFrame:
+    """Deal rows out by ``key`` over a number of ``tasks``; without one, leave it to Spark."""
+    return rows.repartition(tasks, *key) if tasks else rows
+
+
 def spread_if_small(rows: DataFrame, size: int, *key: str) -> DataFrame:
     """Deal a table of ``size`` bytes out by ``key`` if it has too few row groups to use the cores.
 

@@ -7,6 +7,7 @@ from operator import call
 
 from pyspark.sql import DataFrame
 
+from staylake.operators.layout import tasks_to_sort
 from staylake.plans import gold, silver
 from staylake.plans.availability import calendar_counts
 from staylake.plans.bronze import BronzeTable
@@ -186,7 +187,8 @@ def _mart(build: Callable[..., DataFrame], *others: str) -> Callable[[Builder],
     def compute(builder: Builder) -> DataFrame:
         tables = builder.tables(*star, *others)
         named = gold.named_listings(*tables[: len(star)])
-        return build(named, *tables[len(star) :], pick=builder.options.pick)
+        tasks = tasks_to_sort(tables[0])
+        return build(named, *tables[len(star) :], pick=builder.options.pick, tasks=tasks)
 
     return compute
 

@@ -1,7 +1,8 @@
 """Gold: the three marts behind the price map, the earnings estimate and the listing search.
 
 Each mart shuffles the wide listing facts once, by listing. A listing has at most one row per
-period, so none of them is a large group.
+period, so none of them is a large group. ``tasks`` is the number of partitions of that shuffle;
+``layout.tasks_to_sort`` gives one that keeps each within memory.
 """
 
 from typing import Literal
@@ -16,6 +17,7 @@ from staylake.functions.periods import SEASONS
 from staylake.functions.pricing import price_band
 from staylake.operators.dimensions import resolve_keys
 from staylake.operators.joins import left_join_by_entity
+from staylake.operators.layout import spread
 from staylake.operators.lookups import broadcast_if_small
 from staylake.plans.availability import seasonal_availability
 
@@ -42,6 +44,7 @@ _AVERAGED_TO_WHOLE = [
     "review_missing",
 ]
 _DAY_COUNTS = ["unavailable_days", "available_days"]
+_AMENITIES = "categorized_amenities"
 
 
 def _preference(pick: Pick) -> Column:
@@ -49,11 +52,25 @@ def _preference(pick: Pick) -> Column:
     return F.col("date_id") * {"oldest": 1, "newest": -1}[pick]
 
 
-def _with_host(listings: DataFrame, host_activity: DataFrame, *columns: str) -> DataFrame:
+def _by_listing(named: DataFrame, tasks: int | None) -> DataFrame:
+    """The facts dealt out by listing, with their amenities packed as JSON text.
+
+    In a row, a map of arrays pads every token and gives it an offset, which compresses badly.
+    """
+    return spread(named.withColumn(_AMENITIES, F.to_json(_AMENITIES)), tasks, "id")
+
+
+def _unpack_amenities(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_AMENITIES, F.from_json(_AMENITIES, schemas.AMENITIES))
+
+
+def _with_host(
+    listings: DataFrame, host_activity: DataFrame, *columns: str, tasks: int | None = None
+) -> DataFrame:
     """Add columns of the activity row of the same listing, period and host."""
     within = ["date_id", "host_id"]
     details = host_activity.select(F.col("listing_id").alias("id"), *within, *columns)
-    return left_join_by_entity(listings, details, "id", within)
+    return left_join_by_entity(listings, details, "id", within, tasks)
 
 
 def named_listings(
@@ -73,7 +90,7 @@ def named_listings(
     )
 
 
-def map_mart(named: DataFrame, pick: Pick = "oldest") -> DataFrame:
+def map_mart(named: DataFrame, pick: Pick = "oldest", tasks: int | None = None) -> DataFrame:
     """One row per listing, from a single aggregation: picked attributes, means, seasonal prices."""
     preference = _preference(pick)
 
@@ -95,7 +112,11 @@ def map_mart(named: DataFrame, pick: Pick = "oldest") -> DataFrame:
 
 
 def earnings_mart(
-    named: DataFrame, host_activity: DataFrame, calendar: DataFrame, pick: Pick = "oldest"
+    named: DataFrame,
+    host_activity: DataFrame,
+    calendar: DataFrame,
+    pick: Pick = "oldest",
+    tasks: int | None = None,
 ) -> DataFrame:
     """One row per listing and season whose host's identity flag is known, with day counts."""
     flags = ["host_is_superhost", "host_identity_verified"]
@@ -121,7 +142,11 @@ def earnings_mart(
 
 
 def search_mart(
-    named: DataFrame, host_details: DataFrame, host_activity: DataFrame, pick: Pick = "oldest"
+    named: DataFrame,
+    host_details: DataFrame,
+    host_activity: DataFrame,
+    pick: Pick = "oldest",
+    tasks: int | None = None,
 ) -> DataFrame:
     """One offer per listing and season, with its texts, host profile and price band.
 
@@ -134,11 +159,11 @@ def search_mart(
     def picked(name: str) -> Column:
         return F.min_by(name, F.when(F.isnotnull(name), _preference(pick))).over(whole_history)
 
-    amenities = "categorized_amenities"
-    offers = named.withColumns(
+    facts = _by_listing(named, tasks)
+    offers = facts.withColumns(
         {
             "picture_url": picked("picture_url"),
-            amenities: F.coalesce(amenities, picked(amenities)),
+            _AMENITIES: F.coalesce(_AMENITIES, picked(_AMENITIES)),
             "opens_season": ~F.equal_null("season", F.lag("season").over(history)),
         }
     ).where(F.col("opens_season") & F.isnotnull("season"))
@@ -147,8 +172,10 @@ def search_mart(
     keys = host_activity.select("listing_id", "date_id", "host_id")
     names = keys.join(broadcast_if_small(host_details), "host_id")
     profile = ["host_about", "host_response_time", "host_picture_url"]
+    with_profile = _with_host(offers, host_activity, *profile, tasks=tasks)
     return (
-        _with_host(_with_host(offers, host_activity, *profile), names, "host_name")
+        _with_host(with_profile, names, "host_name", tasks=tasks)
+        .transform(_unpack_amenities)
         .withColumn("price_range", price_band(F.col("price_float")))
         .to(schemas.RECOMMENDATIONS_SUMMARY)
     )

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from staylake.operators.layout import stored_bytes
 from staylake.operators.lookups import as_lookup
 from staylake.plans.bronze import screen_delivery
 from staylake.plans.building import RECIPES
@@ -47,6 +48,18 @@ def test_wide_rows_are_shuffled_once_at_most(spark, sample_dir, plan_of, name, c
     assert shuffles_of(column, plan_of(rows)) == shuffles
 
 
+@pytest.mark.parametrize("mart", [SEARCH_MART])
+def test_a_mart_takes_more_tasks_for_more_facts(
+    spark, sample_dir, as_on_a_cluster, configure, plan_of, mart
+):
+    builder, tasks = builder_of(spark, sample_dir), spark.sparkContext.defaultParallelism + 30
+    share = stored_bytes(builder.table(LISTINGS)) // tasks + 1
+    configure({"spark.staylake.storedBytesPerTask": share})
+    plan = plan_of(RECIPES[mart](builder))
+
+    assert set(re.findall(r"hashpartitioning\(id#\d+L, (\d+)\)", plan)) == {str(tasks)}
+
+
 def test_long_host_texts_are_not_shuffled_by_host(spark, sample_dir, as_on_a_cluster, plan_of):
     plan = plan_of(RECIPES[SEARCH_MART](builder_of(spark, sample_dir)))
     by_host = re.findall(r"Input \[\d+\]: (.*)\nArguments: hashpartitioning\(host_id#", plan)

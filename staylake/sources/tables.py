@@ -85,7 +85,8 @@ class StoredTable:
             filed = self._with_folder_texts(rows.to(self.schema), _as_folder_name)
             if self.sorted_by:
                 filed = filed.sortWithinPartitions(*self.partition_by, *self.sorted_by)
-            filed.write.parquet(location, partitionBy=self.partition_by or None)
+            writer = filed.write.option("compression", "zstd")
+            writer.parquet(location, partitionBy=self.partition_by or None)
             return check(self._scan([location]).drop("commit")) if check else True
 
         self.commits.publish(write_and_check, replaces=mode != "append", progress=progress)

@@ -126,3 +126,8 @@ def test_a_hot_key_is_split_when_its_aggregate_is_joined_back(
 
     assert joined.toArrow().num_rows == 60_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_stored_tables_are_compressed_tightly(spark, sample_dir):
+    files = builder_of(spark, sample_dir).table(LISTINGS).inputFiles()
+    assert files and all(name.endswith(".zstd.parquet") for name in files)

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylake.operators.layout import spread, tasks_to_sort
 from staylake.operators.lookups import as_lookup
 from staylake.scratch import materialize
 
@@ -18,6 +19,8 @@ _AXES = ("x", "y")
 _GRID_RATIO = 4.0
 # Positions along the curve tell apart 2^31 values from -256 to 256, which suits degrees.
 _CURVE_BITS, _CURVE_LIMIT = 31, 256.0
+# About how many rows a spot becomes when it is filed under its cells.
+_ROWS_PER_SPOT = 4
 
 
 def nearest_points(
@@ -29,6 +32,16 @@ def nearest_points(
     not null. Added are ``position``, from 1, and the ``neighbour`` with its ``distance``, ``id``
     and ``carry`` columns. Ties go to the greater id.
     """
+    # Every spot is copied several times, so it carries one number in place of its group's columns.
+    numbers = points.select(*group).distinct().withColumn("_group", F.monotonically_increasing_id())
+    numbered = points.join(as_lookup(numbers), list(group))
+    found = _nearest_within(numbered, ["_group"], count, carry)
+    return found.select(*points.columns, "position", "neighbour")
+
+
+def _nearest_within(
+    points: DataFrame, group: Sequence[str], count: int, carry: Sequence[str]
+) -> DataFrame:
     spot = [*group, *_AXES]
     # One more than asked for, as a point is not its own neighbour.
     members = _first_few(points, spot, [F.bitwise_not("id")], ["id", *carry], count + 1)
@@ -55,11 +68,12 @@ def _first_few(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column], columns: Sequence[str], count: int
 ) -> DataFrame:
     """Each key's first rows in order, as the array ``few``. Every task cuts a hot key short."""
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    first = rows.withColumn("place", place).where(F.col("place") <= count)
-    return first.groupBy(*key).agg(
-        F.sort_array(F.collect_list(F.struct("place", *columns))).alias("few")
-    )
+    in_order = Window.partitionBy(*key).orderBy(*order)
+    first = rows.withColumn("place", F.row_number().over(in_order)).where(F.col("place") <= count)
+    # Grouping by a floating-point key would shuffle the rows again; the same window does not.
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    few = F.collect_list(F.struct(*columns)).over(whole_key)
+    return first.withColumn("few", few).where(F.col("place") == 1).select(*key, "few")
 
 
 def _distance(other: Column) -> Column:
@@ -115,5 +129,12 @@ def _pairs_in_reach(spots: DataFrame, group: Sequence[str]) -> DataFrame:
         .withColumns({name: cell_at(F.col(axis)) for name, axis in zip(cell, _AXES)})
         .select(*group, "width", *cell, F.struct(*_AXES, "few").alias("other"))
     )
+    key, tasks = [*group, "grid", *cell], tasks_to_sort(spots, _ROWS_PER_SPOT)
+    # A whole number stands for the width, as Spark would shuffle again for a floating-point key.
+    grid = F.floor(F.log(_GRID_RATIO, "width") + 0.5)
+    asking, offered = (
+        spread(side.withColumn("grid", grid).drop("width"), tasks, *key)
+        for side in (asking, offered)
+    )
     # Spark estimates an exploded table by its size before that, and might broadcast this one.
-    return asking.hint("merge").join(offered, [*group, "width", *cell])
+    return asking.hint("merge").join(offered, key)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staylake.operators.layout import stored_bytes
 from staylake.operators.lookups import as_lookup
+from staylake.operators.nearest_points import nearest_points
 from staylake.plans.bronze import screen_delivery
 from staylake.plans.building import RECIPES
 from staylake.plans.search import StayFilter
@@ -131,3 +132,14 @@ def test_a_hot_key_is_split_when_its_aggregate_is_joined_back(
 def test_stored_tables_are_compressed_tightly(spark, sample_dir):
     files = builder_of(spark, sample_dir).table(LISTINGS).inputFiles()
     assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
+def test_spots_meet_in_sized_tasks_without_their_group_columns(spark, configure, stored_plans):
+    configure({"spark.staylake.storedBytesPerTask": 500})
+    points = spark.range(200).selectExpr("string(id % 2) area", "id", "sin(id) x", "cos(id) y")
+    with stored_plans() as plans:
+        nearest_points(points, ["area"], 2)
+
+    by_cell = re.findall(r"hashpartitioning\((.*cell_y#\d+L), (\d+)\)", "".join(plans))
+    assert len(by_cell) == 2
+    assert all("area" not in key and int(tasks) > 8 for key, tasks in by_cell)

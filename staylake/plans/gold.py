@@ -121,15 +121,18 @@ def earnings_mart(
     """One row per listing and season whose host's identity flag is known, with day counts."""
     flags = ["host_is_superhost", "host_identity_verified"]
     in_season = Window.partitionBy("id", "season").orderBy(_preference(pick))
+    facts = _by_listing(named, tasks)
     seasons = (
-        _with_host(named, host_activity, *flags, "host_response_time")
+        _with_host(facts, host_activity, *flags, "host_response_time", tasks=tasks)
         .where(F.isnotnull("season") & F.isnotnull("host_identity_verified"))
         .withColumn("preference", F.row_number().over(in_season))
         .where(F.col("preference") == 1)
     )
-    days = seasonal_availability(calendar.where(F.col("season").isin(*SEASONS)))
+    counts = spread(calendar.where(F.col("season").isin(*SEASONS)), tasks, "id")
+    days = seasonal_availability(counts).select("id", "season", *_DAY_COUNTS)
     return (
-        left_join_by_entity(seasons, days.select("id", "season", *_DAY_COUNTS), "id", ["season"])
+        left_join_by_entity(seasons, days, "id", ["season"], tasks)
+        .transform(_unpack_amenities)
         .fillna(0, _DAY_COUNTS)
         .withColumns(
             {

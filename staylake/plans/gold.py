@@ -102,13 +102,14 @@ def map_mart(named: DataFrame, pick: Pick = "oldest", tasks: int | None = None)
     known_prices = F.map_filter(
         F.map_from_arrays(F.lit(seasons), F.array(*prices)), lambda _, price: price.isNotNull()
     )
-    listings = named.groupBy("id").agg(
+    facts = _by_listing(named, tasks)
+    listings = facts.groupBy("id").agg(
         *(picked(F.col(name)).alias(name) for name in _PICKED),
         *(F.avg(name).alias(name) for name in _AVERAGED),
         *(round_half_even(F.avg(name)).cast("int").alias(name) for name in _AVERAGED_TO_WHOLE),
         F.when(F.size(known_prices) > 0, known_prices).alias("seasonal_prices"),
     )
-    return listings.to(schemas.LISTINGS_AGGREGATED)
+    return _unpack_amenities(listings).to(schemas.LISTINGS_AGGREGATED)
 
 
 def earnings_mart(

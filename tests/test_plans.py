@@ -49,7 +49,7 @@ def test_wide_rows_are_shuffled_once_at_most(spark, sample_dir, plan_of, name, c
     assert shuffles_of(column, plan_of(rows)) == shuffles
 
 
-@pytest.mark.parametrize("mart", [SEARCH_MART, EARNINGS_MART])
+@pytest.mark.parametrize("mart", [SEARCH_MART, EARNINGS_MART, MAP_MART])
 def test_a_mart_takes_more_tasks_for_more_facts(
     spark, sample_dir, as_on_a_cluster, configure, plan_of, mart
 ):

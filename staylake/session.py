@@ -1,7 +1,10 @@
 """The Spark session that the command line starts, and running jobs side by side in it."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -24,6 +27,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_DEFAULTS_LOCK = threading.Lock()
+_default_users: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -45,6 +51,26 @@ def session_like(spark: SparkSession, changes: Mapping[str, str]) -> SparkSessio
     return session
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting a value, unless the session has its own, until the last thread is done."""
+    key = spark, name
+    with _DEFAULTS_LOCK:
+        applies = key in _default_users or spark.conf.get(name, None) is None
+        if applies:
+            spark.conf.set(name, value)
+            _default_users[key] += 1
+    try:
+        yield
+    finally:
+        if applies:
+            with _DEFAULTS_LOCK:
+                _default_users[key] -= 1
+                if not _default_users[key]:
+                    del _default_users[key]
+                    spark.conf.unset(name)
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
     """A few Python rows as a DataFrame. Sent as Arrow, they need no Python worker to be read."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

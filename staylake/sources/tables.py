@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staylake import schemas
+from staylake.session import default_setting
 from staylake.sources.commits import CommitFolder
 from staylake.sources.files import Folder
 
@@ -17,6 +18,11 @@ COMPACT_AFTER = 20
 # Stands for empty text in a folder name, which Spark would read back as null.
 _EMPTY_TEXT = "~"
 
+# A task that meets more folders than it may have files open sorts the rest of its rows.
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 16
+# Every open file holds one row group in memory.
+_ROW_GROUP_BYTES = 16 * 1024 * 1024
+
 
 class StoredTable:
     """A Parquet table with a declared schema.
@@ -82,11 +88,7 @@ class StoredTable:
             return
 
         def write_and_check(location: str) -> bool | None:
-            filed = self._with_folder_texts(rows.to(self.schema), _as_folder_name)
-            if self.sorted_by:
-                filed = filed.sortWithinPartitions(*self.partition_by, *self.sorted_by)
-            writer = filed.write.option("compression", "zstd")
-            writer.parquet(location, partitionBy=self.partition_by or None)
+            self._write_files(rows, location)
             return check(self._scan([location]).drop("commit")) if check else True
 
         self.commits.publish(write_and_check, replaces=mode != "append", progress=progress)
@@ -99,6 +101,19 @@ class StoredTable:
         if len(self.commits.live()) > compact_after:
             self.write(self.read(), "replace", progress=progress)
 
+    def _write_files(self, rows: DataFrame, location: str) -> None:
+        """Unless the table is sorted, rows go straight to their folders' files without a sort."""
+        filed = self._with_folder_texts(rows.to(self.schema), _as_folder_name)
+        if self.sorted_by:
+            filed = filed.sortWithinPartitions(*self.partition_by, *self.sorted_by)
+        writer = filed.write.option("compression", "zstd")
+        if self.sorted_by or not self.partition_by:
+            writer.parquet(location, partitionBy=self.partition_by or None)
+            return
+        with default_setting(rows.sparkSession, _OPEN_FILES_SETTING, str(_OPEN_FILES)):
+            writer = writer.option("parquet.block.size", _ROW_GROUP_BYTES)
+            writer.parquet(location, partitionBy=self.partition_by)
+
     def _with_folder_texts(self, rows: DataFrame, convert: Callable[[str], Column]) -> DataFrame:
         texts = [name for name in self.partition_by if self.schema[name].dataType == schemas.TEXT]
         return rows.withColumns({name: convert(name) for name in texts}) if texts else rows

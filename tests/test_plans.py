@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from staylake.operators.layout import stored_bytes
@@ -14,8 +15,10 @@ from staylake.plans.search import StayFilter
 from staylake.plans.warehouse import CITIES, EARNINGS_MART, LISTINGS, MAP_MART, SEARCH_MART
 from staylake.queries import cleaning, search, tables
 from staylake.queries.workspace import builder_of
+from staylake.schemas import LONG, declare
 from staylake.scratch import materialize
 from staylake.sources.inputs import Inputs
+from staylake.sources.tables import StoredTable
 
 
 @pytest.fixture
@@ -143,3 +146,20 @@ def test_spots_meet_in_sized_tasks_without_their_group_columns(spark, configure,
     by_cell = re.findall(r"hashpartitioning\((.*cell_y#\d+L), (\d+)\)", "".join(plans))
     assert len(by_cell) == 2
     assert all("area" not in key and int(tasks) > 8 for key, tasks in by_cell)
+
+
+def test_rows_are_filed_in_their_folders_without_a_sort(spark, monkeypatch, tmp_path):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    write, open_files = DataFrameWriter.parquet, []
+
+    def record_and_write(writer, *args, **options):
+        open_files.append(int(spark.conf.get(setting)))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    rows = spark.range(200, numPartitions=1).withColumn("folder", F.col("id") % 20)
+    stored = StoredTable(spark, str(tmp_path), declare(id=LONG, folder=LONG), ["folder"])
+    stored.write(rows)
+
+    assert open_files == [16] and spark.conf.get(setting) == "0"
+    assert sorted(stored.read().collect()) == rows.collect()

@@ -20,6 +20,11 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
+def hashed(keys: DataFrame) -> DataFrame:
+    """Narrow stored ``keys`` to be joined by hash, so that wide rows need no sort to meet them."""
+    return F.broadcast(keys) if fits_broadcast(keys) else keys.hint("shuffle_hash")
+
+
 def as_lookup(computed: DataFrame) -> DataFrame:
     """Prepare an aggregate for being joined back to the rows that it came from.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from staylake.operators.layout import stored_bytes
 from staylake.operators.lookups import as_lookup
 from staylake.operators.nearest_points import nearest_points
-from staylake.plans.bronze import screen_delivery
+from staylake.plans.bronze import BronzeTable, screen_delivery
 from staylake.plans.building import RECIPES
 from staylake.plans.search import StayFilter
 from staylake.plans.warehouse import CITIES, EARNINGS_MART, LISTINGS, MAP_MART, SEARCH_MART
@@ -163,3 +163,17 @@ def test_rows_are_filed_in_their_folders_without_a_sort(spark, monkeypatch, tmp_
 
     assert open_files == [16] and spark.conf.get(setting) == "0"
     assert sorted(stored.read().collect()) == rows.collect()
+
+
+def test_an_append_does_not_shuffle_its_rows_to_meet_the_stored_keys(
+    spark, odd_dir, configure, stored_plans, tmp_path
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    inputs, bronze = Inputs(spark, odd_dir), BronzeTable(spark, str(tmp_path))
+    raw, blocked = inputs.read("listings_raw"), inputs.read("blocked_listings")
+    bronze.load(raw.where("id % 2 = 0"), blocked)
+    with stored_plans() as plans:
+        bronze.load(raw, blocked)
+
+    assert "clash#" in plans[-1]
+    assert not re.search(r"Exchange hashpartitioning\((slot#|.*fingerprint#)", plans[-1])

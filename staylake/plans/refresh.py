@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.operators.dimensions import swap_for_key
+from staylake.operators.layout import tasks_to_sort
 from staylake.operators.lookups import as_lookup
 from staylake.plans import gold, silver
 from staylake.plans.building import Builder
@@ -76,4 +77,4 @@ def _mart_rows(builder: Builder, snapshots: DataFrame, repairs: Repairs) -> Data
         .withColumnRenamed("city", "city_name")
         .join(as_lookup(boundaries.select(*place, "neighbourhood_id")), place)
     )
-    return gold.map_mart(named, builder.options.pick)
+    return gold.map_mart(named, builder.options.pick, tasks_to_sort(builder.bronze().entries()))

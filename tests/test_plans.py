@@ -10,7 +10,8 @@ from staylake.operators.layout import stored_bytes
 from staylake.operators.lookups import as_lookup
 from staylake.operators.nearest_points import nearest_points
 from staylake.plans.bronze import BronzeTable, screen_delivery
-from staylake.plans.building import RECIPES
+from staylake.plans.building import RECIPES, Builder
+from staylake.plans.refresh import refresh_map_mart
 from staylake.plans.search import StayFilter
 from staylake.plans.warehouse import CITIES, EARNINGS_MART, LISTINGS, MAP_MART, SEARCH_MART
 from staylake.queries import cleaning, search, tables
@@ -177,3 +178,16 @@ def test_an_append_does_not_shuffle_its_rows_to_meet_the_stored_keys(
 
     assert "clash#" in plans[-1]
     assert not re.search(r"Exchange hashpartitioning\((slot#|.*fingerprint#)", plans[-1])
+
+
+def test_a_refresh_takes_more_tasks_for_more_rows(
+    spark, odd_dir, configure, stored_plans, tmp_path
+):
+    builder = Builder(Inputs(spark, odd_dir), str(tmp_path))
+    tasks = spark.sparkContext.defaultParallelism + 9
+    share = stored_bytes(builder.bronze().entries()) // tasks + 1
+    configure({"spark.staylake.storedBytesPerTask": share})
+    with stored_plans() as plans:
+        refresh_map_mart(builder)
+
+    assert re.findall(r"hashpartitioning\(id#\d+L, (\d+)\)", plans[-1]) == [str(tasks)]

@@ -177,7 +177,8 @@ def test_an_append_does_not_shuffle_its_rows_to_meet_the_stored_keys(
         bronze.load(raw, blocked)
 
     assert "clash#" in plans[-1]
-    assert not re.search(r"Exchange hashpartitioning\((slot#|.*fingerprint#)", plans[-1])
+    after_screening = plans[-1].split("Union")[0]
+    assert re.findall(r"\w+Join|Exchange|Sort", after_screening) == ["BroadcastHashJoin"] * 2
 
 
 def test_a_refresh_takes_more_tasks_for_more_rows(

@@ -1,12 +1,14 @@
 """Answering a whole table of searches, without pairing every request with all of its matches.
 
-Four things keep the work near the size of the answer:
+Five things keep the work near the size of the answer:
 
 * Requests that ask the same are one *search*, answered once.
 * Offers that agree in every column that can be filtered are one *group* and match the same
   searches. Searches are joined to groups, whose sizes add up to the number of matches.
 * The first k matches of a search lie in the k groups with the best first offers, and the j-th of
   those groups can supply at most k - j + 1 of them. Only these offers are ranked.
+* Pairs of a search and a group are only counted as they pass. The counts give each search a *bound*
+  within which its k best groups lie, and only the few pairs within it are sorted or shuffled.
 * A group is repeated for each *pattern* of switched-on filters in use, with the other columns
   blanked, so that optional filters become a plain equi-join.
 """
@@ -27,6 +29,8 @@ from staylake.scratch import materialize
 _FILTERED = [*TEXT_FILTERS, "accommodates"]
 _GROUP = [*_FILTERED, "minimum_nights", "maximum_nights"]
 _POSITIONS_PER_BLOCK = 100
+# The bounds tried for a search take in about these multiples of the groups that it needs.
+_BOUND_REACHES = (1, 2, 4, 8, 16, 32, 64)
 
 
 def answer_requests(offers: DataFrame, requests: DataFrame) -> DataFrame:
@@ -39,11 +43,13 @@ def answer_requests(offers: DataFrame, requests: DataFrame) -> DataFrame:
     searches = materialize(
         asked.select("search").distinct().withColumn("search_id", F.monotonically_increasing_id())
     )
-    groups, patterns = materialize(summarize_groups(offers)), _patterns(searches)
+    queues = materialize(_queues(summarize_groups(offers)))
+    groups, patterns = materialize(_groups_of(queues)), _patterns(searches)
     totals = (
         _matches(groups, broadcast_if_small(searches), patterns)
-        .groupBy("search", "search_id")
+        .groupBy("search_id")
         .agg(F.sum("offers").alias("total_matches"))
+        .join(searches, "search_id")
     )
     pages = (
         asked.join(as_lookup(totals), "search")
@@ -52,8 +58,8 @@ def answer_requests(offers: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
     wanted = materialize(pages.groupBy("search", "search_id").agg(F.max("last").alias("depth")))
-    matches = _matches(groups, broadcast_if_small(wanted), patterns)
-    return _cut_pages(pages, _first_matches(offers, matches, Depths.of(wanted)))
+    leading = _leading_queues(groups, wanted, patterns)
+    return _cut_pages(pages, _first_matches(offers, queues, leading, Depths.of(wanted)))
 
 
 def summarize_groups(offers: DataFrame) -> DataFrame:
@@ -143,24 +149,63 @@ def _matches(groups: DataFrame, searches: DataFrame, patterns: Sequence[int]) ->
     return repeated.join(searches, satisfied)
 
 
-def _first_matches(offers: DataFrame, matches: DataFrame, depths: Depths) -> DataFrame:
+def _queues(groups: DataFrame) -> DataFrame:
+    """Each group in each sort ``order``, with a ``queue`` number that rises with its head."""
+    heads = groups.select(*_GROUP, "offers", F.posexplode("heads").alias("order", "entry"))
+    rank = {f"_{name}": heads.entry[name] for name in ("last", "key", "falling_id", "season")}
+    in_order = heads.withColumns(rank).drop("entry").orderBy("order", *rank)
+    return in_order.withColumn("queue", F.monotonically_increasing_id()).drop(*rank)
+
+
+def _groups_of(queues: DataFrame) -> DataFrame:
+    """Each group once, with the numbers of its ``queues`` by sort order."""
+    orders = range(len(_entries()))
+    numbers = (F.max(F.when(F.col("order") == order, F.col("queue"))) for order in orders)
+    return queues.groupBy(*_GROUP, "offers").agg(F.array(*numbers).alias("queues"))
+
+
+def _leading_queues(groups: DataFrame, wanted: DataFrame, patterns: Sequence[int]) -> DataFrame:
+    """Pair each search with its ``depth`` lowest queues, and with few others.
+
+    The lowest queue of a random n-th of the groups has about n below it, whatever the filters.
+    Several such bounds are tried, and the lowest that is counted to take in ``depth`` queues holds.
+    Where none does, the search keeps all its queues, so chance never decides a result.
+    """
+    queue, depth = F.get("queues", "search.order"), F.col("depth")
+
+    def matches(searches: DataFrame) -> DataFrame:
+        return _matches(groups, broadcast_if_small(searches), patterns)
+
+    def for_each(searches: DataFrame, figure: Column) -> DataFrame:
+        figures = matches(searches).groupBy("search_id").agg(figure)
+        return materialize(wanted.join(figures, "search_id"))
+
+    lot = (F.hash(queue) / 2**32 + 0.5) * depth
+    drawn = [F.min(F.when(lot.between(1 / reach, 2 / reach), queue)) for reach in _BOUND_REACHES]
+    tried = for_each(wanted, F.array(*drawn).alias("bounds"))
+
+    bounds = [F.get("bounds", index) for index in range(len(drawn))]
+    enough = [F.when(F.count_if(queue <= bound) >= F.max(depth), F.max(bound)) for bound in bounds]
+    bounded = for_each(tried, F.coalesce(F.least(*enough), F.max(queue)).alias("bound"))
+    within = matches(bounded).where(queue <= F.col("bound"))
+    return within.select("search_id", "depth", queue.alias("queue"))
+
+
+def _first_matches(
+    offers: DataFrame, queues: DataFrame, leading: DataFrame, depths: Depths
+) -> DataFrame:
     """Each search's matches down to its own ``depth``, with their ``position``.
 
-    A *queue* is a group in one sort order. Only the queues that can supply a match are sorted.
+    Only the queues that can supply a match are sorted.
     """
-    head = F.get("heads", "search.order")
-    queue = F.struct(head["id"].alias("id"), head["season"].alias("season"), "search.order")
-    heads = matches.select("search_id", "depth", *_GROUP, head.alias("entry"), queue.alias("queue"))
     supply = (F.col("depth") - F.col("position") + 1).alias("supply")
-    suppliers = materialize(
-        first_rows(heads, ["search_id"], "entry", depths).select(
-            "search_id", "depth", *_GROUP, "queue", supply
-        )
-    )
+    best = first_rows(leading, ["search_id"], "queue", depths)
+    suppliers = materialize(best.select("search_id", "depth", "queue", supply))
 
-    queues = suppliers.groupBy(*_GROUP, "queue").agg(F.max("supply").alias("depth"))
-    queued = join_matching_nulls(offers, as_lookup(queues), _GROUP, "inner").select(
-        "queue", "depth", F.get(F.array(*_entries()), "queue.order").alias("entry")
+    demand = as_lookup(suppliers.groupBy("queue").agg(F.max("supply").alias("depth")))
+    needed = as_lookup(queues.join(demand, "queue"))
+    queued = join_matching_nulls(offers, needed, _GROUP, "inner").select(
+        "queue", "depth", F.get(F.array(*_entries()), "order").alias("entry")
     )
     fronts = first_rows(queued, ["queue"], "entry", depths).drop("depth")
     supplied = suppliers.join(fronts, "queue").where(F.col("position") <= F.col("supply"))

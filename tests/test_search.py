@@ -78,3 +78,24 @@ def test_pages_past_the_end_rank_nothing(builder, offers, monkeypatch):
     monkeypatch.setattr("staylake.plans.search_requests.first_rows", counted)
     requests = builder.inputs.read("search_requests").withColumn("page_offset", F.lit(1_000_000))
     assert answer_requests(offers, requests).isEmpty() and ranked == [0, 0, 0]
+
+
+def test_a_search_ranks_few_of_the_groups_that_it_matches(spark, monkeypatch):
+    ranked = []
+
+    def counted(rows, *arguments):
+        ranked.append(rows.count())
+        return first_rows(rows, *arguments)
+
+    monkeypatch.setattr("staylake.plans.search_requests.first_rows", counted)
+    alike = [f"'same' {name}" for name in ("city_name", "season", "room_type", "price_range")]
+    limits = ["2 accommodates", "1 minimum_nights", "99 maximum_nights"]
+    figures = ["double(id % 3) price_float", "5D review_scores_rating"]
+    homes = spark.range(3000).selectExpr("*", "string(id) neighbourhood", *alike, *limits, *figures)
+    stay = ["'All' neighbourhood", "2 guests", "int(id) nights"]
+    page = ["'price' sort_by", "5 page_offset", "5 page_size"]
+    requests = spark.range(1, 21).selectExpr("id request_id", *alike, *stay, *page)
+
+    answers = tuples(answer_requests(homes, requests), "request_id", "position", "id")
+    assert answers == [(n, at, 3000 - 3 * at) for n in range(1, 21) for at in range(6, 11)]
+    assert max(ranked) < 20 * 3000 / 10

@@ -1,6 +1,10 @@
 """How large a table is and how it is divided among tasks."""
 
-from pyspark.sql import DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from staylake.session import default_setting
 
 _LEAST_BYTES_PER_TASK = 1024 * 1024
 _SMALL_BYTES_PER_CORE = 8 * 1024 * 1024
@@ -9,6 +13,8 @@ TASK_BYTES_SETTING = "spark.staylake.storedBytesPerTask"
 # In memory, rows take many times their size in Parquet.
 DEFAULT_TASK_BYTES = 4 * 1024 * 1024
 
+_SCAN_BYTES_SETTING, _SCAN_BYTES = "spark.sql.files.maxPartitionBytes", 16 * 1024 * 1024
+
 
 def stored_bytes(stored: DataFrame) -> int:
     """The size of what a table reads from its files, as Spark's planner measures it."""
@@ -26,6 +32,15 @@ def tasks_to_sort(stored: DataFrame, copies: int = 1) -> int:
     return max(spark.sparkContext.defaultParallelism, stored_bytes(stored) * copies // share + 1)
 
 
+def small_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Meanwhile, each task reads a small share of a table, unless the session sets that share.
+
+    A task that deals rows out to many others holds them all first. Spark's own share of 128 MB
+    is gigabytes of rows, which would be spilled before they are shuffled.
+    """
+    return default_setting(spark, _SCAN_BYTES_SETTING, str(_SCAN_BYTES))
+
+
 def spread(rows: DataFrame, tasks: int | None, *key: str) -> DataFrame:
     """Deal rows out by ``key`` over a number of ``tasks``; without one, leave it to Spark."""
     return rows.repartition(tasks, *key) if tasks else rows

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from staylake import schemas
 from staylake.operators.keys import require_keys
+from staylake.operators.layout import small_scans
 from staylake.plans.bronze import BronzeTable
 from staylake.plans.cleaning import Repairs, parse_snapshots
 from staylake.plans.gold import Pick
@@ -191,4 +192,5 @@ def publish_table(
         require_keys(written, table.key, parents)
 
     stored = warehouse.stored(name)
-    stored.write(rows, mode or table.if_exists, check if table.key else None, progress=version)
+    with small_scans(warehouse.spark):
+        stored.write(rows, mode or table.if_exists, check if table.key else None, progress=version)

@@ -9,6 +9,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staylake import schemas
 from staylake.functions.numeric import round_half_even
@@ -60,8 +61,11 @@ def _by_listing(named: DataFrame, tasks: int | None) -> DataFrame:
     return spread(named.withColumn(_AMENITIES, F.to_json(_AMENITIES)), tasks, "id")
 
 
-def _unpack_amenities(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(_AMENITIES, F.from_json(_AMENITIES, schemas.AMENITIES))
+def _unpacked(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The rows in a mart's ``schema``. They are cast first, as a cast would copy every map."""
+    types = {field.name: field.dataType for field in schema} | {_AMENITIES: schemas.TEXT}
+    packed = rows.to(schemas.declare(**types))
+    return packed.withColumn(_AMENITIES, F.from_json(_AMENITIES, schemas.AMENITIES))
 
 
 def _with_host(
@@ -109,7 +113,7 @@ def map_mart(named: DataFrame, pick: Pick = "oldest", tasks: int | None = None)
         *(round_half_even(F.avg(name)).cast("int").alias(name) for name in _AVERAGED_TO_WHOLE),
         F.when(F.size(known_prices) > 0, known_prices).alias("seasonal_prices"),
     )
-    return _unpack_amenities(listings).to(schemas.LISTINGS_AGGREGATED)
+    return _unpacked(listings, schemas.LISTINGS_AGGREGATED)
 
 
 def earnings_mart(
@@ -133,7 +137,6 @@ def earnings_mart(
     days = seasonal_availability(counts).select("id", "season", *_DAY_COUNTS)
     return (
         left_join_by_entity(seasons, days, "id", ["season"], tasks)
-        .transform(_unpack_amenities)
         .fillna(0, _DAY_COUNTS)
         .withColumns(
             {
@@ -141,7 +144,7 @@ def earnings_mart(
                 "host_identity_verified": encode_flag("host_identity_verified"),
             }
         )
-        .to(schemas.EARNINGS_SUMMARY)
+        .transform(_unpacked, schemas.EARNINGS_SUMMARY)
     )
 
 
@@ -179,7 +182,6 @@ def search_mart(
     with_profile = _with_host(offers, host_activity, *profile, tasks=tasks)
     return (
         _with_host(with_profile, names, "host_name", tasks=tasks)
-        .transform(_unpack_amenities)
         .withColumn("price_range", price_band(F.col("price_float")))
-        .to(schemas.RECOMMENDATIONS_SUMMARY)
+        .transform(_unpacked, schemas.RECOMMENDATIONS_SUMMARY)
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from staylake import schemas
 from staylake.functions.geometry import is_multipolygon_wkt, parse_wkt
 from staylake.functions.text import normalize_place_name
+from staylake.operators.columns import conform
 from staylake.operators.dimensions import assign_keys, build_dimension, swap_for_key
 from staylake.operators.lookups import broadcast_if_small
 from staylake.operators.ranking import first_per_key
@@ -105,7 +106,7 @@ def listing_facts(
     facts = swap_for_key(facts, dates, "date")
     names = neighbourhoods.select("neighbourhood_id", "neighbourhood", "city_id")
     matched = facts.join(broadcast_if_small(names), ["neighbourhood", "city_id"])
-    return matched.to(schemas.LISTINGS)
+    return conform(matched, schemas.LISTINGS)
 
 
 def unmatched_snapshots(

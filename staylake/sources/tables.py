@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staylake import schemas
+from staylake.operators.columns import conform
 from staylake.session import default_setting
 from staylake.sources.commits import CommitFolder
 from staylake.sources.files import Folder
@@ -103,7 +104,7 @@ class StoredTable:
 
     def _write_files(self, rows: DataFrame, location: str) -> None:
         """Unless the table is sorted, rows go straight to their folders' files without a sort."""
-        filed = self._with_folder_texts(rows.to(self.schema), _as_folder_name)
+        filed = self._with_folder_texts(conform(rows, self.schema), _as_folder_name)
         if self.sorted_by:
             filed = filed.sortWithinPartitions(*self.partition_by, *self.sorted_by)
         writer = filed.write.option("compression", "zstd")
@@ -124,7 +125,7 @@ class StoredTable:
             list(locations), format="parquet", basePath=self.commits.path
         )
         # Spark lists partition columns last; put them back in their declared place.
-        in_order = rows.to(schema) if self.partition_by else rows
+        in_order = conform(rows, schema) if self.partition_by else rows
         return self._with_folder_texts(in_order, _from_folder_name)
 
 

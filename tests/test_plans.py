@@ -192,3 +192,12 @@ def test_a_refresh_takes_more_tasks_for_more_rows(
         refresh_map_mart(builder)
 
     assert re.findall(r"hashpartitioning\(id#\d+L, (\d+)\)", plans[-1]) == [str(tasks)]
+
+
+def test_amenity_maps_are_stored_without_being_rebuilt(spark, odd_dir, stored_plans, tmp_path):
+    with stored_plans() as plans:
+        Builder(Inputs(spark, odd_dir), str(tmp_path)).table(EARNINGS_MART)
+
+    with_amenities = [plan for plan in plans if "categorized_amenities#" in plan]
+    assert len(with_amenities) == 2
+    assert not [plan for plan in with_amenities if "transform(map_values(" in plan]

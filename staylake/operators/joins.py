@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from staylake.operators.layout import spread
-from staylake.operators.lookups import fits_broadcast
+from staylake.operators.lookups import fits_broadcast, hashed
 from staylake.scratch import materialize
 
 HOT_KEY_ROWS = 100_000
@@ -32,7 +32,8 @@ def split_by_keys(
     """The rows whose key is among ``keys``, and the others. Null keys match each other.
 
     ``keys`` holds each key's ``row_count``. If there are too many to broadcast, the rows of keys
-    with ``hot_rows`` or more are picked out by a filter, and only the rest is shuffled.
+    with ``hot_rows`` or more are picked out by a filter, and only the rest is shuffled. The rows
+    may be wide, so they meet the keys by hash and are never sorted.
     """
 
     def split(part: DataFrame, lookup: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -47,10 +48,10 @@ def split_by_keys(
     largest = stored.where(F.col("row_count") >= hot_rows).orderBy(F.desc("row_count"))
     hot_keys = [text for (text,) in largest.select(F.to_json(key)).take(_MOST_HOT_KEYS)]
     if not hot_keys:
-        return split(rows, stored)
+        return split(rows, hashed(stored))
     as_array = F.from_json(F.lit(f"[{','.join(hot_keys)}]"), ArrayType(stored.select(*on).schema))
     is_hot = F.array_contains(as_array, key)
-    listed, others = split(rows.where(~is_hot), stored)
+    listed, others = split(rows.where(~is_hot), hashed(stored))
     return rows.where(is_hot).unionByName(listed), others
 
 

@@ -176,3 +176,14 @@ def test_coverage_is_reported_for_any_number_of_categories(spark):
     assert len(coverage) == 10_001
     assert coverage["10000"] == (3, 1, 1 / 3, 10, 30)
     assert (coverage["7"], coverage["8"]) == ((3, 1, 1 / 3, None, 20), (3, 0, 0, None, 20))
+
+
+@pytest.mark.parametrize("hot_rows", [3, 100])
+def test_rows_are_split_by_many_keys_without_a_sort(spark, as_on_a_cluster, capsys, hot_rows):
+    listed = table(spark, "id bigint, row_count bigint", [(1, 1), (2, 3)])
+    parts = split_by_keys(spark.range(4), listed, ["id"], hot_rows)
+    for part in parts:
+        part.explain()
+
+    assert "Sort" not in capsys.readouterr().out
+    assert [tuples(part) for part in parts] == [[(1,), (2,)], [(0,), (3,)]]

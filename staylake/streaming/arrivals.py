@@ -81,7 +81,7 @@ def replay(rows: DataFrame, batches: int = 3) -> Arrivals:
     root = scratch_path(spark, "replay")
     landing = f"{root}/landing"
     rows_per_file = max(1, math.ceil(rows.count() / batches))
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(landing)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(landing, compression="zstd")
 
     files = len(spark.read.schema(rows.schema).parquet(landing).inputFiles())
     return Arrivals(spark, landing, f"{root}/checkpoint", math.ceil(files / batches))

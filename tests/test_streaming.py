@@ -12,7 +12,7 @@ from staylake.scratch import shared_folder
 from staylake.sources.files import Folder
 from staylake.sources.tables import COMPACT_AFTER
 from staylake.streaming import listings, requests
-from staylake.streaming.arrivals import Arrivals, once_per_batch
+from staylake.streaming.arrivals import Arrivals, once_per_batch, replay
 from tests.made_up import listing, records, table, tuples, write_parquet
 
 
@@ -172,3 +172,10 @@ def test_a_long_stream_of_requests_piles_nothing_up(spark, tmp_path, arrivals, d
     assert tuples(quotes.read(), "request_id", "id") == [(number, 5) for number in range(30)]
     assert len(quotes.commits.live()) <= COMPACT_AFTER
     assert len(Folder(spark, scratch).names()) <= before + 1
+
+
+def test_a_replay_lands_every_row_tightly_compressed(spark):
+    landed = spark.read.parquet(replay(spark.range(30)).folder)
+
+    assert tuples(landed) == [(number,) for number in range(30)]
+    assert all(name.endswith(".zstd.parquet") for name in landed.inputFiles())

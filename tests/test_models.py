@@ -15,7 +15,7 @@ from staylake.functions.geometry import CITY_CENTERS
 from staylake.models import training, tuning
 from staylake.models.encoding import Encoding
 from staylake.models.features import CATEGORICAL, split_side
-from staylake.models.regressor import Boosting, Regressor
+from staylake.models.regressor import Boosting, Regressor, training_matrix
 from staylake.models.store import ModelStore
 from staylake.models.training import OCCUPANCY, PRICE
 from staylake.plans.warehouse import EARNINGS_MART
@@ -145,6 +145,16 @@ def test_a_fit_ignores_test_labels_and_the_layout_of_rows(earnings, candidates):
     assert scores[0] == scores[1]
 
 
+def test_deep_fits_checkpoint_often_and_grow_the_same_trees(spark):
+    homes = spark.range(300).selectExpr("id", "'Spring' AS season", "sin(id / 9) AS price")
+    encoding, deep = Encoding.fit(homes, ["id"], ["season"]), Boosting(trees=4)
+    trees = Regressor.fit(homes, "price", encoding, deep, CITY_CENTERS).trees
+    seldom = deep.estimator(rows=10**8).fit(training_matrix(homes, "price", encoding))
+
+    assert (trees.getCheckpointInterval(), seldom.getCheckpointInterval()) == (2, 10)
+    assert trees.toDebugString.splitlines()[1:] == seldom.toDebugString.splitlines()[1:]
+
+
 def test_a_reloaded_model_predicts_the_same_for_one_city(spark, earnings, candidates, tmp_path):
     model = training.train(candidates, PRICE, TINY)
     model.save(spark, str(tmp_path))

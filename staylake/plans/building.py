@@ -40,6 +40,7 @@ from staylake.sources.tables import WriteMode
 logger = logging.getLogger(__name__)
 
 _SNAPSHOTS, _MEMBERS = "snapshots", "members"
+_STAR = [LISTINGS, CITIES, PROPERTY_TYPES, ROOM_TYPES, NEIGHBOURHOODS]
 
 
 class Builder:
@@ -180,15 +181,18 @@ def _unmatched(builder: Builder) -> DataFrame:
     return silver.unmatched_snapshots(snapshots, boundaries, builder.options.names_per_city)
 
 
+def _named_facts(builder: Builder) -> DataFrame:
+    listings, *dimensions = builder.tables(*_STAR)
+    return gold.named_listings(listings, *dimensions, tasks=tasks_to_sort(listings))
+
+
 def _mart(build: Callable[..., DataFrame], *others: str) -> Callable[[Builder], DataFrame]:
     """Feed a mart with the named listing facts and the ``others`` that it needs."""
-    star = [LISTINGS, CITIES, PROPERTY_TYPES, ROOM_TYPES, NEIGHBOURHOODS]
 
     def compute(builder: Builder) -> DataFrame:
-        tables = builder.tables(*star, *others)
-        named = gold.named_listings(*tables[: len(star)])
-        tasks = tasks_to_sort(tables[0])
-        return build(named, *tables[len(star) :], pick=builder.options.pick, tasks=tasks)
+        listings, *tables = builder.tables(LISTINGS, *others)
+        tasks = tasks_to_sort(listings)
+        return build(_named_facts(builder), *tables, pick=builder.options.pick, tasks=tasks)
 
     return compute
 
@@ -206,7 +210,7 @@ RECIPES: dict[str, Callable[[Builder], DataFrame]] = {
     ),
     LISTINGS: _listing_facts,
     UNMATCHED: _unmatched,
-    MAP_MART: _mart(gold.map_mart),
+    MAP_MART: lambda builder: gold.map_mart(_named_facts(builder), builder.options.pick),
     EARNINGS_MART: _mart(gold.earnings_mart, HOST_ACTIVITY, CALENDAR),
     SEARCH_MART: _mart(gold.search_mart, HOST_DETAILS, HOST_ACTIVITY),
 }

@@ -1,8 +1,9 @@
 """Gold: the three marts behind the price map, the earnings estimate and the listing search.
 
-Each mart shuffles the wide listing facts once, by listing. A listing has at most one row per
-period, so none of them is a large group. ``tasks`` is the number of partitions of that shuffle;
-``layout.tasks_to_sort`` gives one that keeps each within memory.
+Each mart starts from ``facts`` that ``named_listings`` has shuffled by listing, and moves those
+wide rows no further. A listing has at most one row per period, so none of them is a large group.
+``tasks`` is the number of partitions of that shuffle; ``layout.tasks_to_sort`` gives one that keeps
+each within memory.
 """
 
 from typing import Literal
@@ -19,7 +20,7 @@ from staylake.functions.pricing import price_band
 from staylake.operators.dimensions import resolve_keys
 from staylake.operators.joins import left_join_by_entity
 from staylake.operators.layout import spread
-from staylake.operators.lookups import broadcast_if_small
+from staylake.operators.lookups import broadcast_if_small, fits_broadcast
 from staylake.plans.availability import seasonal_availability
 
 # Which of a listing's snapshots speaks for it where they disagree.
@@ -53,12 +54,12 @@ def _preference(pick: Pick) -> Column:
     return F.col("date_id") * {"oldest": 1, "newest": -1}[pick]
 
 
-def _by_listing(named: DataFrame, tasks: int | None) -> DataFrame:
+def by_listing(facts: DataFrame, tasks: int | None) -> DataFrame:
     """The facts dealt out by listing, with their amenities packed as JSON text.
 
     In a row, a map of arrays pads every token and gives it an offset, which compresses badly.
     """
-    return spread(named.withColumn(_AMENITIES, F.to_json(_AMENITIES)), tasks, "id")
+    return spread(facts.withColumn(_AMENITIES, F.to_json(_AMENITIES)), tasks, "id")
 
 
 def _unpacked(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -83,18 +84,24 @@ def named_listings(
     property_types: DataFrame,
     room_types: DataFrame,
     neighbourhoods: DataFrame,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """The listing facts with the names behind their keys; every mart starts from these."""
-    return resolve_keys(
-        listings,
-        city_id=cities,
-        property_id=property_types,
-        room_type_id=room_types,
-        neighbourhood_id=neighbourhoods.select("neighbourhood_id", "neighbourhood"),
-    )
+    """The facts ``by_listing``, with the names behind their keys; every mart starts from these.
 
-
-def map_mart(named: DataFrame, pick: Pick = "oldest", tasks: int | None = None) -> DataFrame:
+    Names that can be broadcast are added after the shuffle, which then carries only their keys.
+    """
+    dimensions = {
+        "city_id": cities,
+        "property_id": property_types,
+        "room_type_id": room_types,
+        "neighbourhood_id": neighbourhoods.select("neighbourhood_id", "neighbourhood"),
+    }
+    small = {key: names for key, names in dimensions.items() if fits_broadcast(names)}
+    large = {key: names for key, names in dimensions.items() if key not in small}
+    return resolve_keys(by_listing(resolve_keys(listings, **large), tasks), **small)
+
+
+def map_mart(facts: DataFrame, pick: Pick = "oldest") -> DataFrame:
     """One row per listing, from a single aggregation: picked attributes, means, seasonal prices."""
     preference = _preference(pick)
 
@@ -106,7 +113,6 @@ def map_mart(named: DataFrame, pick: Pick = "oldest", tasks: int | None = None)
     known_prices = F.map_filter(
         F.map_from_arrays(F.lit(seasons), F.array(*prices)), lambda _, price: price.isNotNull()
     )
-    facts = _by_listing(named, tasks)
     listings = facts.groupBy("id").agg(
         *(picked(F.col(name)).alias(name) for name in _PICKED),
         *(F.avg(name).alias(name) for name in _AVERAGED),
@@ -117,7 +123,7 @@ def map_mart(named: DataFrame, pick: Pick = "oldest", tasks: int | None = None)
 
 
 def earnings_mart(
-    named: DataFrame,
+    facts: DataFrame,
     host_activity: DataFrame,
     calendar: DataFrame,
     pick: Pick = "oldest",
@@ -126,7 +132,6 @@ def earnings_mart(
     """One row per listing and season whose host's identity flag is known, with day counts."""
     flags = ["host_is_superhost", "host_identity_verified"]
     in_season = Window.partitionBy("id", "season").orderBy(_preference(pick))
-    facts = _by_listing(named, tasks)
     seasons = (
         _with_host(facts, host_activity, *flags, "host_response_time", tasks=tasks)
         .where(F.isnotnull("season") & F.isnotnull("host_identity_verified"))
@@ -149,7 +154,7 @@ def earnings_mart(
 
 
 def search_mart(
-    named: DataFrame,
+    facts: DataFrame,
     host_details: DataFrame,
     host_activity: DataFrame,
     pick: Pick = "oldest",
@@ -166,7 +171,6 @@ def search_mart(
     def picked(name: str) -> Column:
         return F.min_by(name, F.when(F.isnotnull(name), _preference(pick))).over(whole_history)
 
-    facts = _by_listing(named, tasks)
     offers = facts.withColumns(
         {
             "picture_url": picked("picture_url"),

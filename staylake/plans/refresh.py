@@ -77,4 +77,5 @@ def _mart_rows(builder: Builder, snapshots: DataFrame, repairs: Repairs) -> Data
         .withColumnRenamed("city", "city_name")
         .join(as_lookup(boundaries.select(*place, "neighbourhood_id")), place)
     )
-    return gold.map_mart(named, builder.options.pick, tasks_to_sort(builder.bronze().entries()))
+    facts = gold.by_listing(named, tasks_to_sort(builder.bronze().entries()))
+    return gold.map_mart(facts, builder.options.pick)

@@ -65,6 +65,15 @@ def test_a_mart_takes_more_tasks_for_more_facts(
     assert set(re.findall(r"hashpartitioning\(id#\d+L, (\d+)\)", plan)) == {str(tasks)}
 
 
+@pytest.mark.parametrize("mart", [SEARCH_MART, EARNINGS_MART, MAP_MART])
+def test_facts_are_shuffled_with_keys_in_place_of_names(spark, odd_dir, plan_of, mart):
+    plan = plan_of(RECIPES[mart](builder_of(spark, odd_dir)))
+    names = ["city_name#", "neighbourhood#", "property_type#", "room_type#"]
+
+    assert shuffles_of("city_id#", plan) == 1
+    assert [shuffles_of(name, plan) for name in names] == [0, 0, 0, 0]
+
+
 def test_long_host_texts_are_not_shuffled_by_host(spark, sample_dir, as_on_a_cluster, plan_of):
     plan = plan_of(RECIPES[SEARCH_MART](builder_of(spark, sample_dir)))
     by_host = re.findall(r"Input \[\d+\]: (.*)\nArguments: hashpartitioning\(host_id#", plan)

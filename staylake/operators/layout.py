@@ -1,7 +1,9 @@
 """How large a table is and how it is divided among tasks."""
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from staylake.session import default_setting
@@ -41,6 +43,21 @@ def small_scans(spark: SparkSession) -> AbstractContextManager[None]:
     return default_setting(spark, _SCAN_BYTES_SETTING, str(_SCAN_BYTES))
 
 
+@contextmanager
+def shuffled_once(rows: DataFrame) -> Iterator[None]:
+    """Meanwhile, all queries that start from the shuffled ``rows`` share that one shuffle.
+
+    The cache takes no disk: partitions that do not fit in memory are read from the shuffle again.
+    """
+    rows.persist(StorageLevel.MEMORY_ONLY)
+    try:
+        # Spark knows how cached rows are partitioned only once they have been computed.
+        rows.count()
+        yield
+    finally:
+        rows.unpersist()
+
+
 def spread(rows: DataFrame, tasks: int | None, *key: str) -> DataFrame:
     """Deal rows out by ``key`` over a number of ``tasks``; without one, leave it to Spark."""
     return rows.repartition(tasks, *key) if tasks else rows

@@ -3,11 +3,12 @@
 import logging
 import threading
 from collections.abc import Callable
+from contextlib import nullcontext
 from operator import call
 
 from pyspark.sql import DataFrame
 
-from staylake.operators.layout import tasks_to_sort
+from staylake.operators.layout import shuffled_once, tasks_to_sort
 from staylake.plans import gold, silver
 from staylake.plans.availability import calendar_counts
 from staylake.plans.bronze import BronzeTable
@@ -41,6 +42,7 @@ logger = logging.getLogger(__name__)
 
 _SNAPSHOTS, _MEMBERS = "snapshots", "members"
 _STAR = [LISTINGS, CITIES, PROPERTY_TYPES, ROOM_TYPES, NEIGHBOURHOODS]
+_MARTS = [MAP_MART, EARNINGS_MART, SEARCH_MART]
 
 
 class Builder:
@@ -63,11 +65,17 @@ class Builder:
         self._derived: dict[str, tuple[object, DataFrame]] = {}
 
     def build(self) -> None:
-        """Build every missing table; those that do not need each other are built together."""
-        self.bronze()
+        """Build every missing table; those that do not need each other are built together.
+
+        The marts come last, and share one shuffle of the wide listing facts.
+        """
+        version = self.bronze().version()
         if self._mode is None and (stale := self.warehouse.out_of_date()):
             raise _refusal(*stale)
-        self.tables(*TABLES)
+        self.tables(*(name for name in TABLES if name not in _MARTS))
+        due = [name for name in _MARTS if self.warehouse.stored(name).progress() != version]
+        with shuffled_once(_named_facts(self)) if len(due) > 1 else nullcontext():
+            self.tables(*due)
 
     def rebuild(self, afresh: bool = False) -> None:
         """Replace the tables that are out of date. If this is stopped, run it again.

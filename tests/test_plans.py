@@ -74,6 +74,19 @@ def test_facts_are_shuffled_with_keys_in_place_of_names(spark, odd_dir, plan_of,
     assert [shuffles_of(name, plan) for name in names] == [0, 0, 0, 0]
 
 
+def test_the_marts_of_a_build_share_one_shuffle(spark, odd_dir, stored_plans, tmp_path):
+    builder = Builder(Inputs(spark, odd_dir), str(tmp_path))
+    with stored_plans() as plans:
+        builder.build()
+
+    own_steps = [plan.split("InMemoryTableScan")[0] for plan in plans if "InMemoryTable" in plan]
+    assert len(own_steps) == 3
+    assert not [steps for steps in own_steps if "Exchange" in steps]
+    with stored_plans() as later:
+        materialize(RECIPES[MAP_MART](builder))
+    assert "InMemoryTable" not in later[-1]
+
+
 def test_long_host_texts_are_not_shuffled_by_host(spark, sample_dir, as_on_a_cluster, plan_of):
     plan = plan_of(RECIPES[SEARCH_MART](builder_of(spark, sample_dir)))
     by_host = re.findall(r"Input \[\d+\]: (.*)\nArguments: hashpartitioning\(host_id#", plan)

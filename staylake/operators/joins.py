@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from staylake.operators.layout import spread
-from staylake.operators.lookups import fits_broadcast, hashed
+from staylake.operators.lookups import broadcast_limit, fits_broadcast, hashed
 from staylake.scratch import materialize
 
 HOT_KEY_ROWS = 100_000
 # Any further hot key holds under 1% of the rows and is left to adaptive execution.
 _MOST_HOT_KEYS = 100
+# A row of a bitmap holds the number of a word and its 64 bits.
+_BYTES_PER_WORD = 16
 
 
 def join_matching_nulls(
@@ -32,8 +34,9 @@ def split_by_keys(
     """The rows whose key is among ``keys``, and the others. Null keys match each other.
 
     ``keys`` holds each key's ``row_count``. If there are too many to broadcast, the rows of keys
-    with ``hot_rows`` or more are picked out by a filter, and only the rest is shuffled. The rows
-    may be wide, so they meet the keys by hash and are never sorted.
+    with ``hot_rows`` or more are picked out by a filter, a bitmap of the keys rules out most
+    others, and only the rest is shuffled. The rows may be wide, so they meet the keys by hash and
+    are never sorted.
     """
 
     def split(part: DataFrame, lookup: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -44,17 +47,41 @@ def split_by_keys(
     if fits_broadcast(stored):
         return split(rows, F.broadcast(stored))
 
+    def split_by_shuffle(part: DataFrame) -> tuple[DataFrame, DataFrame]:
+        words = broadcast_limit(part.sparkSession) // _BYTES_PER_WORD
+        if words < 1:
+            return split(part, hashed(stored))
+        possible, ruled_out = _sift(part, stored, on, words)
+        inside, outside = split(possible, hashed(stored))
+        return inside, ruled_out.unionByName(outside)
+
     key = F.struct(*on)
     largest = stored.where(F.col("row_count") >= hot_rows).orderBy(F.desc("row_count"))
     hot_keys = [text for (text,) in largest.select(F.to_json(key)).take(_MOST_HOT_KEYS)]
     if not hot_keys:
-        return split(rows, hashed(stored))
+        return split_by_shuffle(rows)
     as_array = F.from_json(F.lit(f"[{','.join(hot_keys)}]"), ArrayType(stored.select(*on).schema))
     is_hot = F.array_contains(as_array, key)
-    listed, others = split(rows.where(~is_hot), hashed(stored))
+    listed, others = split_by_shuffle(rows.where(~is_hot))
     return rows.where(is_hot).unionByName(listed), others
 
 
+def _sift(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], words: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among ``keys``, and those whose key cannot, without a shuffle.
+
+    Each key sets one bit, chosen by its hash, in a broadcast bitmap of at most ``words`` rows.
+    """
+    digest = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    word = F.pmod(F.shiftright(digest, 6), F.lit(words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
+    bits = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    bitmap = F.broadcast(materialize(bits))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
 def left_join_by_entity(
     rows: DataFrame,
     details: DataFrame,

@@ -1,6 +1,6 @@
 """The small side of a join: broadcast if its measured size allows, shuffled if not."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.operators.layout import stored_bytes
@@ -10,10 +10,13 @@ BROADCAST_LIMIT_SETTING = "spark.staylake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a table that is read from files is small enough to send to every executor."""
-    limit = stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return stored_bytes(stored) <= int(limit)
+    return stored_bytes(stored) <= broadcast_limit(stored.sparkSession)
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from staylake.operators.joins import split_by_keys
+from staylake.operators.keys import count_keys
 from staylake.operators.layout import stored_bytes
-from staylake.operators.lookups import as_lookup
+from staylake.operators.lookups import BROADCAST_LIMIT_SETTING, as_lookup
 from staylake.operators.nearest_points import nearest_points
 from staylake.plans.bronze import BronzeTable, screen_delivery
 from staylake.plans.building import RECIPES, Builder
@@ -117,6 +119,24 @@ def test_a_large_delivery_is_scanned_in_full_only_once(spark, odd_dir, as_on_a_c
     assert len(set(executed) & set(wide)) == 1
 
 
+@pytest.mark.parametrize("hot_rows", [100, 10_000], ids=["a hot key", "no hot key"])
+def test_rows_are_sifted_before_they_are_shuffled_to_many_keys(
+    spark, configure, stored_plans, hot_rows
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_LIMIT_SETTING: 256})
+    rows = spark.range(3_000).selectExpr("id", "IF(id < 200, NULL, id) AS site")
+    listed = count_keys(rows, ["site"]).where("site IS NULL OR site % 10 = 0")
+    inside, outside = split_by_keys(rows, listed, ["site"], hot_rows)
+    with stored_plans() as plans:
+        inside = materialize(inside)
+
+    wanted = {number for number in range(3_000) if number < 200 or number % 10 == 0}
+    assert sorted(row.id for row in inside.collect()) == sorted(wanted)
+    assert sorted(row.id for row in outside.collect()) == sorted(set(range(3_000)) - wanted)
+    steps = re.findall(r"\w+Join|Exchange hashpartitioning", plans[0])
+    assert steps[:3] == ["ShuffledHashJoin", "Exchange hashpartitioning", "BroadcastHashJoin"]
+
+
 def test_a_cleaning_step_reads_only_its_columns(spark, sample_dir, plan_of):
     plan = plan_of(cleaning.replace_price_outliers(spark, sample_dir))
 

@@ -1,7 +1,7 @@
 """How large a table is and how it is divided among tasks."""
 
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +15,15 @@ TASK_BYTES_SETTING = "spark.staylake.storedBytesPerTask"
 # In memory, rows take many times their size in Parquet.
 DEFAULT_TASK_BYTES = 4 * 1024 * 1024
 
+PARTITION_BYTES_SETTING = "spark.staylake.storedBytesPerPartition"
+DEFAULT_PARTITION_BYTES = 16 * 1024 * 1024
+
 _SCAN_BYTES_SETTING, _SCAN_BYTES = "spark.sql.files.maxPartitionBytes", 16 * 1024 * 1024
 
+_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# What Spark's planner gives as the size of a source that it cannot measure.
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def stored_bytes(stored: DataFrame) -> int:
     """The size of what a table reads from its files, as Spark's planner measures it."""
@@ -43,6 +50,24 @@ def small_scans(spark: SparkSession) -> AbstractContextManager[None]:
     return default_setting(spark, _SCAN_BYTES_SETTING, str(_SCAN_BYTES))
 
 
+def sized_shuffles(rows: DataFrame) -> AbstractContextManager[None]:
+    """Meanwhile, a shuffle has a partition for each small share of the files behind ``rows``.
+
+    Unlike ``spread``, this lets every task combine its rows before an aggregate's shuffle.
+    Adaptive execution merges the partitions that turn out small.
+    """
+    spark = rows.sparkSession
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sources = (leaves.apply(index) for index in range(leaves.size()))
+    tables = (source for source in sources if source.nodeName() == "LogicalRelation")
+    sizes = (int(str(table.stats().sizeInBytes())) for table in tables)
+    share = int(spark.conf.get(PARTITION_BYTES_SETTING, str(DEFAULT_PARTITION_BYTES)))
+    partitions = sum(size for size in sizes if size != _UNKNOWN_BYTES) // share + 1
+    if partitions <= int(spark.conf.get("spark.sql.shuffle.partitions")):
+        return nullcontext()
+    return default_setting(spark, _PARTITIONS_SETTING, str(partitions))
+
+
 @contextmanager
 def shuffled_once(rows: DataFrame) -> Iterator[None]:
     """Meanwhile, all queries that start from the shuffled ``rows`` share that one shuffle.

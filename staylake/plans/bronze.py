@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from staylake import schemas
 from staylake.operators.joins import join_matching_nulls, split_by_keys
 from staylake.operators.keys import count_keys
-from staylake.operators.layout import spread_if_small, stored_bytes
+from staylake.operators.layout import sized_shuffles, small_scans, spread_if_small, stored_bytes
 from staylake.operators.lookups import as_lookup, broadcast_if_small, hashed
 from staylake.scratch import materialize
 from staylake.sources.tables import StoredTable
@@ -103,12 +103,13 @@ class BronzeTable:
         A different row under a stored key is quarantined. With ``withdraw`` it also takes the
         stored row out for good, as if both had come in one delivery.
         """
-        rows = screen_delivery(delivery, blocked).withColumn("fingerprint", _fingerprint())
-        if self._stored.exists():
-            unseen = self._unseen(rows, self._same_keys(delivery), withdraw)
-            self._stored.write(unseen, "append", check=lambda written: not written.isEmpty())
-        else:
-            self._stored.write(rows, "append")
+        with small_scans(delivery.sparkSession), sized_shuffles(delivery):
+            rows = screen_delivery(delivery, blocked).withColumn("fingerprint", _fingerprint())
+            if self._stored.exists():
+                unseen = self._unseen(rows, self._same_keys(delivery), withdraw)
+                self._stored.write(unseen, "append", check=lambda written: not written.isEmpty())
+            else:
+                self._stored.write(rows, "append")
 
     def apply_block_list(self, blocked: DataFrame) -> None:
         """Take out the stored rows that are blocked, and accept those that only they kept out.

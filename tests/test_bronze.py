@@ -1,6 +1,7 @@
 """Loading deliveries into bronze."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from staylake.plans.bronze import BronzeTable
 from staylake.plans.deliveries import load_in_turn, quarterly_deliveries, snapshot_lag
@@ -45,6 +46,19 @@ def test_a_delivery_is_screened(spark, bronze, blocked, as_on_a_cluster):
     assert bronze.version() == 1
 
 
+def test_a_delivery_is_read_in_small_shares(spark, bronze, blocked, monkeypatch):
+    write, shares = DataFrameWriter.parquet, set()
+
+    def record_and_write(writer, *args, **options):
+        shares.add(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    bronze.load(listings(spark, listing(1), listing(1)), blocked)
+
+    assert shares == {str(16 * 1024 * 1024)}
+
+
 def test_stored_keys_stay_and_conflicts_can_be_settled(spark, bronze, blocked):
     bronze.load(listings(spark, listing(1), listing(2), listing(2, name="Loft")), blocked)
     bronze.load(listings(spark, listing(1, name="Loft"), listing(2, name="Loft")), blocked)

@@ -1,13 +1,20 @@
 """How much of a table one task reads while another is built from it."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from staylake import schemas
+from staylake.operators.layout import stored_bytes
+from staylake.plans.bronze import BronzeTable
 from staylake.plans.warehouse import CITIES, Warehouse, publish_table
+from staylake.scratch import materialize
 from staylake.session import small_table
+from tests.made_up import listing, listings, tuples
 
 SCAN_SHARE = "spark.sql.files.maxPartitionBytes"
+PARTITION_SHARE = "spark.staylake.storedBytesPerPartition"
 
 
 @pytest.mark.parametrize(("own", "used"), [(None, str(16 * 1024 * 1024)), ("64m", "64m")])
@@ -24,3 +31,20 @@ def test_tables_are_built_from_small_scans(spark, configure, monkeypatch, tmp_pa
     publish_table(warehouse, CITIES, small_table(spark, [], schemas.CITY), warehouse.table)
 
     assert shares == [used] and spark.conf.get(SCAN_SHARE, None) == own
+
+
+def partition_counts(plans):
+    return set(re.findall(r"Exchange \w+partitioning\(.*, (\d+)\), ENSURE", "".join(plans)))
+
+
+def test_a_load_takes_more_partitions_for_more_rows(spark, configure, stored_plans, tmp_path):
+    rows = [listing(1), listing(1), listing(2), listing(2, name="Loft"), listing(3)]
+    delivery, bronze = materialize(listings(spark, *rows)), BronzeTable(spark, str(tmp_path))
+    configure({PARTITION_SHARE: stored_bytes(delivery) // 20 + 1})
+    with stored_plans() as plans:
+        bronze.load(delivery, small_table(spark, [], schemas.BLOCKED_LISTINGS))
+    with stored_plans() as later:
+        materialize(delivery.groupBy("id").count())
+
+    assert (partition_counts(plans), partition_counts(later)) == ({"20"}, {"8"})
+    assert tuples(bronze.read(), "id") == [(1,), (3,)]

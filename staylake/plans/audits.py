@@ -9,6 +9,7 @@ from staylake.functions.periods import period_label
 from staylake.operators.amenities import UNCATEGORIZED, Categorizer, matching_rules
 from staylake.operators.dimensions import resolve_keys
 from staylake.operators.keys import key_violations, orphans
+from staylake.operators.layout import sized_shuffles, small_scans
 from staylake.operators.outliers import approximate_fences
 from staylake.operators.ranking import number_rows
 from staylake.plans import bronze
@@ -109,15 +110,19 @@ def estimated_price_fences(snapshots: DataFrame) -> DataFrame:
 
 
 def uncategorized_tokens(snapshots: DataFrame, amenity_rules: DataFrame) -> DataFrame:
-    """The amenity tokens that no rule catches, the most widespread first."""
-    counts = (
-        Categorizer(amenity_rules)
-        .token_rows(snapshots, keep=["id"])
-        .where(F.col("category") == UNCATEGORIZED)
-        .groupBy("token")
-        .agg(F.count("*").alias("occurrences"), F.count_distinct("id").alias("listings"))
-    )
-    return number_rows(counts, [F.desc("listings"), F.desc("occurrences"), "token"])
+    """The amenity tokens that no rule catches, the most widespread first.
+
+    A task holds every pair of a token and a listing that it meets, so each gets a bounded share.
+    """
+    with small_scans(snapshots.sparkSession), sized_shuffles(snapshots):
+        counts = (
+            Categorizer(amenity_rules)
+            .token_rows(snapshots, keep=["id"])
+            .where(F.col("category") == UNCATEGORIZED)
+            .groupBy("token")
+            .agg(F.count("*").alias("occurrences"), F.count_distinct("id").alias("listings"))
+        )
+        return number_rows(counts, [F.desc("listings"), F.desc("occurrences"), "token"])
 
 
 def rule_usage(snapshots: DataFrame, amenity_rules: DataFrame) -> DataFrame:

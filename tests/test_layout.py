@@ -7,11 +7,12 @@ from pyspark.sql import DataFrameWriter
 
 from staylake import schemas
 from staylake.operators.layout import stored_bytes
+from staylake.plans import audits
 from staylake.plans.bronze import BronzeTable
 from staylake.plans.warehouse import CITIES, Warehouse, publish_table
 from staylake.scratch import materialize
 from staylake.session import small_table
-from tests.made_up import listing, listings, tuples
+from tests.made_up import RULES, listing, listings, records, tuples
 
 SCAN_SHARE = "spark.sql.files.maxPartitionBytes"
 PARTITION_SHARE = "spark.staylake.storedBytesPerPartition"
@@ -48,3 +49,22 @@ def test_a_load_takes_more_partitions_for_more_rows(spark, configure, stored_pla
 
     assert (partition_counts(plans), partition_counts(later)) == ({"20"}, {"8"})
     assert tuples(bronze.read(), "id") == [(1,), (3,)]
+
+
+def test_amenity_tokens_are_counted_in_bounded_shares(spark, configure, stored_plans, monkeypatch):
+    number_rows, shares = audits.number_rows, []
+
+    def record_and_number(*args):
+        shares.append(spark.conf.get(SCAN_SHARE))
+        return number_rows(*args)
+
+    monkeypatch.setattr(audits, "number_rows", record_and_number)
+    lists = [(1, "lamp, lamp, tv"), (1, "lamp, rug"), (2, "rug")]
+    snapshots = materialize(listings(spark, *(listing(key, amenities=text) for key, text in lists)))
+    configure({PARTITION_SHARE: stored_bytes(snapshots) // 20 + 1})
+    rules = records(spark, schemas.AMENITY_RULES, RULES)
+    with stored_plans() as plans:
+        ranking = audits.uncategorized_tokens(snapshots, rules)
+
+    assert shares == [str(16 * 1024 * 1024)] and partition_counts(plans) == {"20"}
+    assert tuples(ranking) == [("lamp", 3, 1, 2), ("rug", 2, 2, 1)]

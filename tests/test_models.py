@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import functions as F
 
 from staylake.functions.geometry import CITY_CENTERS
@@ -327,3 +327,16 @@ def test_streamed_estimates_equal_the_batch(spark, odd_dir):
     streamed = streams.stream_earnings_estimates(spark, odd_dir, SMALL)
     in_one_go = models.estimate_earnings(spark, odd_dir, SMALL)
     assert_same_rows(streamed, in_one_go.select(streamed.columns))
+
+
+def test_a_stream_sends_each_model_once_for_all_batches(spark, odd_dir, monkeypatch):
+    model_store_of(spark, odd_dir, SMALL).models(PRICE, OCCUPANCY)
+    transform, sent = GBTRegressionModel.transform, []
+
+    def record(trees, *args):
+        sent.append(trees.uid)
+        return transform(trees, *args)
+
+    monkeypatch.setattr(GBTRegressionModel, "transform", record)
+    assert streams.stream_earnings_estimates(spark, odd_dir, SMALL).count() > 0
+    assert len(sent) == len(set(sent)) == 2
